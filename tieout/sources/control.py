@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Mapping, Sequence
 
-from tieout.errors import SourceError
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tieout.errors import SchemaError, SourceError
+from tieout.functions.headers import find_column, named
+from tieout.sources.csv_files import read_csv
 
 MAX_CONTROL_ROWS = 100_000
 
@@ -15,3 +20,29 @@ def control_rows(sheet: DataFrame) -> list[Row]:
     if len(rows) > MAX_CONTROL_ROWS:
         raise SourceError(f"A control sheet may hold at most {MAX_CONTROL_ROWS:,} rows")
     return rows
+
+
+def read_sheet(
+    spark: SparkSession,
+    path: str,
+    required: Mapping[str, Sequence[str]],
+    optional: Mapping[str, Sequence[str]],
+) -> list[tuple]:
+    """A CSV control sheet as (row number, required cells, optional cells), the header being row 1."""
+    sheet = read_csv(spark, path, order_column="_position")
+    cells = sheet_cells(sheet, required, optional, path).values()
+    rows = sorted(control_rows(sheet.select("_position", *cells)), key=lambda row: row[0])
+    return [(number, *row[1:]) for number, row in enumerate(rows, 2)]
+
+
+def sheet_cells(
+    sheet: DataFrame, required: Mapping[str, Sequence[str]], optional: Mapping[str, Sequence[str]], owner: str
+) -> dict[str, Column]:
+    """Each wanted column, found under its name or one of its other names; null if optional and absent."""
+    cells = {}
+    for name, other_names in {**required, **optional}.items():
+        found = next(filter(None, (find_column(sheet, header) for header in (name, *other_names))), None)
+        if found is None and name in required:
+            raise SchemaError(f"{owner} lacks the column {name!r}")
+        cells[name] = F.lit(None).cast("string") if found is None else named(found)
+    return cells
