@@ -100,7 +100,7 @@ class CatalogueAudit:
         records = [next(csv.reader(io.StringIO(text)), [""]) for (text,) in texts.fetchall()]
         if not records:
             raise Unusable
-        header = [re.sub("[​﻿]", "", cell).strip().lower() for cell in records[0]]
+        header = [re.sub("[\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NO-BREAK SPACE}]", "", cell).strip().lower() for cell in records[0]]
         if len(set(header)) < len(header) or max(map(len, records)) > len(header):
             raise Unusable
         return header, [{name: cell or None for name, cell in zip(header, record)} for record in records[1:]]

@@ -1,6 +1,8 @@
 import os
+import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import messy_migration
@@ -63,3 +65,18 @@ def messy_data(small_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("messy")
     messy_migration.write_tables(Path(small_data), folder, seed=1)
     return str(folder)
+
+
+@pytest.fixture
+def embedded_database(spark):
+    """The JDBC options of an empty in-memory database inside Spark's own process; no server runs."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return {"url": f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"}
+
+
+@pytest.fixture(scope="session")
+def empty_data(messy_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for file in Path(messy_data).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), folder / file.name)
+    return str(folder)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 LONG_NAME = "Wolfeschlegel-Steinhausen-Bergerdorff-Vorau"
-FIRST_NAMES = ["Ann", "Ann", "ann", "Anne", " Ann ", "Zoë", "Zoë", "A||", "\U0001f600n", "", None]
+FIRST_NAMES = ["Ann", "Ann", "ann", "Anne", " Ann\N{NO-BREAK SPACE}", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "A||", "\U0001f600n", "", None]
 LAST_NAMES = ["Lee", "Lee", "Le", "Leeds", "||Lee", "\\N", 'O"Neil, <b>\n', None]
 LAST_NAMES += [LONG_NAME, LONG_NAME + "x", "x" + LONG_NAME + "x", LONG_NAME * 2, LONG_NAME[1:] + LONG_NAME + "s"]
 EMAILS = ["ann@a.example", "ann@a.example", "Ann@A.example ", "zoe@b.example", "nan", " ", "", None]
@@ -56,7 +56,7 @@ def write_tables(template, folder, seed):
 
     def entered(ids):
         value = pick(ids)
-        return value and pick([value] * 6 + [f" {value} ", " "])
+        return value and pick([value] * 6 + [f" {value}\N{NO-BREAK SPACE}", " "])
 
     def location():
         return pick([None, (pick(["Building"] * 3 + ["building"]), "Main", pick("AB"), "UTC", pick([None, tuple("vwxyz")]))])

@@ -17,10 +17,8 @@ def canonical_text(value: Column, data_type: T.DataType) -> Column:
     match data_type:
         case T.BooleanType():
             return F.when(value, "True").when(~value, "False")
-        case T.DecimalType(scale=0):
-            return F.concat(value.cast("string"), F.lit(".0"))
-        case T.DecimalType():
-            return F.regexp_replace(value.cast("string"), r"(?<=[0-9])0+\z", "")
+        case T.DecimalType(scale=scale):
+            return F.call_function("format_number", value, F.lit("0.0" + "#" * (scale - 1)))
         case T.DoubleType():
             return _shortest_text(value)
         case T.TimestampType():

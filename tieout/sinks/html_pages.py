@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tieout.functions.headers import named
 from tieout.functions.status import EXTRA, MATCH, MISMATCH, MISSING, STATUS, first_that_holds
 from tieout.functions.text import escape_html
+from tieout.operators.compare import HASH_ACTUAL, HASH_EXPECTED
 from tieout.storage import files
 
 # The background colour of each status.
@@ -24,6 +25,9 @@ MEANINGS = {
     EXTRA: "only in the destination",
 }
 
+# The last columns of a report, which follow the cells of the data.
+VERDICT_COLUMNS = (HASH_EXPECTED, HASH_ACTUAL, STATUS)
+
 # A page ends after this many rows, or with the row that takes its text past this many bytes.
 PAGE_ROWS = 2_000
 PAGE_BYTES = 2_000_000
@@ -43,7 +47,7 @@ def status_colour(status: Column) -> Column:
 
 
 def render_rows(detail: DataFrame, page_rows: int = PAGE_ROWS, page_bytes: int = PAGE_BYTES) -> DataFrame:
-    """Each report row as a struct ``row``, with its ``colour``, ``cells``, ``row_html`` and ``page``.
+    """Each report row as a struct ``row``, with its ``colour``, data ``cells``, ``row_html`` and ``page``.
 
     Pages follow the order of ``detail``, which must be stored or checkpointed so that it is the same
     for a retried task. Page names sort in that order.
@@ -54,18 +58,22 @@ def render_rows(detail: DataFrame, page_rows: int = PAGE_ROWS, page_bytes: int =
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("line"),
     ).withColumn("block", F.floor(F.col("line") / page_rows))
 
-    values = [F.col("row")[name].cast("string") for name in detail.columns]
+    row = F.col("row")
+    values = [row[name].cast("string") for name in detail.columns if name not in VERDICT_COLUMNS]
+    verdict = [row[name] for name in detail.columns if name in VERDICT_COLUMNS]
     size = F.octet_length(F.concat_ws("", *values))
     bytes_before = F.sum(size).over(Window.partitionBy("partition", "block").orderBy("line")) - size
     paged = numbered.withColumns(
         {
             "page": F.format_string("%06d-%05d-%04d", "partition", "block", F.floor(bytes_before / page_bytes)),
-            "colour": status_colour(F.col("row")[STATUS]),
+            "colour": status_colour(row[STATUS]),
             "cells": F.array([escape_html(value) for value in values]),
         }
     )
-    opening = F.concat(F.lit('<tr style="background-color:'), "colour", F.lit('"><td>'))
-    return paged.withColumn("row_html", F.concat(opening, F.array_join("cells", "</td><td>"), F.lit("</td></tr>")))
+    cells = F.concat_ws("</td><td>", "cells", *map(escape_html, verdict))
+    return paged.withColumn(
+        "row_html", F.concat(F.lit('<tr style="background-color:'), "colour", F.lit('"><td>'), cells, F.lit("</td></tr>"))
+    )
 
 
 def write_pages(

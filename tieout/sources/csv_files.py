@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -17,6 +17,7 @@ from tieout.functions.headers import clean_name, named, require_distinct_names
 from tieout.functions.status import first_that_holds
 from tieout.functions.text import non_blank
 from tieout.storage import files
+from tieout.storage.scratch import materialise
 
 # Quotes are doubled and nothing is trimmed. Spark's defaults would hide differences in padding.
 DIALECT = {
@@ -40,13 +41,15 @@ TOO_MANY_CELLS = "too_many_cells"
 class CsvExport:
     """An export's cleaned ``header`` and its ``records``, whose cells are text and null if empty."""
 
-    name: str
     header: list[str]
     records: DataFrame
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, name: str | None = None) -> CsvExport:
-        """Read the header now and the records lazily. A missing file or colliding headers are errors."""
+    def load(cls, spark: SparkSession, path: str, name: str | None = None) -> CsvExport:
+        """Parse an export once, into shared storage where any number of tasks can read it.
+
+        A missing file, colliding headers and a record with more cells than the header are errors.
+        """
         name = name or path
         _require_file(spark, path, name)
         first = _reader(spark).option("header", "false").csv(path).first()
@@ -55,17 +58,13 @@ class CsvExport:
         header = [clean_name(cell or "") for cell in first]
         require_distinct_names(header, name)
 
-        cells = [f"cell_{position}" for position in range(len(header))]
-        schema = ", ".join(f"{column} string" for column in (*cells, RAW_RECORD))
-        parsed = _reader(spark).option("columnNameOfCorruptRecord", RAW_RECORD).schema(schema).csv(path)
         position = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("record"))
         too_wide = F.array_size(split_cells(F.col(RAW_RECORD))) > len(header)
-        return cls(name, header, parsed.select(*cells, position.alias("position"), too_wide.alias("too_wide")))
-
-    def require_regular_records(self) -> None:
-        """Reject an export in which a record has more cells than the header, as they have slipped."""
-        if slipped := self.records.where("too_wide").count():
-            raise SourceError(f"{self.name} has {slipped:,} records with more cells than its header")
+        parsed = _read_cells(spark, path, len(header)).withColumns({"position": position, "too_wide": too_wide})
+        records = materialise(parsed.drop(RAW_RECORD), "export")
+        if not records.where("too_wide").isEmpty():
+            raise SourceError(f"{name} has records with more cells than its header")
+        return cls(header, records)
 
     def table(self, order_column: str | None = None) -> DataFrame:
         """The cells under their headers and, if asked for, a column that sorts rows in file order."""
@@ -77,8 +76,7 @@ def read_csv(
     spark: SparkSession, path: str, *, infer_types: bool = False, order_column: str | None = None
 ) -> DataFrame:
     """A checked export as a table of text or, with ``infer_types``, of the types that fit all its cells."""
-    export = CsvExport.open(spark, path)
-    export.require_regular_records()
+    export = CsvExport.load(spark, path)
     table = export.table(order_column)
     if not infer_types:
         return table
@@ -102,11 +100,9 @@ def read_typed_csv(
     record keeps its text in ``raw_record`` and has no values.
     """
     _require_file(spark, path, path)
-    # Spark keeps the text only of records that break the schema, so one spare column makes them all
-    # break it, but for those with exactly one cell too many.
-    cells = [f"cell_{position}" for position in range(len(schema) + 1)]
-    as_text = ", ".join(f"{column} string" for column in (*cells, RAW_RECORD))
-    records = _reader(spark).option("columnNameOfCorruptRecord", RAW_RECORD).schema(as_text).csv(path)
+    # With a spare column all records keep their text, but for those of exactly one cell too many.
+    records = _read_cells(spark, path, len(schema) + 1)
+    cells = records.columns[:-1]
     raw = F.coalesce(RAW_RECORD, F.to_csv(F.struct(cells), DIALECT))
 
     values, faults = {}, {TOO_MANY_CELLS: F.array_size(split_cells(raw)) > len(schema)}
@@ -124,7 +120,14 @@ def read_typed_csv(
     )
 
 
-def _reader(spark: SparkSession):
+def _read_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The first ``width`` cells of each record and, if it has more or fewer, its raw text."""
+    columns = [*(f"cell_{position}" for position in range(width)), RAW_RECORD]
+    schema = ", ".join(f"{column} string" for column in columns)
+    return _reader(spark).option("columnNameOfCorruptRecord", RAW_RECORD).schema(schema).csv(path)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**DIALECT, recursiveFileLookup="true")
 
 
