@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import ask, bag, rows_of
-from tieout import AuditError, ColumnRule, Mapping, Reports, reconcile
+from tieout import AuditError, ColumnRule, Mapping, Reports, map_sides
 from tieout.functions.status import STATUS
 from tieout.plans import reports as report_jobs
 from tieout.sinks.html_pages import COLOURS, render_rows
@@ -34,7 +34,7 @@ def written(spark, table, tmp_path):
     origin = table("k int, v string", *enumerate(AWKWARD), (50, "gone"))
     destination = table("k_expected int, cost_actual string", (0, "a"), *list(enumerate(AWKWARD))[1:])
     reports = Reports(spark, str(tmp_path / "R&D"), STAMP)
-    reports.write(reconcile(origin, destination, MAPPING), MAPPING.keys)
+    reports.write(map_sides(origin, destination, MAPPING))
     return reports
 
 
@@ -69,7 +69,7 @@ def test_reports_are_not_overwritten(written, table):
 
 def test_an_empty_audit_still_has_its_reports(spark, table, tmp_path):
     reports = Reports(spark, str(tmp_path), STAMP, label="Nothing")
-    reports.write(reconcile(table("k int"), table("k_expected int"), MAPPING), MAPPING.keys)
+    reports.write(map_sides(table("k int"), table("k_expected int"), MAPPING))
     assert rows_of(reports.read_summary()) == []
     assert "<h1>Nothing</h1>" in read_whole(Path(reports.html_path) / "index.html")
     assert read_whole(next(Path(reports.combined_path).glob("*.csv"))).startswith("_origin_k,")
@@ -80,9 +80,9 @@ def test_pages_are_bounded_in_rows_and_bytes_and_named_in_order(spark):
     detail = spark.range(0, 500, numPartitions=3).select("id", note.alias("note"), F.lit("other").alias(STATUS))
     pages = (
         render_rows(detail, page_rows=30, page_bytes=1000)
-        .groupBy("page", "colour")
-        .agg(F.count("*").alias("rows"), F.sum(F.length("row.note")).alias("size"), F.min("row.id").alias("first"))
-        .orderBy("page")
+        .groupBy("_page", F.col("_colour").alias("colour"))
+        .agg(F.count("*").alias("rows"), F.sum(F.length("note")).alias("size"), F.min("id").alias("first"))
+        .orderBy("_page")
         .collect()
     )
     assert all(page.rows <= 30 and page.size <= 1400 and page.colour == "white" for page in pages)

@@ -45,7 +45,8 @@ def test_link_clusters_follow_long_tangles_and_hubs(table):
     assert bag(link_clusters(table("user long, person string", *links))) == bag(expected)
 
 
-def test_near_names_overlooks_nothing_at_any_length(table):
+@pytest.mark.parametrize("max_names_per_segment", [0, 3, 1000], ids=["variants", "both", "segments"])
+def test_near_names_overlooks_nothing_at_any_length(table, max_names_per_segment):
     generator = random.Random(4)
 
     def misspelt(name):
@@ -54,7 +55,7 @@ def test_near_names_overlooks_nothing_at_any_length(table):
             name = name[:place] + generator.choice(["", "a", "\U0001f600"]) + name[place + generator.randrange(2) :]
         return name
 
-    lengths = [1, 2, 5, 12, *range(LONGEST_FOR_VARIANTS - 2, LONGEST_FOR_VARIANTS + 4), 100]
+    lengths = [*range(14), *range(LONGEST_FOR_VARIANTS - 1, LONGEST_FOR_VARIANTS + 3)]
     stems = ["".join(generator.choices("ab é", k=length)) for length in lengths]
     wanted, offered = ({(block, misspelt(stem)) for block, stem in enumerate(stems) for _ in range(12)} for _ in "wo")
     expected = [
@@ -64,7 +65,7 @@ def test_near_names_overlooks_nothing_at_any_length(table):
         if block == other_block and (distance := edit_distance(name, other)) <= 2
     ]
     schema = "block int, name string"
-    assert bag(near_names(table(schema, *wanted), table(schema, *offered), 2)) == bag(expected)
+    assert bag(near_names(table(schema, *wanted), table(schema, *offered), 2, max_names_per_segment)) == bag(expected)
 
 
 def test_a_placeholder_name_on_both_sides_is_not_multiplied(spark):

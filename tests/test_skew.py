@@ -7,7 +7,7 @@ from tests.support import bag, executed_plan
 from tieout import IdMap, Lookup, Sides
 from tieout.operators.differences import mismatch_patterns
 from tieout.operators.salting import grid_shape, salted_join
-from tieout.sinks.reports import in_key_order
+from tieout.sinks.reports import settled_rows
 
 # Rows per key on the left and on the right.
 SHAPES = {
@@ -58,7 +58,7 @@ def test_no_task_gets_a_whole_hot_key(spark, as_if_large, value):
     left = spark.range(0, 200_000, numPartitions=32).select(key, value("id").alias("a"))
     joined = salted_join(left, spark.range(1000).toDF("key"), ["key"], "full")
     assert largest_share(joined) < 0.3
-    assert largest_share(in_key_order(joined, ["key"])) < 0.3
+    assert largest_share(settled_rows(Sides(left, left.where("key < 1000"), ["key"], ["a"]))) < 0.3
 
 
 def test_without_hot_keys_each_side_is_shuffled_once_and_nothing_is_copied(spark, as_if_large):

@@ -14,13 +14,19 @@ SEPARATOR = "||"
 ESCAPES = {"\\": "\\\\", "|": "\\|"}
 NULL_MARK = "\\N"
 
+FINGERPRINT_LENGTH = 64
+
 
 def fingerprint(texts: Iterable[Column | str]) -> Column:
     """Hex SHA-256 of text values, equal exactly when all the values are."""
-    encoded = [F.coalesce(replace_each(text, ESCAPES), F.lit(NULL_MARK)) for text in texts]
-    return F.sha2(F.concat_ws(SEPARATOR, *encoded), 256)
+    return F.sha2(_encoded(texts), 256)
+
+
+def row_token(texts: Iterable[Column | str]) -> Column:
+    """Serves like ``fingerprint`` inside a job, but hashes only values that would be longer than it."""
+    encoded = _encoded(texts)
+    return F.when(F.octet_length(encoded) < FINGERPRINT_LENGTH, encoded).otherwise(F.sha2(encoded, 256))
 
 
-def packed_fingerprint(texts: Iterable[Column | str]) -> Column:
-    """``fingerprint`` in 32 bytes, for shuffles and stored state."""
-    return F.unhex(fingerprint(texts))
+def _encoded(texts: Iterable[Column | str]) -> Column:
+    return F.concat_ws(SEPARATOR, *[F.coalesce(replace_each(text, ESCAPES), F.lit(NULL_MARK)) for text in texts])

@@ -22,7 +22,7 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def state_after(sides: Sides, changes: DataFrame) -> Column:
-    """What a change leaves of its key: the digest of its values, or null after a delete."""
+    """What a change leaves of its key: the token of its values, or null after a delete."""
     return F.when(~F.col("is_delete"), sides.content(changes))
 
 
@@ -32,17 +32,17 @@ def last_change(sides: Sides, changes: DataFrame) -> Column:
 
 
 def status_of_state(wanted: Column, state: Column) -> Column:
-    """The status of two digests, each null where its side has no row."""
+    """The status of two tokens, each null where its side has no row."""
     return status_of(wanted.isNotNull(), state.isNotNull(), wanted == state)
 
 
 def wanted_states(sides: Sides, row_id: str) -> DataFrame:
-    """Each origin row's id, keys and ``wanted`` digest."""
+    """Each origin row's id, keys and ``wanted`` token."""
     return sides.expected.select(row_id, *sides.keys, sides.content(sides.expected).alias("wanted"))
 
 
 def loaded_states(sides: Sides) -> DataFrame:
-    """Each destination key's ``state`` digest."""
+    """Each destination key's ``state`` token."""
     return sides.actual.select(*sides.keys, sides.content(sides.actual).alias("state"))
 
 
@@ -61,7 +61,7 @@ def discrepancy_spells(sides: Sides, changes: DataFrame, row_id: str) -> DataFra
     settled = changes.groupBy(*keys, "changed_at").agg(last_change(sides, changes)["state"].alias("state"))
     settled = nearest_value(settled, keys, ["changed_at"], F.struct(state), "previous")
     settled = attach(settled, loaded.select(*keys, F.struct(state).alias("loaded")), keys)
-    everyone = F.lit(None).cast("binary")
+    everyone = F.lit(None).cast("string")
     audiences = F.when(before.isNull() | state.isNull(), F.array(everyone)).otherwise(F.array(before, state))
     transitions = (
         settled.withColumn("before", F.coalesce("previous", "loaded")["state"])

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tieout.errors import MappingError, SchemaError
 from tieout.functions.canonical import column_text
-from tieout.functions.digests import fingerprint, packed_fingerprint
+from tieout.functions.digests import fingerprint, row_token
 from tieout.functions.headers import find_column, fold_name, named, require_distinct_names
 from tieout.functions.status import MATCH, MISMATCH, STATUS, all_equal, all_of, status_of
 from tieout.functions.tolerances import Tolerance
 from tieout.mapping.spec import Mapping, Side
 from tieout.operators.conform import AUDIT_PREFIX, conform
 from tieout.operators.lookup import Lookup
-from tieout.operators.salting import salted_join
+from tieout.operators.salting import salted_join, spread
 
 EXPECTED = "_expected"
 ACTUAL = "_actual"
@@ -50,8 +50,8 @@ class Sides:
         return [name for name in side.columns if name not in (*self.keys, *self.values)]
 
     def content(self, rows: DataFrame) -> Column:
-        """A digest that is equal for two rows exactly when all their compared values are."""
-        return packed_fingerprint(column_text(rows, name) for name in self.values)
+        """A short token that is equal for two rows exactly when all their compared values are."""
+        return row_token(column_text(rows, name) for name in self.values)
 
 
 def map_sides(
@@ -96,15 +96,16 @@ def reconcile(
     return compare(sides, null_keys_match=null_keys_match)
 
 
-def compare(sides: Sides, *, null_keys_match: bool = True) -> DataFrame:
+def compare(sides: Sides, *, null_keys_match: bool = True, ordered: bool = False) -> DataFrame:
     """One row per pair of rows whose keys are equal as text, and one per row without a partner.
 
     The columns are: keys, riders such as the audit trail, ``<value>_expected``, ``_hash_expected``,
     ``<value>_actual``, ``_hash_actual`` and ``reconciliation_status``. An absent side's are null.
     Repeated keys give all pairs. Without ``null_keys_match``, a key that holds a null pairs with nothing.
+    With ``ordered``, rows come in order of their keys as text, and a hot key may span partitions.
 
-    The status comes from the values themselves and the hashes are added after the join, so they cost
-    no shuffle space, and nothing at all if the caller drops them.
+    The status comes from the values themselves and the hashes are added last, so they cost no shuffle
+    space, and nothing at all if the caller drops them.
     """
     riders = sides.riders(sides.expected) + sides.riders(sides.actual)
     expected = [name + EXPECTED for name in sides.values]
@@ -119,6 +120,8 @@ def compare(sides: Sides, *, null_keys_match: bool = True) -> DataFrame:
         "full",
         null_keys_match=null_keys_match,
     )
+    if ordered:
+        paired = paired.withColumn("_tie_breaker", spread(paired)).orderBy(*map(named, sides.keys), "_tie_breaker")
     in_origin, in_destination = (F.col("_present" + suffix).isNotNull() for suffix in (EXPECTED, ACTUAL))
     equal = all_equal(zip(map(named, expected), map(named, actual)))
     judged = paired.withColumns(

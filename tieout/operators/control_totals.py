@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.canonical import column_text
-from tieout.functions.digests import packed_fingerprint
+from tieout.functions.digests import fingerprint
 from tieout.operators.counting import side_by_side
 
 MONEY = "decimal(28,4)"
 
-# A checksum is made of this many words of each record's digest. Seven bytes always fit a signed long.
-CHECKSUM_WORDS = 4
-WORD_BYTES = 7
+# A checksum is made of this many words of each record's digest. Fifteen hex digits fit a signed long.
+CHECKSUM_WORDS = 3
+WORD_DIGITS = 15
 
 
 def control_totals(origin: DataFrame, destination: DataFrame, group: str, amount: str) -> DataFrame:
@@ -41,7 +41,7 @@ def group_checksums(origin: DataFrame, destination: DataFrame, group: str) -> Da
     fields = [name for name in origin.columns if name != group]
     records = side_by_side(
         *(
-            rows.select(group, packed_fingerprint(column_text(rows, name) for name in fields).alias("digest"))
+            rows.select(group, fingerprint(column_text(rows, name) for name in fields).alias("digest"))
             for rows in (origin, destination)
         )
     )
@@ -58,6 +58,6 @@ def group_checksums(origin: DataFrame, destination: DataFrame, group: str) -> Da
 def _checksum(included: Column) -> Column:
     words = []
     for word in range(CHECKSUM_WORDS):
-        value = F.conv(F.hex(F.substring("digest", word * WORD_BYTES + 1, WORD_BYTES)), 16, 10).cast("long")
-        words.append(F.lpad(F.hex(F.bit_xor(F.when(included, value))), 2 * WORD_BYTES, "0"))
+        value = F.conv(F.substring("digest", word * WORD_DIGITS + 1, WORD_DIGITS), 16, 10).cast("long")
+        words.append(F.lpad(F.hex(F.bit_xor(F.when(included, value))), WORD_DIGITS, "0"))
     return F.concat(*words)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.functions.canonical import column_text
+from tieout.functions.digests import row_token
 from tieout.functions.headers import named
 from tieout.functions.status import COUNT_OF, COUNTS, EXTRA, MISSING, STATUS
 from tieout.operators.compare import Sides
 from tieout.operators.joins import attach
 
-# Types whose values are equal exactly when their texts are. Floats are not: 0.0 equals -0.0.
+# Types whose values are equal exactly when their texts are. Doubles are too, but for 0.0 and -0.0.
 NARROW_TYPES = (T.IntegralType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType)
 
 
@@ -27,10 +28,7 @@ def count_by_key(sides: Sides) -> DataFrame:
     """One row per key on either side: ``origin_rows``, ``dest_rows`` and the four status counts."""
     keys = [named(key) for key in sides.keys]
     origin_rows, dest_rows, matches = F.col("origin_rows"), F.col("dest_rows"), F.col("matches")
-    variants = side_by_side(
-        sides.expected.select(*_comparable_keys(sides, sides.expected), _content(sides, sides.expected)),
-        sides.actual.select(*_comparable_keys(sides, sides.actual), _content(sides, sides.actual)),
-    )
+    variants = side_by_side(_condensed(sides, sides.expected), _condensed(sides, sides.actual))
     per_key = variants.groupBy(keys).agg(
         F.sum(origin_rows).alias("origin_rows"),
         F.sum(dest_rows).alias("dest_rows"),
@@ -50,9 +48,9 @@ def count_by_origin_row(sides: Sides) -> DataFrame:
     expected = sides.expected.select(
         *_comparable_keys(sides, sides.expected),
         *[named(name) for name in sides.expected.columns if name not in sides.keys],
-        _content(sides, sides.expected),
+        sides.content(sides.expected).alias("_content"),
     )
-    actual = sides.actual.select(*_comparable_keys(sides, sides.actual), _content(sides, sides.actual))
+    actual = sides.actual.select(*_comparable_keys(sides, sides.actual), sides.content(sides.actual).alias("_content"))
     for columns, total in (([*sides.keys, "_content"], "_equal_rows"), (sides.keys, "_dest_rows")):
         counts = actual.groupBy(*map(named, columns)).agg(F.count("*").alias(total))
         expected = attach(expected, counts, columns)
@@ -116,14 +114,28 @@ def _unpaired(sides: Sides, rows: DataFrame, other: DataFrame) -> DataFrame:
     return attach(rows.select(*_comparable_keys(sides, rows), *rest), other_keys, sides.keys, "left_anti")
 
 
-def _is_narrow(sides: Sides, name: str) -> bool:
+def _both_are(sides: Sides, name: str, kinds: type | tuple[type, ...]) -> bool:
     data_type = sides.expected.schema[name].dataType
-    return isinstance(data_type, NARROW_TYPES) and data_type == sides.actual.schema[name].dataType
+    return isinstance(data_type, kinds) and data_type == sides.actual.schema[name].dataType
 
 
 def _comparable_keys(sides: Sides, rows: DataFrame) -> list[Column]:
-    return [(named(key) if _is_narrow(sides, key) else column_text(rows, key)).alias(key) for key in sides.keys]
+    return [
+        (named(key) if _both_are(sides, key, NARROW_TYPES) else column_text(rows, key)).alias(key)
+        for key in sides.keys
+    ]
 
 
-def _content(sides: Sides, rows: DataFrame) -> Column:
-    return sides.content(rows).alias("_content")
+def _condensed(sides: Sides, rows: DataFrame) -> DataFrame:
+    """The keys and values of one side in a bounded width, without turning numbers into text."""
+    narrow, texts = [], []
+    for name in sides.values:
+        value = named(name)
+        if _both_are(sides, name, NARROW_TYPES):
+            narrow.append(value)
+        elif _both_are(sides, name, T.DoubleType):
+            narrow += [value, F.when(value == 0, value.cast("string"))]
+        else:
+            texts.append(column_text(rows, name))
+    parts = [part.alias(f"_part_{position}") for position, part in enumerate([*narrow, row_token(texts)])]
+    return rows.select(*_comparable_keys(sides, rows), *parts)

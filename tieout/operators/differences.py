@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.canonical import column_text
-from tieout.functions.digests import packed_fingerprint
+from tieout.functions.digests import row_token
 from tieout.functions.headers import named
 from tieout.functions.status import all_equal, all_that_hold, first_that_holds
 from tieout.functions.text import or_empty, same_composed_form, strip
@@ -111,7 +111,7 @@ def _patterns_by_subsets(sides: Sides, row_id: str) -> DataFrame:
     def per_subset(rows: DataFrame) -> DataFrame:
         chosen = (F.when(_has_bit("_at_least", bit), named(name)) for bit, name in enumerate(sides.values))
         subsets = rows.withColumn("_at_least", F.explode(F.sequence(F.lit(0), every_column)))
-        return subsets.withColumn("_chosen", packed_fingerprint(chosen))
+        return subsets.withColumn("_chosen", row_token(chosen))
 
     on = [*sides.keys, "_at_least", "_chosen"]
     partners = per_subset(sides.actual).groupBy(*map(named, on)).agg(F.sum("_copies").alias("_partners"))

@@ -43,7 +43,7 @@ class Replica:
 class StoredAudit:
     """The status of every origin row and unclaimed destination key. Reopens like a ``Replica``.
 
-    Rows keep the digest that the origin wants, so an update needs neither system, only the changes.
+    Rows keep a token of the values that the origin wants, so an update needs neither system, only the changes.
     """
 
     def __init__(self, path: str, sides: Sides, row_id: str):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -14,22 +12,22 @@ from tieout.functions.headers import find_column, named, require_distinct_names
 from tieout.functions.text import non_blank
 from tieout.mapping.spec import Dedupe, IdMap
 from tieout.operators.joins import attach, flag_listed
+from tieout.storage.scratch import materialise, once_per_key
 
 # How many offending values an unmapped-id report names.
 UNMAPPED_EXAMPLES = 5
 
 
-@dataclass(frozen=True)
 class Lookup:
     """A lookup table, and the column that gives its rows the order that ``first`` and ``last`` need."""
 
-    table: DataFrame
-    order_by: str | None = None
-
-    def __post_init__(self):
-        if self.table is None:
+    def __init__(self, table: DataFrame, order_by: str | None = None):
+        if table is None:
             raise TranslationError("An id translation needs a lookup table")
-        require_distinct_names(self.table.columns, "the lookup")
+        require_distinct_names(table.columns, "the lookup")
+        self.table = table
+        self.order_by = order_by
+        self._stored = once_per_key(lambda idmap: materialise(self.translation(idmap), "translation"))
 
     def entries(self, idmap: IdMap) -> DataFrame:
         """``source, result, ord`` of the rows in which neither is blank; text is stripped.
@@ -55,8 +53,13 @@ class Lookup:
         return entries.groupBy("source").agg(pick("result", "ord").alias("result"))
 
     def translate(self, rows: DataFrame, column: str, idmap: IdMap, into: str) -> DataFrame:
-        """``rows`` with the translation of ``column`` added as ``into``; null where there is none."""
-        results = self.translation(idmap).toDF("_source", into)
+        """``rows`` with the translation of ``column`` added as ``into``; null where there is none.
+
+        A translation is computed and stored on first use. All later joins share it, and Spark knows its
+        size before planning them: a few thousand sites voted from billions of entries are broadcast, and
+        ``rows`` is not shuffled at all.
+        """
+        results = self._stored(idmap).toDF("_source", into)
         return attach(*_align_sources(rows, column, results), ["_source"]).drop("_source")
 
     def conflicts(self, idmap: IdMap) -> DataFrame:

@@ -114,7 +114,6 @@ def _ruled_values(rows: DataFrame, unprefix: Callable[[Column], Column], mask: s
     text = F.col("text")
     texts = F.array([column_text(rows, name) for name in rows.columns])
     cells = rows.select(F.posexplode(texts).alias("column_no", "text")).where(text.isNotNull())
-    return cells.select(
-        F.posexplode(F.array(text, bool_to_int(text).cast("string"), unprefix(text))).alias("rule_no", "value"),
-        F.expr("shiftleft(1L, column_no)").alias(mask),
-    )
+    distinct = cells.groupBy(text).agg(F.bit_or(F.expr("shiftleft(1L, column_no)")).alias(mask))
+    ruled = F.array(text, bool_to_int(text).cast("string"), unprefix(text))
+    return distinct.select(F.posexplode(ruled).alias("rule_no", "value"), mask)

@@ -9,7 +9,7 @@ from tieout.functions.canonical import column_text
 from tieout.functions.status import STATUS
 from tieout.functions.text import or_empty
 from tieout.operators.compare import Sides
-from tieout.operators.counting import count_by_origin_row, count_by_row, status_rows
+from tieout.operators.counting import count_by_key, count_by_row, status_rows
 from tieout.operators.ranking import top_per_key
 
 # A share's standard error is at most 50 / sqrt(n) percentage points; the margin is four of them.
@@ -32,8 +32,11 @@ def is_drawn(row_id: Column, one_in: int) -> Column:
 
 def estimate_intact_rate(sample: Sides, population: int) -> DataFrame:
     """The percentage of sampled origin rows that have an exact partner, with its margin of error."""
-    counted = count_by_origin_row(sample).agg(
-        F.count("*").alias("sampled"), F.count_if(F.col("matches") > 0).alias("intact")
+    whole_rows = [*sample.keys, "_content"]
+    expected, actual = (rows.withColumn("_content", sample.content(rows)) for rows in (sample.expected, sample.actual))
+    counted = count_by_key(Sides(expected, actual, whole_rows, values=[])).agg(
+        F.zeroifnull(F.sum("origin_rows")).alias("sampled"),
+        F.sum(F.col("origin_rows") - F.col("missing")).alias("intact"),
     )
     return counted.select(
         F.lit(population).cast("long").alias("population"),

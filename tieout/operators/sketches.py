@@ -6,10 +6,11 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import attach
+from tieout.operators.salting import spread
 
 # Sketches are merged in two steps, this many input partitions at a time, so that no task gets them all.
 MERGE_FAN_IN = 512
@@ -86,10 +87,10 @@ def certainly_absent(rows: DataFrame, key: str, known_keys: DataFrame) -> DataFr
     """
     words = known_keys.count() // BLOOM_KEYS_PER_WORD + 1
     text = F.col(key).cast("string")
-    word = F.pmod(F.xxhash64(text), F.lit(words)).alias("_word")
-    bits = _bloom_bits(text)
-    bloom = known_keys.toDF(key).dropna().groupBy(word).agg(F.bit_or(bits).alias("_set_bits"))
-    probed = attach(rows.select("*", word), bloom, ["_word"])
+    word, bits = F.pmod(F.xxhash64(text), F.lit(words)), _bloom_bits(text)
+    bloom = known_keys.toDF(key).dropna().groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set_bits"))
+    # Rows without a key need no word, and must not all ask for the same one.
+    probed = attach(rows.withColumn("_word", F.when(text.isNull(), spread(rows)).otherwise(word)), bloom, ["_word"])
     return probed.where(text.isNull() | (F.zeroifnull("_set_bits").bitwiseAND(bits) != bits)).select(rows.columns)
 
 
@@ -100,5 +101,5 @@ def _bloom_bits(text: Column) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), bits)
 
 
-def _by_merge_group(rows: DataFrame):
+def _by_merge_group(rows: DataFrame) -> GroupedData:
     return rows.withColumn("_merge_group", F.floor(F.spark_partition_id() / MERGE_FAN_IN)).groupBy("_merge_group")

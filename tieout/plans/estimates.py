@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators import sketches
+from tieout.operators.joins import keep_listed
 from tieout.operators.sampling import estimate_intact_rate, is_drawn
 from tieout.operators.stacking import by_side, stack
 from tieout.workforce.tables import PERSON_KEY, Tables
-from tieout.workforce.users import PERSON, USER, user_audit, users
+from tieout.workforce.users import PERSON, USER, identity_sides, persons, users
 
 SAMPLE_ONE_IN = 10
 PAY_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -43,7 +44,9 @@ def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         app_user=tables["app_user"].where(is_drawn(F.col("id"), SAMPLE_ONE_IN)),
         id_lookup=tables["id_lookup"].where(is_drawn(F.col(PERSON_KEY.lookup_column), SAMPLE_ONE_IN)),
     )
-    estimate = estimate_intact_rate(user_audit(sample), tables["app_user"].count())
+    drawn = users(sample)
+    partners = keep_listed(persons(tables), drawn.select(PERSON))
+    estimate = estimate_intact_rate(identity_sides(drawn, partners), tables["app_user"].count())
     return estimate.withColumnsRenamed({"population": "users", "sampled": "sampled_users"})
 
 

@@ -146,7 +146,7 @@ def with_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _audited(tables: Tables, dataset: MigratedDataset, output: str | None, *traced: str) -> DataFrame:
     folder = f"{output or new_folder(tables.spark, 'reports')}/{dataset.name}"
-    rows, _ = Reports(tables.spark, folder, new_stamp()).write(compare(dataset.sides(tables)), dataset.mapping.keys)
+    rows, _ = Reports(tables.spark, folder, new_stamp()).write(dataset.sides(tables))
     return _findings(rows, *traced)
 
 

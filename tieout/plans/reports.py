@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tieout.functions.status import STATUS
-from tieout.operators.compare import reconcile
+from tieout.operators.compare import map_sides
 from tieout.operators.counting import count_by_key
 from tieout.operators.joins import attach
 from tieout.operators.scoring import count_statuses, total_counts
 from tieout.operators.stacking import stack
 from tieout.sinks.html_pages import page_files, render_rows
-from tieout.sinks.reports import Reports, counts_by_status, in_key_order, report_detail
+from tieout.sinks.reports import Reports, counts_by_status, report_detail, settled_rows
 from tieout.sinks.snapshots import FORMATS, new_stamp, read_snapshot, write_snapshot
 from tieout.sources.csv_files import read_written_csv
 from tieout.storage.scratch import new_folder
@@ -40,8 +39,9 @@ def html(spark: SparkSession, data_dir: str, output: str | None = None) -> DataF
     """Every reconciled row as it is rendered, with the file of the HTML page that shows it."""
     reports, detail = _user_reports(spark, output), _user_detail(Tables(spark, data_dir))
     reports.write_html(detail, counts_by_status(count_statuses(detail)))
-    located = attach(render_rows(detail), page_files(spark, reports.html_path), ["page"])
-    return located.select("row.id", f"row.{STATUS}", "colour", "cells", "row_html", F.col("path").alias("page"))
+    located = attach(render_rows(detail), page_files(spark, reports.html_path), ["_page"])
+    rendering = {"_colour": "colour", "_cells": "cells", "_html": "row_html", "_path": "page"}
+    return located.select("id", STATUS, *rendering).withColumnsRenamed(rendering)
 
 
 def user_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,5 +61,5 @@ def _user_reports(spark: SparkSession, output: str | None) -> Reports:
 
 
 def _user_detail(tables: Tables) -> DataFrame:
-    reconciled = reconcile(tables["app_user"], tables["person"], USER_MAPPING, tables.lookup)
-    return report_detail(in_key_order(reconciled, USER_MAPPING.keys), USER_MAPPING.keys)
+    sides = map_sides(tables["app_user"], tables["person"], USER_MAPPING, tables.lookup)
+    return report_detail(settled_rows(sides), sides.keys)

@@ -25,9 +25,6 @@ MEANINGS = {
     EXTRA: "only in the destination",
 }
 
-# The last columns of a report, which follow the cells of the data.
-VERDICT_COLUMNS = (HASH_EXPECTED, HASH_ACTUAL, STATUS)
-
 # A page ends after this many rows, or with the row that takes its text past this many bytes.
 PAGE_ROWS = 2_000
 PAGE_BYTES = 2_000_000
@@ -47,33 +44,34 @@ def status_colour(status: Column) -> Column:
 
 
 def render_rows(detail: DataFrame, page_rows: int = PAGE_ROWS, page_bytes: int = PAGE_BYTES) -> DataFrame:
-    """Each report row as a struct ``row``, with its ``colour``, data ``cells``, ``row_html`` and ``page``.
+    """Each report row with its ``_colour``, escaped ``_cells``, table row ``_html`` and ``_page``.
 
     Pages follow the order of ``detail``, which must be stored or checkpointed so that it is the same
     for a retried task. Page names sort in that order.
     """
+    shown = _shown_columns(detail)
+    first_of_partition = F.shiftleft(F.spark_partition_id().cast("long"), 33)
     numbered = detail.select(
-        F.struct(*map(named, detail.columns)).alias("row"),
-        F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("line"),
-    ).withColumn("block", F.floor(F.col("line") / page_rows))
-
-    row = F.col("row")
-    values = [row[name].cast("string") for name in detail.columns if name not in VERDICT_COLUMNS]
-    verdict = [row[name] for name in detail.columns if name in VERDICT_COLUMNS]
+        *map(named, shown),
+        STATUS,
+        F.spark_partition_id().alias("_part"),
+        (F.monotonically_increasing_id() - first_of_partition).alias("_line"),
+    ).withColumn("_block", F.floor(F.col("_line") / page_rows))
+
+    values = [named(name).cast("string") for name in shown]
     size = F.octet_length(F.concat_ws("", *values))
-    bytes_before = F.sum(size).over(Window.partitionBy("partition", "block").orderBy("line")) - size
-    paged = numbered.withColumns(
+    before = Window.partitionBy("_part", "_block").orderBy("_line").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = numbered.withColumn("_cut", F.floor(F.zeroifnull(F.sum(size).over(before)) / page_bytes))
+    colour, cells = status_colour(F.col(STATUS)), [escape_html(value) for value in values]
+    opening = [F.lit('<tr style="background-color:'), colour, F.lit('"><td>')]
+    return numbered.withColumns(
         {
-            "page": F.format_string("%06d-%05d-%04d", "partition", "block", F.floor(bytes_before / page_bytes)),
-            "colour": status_colour(row[STATUS]),
-            "cells": F.array([escape_html(value) for value in values]),
+            "_page": F.concat_ws("-", *[F.lpad(name, 7, "0") for name in ("_part", "_block", "_cut")]),
+            "_colour": colour,
+            "_cells": F.array(cells),
+            "_html": F.concat(*opening, F.concat_ws("</td><td>", *cells, STATUS), F.lit("</td></tr>")),
         }
     )
-    cells = F.concat_ws("</td><td>", "cells", *map(escape_html, verdict))
-    return paged.withColumn(
-        "row_html", F.concat(F.lit('<tr style="background-color:'), "colour", F.lit('"><td>'), cells, F.lit("</td></tr>"))
-    )
 
 
 def write_pages(
@@ -86,22 +84,27 @@ def write_pages(
 ) -> None:
     """Write ``index.html`` with the legend and counts, and one ``page=<name>/*.html`` per page of rows."""
     overview = _overview(label, stamp, counts)
-    lines = F.sort_array(F.collect_list(F.struct("line", "row_html")))["row_html"]
+    lines = F.sort_array(F.collect_list(F.struct("_line", "_html")))["_html"]
     page = F.concat(
-        F.lit(f"{overview}<table>\n{_header_row(detail.columns)}\n"),
+        F.lit(f"{overview}<table>\n{_header_row([*_shown_columns(detail), STATUS])}\n"),
         F.array_join(lines, "\n"),
         F.lit("\n</table>\n</body></html>"),
     )
-    pages = render_rows(detail).groupBy("partition", "block", "page").agg(page.alias("html"))
+    pages = render_rows(detail).groupBy("_part", "_block", F.col("_page").alias("page")).agg(page.alias("html"))
     pages.select("page", "html").write.partitionBy("page").options(**PAGE_FORMAT).csv(path, mode=mode)
     pointer = "<p>The rows are in the <code>page=</code> folders beside this file, in order of their key.</p>"
     files.write_text(detail.sparkSession, f"{path}/index.html", f"{overview}{pointer}\n</body></html>\n")
 
 
 def page_files(spark: SparkSession, path: str) -> DataFrame:
-    """``page, path`` of a written report's files; their content is not read."""
+    """``_page, _path`` of a written report's files; their content is not read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return listing.select(F.regexp_extract("path", r"/page=([^/]+)/[^/]+\z", 1).alias("page"), "path")
+    return listing.select(F.regexp_extract("path", r"/page=([^/]+)/[^/]+\z", 1), "path").toDF("_page", "_path")
+
+
+def _shown_columns(detail: DataFrame) -> list[str]:
+    """The data columns. The hashes mean nothing to a reader, and stay in the CSV report."""
+    return [name for name in detail.columns if name not in (HASH_EXPECTED, HASH_ACTUAL, STATUS)]
 
 
 def _overview(label: str, stamp: str, counts: Mapping[str, int]) -> str:

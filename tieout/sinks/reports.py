@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.headers import named
 from tieout.functions.status import COUNT_OF, STATUS, STATUSES
-from tieout.operators.compare import ACTUAL, HASH_ACTUAL, HASH_EXPECTED
-from tieout.operators.salting import spread
+from tieout.operators.compare import ACTUAL, HASH_ACTUAL, HASH_EXPECTED, Sides, compare
 from tieout.operators.scoring import count_statuses
 from tieout.sinks.html_pages import write_pages
 from tieout.sources.csv_files import DIALECT, read_written_csv
@@ -19,13 +18,9 @@ from tieout.storage import files
 from tieout.storage.scratch import checkpoint
 
 
-def in_key_order(reconciled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reconciled rows computed once and sorted by key, so that every report shows the same rows.
-
-    A tie-breaker lets the rows of a hot key span several partitions.
-    """
-    tie_broken = reconciled.withColumn("_tie_breaker", spread(reconciled))
-    return checkpoint(tie_broken.orderBy(*map(named, keys), "_tie_breaker").drop("_tie_breaker"))
+def settled_rows(sides: Sides) -> DataFrame:
+    """The reconciled rows in key order, computed once so that every report shows the same."""
+    return checkpoint(compare(sides, ordered=True))
 
 
 def report_detail(reconciled: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,11 +64,11 @@ class Reports:
     def html_path(self) -> str:
         return f"{self.folder}/report_{self.stamp}"
 
-    def write(self, reconciled: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
-        """Write all three reports. Returns the rows that they show and the number of rows per status."""
-        rows = in_key_order(reconciled, keys)
+    def write(self, sides: Sides) -> tuple[DataFrame, dict[str, int]]:
+        """Reconcile and write all three reports. Returns the reconciled rows and their number per status."""
+        rows = settled_rows(sides)
         counts = counts_by_status(count_statuses(rows))
-        detail = report_detail(rows, keys)
+        detail = report_detail(rows, sides.keys)
         self.write_combined(detail)
         self.write_html(detail, counts)
         self.write_summary(counts)

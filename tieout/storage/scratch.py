@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import cache
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.errors import AuditError
 
+Key = TypeVar("Key")
+Value = TypeVar("Value")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may leave it unset."""
@@ -43,3 +50,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialise``, for rows whose partitions and order must be kept."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def once_per_key(compute: Callable[[Key], Value]) -> Callable[[Key], Value]:
+    """``compute``, remembered. Threads that want the same key wait for one job instead of each running it."""
+    locks: dict[Key, Lock] = {}
+    remembered = cache(compute)
+
+    def computed_once(key: Key) -> Value:
+        with locks.setdefault(key, Lock()):
+            return remembered(key)
+
+    return computed_once

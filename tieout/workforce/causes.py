@@ -22,20 +22,17 @@ def missing_user_causes(tables: Tables) -> DataFrame:
     missing = missing_rows(identity_sides(users(tables, "org_unit_id"), persons(tables)))
     person_ids = tables["person"].select("id")
     entries_that_exist = keep_listed(tables.lookup.entries(PERSON_KEY), person_ids.toDF("result"))
-    evidence = {
-        "in_other_case": person_ids.select(F.upper("id").alias("upper_key")),
-        "has_good_entry": entries_that_exist.select(F.col("source").alias(USER)),
-        "has_unit": tables["org_unit"].select(F.col("id").alias("org_unit_id")),
-        "has_site_key": tables.lookup.entries(SITE_KEY).select(F.col("source").alias("org_unit_id")),
-    }
-    missing = missing.withColumn("upper_key", F.upper(PERSON))
-    for flag, listed in evidence.items():
-        missing = flag_listed(missing, listed, flag)
+    sites_with_key = tables.lookup.entries(SITE_KEY).select(F.col("source").alias("org_unit_id"))
+    units = flag_listed(tables["org_unit"].select(F.col("id").alias("org_unit_id")), sites_with_key, "has_site_key")
+
+    missing = attach(missing, units, ["org_unit_id"]).withColumn("upper_key", F.upper(PERSON))
+    missing = flag_listed(missing, person_ids.select(F.upper("id").alias("upper_key")), "in_other_case")
+    missing = flag_listed(missing, entries_that_exist.select(F.col("source").alias(USER)), "has_good_entry")
     causes = {
         "key_case": F.col("in_other_case"),
         "wrong_entry": F.col("has_good_entry"),
         "not_loaded": F.col(PERSON).isNotNull(),
-        "no_unit": ~F.col("has_unit"),
+        "no_unit": F.col("has_site_key").isNull(),
         "site_not_migrated": ~F.col("has_site_key"),
     }
     cause = first_that_holds(causes, "not_in_lookup")

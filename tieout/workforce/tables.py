@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.mapping.spec import Dedupe, IdMap
@@ -27,7 +29,7 @@ class Tables:
             self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._opened[name]
 
-    @property
+    @cached_property
     def lookup(self) -> Lookup:
         return Lookup(self["id_lookup"], order_by="ord")
 
