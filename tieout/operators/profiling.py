@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.canonical import as_text, column_text
-from tieout.functions.headers import named
 from tieout.functions.rules import bool_to_int, fold_case, strip_prefix
 from tieout.functions.status import any_of
 from tieout.functions.text import strip
