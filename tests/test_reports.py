@@ -15,7 +15,7 @@ from tests.support import ask, bag, rows_of
 from tieout import AuditError, ColumnRule, Mapping, Reports, map_sides
 from tieout.functions.status import STATUS
 from tieout.plans import reports as report_jobs
-from tieout.sinks.html_pages import COLOURS, render_rows
+from tieout.sinks.html_pages import COLOURS, PAGE_BYTES, PAGE_ROWS, page_files, render_rows, write_pages
 from tieout.sinks.snapshots import read_snapshot, write_snapshot
 
 STAMP = "20260102_030405"
@@ -47,7 +47,8 @@ def test_the_combined_report_is_in_key_order_and_loses_nothing(written):
     for part in sorted(Path(written.combined_path).glob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             rows += csv.DictReader(lines)
-    assert list(rows[0]) == ["_origin_k", "_origin_v", "k_expected", "cost_actual", "_hash_expected", "_hash_actual", STATUS]
+    hashes = ["_hash_expected", "_hash_actual"]
+    assert list(rows[0]) == ["_origin_k", "_origin_v", "k_expected", "cost_actual", *hashes, STATUS]
     assert [(row["k_expected"], row["_origin_v"]) for row in rows] == sorted(
         (str(key), text) for key, text in [*enumerate(AWKWARD), (50, "gone")]
     )
@@ -89,6 +90,27 @@ def test_pages_are_bounded_in_rows_and_bytes_and_named_in_order(spark):
     assert [page.first for page in pages] == sorted(page.first for page in pages)
 
 
+def test_a_long_report_is_written_as_whole_pages_in_order(spark, tmp_path):
+    # The first partition fills exactly two pages. The others have rows up to a page long, and end in one.
+    size, number = 6 * PAGE_ROWS, F.col("id")
+    length = F.when(number < 2 * PAGE_ROWS, 1).when(number % PAGE_ROWS == PAGE_ROWS - 1, PAGE_BYTES + 1)
+    note = F.repeat(F.lit("x"), length.otherwise(number % 7 * 300).cast("int"))
+    detail = spark.range(0, size, numPartitions=3).select("id", note.alias("note"), F.lit("MATCH").alias(STATUS))
+    assert write_pages(detail, str(tmp_path / "report"), "Long", STAMP)["MATCH"] == size
+
+    shown = []
+    for file in sorted(tmp_path.glob("report/part-*.html")):
+        page = read_whole(file).strip()
+        assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>")
+        assert page.count("<html") == page.count("</html>") == 1
+        rows = re.findall(r"<tr style[^>]*><td>(\d+)</td><td>(x*)</td>", page)
+        assert len(rows) <= PAGE_ROWS and sum(len(text) for _, text in rows[:-1]) <= PAGE_BYTES
+        shown += [(int(row_id), file.name) for row_id, _ in rows]
+    located = render_rows(detail).join(page_files(spark, str(tmp_path / "report")), "_page")
+    assert shown == sorted((row_id, Path(path).name) for row_id, path in located.select("id", "_path").collect())
+    assert len(shown) == size
+
+
 def test_every_row_of_the_user_audit_is_on_the_page_that_is_named_for_it(spark, messy_data):
     rendered = report_jobs.html(spark, messy_data).collect()
     audit = ask(messy_data, "SELECT user_id::TEXT, expected, person_id, actual, reconciliation_status FROM user_audit")
@@ -100,7 +122,8 @@ def test_every_row_of_the_user_audit_is_on_the_page_that_is_named_for_it(spark,
     assert bag((row.id, row[STATUS], row.colour, row.cells) for row in rendered) == bag(
         (row[2], row[4], COLOURS[row[4]], cells(*row[:4])) for row in audit
     )
-    assert all(row.row_html.startswith(f'<tr style="background-color:{row.colour}"><td>' + "</td><td>".join(row.cells)) for row in rendered)
+    for row in rendered:
+        assert row.row_html.startswith(f'<tr style="background-color:{row.colour}"><td>' + "</td><td>".join(row.cells))
     on_pages = [
         (page, found)
         for page in {row.page for row in rendered}
@@ -112,7 +135,8 @@ def test_every_row_of_the_user_audit_is_on_the_page_that_is_named_for_it(spark,
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_snapshot_reads_back_unchanged(spark, table, tmp_path, file_format):
     moment = datetime(2026, 3, 8, 2, 30, 0, 123456)
-    rows = table("text string, at timestamp_ntz", *[(text, moment) for text in AWKWARD], ("x" * 50_000, None), (None, None))
+    records = [(text, moment) for text in AWKWARD] + [("x" * 50_000, None), (None, None)]
+    rows = table("text string, at timestamp_ntz", *records)
     path = write_snapshot(rows, str(tmp_path / "new" / "folder"), "users", file_format)
     assert re.fullmatch(r"users_\d{8}_\d{6}", Path(path).name)
     assert bag(read_snapshot(spark, path, rows.schema, file_format)) == bag(rows)

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from tests.support import bag, rows_of
 from tieout import SchemaError, SourceError
 from tieout.sinks.quarantine import write_with_quarantine
+from tieout.sources import csv_files
 from tieout.sources.csv_files import read_csv, read_typed_csv
 from tieout.sources.csv_records import laid_out_path, lay_out
-from tieout.sources.databases import Connection, Split, read_database
+from tieout.sources.databases import Connection, Split, as_subquery, read_database
 from tieout.sources.sql_files import run_sql_file
 
 # A made-up login.
@@ -53,6 +54,26 @@ def test_an_irregular_csv_file_is_rejected(spark, file_with, text, error, messag
         read_csv(spark, file_with(text))
 
 
+@pytest.mark.parametrize(
+    ("last_record", "last_row", "is_split"),
+    [
+        ('9,"a ""b"", \\"', ("9", 'a "b", \\'), True),
+        ('9,"a\nb"', ("9", "a\nb"), False),
+        (" ", (" ", None), False),
+    ],
+)
+def test_a_large_file_is_split_only_where_that_is_safe(
+    spark, file_with, settings, monkeypatch, last_record, last_row, is_split
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 500)
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    rows = [(str(number), " x ") for number in range(300)]
+    path = file_with("\n".join(["n,text", *map(",".join, rows), last_record]))
+    read = read_csv(spark, path, order_column="line")
+    assert rows_of(read.orderBy("line").drop("line")) == [*rows, last_row]
+    assert (len(read.inputFiles()) > 1) == is_split
+
+
 def test_a_missing_file_is_an_error(spark, tmp_path):
     for read in (read_csv, run_sql_file, lambda *place: read_typed_csv(*place, StructType())):
         with pytest.raises(SourceError, match="not found"):
@@ -76,13 +97,15 @@ def test_invalid_records_are_quarantined_with_their_text(spark, file_with, tmp_p
     path = file_with("\n".join(["any,header,at,all", " 7 ,-1.5,2024-02-29, note ", "8", *bad]))
     checked = read_typed_csv(spark, path, StructType.fromDDL("id long, pay decimal(6,2), since date, note string"))
     write_with_quarantine(checked, str(tmp_path / "pay"))
-    valid, quarantined = (spark.read.parquet(str(tmp_path / "pay" / f"rows={name}")) for name in ("valid", "quarantined"))
-    assert bag(valid.drop("problem", "raw_record")) == bag([(7, Decimal("-1.5"), date(2024, 2, 29), " note "), (8, None, None, None)])
+    valid, quarantined = (spark.read.parquet(f"{tmp_path}/pay/rows={name}") for name in ("valid", "quarantined"))
+    loaded = [(7, Decimal("-1.5"), date(2024, 2, 29), " note "), (8, None, None, None)]
+    assert bag(valid.drop("problem", "raw_record")) == bag(loaded)
     assert dict(rows_of(quarantined.select("raw_record", "problem"))) == bad
 
 
 def test_sql_parameters_are_values_and_never_code(spark, file_with, caplog):
-    path = file_with("\N{ZERO WIDTH NO-BREAK SPACE}-- é; :unused\nSELECT n FROM VALUES ('a'), ('b''c') AS t(n) WHERE array_contains(:names, n);\n")
+    query = "SELECT n FROM VALUES ('a'), ('b''c') AS t(n) WHERE array_contains(:names, n);"
+    path = file_with(f"\N{ZERO WIDTH NO-BREAK SPACE}-- é; :unused\n{query}\n")
     assert rows_of(run_sql_file(spark, path, {"names": ["a"]})) == [("a",)]
     assert "no rows" not in caplog.text
     assert rows_of(run_sql_file(spark, path, {"names": ["x') OR true --"]})) == []
@@ -113,11 +136,27 @@ def test_an_incomplete_connection_is_rejected_without_showing_the_password(field
     assert "secret" not in str(caught.value)
 
 
+@pytest.mark.parametrize(
+    ("statement", "needs_offset"),
+    [
+        ("SELECT a FROM t\nORDER BY\n    t.a ASC,\n    [b c] DESC", True),
+        ("SELECT a FROM t order by 1", True),
+        ("SELECT TOP 5 a FROM t ORDER BY a", False),
+        ("SELECT a FROM t ORDER BY a LIMIT 5", False),
+        ("SELECT rank() OVER (ORDER BY a) FROM t", False),
+        ("SELECT 'ORDER BY a;'", False),
+    ],
+)
+def test_a_final_order_by_is_made_legal_in_a_subquery(statement, needs_offset):
+    assert as_subquery(f"{statement};\n") == statement + " OFFSET 0 ROWS" * needs_offset
+
+
 @pytest.mark.parametrize("split", [None, Split('"id"', 3), Split('"since"', 3), Split('"pay"', 3)])
 def test_a_database_extract_is_whole_however_it_is_split(spark, table, embedded_database, split, caplog):
     rows = [(number, date(2026, 1, 1 + number % 28), Decimal(number) / 4) for number in range(-5, 60)] + [(None,) * 3]
     table("id long, since date, pay decimal(6,2)", *rows).write.jdbc(embedded_database["url"], "staff")
-    pulled = read_database(spark, embedded_database, "-- everyone\nSELECT * FROM staff; -- done\n", split)
+    query = '-- everyone\nSELECT * FROM staff ORDER BY "id" DESC; -- done\n'
+    pulled = read_database(spark, embedded_database, query, split)
     assert bag(pulled) == bag(rows)
     assert len(pulled.inputFiles()) == (3 if split else 1)
     assert "no rows" not in caplog.text

@@ -12,7 +12,7 @@ from tieout.operators.incremental import Replica, StoredAudit
 from tieout.plans import clean_up, streams
 from tieout.plans.definitions import sql_definition
 from tieout.storage import files
-from tieout.storage.scratch import new_folder, shared_root
+from tieout.storage.scratch import materialise, new_folder, shared_root, store
 from tieout.storage.tables import BatchTable, KeyedTable
 from tieout.streaming.job import StreamingJob
 from tieout.streaming.loads import DeadlineWatch
@@ -28,6 +28,15 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_working_tables_go_when_the_application_ends_and_results_stay(spark, table, tmp_path):
+    def is_due_for_removal(rows):
+        file_system, file = files.locate(spark, rows.inputFiles()[0].removeprefix("file://"))
+        return file_system.cancelDeleteOnExit(file.getParent())
+
+    assert is_due_for_removal(materialise(table("a int", (1,)), "test"))
+    assert not is_due_for_removal(store(table("a int", (1,)), str(tmp_path / "result")))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(AuditError, match="spark.checkpoint.dir"):
@@ -36,7 +45,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_batch_counts_once_and_only_when_complete(spark, table, tmp_path):
     stored = BatchTable(spark, str(tmp_path), "a int")
-    table("a int", (9,)).write.parquet(str(tmp_path / "batch=-1"))
+    table("a int", (9,)).write.parquet(str(tmp_path / "batch=-1_interrupted"))
     assert rows_of(stored.read()) == []
     stored.append(-1, table("a int", (1,)))
     stored.append(-1, table("a int", (2,)))
@@ -55,10 +64,12 @@ def test_compacting_keeps_the_current_rows(spark, table, tmp_path):
 def test_late_and_repeated_changes_do_not_disturb_a_replica(table, tmp_path):
     loaded = table("k string, v string", ("kept", "0"), ("edited", "0"), ("deleted", "0"))
     newer = table(CHANGES, (1, day(5), False, "edited", None), (2, day(5), True, "deleted", None))
-    older = table(CHANGES, *[(3 + place, day(1), False, k, "old") for place, k in enumerate(["edited", "deleted", "new"])])
+    late_keys = ["edited", "deleted", "new"]
+    older = table(CHANGES, *[(3 + place, day(1), False, key, "old") for place, key in enumerate(late_keys)])
     for batch, changes in enumerate([newer, older, older], 1):
         Replica(str(tmp_path), loaded, ["k"]).merge(batch, changes)
-    assert bag(Replica(str(tmp_path), loaded, ["k"]).read()) == bag([("kept", "0", None), ("edited", None, 1), ("new", "old", 5)])
+    current = Replica(str(tmp_path), loaded, ["k"]).read()
+    assert bag(current) == bag([("kept", "0", None), ("edited", None, 1), ("new", "old", 5)])
 
 
 def test_an_update_touches_only_changed_keys_and_can_be_repeated(table, tmp_path):
@@ -72,7 +83,8 @@ def test_an_update_touches_only_changed_keys_and_can_be_repeated(table, tmp_path
 
 
 def test_a_repaired_copy_keeps_every_row_and_other_column(spark, messy_data, tmp_path):
-    inserts = clean_up.repairs(spark, messy_data, str(tmp_path)).where("action = 'insert'").select("person_id").collect()
+    changes = clean_up.repairs(spark, messy_data, str(tmp_path))
+    inserts = changes.where("action = 'insert'").select("person_id").collect()
     before = rows_of(spark.read.parquet(f"{messy_data}/person.parquet").select("id", "loaded_at"))
     after = spark.read.parquet(str(tmp_path / "repaired_copy")).select("person_id", "loaded_at")
     assert inserts and bag(after) == bag(before + [(person, None) for (person,) in inserts])
@@ -88,11 +100,13 @@ def test_a_repaired_copy_keeps_every_row_and_other_column(spark, messy_data, tmp
         (streams.site_translation, "translation"),
     ],
 )
-def test_a_stream_that_dies_inside_a_batch_loses_and_doubles_nothing(spark, messy_data, tmp_path, monkeypatch, job, last_table):
+def test_a_stream_that_dies_inside_a_batch_loses_and_doubles_nothing(
+    spark, messy_data, tmp_path, monkeypatch, job, last_table
+):
     write_text, catch_up, deaths = files.write_text, StreamingJob.catch_up, []
 
     def die_once_before_the_commit(session, path, text):
-        if path.endswith(f"/{last_table}/_committed/1") and not deaths:
+        if f"/{last_table}/_committed/1_" in path and not deaths:
             deaths.append(path)
             raise OSError("stopped by the test")
         write_text(session, path, text)
@@ -112,19 +126,33 @@ def test_a_stream_that_dies_inside_a_batch_loses_and_doubles_nothing(spark, mess
         assert set_aside == sum(row.late_changes for row in result.collect()) > 0
 
 
-def test_a_verdict_waits_for_the_deadline_and_yields_to_a_late_load(spark, table, tmp_path):
+@pytest.fixture
+def after_arrival_of(spark, table, tmp_path):
+    """Delivers extracts and loads to a deadline watch in which rows 1 and 2 have the key A, and returns it."""
     schemas = {"extracts": "row_id long, extracted_at timestamp_ntz", "loads": "key string, loaded_at timestamp_ntz"}
 
-    def after_arrival_of(**arrivals):
+    def deliver(**arrivals):
         for name, schema in schemas.items():
             table(schema, *arrivals.get(name, [])).write.parquet(str(tmp_path / name), mode="append")
         inboxes = [spark.readStream.schema(schema).parquet(str(tmp_path / name)) for name, schema in schemas.items()]
-        watch = DeadlineWatch(*inboxes, table("row_id long, key string", (1, "A")), str(tmp_path / "watch"))
+        watch = DeadlineWatch(*inboxes, table("row_id long, key string", (1, "A"), (2, "A")), str(tmp_path / "watch"))
         watch.catch_up()
         return watch
 
+    return deliver
+
+
+def test_a_verdict_waits_for_the_deadline_and_yields_to_a_late_load(after_arrival_of):
     watch = after_arrival_of(extracts=[(1, day(1))])
     assert [watch.result(now).first().verdict for now in (day(2), day(3))] == ["PENDING", "OVERDUE"]
     earliest = day(1) - timedelta(minutes=5)
     watch = after_arrival_of(loads=[("A", day(2)), ("A", earliest), ("A", earliest - timedelta(microseconds=1))])
     assert rows_of(watch.result(day(9))) == [(1, "A", day(1), earliest, "ON_TIME")]
+
+
+def test_verdicts_hold_although_a_batch_reads_only_nearby_days(after_arrival_of):
+    on_the_eve = day(2) - timedelta(minutes=5)
+    after_arrival_of(extracts=[(1, day(2))], loads=[("A", on_the_eve), ("A", day(21))])
+    after_arrival_of(loads=[("A", day(4))])
+    watch = after_arrival_of(extracts=[(2, day(20))])
+    assert bag(watch.result()) == bag([(1, "A", day(2), on_the_eve, "ON_TIME"), (2, "A", day(20), day(21), "ON_TIME")])

@@ -13,12 +13,12 @@ from tieout.errors import MappingError, SchemaError
 from tieout.functions.canonical import column_text
 from tieout.functions.digests import fingerprint, row_token
 from tieout.functions.headers import find_column, fold_name, named, require_distinct_names
-from tieout.functions.status import MATCH, MISMATCH, STATUS, all_equal, all_of, status_of
+from tieout.functions.status import EXTRA, MATCH, MISMATCH, MISSING, STATUS, all_equal, all_of, status_of
 from tieout.functions.tolerances import Tolerance
 from tieout.mapping.spec import Mapping, Side
 from tieout.operators.conform import AUDIT_PREFIX, conform
 from tieout.operators.lookup import Lookup
-from tieout.operators.salting import salted_join, spread
+from tieout.operators.salting import salted_join
 
 EXPECTED = "_expected"
 ACTUAL = "_actual"
@@ -32,7 +32,8 @@ log = logging.getLogger(__name__)
 class Sides:
     """Two mapped tables that both hold the ``keys`` and the compared ``values``.
 
-    Any other columns ride along uncompared. An audit that only needs figures should hand this to
+    ``expected`` is the origin as it should have arrived, and ``actual`` the destination. Any other columns
+    are riders: they go along uncompared. An audit that only needs figures should hand this to
     ``operators.counting``, which never builds the pairs.
     """
 
@@ -96,23 +97,19 @@ def reconcile(
     return compare(sides, null_keys_match=null_keys_match)
 
 
-def compare(sides: Sides, *, null_keys_match: bool = True, ordered: bool = False) -> DataFrame:
+def compare(sides: Sides, *, null_keys_match: bool = True) -> DataFrame:
     """One row per pair of rows whose keys are equal as text, and one per row without a partner.
 
     The columns are: keys, riders such as the audit trail, ``<value>_expected``, ``_hash_expected``,
     ``<value>_actual``, ``_hash_actual`` and ``reconciliation_status``. An absent side's are null.
     Repeated keys give all pairs. Without ``null_keys_match``, a key that holds a null pairs with nothing.
-    With ``ordered``, rows come in order of their keys as text, and a hot key may span partitions.
-
-    The status comes from the values themselves and the hashes are added last, so they cost no shuffle
-    space, and nothing at all if the caller drops them.
     """
-    riders = sides.riders(sides.expected) + sides.riders(sides.actual)
-    expected = [name + EXPECTED for name in sides.values]
-    actual = [name + ACTUAL for name in sides.values]
-    layout = [*sides.keys, *riders, *expected, HASH_EXPECTED, *actual, HASH_ACTUAL, STATUS]
-    require_distinct_names(layout, "the reconciled table")
+    return with_hashes(classify(sides, null_keys_match=null_keys_match), sides)
+
 
+def classify(sides: Sides, *, null_keys_match: bool = True) -> DataFrame:
+    """The rows of ``compare`` without the hashes. The status comes from the values themselves."""
+    require_distinct_names(_layout(sides), "the reconciled table")
     paired = salted_join(
         _side_as_text(sides, sides.expected, EXPECTED),
         _side_as_text(sides, sides.actual, ACTUAL),
@@ -120,18 +117,20 @@ def compare(sides: Sides, *, null_keys_match: bool = True, ordered: bool = False
         "full",
         null_keys_match=null_keys_match,
     )
-    if ordered:
-        paired = paired.withColumn("_tie_breaker", spread(paired)).orderBy(*map(named, sides.keys), "_tie_breaker")
-    in_origin, in_destination = (F.col("_present" + suffix).isNotNull() for suffix in (EXPECTED, ACTUAL))
-    equal = all_equal(zip(map(named, expected), map(named, actual)))
-    judged = paired.withColumns(
-        {
-            HASH_EXPECTED: F.when(in_origin, fingerprint(map(named, expected))),
-            HASH_ACTUAL: F.when(in_destination, fingerprint(map(named, actual))),
-            STATUS: status_of(in_origin, in_destination, equal),
-        }
-    )
-    return judged.select(*map(named, layout))
+    markers = ["_present" + suffix for suffix in (EXPECTED, ACTUAL)]
+    in_origin, in_destination = (F.col(marker).isNotNull() for marker in markers)
+    equal = all_equal((named(name + EXPECTED), named(name + ACTUAL)) for name in sides.values)
+    return paired.withColumn(STATUS, status_of(in_origin, in_destination, equal)).drop(*markers)
+
+
+def with_hashes(classified: DataFrame, sides: Sides) -> DataFrame:
+    """Add each side's row hash. Done last, it costs no shuffle space, and nothing if it is dropped."""
+
+    def row_hash(suffix: str, absent_when: str) -> Column:
+        return F.when(F.col(STATUS) != absent_when, fingerprint(named(name + suffix) for name in sides.values))
+
+    hashes = {HASH_EXPECTED: row_hash(EXPECTED, EXTRA), HASH_ACTUAL: row_hash(ACTUAL, MISSING)}
+    return classified.withColumns(hashes).select(*map(named, _layout(sides)))
 
 
 def pairs(sides: Sides) -> DataFrame:
@@ -152,6 +151,12 @@ def compare_with_tolerance(sides: Sides, tolerances: dict[str, Tolerance]) -> Da
     return flagged.withColumn(STATUS, F.when(all_of(map(named, flags)), MATCH).otherwise(MISMATCH))
 
 
+def _layout(sides: Sides) -> list[str]:
+    riders = sides.riders(sides.expected) + sides.riders(sides.actual)
+    expected, actual = ([name + suffix for name in sides.values] for suffix in (EXPECTED, ACTUAL))
+    return [*sides.keys, *riders, *expected, HASH_EXPECTED, *actual, HASH_ACTUAL, STATUS]
+
+
 def _padded(rows: DataFrame, keys: Sequence[str], others: Sequence[str], side: str) -> DataFrame:
     columns = []
     for name in (*keys, *others):

@@ -8,7 +8,7 @@ from tieout.functions.status import STATUS
 from tieout.operators.compare import map_sides
 from tieout.operators.counting import count_by_key
 from tieout.operators.joins import attach
-from tieout.operators.scoring import count_statuses, total_counts
+from tieout.operators.scoring import total_counts
 from tieout.operators.stacking import stack
 from tieout.sinks.html_pages import page_files, render_rows
 from tieout.sinks.reports import Reports, counts_by_status, report_detail, settled_rows
@@ -38,7 +38,7 @@ def combined_csv(spark: SparkSession, data_dir: str, output: str | None = None)
 def html(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every reconciled row as it is rendered, with the file of the HTML page that shows it."""
     reports, detail = _user_reports(spark, output), _user_detail(Tables(spark, data_dir))
-    reports.write_html(detail, counts_by_status(count_statuses(detail)))
+    reports.write_html(detail)
     located = attach(render_rows(detail), page_files(spark, reports.html_path), ["_page"])
     rendering = {"_colour": "colour", "_cells": "cells", "_html": "row_html", "_path": "page"}
     return located.select("id", STATUS, *rendering).withColumnsRenamed(rendering)
@@ -62,4 +62,4 @@ def _user_reports(spark: SparkSession, output: str | None) -> Reports:
 
 def _user_detail(tables: Tables) -> DataFrame:
     sides = map_sides(tables["app_user"], tables["person"], USER_MAPPING, tables.lookup)
-    return report_detail(settled_rows(sides), sides.keys)
+    return report_detail(settled_rows(sides), sides)

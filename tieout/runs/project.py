@@ -32,7 +32,14 @@ CATALOGUE = (
     ),
 )
 CONNECTIONS = (
-    {"db_key": (), "db_type": (), "host": (), "db_name": ["database"], "db_user": ["user"], "db_password": ["password"]},
+    {
+        "db_key": (),
+        "db_type": (),
+        "host": (),
+        "db_name": ("database",),
+        "db_user": ("user",),
+        "db_password": ("password",),
+    },
     {"port": ()},
 )
 TEST_POINTS = ({"point_id": (), "testcase_id": (), "title": ()}, {})

@@ -1,18 +1,25 @@
-"""The colour-coded HTML report, rendered and written by the executors in pages that a browser can open."""
+"""The colour-coded HTML report, rendered and written by the executors in pages that a browser can open.
+
+Paging needs no shuffle. Each task numbers its rows, and Spark's writer starts a new file after a fixed
+number of lines. The line that opens a file carries the head of the page, and the one that ends it the
+foot. A long row is followed by blank lines, so that it takes up as much of a page as its text does.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from html import escape
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.headers import named
-from tieout.functions.status import EXTRA, MATCH, MISMATCH, MISSING, STATUS, first_that_holds
-from tieout.functions.text import escape_html
+from tieout.functions.status import EXTRA, MATCH, MISMATCH, MISSING, STATUS, STATUSES, first_that_holds
+from tieout.functions.text import escape_html, non_empty
 from tieout.operators.compare import HASH_ACTUAL, HASH_EXPECTED
 from tieout.storage import files
+from tieout.storage.scratch import materialise
+from tieout.storage.tables import small_table
 
 # The background colour of each status.
 COLOURS = {MATCH: "#C6F6D5", MISMATCH: "#FED7D7", MISSING: "#FEEBC8", EXTRA: "#BEE3F8"}
@@ -25,14 +32,17 @@ MEANINGS = {
     EXTRA: "only in the destination",
 }
 
-# A page ends after this many rows, or with the row that takes its text past this many bytes.
+# A page holds at most this many rows and, before its last row, at most this many bytes of their text.
 PAGE_ROWS = 2_000
 PAGE_BYTES = 2_000_000
 
-# Only the CSV writer lets files be called *.html. Each page is one cell, and the quote that the writer
-# puts around it is a form feed, which HTML reads as white space.
+# Only the CSV writer lets files be called *.html. The quote that it puts around some lines is a form
+# feed, which HTML reads as white space.
 PAGE_FORMAT = {"extension": "html", "encoding": "UTF-8", "quote": "\f", "escape": "\f"}
 
+# The low bits of monotonically_increasing_id, which count the rows of one partition.
+ROW_IN_PARTITION = (1 << 33) - 1
+
 STYLE = (
     "body{font:14px system-ui,sans-serif;margin:2em}table{border-collapse:collapse;margin:1em 0}"
     "th,td{border:1px solid #999;padding:.2em .6em;text-align:left;white-space:pre-wrap}"
@@ -46,60 +56,81 @@ def status_colour(status: Column) -> Column:
 def render_rows(detail: DataFrame, page_rows: int = PAGE_ROWS, page_bytes: int = PAGE_BYTES) -> DataFrame:
     """Each report row with its ``_colour``, escaped ``_cells``, table row ``_html`` and ``_page``.
 
-    Pages follow the order of ``detail``, which must be stored or checkpointed so that it is the same
-    for a retried task. Page names sort in that order.
+    Pages follow the order of ``detail``, which must be checkpointed so that every reading sees the same.
+    """
+    return _with_markup(_as_lines(detail, page_rows, page_bytes).where("_is_row"), _shown_columns(detail))
+
+
+def write_pages(detail: DataFrame, path: str, label: str, stamp: str, mode: str = "errorifexists") -> dict[str, int]:
+    """Write the pages of ``render_rows`` as ``part-*.html``, and the legend alone as ``index.html``.
+
+    Returns the rows per status, which the legend shows.
     """
-    shown = _shown_columns(detail)
-    first_of_partition = F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    numbered = detail.select(
-        *map(named, shown),
-        STATUS,
-        F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id() - first_of_partition).alias("_line"),
-    ).withColumn("_block", F.floor(F.col("_line") / page_rows))
-
-    values = [named(name).cast("string") for name in shown]
-    size = F.octet_length(F.concat_ws("", *values))
-    before = Window.partitionBy("_part", "_block").orderBy("_line").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = numbered.withColumn("_cut", F.floor(F.zeroifnull(F.sum(size).over(before)) / page_bytes))
-    colour, cells = status_colour(F.col(STATUS)), [escape_html(value) for value in values]
-    opening = [F.lit('<tr style="background-color:'), colour, F.lit('"><td>')]
-    return numbered.withColumns(
+    spark, shown = detail.sparkSession, _shown_columns(detail)
+    lines = _as_lines(detail, PAGE_ROWS, PAGE_BYTES)
+    per_status = [F.count_if(F.col("_is_row") & (F.col(STATUS) == status)).alias(status) for status in STATUSES]
+    # One row per partition, however large the report is.
+    parts = lines.groupBy("_part").agg(F.max("_line").alias("_last_line"), *per_status).collect()
+    counts = {status: sum(part[status] for part in parts) for status in STATUSES}
+    overview = _overview(label, stamp, counts)
+
+    if parts:
+        last_lines = small_table(spark, [part[:2] for part in parts], "_part int, _last_line long")
+        place = F.col("_line") % PAGE_ROWS
+        ends_page = (place == PAGE_ROWS - 1) | (F.col("_line") == F.col("_last_line"))
+        text = F.concat_ws(
+            "\n",
+            F.when(place == 0, f"{overview}<table>\n{_header_row([*shown, STATUS])}"),
+            F.when(F.col("_is_row"), F.col("_html")),
+            F.when(ends_page, "</table>\n</body></html>"),
+        )
+        pages = _with_markup(lines.join(F.broadcast(last_lines), "_part"), shown).select(non_empty(text).alias("text"))
+        pages.write.options(**PAGE_FORMAT, maxRecordsPerFile=PAGE_ROWS).csv(path, mode=mode)
+
+    pointer = "<p>The rows are in the <code>part-</code> pages beside this one, in order of their key.</p>"
+    index = f"{overview}{pointer if parts else ''}\n</body></html>\n"
+    files.write_text(spark, f"{path}/index.html", index, replace=mode == "overwrite")
+    return counts
+
+
+def page_files(spark: SparkSession, path: str) -> DataFrame:
+    """``_page, _path`` of a written report's pages. Their content is not read."""
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "part-*.html").load(path)
+    part, number = (F.regexp_extract("path", r"/part-(\d+)-[^/]+-c(\d+)\.html\z", group) for group in (1, 2))
+    # Stored, or Spark would take the list for as large as the pages.
+    return materialise(listing.select(_page(part, number), F.col("path").alias("_path")), "pages")
+
+
+def _as_lines(detail: DataFrame, page_rows: int, page_bytes: int) -> DataFrame:
+    """The rows and the blank lines after long ones, each with its ``_part``, ``_line`` and ``_page``."""
+    shown = [named(name) for name in _shown_columns(detail)]
+    size = F.octet_length(F.concat_ws("", *[value.cast("string") for value in shown]))
+    blanks = F.floor(size / (page_bytes / page_rows))
+    lines = detail.select(*shown, STATUS, F.explode(F.sequence(F.lit(0), blanks)).alias("_blank"))
+    numbered = lines.withColumns(
         {
-            "_page": F.concat_ws("-", *[F.lpad(name, 7, "0") for name in ("_part", "_block", "_cut")]),
-            "_colour": colour,
-            "_cells": F.array(cells),
-            "_html": F.concat(*opening, F.concat_ws("</td><td>", *cells, STATUS), F.lit("</td></tr>")),
+            "_is_row": F.col("_blank") == 0,
+            "_part": F.spark_partition_id(),
+            "_line": F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION),
         }
     )
+    return numbered.select("*", _page(F.col("_part"), F.floor(F.col("_line") / page_rows)))
 
 
-def write_pages(
-    detail: DataFrame,
-    path: str,
-    label: str,
-    stamp: str,
-    counts: Mapping[str, int],
-    mode: str = "errorifexists",
-) -> None:
-    """Write ``index.html`` with the legend and counts, and one ``page=<name>/*.html`` per page of rows."""
-    overview = _overview(label, stamp, counts)
-    lines = F.sort_array(F.collect_list(F.struct("_line", "_html")))["_html"]
-    page = F.concat(
-        F.lit(f"{overview}<table>\n{_header_row([*_shown_columns(detail), STATUS])}\n"),
-        F.array_join(lines, "\n"),
-        F.lit("\n</table>\n</body></html>"),
-    )
-    pages = render_rows(detail).groupBy("_part", "_block", F.col("_page").alias("page")).agg(page.alias("html"))
-    pages.select("page", "html").write.partitionBy("page").options(**PAGE_FORMAT).csv(path, mode=mode)
-    pointer = "<p>The rows are in the <code>page=</code> folders beside this file, in order of their key.</p>"
-    files.write_text(detail.sparkSession, f"{path}/index.html", f"{overview}{pointer}\n</body></html>\n")
+def _page(part: Column, number: Column) -> Column:
+    return F.struct(part.cast("int").alias("part"), number.cast("int").alias("number")).alias("_page")
 
 
-def page_files(spark: SparkSession, path: str) -> DataFrame:
-    """``_page, _path`` of a written report's files; their content is not read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return listing.select(F.regexp_extract("path", r"/page=([^/]+)/[^/]+\z", 1), "path").toDF("_page", "_path")
+def _with_markup(lines: DataFrame, shown: Sequence[str]) -> DataFrame:
+    colour, cells = status_colour(F.col(STATUS)), [escape_html(named(name).cast("string")) for name in shown]
+    html = F.concat(
+        F.lit('<tr style="background-color:'),
+        colour,
+        F.lit('"><td>'),
+        F.concat_ws("</td><td>", *cells, STATUS),
+        F.lit("</td></tr>"),
+    )
+    return lines.withColumns({"_colour": colour, "_cells": F.array(cells), "_html": html})
 
 
 def _shown_columns(detail: DataFrame) -> list[str]:
@@ -109,8 +140,7 @@ def _shown_columns(detail: DataFrame) -> list[str]:
 
 def _overview(label: str, stamp: str, counts: Mapping[str, int]) -> str:
     legend = "\n".join(
-        f'<tr><th style="background:{colour}">{status}</th><td>{MEANINGS[status]}</td>'
-        f"<td>{counts.get(status, 0)}</td></tr>"
+        f'<tr><th style="background:{colour}">{status}</th><td>{MEANINGS[status]}</td><td>{counts[status]}</td></tr>'
         for status, colour in COLOURS.items()
     )
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.headers import named
 from tieout.functions.status import COUNT_OF, STATUS, STATUSES
-from tieout.operators.compare import ACTUAL, HASH_ACTUAL, HASH_EXPECTED, Sides, compare
-from tieout.operators.scoring import count_statuses
+from tieout.operators.compare import ACTUAL, HASH_ACTUAL, HASH_EXPECTED, Sides, classify, with_hashes
+from tieout.operators.salting import spread
 from tieout.sinks.html_pages import write_pages
 from tieout.sources.csv_files import DIALECT, read_written_csv
 from tieout.storage import files
@@ -19,18 +19,18 @@ from tieout.storage.scratch import checkpoint
 
 
 def settled_rows(sides: Sides) -> DataFrame:
-    """The reconciled rows in key order, computed once so that every report shows the same."""
-    return checkpoint(compare(sides, ordered=True))
+    """The reconciled rows in order of their keys as text, computed once so that every report shows the same."""
+    rows = classify(sides)
+    # Without a tie-breaker, the sort would have to keep all rows of a hot key in one partition.
+    ordered = rows.withColumn("_tie_breaker", spread(rows)).orderBy(*map(named, sides.keys), "_tie_breaker")
+    return with_hashes(checkpoint(ordered.drop("_tie_breaker")), sides)
 
 
-def report_detail(reconciled: DataFrame, keys: Sequence[str]) -> DataFrame:
+def report_detail(reconciled: DataFrame, sides: Sides) -> DataFrame:
     """The layout that reports show: audit trail, keys, the destination's values, both hashes, status."""
-    columns = reconciled.columns
-    first_hash, second_hash = columns.index(HASH_EXPECTED), columns.index(HASH_ACTUAL)
-    actual = columns[first_hash + 1 : second_hash]
-    audit_trail = columns[len(keys) : first_hash - len(actual)]
-    values = [named(name).alias(name.removesuffix(ACTUAL)) for name in actual]
-    return reconciled.select(*map(named, [*audit_trail, *keys]), *values, HASH_EXPECTED, HASH_ACTUAL, STATUS)
+    labels = [*sides.riders(sides.expected), *sides.riders(sides.actual), *sides.keys]
+    values = [named(name + ACTUAL).alias(name) for name in sides.values]
+    return reconciled.select(*map(named, labels), *values, HASH_EXPECTED, HASH_ACTUAL, STATUS)
 
 
 def counts_by_status(totals: DataFrame) -> dict[str, int]:
@@ -64,17 +64,20 @@ class Reports:
     def html_path(self) -> str:
         return f"{self.folder}/report_{self.stamp}"
 
+    def any_exists(self) -> bool:
+        return any(files.exists(self.spark, path) for path in (self.summary_path, self.combined_path, self.html_path))
+
     def write(self, sides: Sides) -> tuple[DataFrame, dict[str, int]]:
         """Reconcile and write all three reports. Returns the reconciled rows and their number per status."""
         rows = settled_rows(sides)
-        counts = counts_by_status(count_statuses(rows))
-        detail = report_detail(rows, sides.keys)
+        detail = report_detail(rows, sides)
         self.write_combined(detail)
-        self.write_html(detail, counts)
+        counts = self.write_html(detail)
         self.write_summary(counts)
         return rows, counts
 
     def write_summary(self, counts: Mapping[str, int]) -> None:
+        """One line for each status that has rows, in reporting order."""
         lines = [f"{STATUS},count", *(f"{status},{counts[status]}" for status in STATUSES if counts.get(status))]
         files.write_text(self.spark, self.summary_path, "\n".join(lines) + "\n", replace=self.redo)
 
@@ -82,9 +85,10 @@ class Reports:
         """Every row, matches included, in parts whose names keep the order of ``detail``."""
         detail.write.options(**DIALECT).csv(self.combined_path, mode=self._mode)
 
-    def write_html(self, detail: DataFrame, counts: Mapping[str, int]) -> None:
+    def write_html(self, detail: DataFrame) -> dict[str, int]:
+        """Every row in its status colour, in pages. Returns the rows per status, as the legend shows them."""
         label = self.label or self.folder.rstrip("/").rpartition("/")[2]
-        write_pages(detail, self.html_path, label, self.stamp, counts, self._mode)
+        return write_pages(detail, self.html_path, label, self.stamp, self._mode)
 
     def read_summary(self) -> DataFrame:
         """The summary's rows, with their ``line_no`` below the header."""

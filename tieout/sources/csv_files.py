@@ -1,6 +1,7 @@
 """CSV exports: one file, or a folder of parts that each start with the header.
 
-Quoted cells may hold line feeds, so one task reads each file; deliver a large export in parts.
+A large file is read by many tasks if each of its lines is a record. One whose cells hold line feeds can
+only be read from its start, by one task; deliver such an export in parts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Files larger than this are worth a scan that tells whether they can be split at their line ends.
+LARGE_FILE_BYTES = 128 * 1024 * 1024
+
 RAW_RECORD = "raw_record"
 PROBLEM = "problem"
 TOO_MANY_CELLS = "too_many_cells"
@@ -58,7 +62,8 @@ class CsvExport:
         header = [clean_name(cell or "") for cell in first]
         require_distinct_names(header, name)
 
-        position = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("record"))
+        record = F.monotonically_increasing_id().alias("record")
+        position = F.struct("_metadata.file_path", "_metadata.file_block_start", record)
         too_wide = F.array_size(split_cells(F.col(RAW_RECORD))) > len(header)
         parsed = _read_cells(spark, path, len(header)).withColumns({"position": position, "too_wide": too_wide})
         records = materialise(parsed.drop(RAW_RECORD), "export")
@@ -124,7 +129,17 @@ def _read_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
     """The first ``width`` cells of each record and, if it has more or fewer, its raw text."""
     columns = [*(f"cell_{position}" for position in range(width)), RAW_RECORD]
     schema = ", ".join(f"{column} string" for column in columns)
-    return _reader(spark).option("columnNameOfCorruptRecord", RAW_RECORD).schema(schema).csv(path)
+    splittable = files.mean_file_size(spark, path) > LARGE_FILE_BYTES and _every_line_is_a_record(spark, path)
+    reader = _reader(spark).options(columnNameOfCorruptRecord=RAW_RECORD, multiLine=not splittable)
+    return reader.schema(schema).csv(path)
+
+
+def _every_line_is_a_record(spark: SparkSession, path: str) -> bool:
+    """False if a line leaves a quote open, or is only spaces, which Spark skips when it reads by lines."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.where((quotes % 2 == 1) | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -4,27 +4,39 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 MAX_NAME_LENGTH = 100
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last segments of the paths that match a glob, sorted."""
+    file_system, location = locate(spark, pattern)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
+
+
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """The bytes of a file, or per file below a folder."""
+    file_system, location = locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, without its byte order mark."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
@@ -34,7 +46,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = False) -> None:
     """Write a small UTF-8 file, creating its folders. An existing file is an error unless ``replace``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, replace)
     try:
         stream.write(bytearray(text, "utf-8"))
@@ -45,8 +57,3 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Fal
 def safe_name(text: str | None) -> str:
     """``text`` as one path segment that is not hidden, holds no glob and cannot leave its folder."""
     return re.sub(r"[^A-Za-z0-9_.-]+", "_", text or "").strip("._")[:MAX_NAME_LENGTH] or "unnamed"
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

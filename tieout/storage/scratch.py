@@ -12,6 +12,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.errors import AuditError
+from tieout.storage import files
 
 Key = TypeVar("Key")
 Value = TypeVar("Value")
@@ -42,8 +43,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once. Later reads survive executor loss, prune columns and know their true size."""
-    return store(rows, new_folder(rows.sparkSession, purpose))
+    """Compute ``rows`` once. Later reads survive executor loss, prune columns and know their true size.
+
+    The table lies in a new folder of its own, which is removed when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    stored = store(rows, folder)
+    file_system, own_folder = files.locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(own_folder)
+    return stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

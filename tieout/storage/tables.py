@@ -1,11 +1,13 @@
 """Parquet tables that take each numbered batch exactly once.
 
-A batch is a folder of its own and counts only once its marker file exists. A job that stops mid-write
-therefore leaves the table as it was, and a write costs as much as the batch, however large the table is.
+Every try at a batch writes a new folder, which counts only once a marker file names it. A job that stops
+mid-write therefore leaves the table as it was, nothing is ever overwritten, and a write costs as much as
+the batch, however large the table is.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -36,37 +38,42 @@ class BatchTable:
         self.schema = _as_struct(schema)
 
     def batches(self) -> list[int]:
-        return sorted(int(name) for name in files.child_names(self.spark, f"{self.path}/_committed"))
+        return sorted(self._committed_folders())
 
     def has(self, batch: int) -> bool:
-        return files.exists(self.spark, self._marker(batch))
+        return bool(self._committed_folders(batch))
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Add ``rows`` as ``batch``, over whatever an interrupted try at the same batch left behind."""
-        if not self.has(batch):
-            columns = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
-            rows.select(columns).write.parquet(self._folder(batch), mode="overwrite")
-            files.write_text(self.spark, self._marker(batch), "")
+        """Add ``rows`` as ``batch``. Columns that the table lacks are left out."""
+        if self.has(batch):
+            return
+        name = f"{batch}_{uuid.uuid4().hex}"
+        columns = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
+        rows.select(columns).write.parquet(self._folder(name))
+        files.write_text(self.spark, f"{self.path}/_committed/{name}", "")
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table's rows, optionally as they stood after batch ``through``."""
         return self._numbered_rows(through).drop(BATCH)
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch))
+        return self.spark.read.schema(self.schema).parquet(self._committed_folders(batch)[batch])
 
     def _numbered_rows(self, through: int | None) -> DataFrame:
-        schema = StructType([*self.schema]).add(BATCH, "long")
-        folders = [self._folder(batch) for batch in self.batches() if through is None or batch <= through]
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{BATCH}={batch}"
-
-    def _marker(self, batch: int) -> str:
-        return f"{self.path}/_committed/{batch}"
+        schema = StructType([*self.schema]).add(BATCH, "string")
+        folders = [folder for batch, folder in self._committed_folders().items() if through is None or batch <= through]
+        if folders:
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        else:
+            rows = small_table(self.spark, [], schema)
+        return rows.withColumn(BATCH, F.substring_index(BATCH, "_", 1).cast("long"))
+
+    def _committed_folders(self, batch: int | str = "*") -> dict[int, str]:
+        names = files.matching_names(self.spark, f"{self.path}/_committed/{batch}_*")
+        return {int(name.partition("_")[0]): self._folder(name) for name in names}
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{BATCH}={name}"
 
 
 class KeyedTable(BatchTable):

@@ -28,7 +28,9 @@ class LiveStatus(StreamingJob):
     def __init__(self, sides: Sides, row_id: str, folder: str):
         self._keys = list(sides.keys)
         changes = sides.actual.dropDuplicates(["change_id"])
-        per_key = changes.groupBy(self._keys).agg(last_change(sides, changes).alias("last"), F.count("*").alias("changes"))
+        per_key = changes.groupBy(self._keys).agg(
+            last_change(sides, changes).alias("last"), F.count("*").alias("changes")
+        )
         super().__init__(per_key, folder)
         owners = wanted_states(replace(sides, expected=key_owners(sides, row_id)), row_id)
         self._owners = self.standing_table("owners", owners)

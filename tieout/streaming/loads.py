@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,27 +17,33 @@ from tieout.operators.timeline import nearest_value
 from tieout.storage.tables import BatchTable, KeyedTable
 from tieout.streaming.job import StreamingJob
 
+ON_TIME = "ON_TIME"
+OVERDUE = "OVERDUE"
+PENDING = "PENDING"
+
 
 class LoadAudit(StreamingJob):
     """Gives each destination row its status as it is loaded. ``sides.actual`` is the stream."""
 
     def __init__(self, sides: Sides, row_id: str, folder: str):
         self._keys = list(sides.keys)
-        riders = sides.riders(sides.actual)
-        super().__init__(sides.actual.select(*self._keys, *riders, sides.content(sides.actual).alias("state")), folder)
+        self._row_id = row_id
+        labels = [*self._keys, *sides.riders(sides.actual)]
+        super().__init__(sides.actual.select(*labels, sides.content(sides.actual).alias("state")), folder)
         self._origin = self.standing_table("origin", wanted_states(sides, row_id))
-        fields = [self._origin.schema[row_id], *self.arrivals.schema[:-1]]
+        self._partners = BatchTable(self.spark, f"{folder}/partners", self._origin.schema)
+        fields = [self._origin.schema[row_id], *(self.arrivals.schema[name] for name in labels)]
         self.statuses = BatchTable(self.spark, f"{folder}/statuses", StructType(fields).add(STATUS, "string"))
 
     def process(self, batch: int, rows: DataFrame) -> None:
-        partners = attach(self._origin, rows.select(self._keys).distinct(), self._keys, "left_semi")
-        paired = salted_join(rows, partners, self._keys, "left")
+        loaded_keys = rows.select(self._keys).distinct()
+        self._partners.append(batch, attach(self._origin, loaded_keys, self._keys, "left_semi"))
+        paired = salted_join(rows, self._partners.read_batch(batch), self._keys, "left")
         self.statuses.append(batch, paired.withColumn(STATUS, status_of_state(F.col("wanted"), F.col("state"))))
 
     def result(self) -> DataFrame:
         """The full audit if the load ended now: all statuses so far, and the origin rows never paired."""
-        loaded_keys = self.arrivals.read().select(self._keys).distinct()
-        missing = attach(self._origin, loaded_keys, self._keys, "left_anti").drop("wanted")
+        missing = self._origin.join(self._partners.read(), self._row_id, "left_anti").drop("wanted")
         return self.statuses.read().unionByName(missing.withColumn(STATUS, F.lit(MISSING)), allowMissingColumns=True)
 
 
@@ -48,8 +54,8 @@ class DeadlineWatch(StreamingJob):
     the standing table ``translation`` gives each ``row_id`` its ``key``. A load counts from
     ``clock_drift`` before the extraction to ``deadline`` after it.
 
-    Both histories are stored tables rather than the state of a stream-stream join, which would keep a
-    hot key in one task and pair all its extracts with all its loads.
+    The history is a stored table rather than the state of a stream-stream join, which would keep a hot
+    key in one task and pair all its extracts with all its loads. A batch reads only the days around its own.
     """
 
     def __init__(
@@ -65,35 +71,17 @@ class DeadlineWatch(StreamingJob):
         self._deadline = deadline
         self._clock_drift = clock_drift
         self._translation = self.standing_table("translation", translation)
-        columns = self.arrivals.schema
-        extracted = StructType([columns["row_id"], columns["key"], columns["extracted_at"]])
-        self._extracted = BatchTable(self.spark, f"{folder}/extracted", extracted)
-        judged = StructType([*extracted, columns["loaded_at"]]).add("verdict", "string")
+        fields = [self.arrivals.schema[name] for name in ("row_id", "key", "extracted_at", "loaded_at")]
+        self._events = BatchTable(self.spark, f"{folder}/events", StructType([*fields]).add("day", "date"))
+        judged = StructType([*fields]).add("verdict", "string")
         self.verdicts = KeyedTable(self.spark, f"{folder}/verdicts", judged, ["row_id"])
 
     def process(self, batch: int, rows: DataFrame) -> None:
-        extracted_at, loaded_at = F.col("extracted_at"), F.col("loaded_at")
-        new = rows.where(extracted_at.isNotNull()).select("row_id", extracted_at)
-        self._extracted.append(batch, attach(new, keep_listed(self._translation, new.select("row_id")), ["row_id"]))
-
-        newly_loaded = rows.where(loaded_at.isNotNull()).select("key")
-        affected = keep_listed(self._extracted.read(through=batch - 1), newly_loaded)
-        affected = affected.union(self._extracted.read_batch(batch))
-        loads = self.arrivals.read(through=batch).where(loaded_at.isNotNull()).select("key", loaded_at)
-        loads = keep_listed(loads, affected.select("key")).distinct()
-
-        # Rows extracted at the same moment ask once. A load at that very moment sorts after the question.
-        asked = affected.withColumn("since", extracted_at - F.lit(self._clock_drift))
-        timeline = loads.withColumn("since", loaded_at).unionByName(
-            asked.select("key", "since").dropna().distinct(), allowMissingColumns=True
-        )
-        answers = nearest_value(timeline, ["key"], ["since", "loaded_at"], loaded_at, "next_load", following=True)
-        answered = attach(asked, answers.where(loaded_at.isNull()).drop("loaded_at"), ["key", "since"])
-        in_time = F.col("next_load") <= extracted_at + F.lit(self._deadline)
-        verdict = F.when(in_time, "ON_TIME").otherwise("OVERDUE")
-        self.verdicts.upsert(
-            batch, answered.withColumns({"loaded_at": F.when(in_time, F.col("next_load")), "verdict": verdict})
-        )
+        extracts = rows.where(F.col("extracted_at").isNotNull()).drop("key")
+        keys = self._translation.join(extracts, "row_id", "left_semi")
+        events = extracts.join(keys, "row_id", "left").unionByName(rows.where(F.col("loaded_at").isNotNull()))
+        self._events.append(batch, events.withColumn("day", F.coalesce("extracted_at", "loaded_at").cast("date")))
+        self.verdicts.upsert(batch, self._judge(self._with_related_history(batch)))
 
     def result(self, now: datetime | None = None) -> DataFrame:
         """Each row's earliest timely load and verdict. Given ``now``, rows that still have time are PENDING."""
@@ -101,5 +89,32 @@ class DeadlineWatch(StreamingJob):
         if now is None:
             return verdicts
         has_time = F.col("extracted_at") + F.lit(self._deadline) >= F.lit(now.isoformat()).cast("timestamp_ntz")
-        pending = F.when(F.col("loaded_at").isNull() & has_time, "PENDING")
+        pending = F.when(F.col("loaded_at").isNull() & has_time, PENDING)
         return verdicts.withColumn("verdict", F.coalesce(pending, "verdict"))
+
+    def _with_related_history(self, batch: int) -> DataFrame:
+        """A batch's events, the earlier extracts that they may settle, and the earlier loads of either."""
+        new = self._events.read_batch(batch)
+        first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
+        if first_day is None:
+            return new
+
+        def within(days: int) -> Column:
+            return F.col("day").between(F.date_sub(F.lit(first_day), days), F.date_add(F.lit(last_day), days))
+
+        reach = (self._deadline + self._clock_drift).days + 1
+        is_near = within(2 * reach) & (within(reach) | F.col("loaded_at").isNotNull())
+        return new.unionByName(keep_listed(self._events.read(through=batch - 1).where(is_near), new.select("key")))
+
+    def _judge(self, events: DataFrame) -> DataFrame:
+        """Each extract with its earliest timely load, found by an as-of lookup rather than by pairing."""
+        extracted_at, loaded_at, next_load = F.col("extracted_at"), F.col("loaded_at"), F.col("next_load")
+        events = events.withColumn("since", F.coalesce(loaded_at, extracted_at - F.lit(self._clock_drift)))
+        # Rows extracted at the same moment ask once. A load at that very moment sorts after the question.
+        timeline = events.where(F.col("key").isNotNull()).select("key", "since", loaded_at).distinct()
+        timeline = nearest_value(timeline, ["key"], ["since", "loaded_at"], loaded_at, "next_load", following=True)
+        answers = timeline.where(loaded_at.isNull()).drop("loaded_at")
+        in_time = next_load <= extracted_at + F.lit(self._deadline)
+        return attach(events.where(extracted_at.isNotNull()), answers, ["key", "since"]).withColumns(
+            {"loaded_at": F.when(in_time, next_load), "verdict": F.when(in_time, ON_TIME).otherwise(OVERDUE)}
+        )
