@@ -87,7 +87,8 @@ class CatalogueAudit:
     def _audit(self, dataset, read):
         _, rules = self._records("FROM mapping_cells WHERE source_column || target_column IS NOT NULL")
         rules = [rule for rule in rules if rule["mapping_file"] == dataset["mapping_file"]]
-        if not rules or dataset["mapping_file"] in self.unusable_mappings or dataset["ord"] in self.unconnected_datasets:
+        has_mapping = rules and dataset["mapping_file"] not in self.unusable_mappings
+        if not has_mapping or dataset["ord"] in self.unconnected_datasets:
             raise Unusable
         lookup_file = (dataset["lookup_file"] or "").strip()
         lookup = read(lookup_file) if lookup_file else ([], [])
@@ -100,7 +101,8 @@ class CatalogueAudit:
         records = [next(csv.reader(io.StringIO(text)), [""]) for (text,) in texts.fetchall()]
         if not records:
             raise Unusable
-        header = [re.sub("[\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NO-BREAK SPACE}]", "", cell).strip().lower() for cell in records[0]]
+        invisible = "[\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NO-BREAK SPACE}]"
+        header = [re.sub(invisible, "", cell).strip().lower() for cell in records[0]]
         if len(set(header)) < len(header) or max(map(len, records)) > len(header):
             raise Unusable
         return header, [{name: cell or None for name, cell in zip(header, record)} for record in records[1:]]

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 LONG_NAME = "Wolfeschlegel-Steinhausen-Bergerdorff-Vorau"
-FIRST_NAMES = ["Ann", "Ann", "ann", "Anne", " Ann\N{NO-BREAK SPACE}", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "A||", "\U0001f600n", "", None]
+FIRST_NAMES = ["Ann", "Ann", "ann", "Anne", " Ann\N{NO-BREAK SPACE}"]
+FIRST_NAMES += ["Zoë", "Zoe\N{COMBINING DIAERESIS}", "A||", "\U0001f600n", "", None]
 LAST_NAMES = ["Lee", "Lee", "Le", "Leeds", "||Lee", "\\N", 'O"Neil, <b>\n', None]
 LAST_NAMES += [LONG_NAME, LONG_NAME + "x", "x" + LONG_NAME + "x", LONG_NAME * 2, LONG_NAME[1:] + LONG_NAME + "s"]
 EMAILS = ["ann@a.example", "ann@a.example", "Ann@A.example ", "zoe@b.example", "nan", " ", "", None]
@@ -33,7 +34,8 @@ START = datetime(2026, 3, 7, 23)
 MOMENTS = [timedelta(minutes=minutes) for minutes in (-6, -5, 0, 0, 1, 61, 190, 1440, 1441, 1500, 4000)]
 MOMENTS += [timedelta(hours=24, microseconds=1), timedelta(microseconds=120_000)]
 
-ODD_RECORDS = ["", " ", ",", '"",""', "#1", '"a\nb","c""d"', "1, 2.50 ,2024-02-29,TRUE\t,\\", "+1", "1,1.005", "1,1,2023-02-29"]
+ODD_RECORDS = ["", " ", ",", '"",""', "#1", '"a\nb","c""d"', "1, 2.50 ,2024-02-29,TRUE\t,\\"]
+ODD_RECORDS += ["+1", "1,1.005", "1,1,2023-02-29"]
 
 
 def write_tables(template, folder, seed):
@@ -45,7 +47,9 @@ def write_tables(template, folder, seed):
         return START + pick(MOMENTS)
 
     def identity():
-        return ("ann@a.example", "Ann", "Lee") if pick([0, 0, 1]) else (pick(EMAILS), pick(FIRST_NAMES), pick(LAST_NAMES))
+        if pick([0, 0, 1]):
+            return ("ann@a.example", "Ann", "Lee")
+        return (pick(EMAILS), pick(FIRST_NAMES), pick(LAST_NAMES))
 
     def pay(places):
         amount = pick(PAY)
@@ -59,7 +63,8 @@ def write_tables(template, folder, seed):
         return value and pick([value] * 6 + [f" {value}\N{NO-BREAK SPACE}", " "])
 
     def location():
-        return pick([None, (pick(["Building"] * 3 + ["building"]), "Main", pick("AB"), "UTC", pick([None, tuple("vwxyz")]))])
+        kind = pick(["Building"] * 3 + ["building"])
+        return pick([None, (kind, "Main", pick("AB"), "UTC", pick([None, tuple("vwxyz")]))])
 
     def user(number):
         status = pick(["active"] * 4 + ["inactive", "terminated", "Active", None])
@@ -90,7 +95,8 @@ def write_tables(template, folder, seed):
 
     def entry(number):
         user_id = pick([*range(-5, 110), *[7] * 20, None])
-        return (number, user_id, entered(PEOPLE), pick(UNITS[:6]), entered(GROUPS), pick(COMPANIES[:3]), entered(GROUPS))
+        ids = (user_id, entered(PEOPLE), pick(UNITS[:6]), entered(GROUPS), pick(COMPANIES[:3]), entered(GROUPS))
+        return (number, *ids)
 
     changes = [
         (number, pick(PEOPLE + ["N1", "N2", "X1"]), pick([False, False, True]), *identity(), moment(), moment())

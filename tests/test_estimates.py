@@ -29,7 +29,8 @@ def test_key_overlap(spark, folder):
     assert [row.key_name for row in overlaps] == list(keys)
     for row in overlaps:
         origin, destination = (
-            set(column(folder, f"SELECT {key} FROM {rows}")) - {None} for key, rows in zip(keys[row.key_name], SIDES.values())
+            set(column(folder, f"SELECT {key} FROM {rows}")) - {None}
+            for key, rows in zip(keys[row.key_name], SIDES.values())
         )
         exact = [len(origin), len(destination), len(origin | destination), len(origin & destination)]
         assert list(row[1:]) == pytest.approx(exact, rel=0.02)
@@ -55,7 +56,8 @@ def test_the_bloom_filter_takes_few_absent_keys_for_present(spark):
 
 
 def test_the_true_match_rate_is_within_the_margin(spark, folder):
-    intact = column(folder, "SELECT bool_or(reconciliation_status = 'MATCH') FROM user_audit WHERE user_id NOT NULL GROUP BY user_id")
+    per_user = "FROM user_audit WHERE user_id NOT NULL GROUP BY user_id"
+    intact = column(folder, f"SELECT bool_or(reconciliation_status = 'MATCH') {per_user}")
     (estimate,) = estimates.match_rate(spark, folder).collect()
     assert estimate.users == len(intact)
     assert abs(estimate.sampled_users - len(intact) / 10) <= 1.5 * math.sqrt(len(intact)) + 1
@@ -67,7 +69,10 @@ def test_the_true_match_rate_is_within_the_margin(spark, folder):
 
 
 def test_quantiles_are_actual_values_near_their_rank(spark, folder):
-    rates = {side: sorted(column(folder, f"SELECT pay_rate FROM {rows} WHERE pay_rate NOT NULL")) for side, rows in SIDES.items()}
+    rates = {
+        side: sorted(column(folder, f"SELECT pay_rate FROM {rows} WHERE pay_rate NOT NULL"))
+        for side, rows in SIDES.items()
+    }
     quantiles = estimates.pay_quantiles(spark, folder).collect()
     assert len(quantiles) == 14
     for side, percentile, count, rate in quantiles:
@@ -90,13 +95,15 @@ def test_heavy_values_are_all_found_and_light_ones_are_not(spark, folder):
 def test_heavy_values_among_more_than_a_sketch_can_track(spark):
     place = F.col("id") % 1000
     value = F.when(place < 5, "heavy").when(place < 7, "light").when(place >= 20, F.col("id").cast("string"))
-    found = sketches.heavy_values(spark.range(0, 10**6, numPartitions=16).select(value.alias("v")), "v", estimates.HEAVY_SHARE)
+    rows = spark.range(0, 10**6, numPartitions=16).select(value.alias("v"))
+    found = sketches.heavy_values(rows, "v", estimates.HEAVY_SHARE)
     assert {row[0]: row[1] for row in found.collect()} == pytest.approx({"heavy": 5000, None: 13_000}, abs=1000)
 
 
 def test_checksums_are_equal_exactly_for_equal_sets(spark, folder):
     records = defaultdict(lambda: (set(), set()))
-    for side, query in enumerate(["site_key, person_key, identity FROM keyed_users", "home_site_id, id, identity FROM people"]):
+    queries = ["site_key, person_key, identity FROM keyed_users", "home_site_id, id, identity FROM people"]
+    for side, query in enumerate(queries):
         for site, key, identity in ask(folder, f"SELECT {query}"):
             records[site][side].add((key, *identity))
     checksums = profiles.site_checksums(spark, folder).collect()

@@ -43,7 +43,8 @@ def test_extracts_come_in_order_with_nulls_first(spark, messy_data, job, order):
 def test_a_list_narrows_an_extract_to_its_ids(spark, small_data, job, parameter, column):
     whole = job(spark, small_data).collect()
     chosen = whole[0][column]
-    assert bag(job(spark, small_data, Scope(**{parameter: [chosen]}))) == bag(row for row in whole if row[column] == chosen)
+    narrowed = job(spark, small_data, Scope(**{parameter: [chosen]}))
+    assert bag(narrowed) == bag(row for row in whole if row[column] == chosen)
     assert job(spark, small_data, Scope(**{parameter: []})).isEmpty()
 
 

@@ -115,7 +115,9 @@ def test_canonical_text_depends_on_the_value_alone(table, settings, data_type, v
 def test_doubles_get_the_fewest_digits_that_read_back_equal(table):
     generator = random.Random(1)
     values = [struct.unpack("d", generator.randbytes(8))[0] for _ in range(5000)]
-    values += [float(f"{generator.randrange(10**digits)}e{power}") for digits in range(1, 18) for power in range(-30, 30)]
+    values += [
+        float(f"{generator.randrange(10**digits)}e{power}") for digits in range(1, 18) for power in range(-30, 30)
+    ]
     values = [value for value in values if 1e-300 < abs(value) < 1e300]
     texts = [text for (text,) in rows_of(as_text(table("value double", *zip(values))))]
 

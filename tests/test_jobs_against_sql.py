@@ -1,22 +1,14 @@
 """Every job whose result can be stated in SQL gives exactly that result, on tidy and on messy tables."""
 
-import inspect
-import pkgutil
-from importlib import import_module, resources
+from importlib import resources
 
 import pytest
 
-import tieout.plans
 from tests.support import bag, database
 from tieout.plans.definitions import sql_definition
+from tieout.plans.index import all_jobs
 
-MODULES = [import_module(f"tieout.plans.{found.name}") for found in pkgutil.iter_modules(tieout.plans.__path__)]
-JOBS = {
-    f"{module.__name__.rpartition('.')[2]}.{name}": job
-    for module in MODULES
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and sql_definition(job)
-}
+JOBS = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
 
 @pytest.mark.parametrize("data", ["small_data", "messy_data"])

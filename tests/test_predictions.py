@@ -9,6 +9,8 @@ from tests.support import ask, bag, database, rows_of
 from tieout.learning.families import defect_families
 from tieout.plans import predictions
 
+HELD_OUT = "FROM user_audit WHERE user_id % 5 = 0"
+
 
 @pytest.fixture(scope="module")
 def without_held_out_entries(medium_data, tmp_path_factory):
@@ -23,7 +25,7 @@ def without_held_out_entries(medium_data, tmp_path_factory):
 
 def test_linkage_finds_the_hidden_ids_without_looking_at_them(spark, medium_data, without_held_out_entries):
     links = rows_of(predictions.rebuilt_links(spark, medium_data))
-    truth = dict(ask(medium_data, "SELECT user_id, person_id FROM user_audit WHERE user_id % 5 = 0 AND actual NOT NULL"))
+    truth = dict(ask(medium_data, f"SELECT user_id, person_id {HELD_OUT} AND actual NOT NULL"))
     assert sum(user in truth and truth[user] == person for user, person, _ in links) >= 0.98 * len(truth) > 500
     assert sorted(links) == sorted(rows_of(predictions.rebuilt_links(spark, without_held_out_entries)))
 
@@ -40,7 +42,7 @@ def test_risk_ranks_failed_users_first_without_knowing_their_fate(spark, medium_
 @pytest.mark.parametrize("data", ["messy_data", "empty_data"])
 def test_every_held_out_user_gets_one_answer_whatever_the_tables(spark, request, data):
     folder = request.getfixturevalue(data)
-    fates = ask(folder, "SELECT user_id, bool_and(reconciliation_status <> 'MATCH') FROM user_audit WHERE user_id % 5 = 0 GROUP BY 1")
+    fates = ask(folder, f"SELECT user_id, bool_and(reconciliation_status <> 'MATCH') {HELD_OUT} GROUP BY 1")
     risks = predictions.failure_risk(spark, folder).collect()
     assert bag((row.user_id, row.failed) for row in risks) == bag(fates)
     assert all(0 <= row.risk <= 1 for row in risks)

@@ -23,7 +23,8 @@ from tieout import (
     status_summary,
 )
 from tieout.functions.status import STATUS
-from tieout.operators.counting import count_by_row
+from tieout.operators.columns import recurring_substitutions
+from tieout.operators.counting import count_by_row, flag_intact
 from tieout.operators.scope import exclude, include
 from tieout.operators.scoring import count_statuses, scorecard_rollup
 from tieout.storage.tables import small_table
@@ -85,7 +86,8 @@ def test_reconciling_stays_in_the_jvm_and_hashes_only_on_demand(staff):
 
 
 cells = strategies.sampled_from([None, "", "a", "A", "||"])
-sides = strategies.lists(strategies.tuples(strategies.tuples(cells, cells), strategies.tuples(cells, cells)), max_size=40)
+two_cells = strategies.tuples(cells, cells)
+sides = strategies.lists(strategies.tuples(two_cells, two_cells), max_size=40)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -102,10 +104,12 @@ def test_rows_and_counts_agree_with_pairing_by_hand(spark, expected, actual):
     )
     for count in (count_by_key, count_by_row):
         assert rows_of(scorecard(count(aligned))) == [by_hand.scorecard(row[-1] for row in paired)]
+    assert bag(flag_intact(aligned, "intact")) == bag((*row[0], *row[1], row in actual) for row in expected)
 
 
 def test_keys_and_values_compare_as_text(table):
-    aligned = align_sides(table("k long, v long", (1, 1), (2, 1)), table("K string, V double", ("01", 1.0), ("2", 1.0)), ["k"])
+    expected, actual = table("k long, v long", (1, 1), (2, 1)), table("K string, V double", ("01", 1.0), ("2", 1.0))
+    aligned = align_sides(expected, actual, ["k"])
     statuses = {("1", "MISSING_IN_DEST"), ("01", "EXTRA_IN_DEST"), ("2", "MISMATCH")}
     assert set(rows_of(compare(aligned).select("k", STATUS))) == statuses
     assert rows_of(scorecard(count_by_key(aligned))) == [("Failed", 0, 1, 1, 1, 3, 0.0)]
@@ -124,6 +128,13 @@ def test_pairs_beyond_32_bits_are_counted_without_being_built(spark):
     assert (counts.matches, counts.mismatches) == (5 * 10**9, 5 * 10**9)
 
 
+def test_only_keys_with_one_value_a_side_show_a_substitution(table):
+    expected = table("k int, v string", *[(key, "EST") for key in (1, 1, 2, 3, 4, 5)], (6, None), (7, None), (8, "a"))
+    actual = table("k int, v string", *[(key, "UTC") for key in (1, 2, 3, 6, 7, 8)], (3, None), (4, "EST"))
+    found = recurring_substitutions(align_sides(expected, actual, ["k"]), min_keys=2)
+    assert bag(found) == bag([("v", "EST", "UTC", 2), ("v", None, "UTC", 2)])
+
+
 def test_column_names_may_hold_anything(table):
     mapping = Mapping(ColumnRule("a.b", "key `1`", is_key=True), ColumnRule("pay group", "x.y", "bool_to_int"))
     origin = table("`a.b` int, `Pay Group` string", (1, "true"))
@@ -184,7 +195,11 @@ def test_dedupe_choices(table, dedupe, results):
 
 @pytest.mark.parametrize(
     ("idmap", "message"),
-    [(IdMap("old", "new"), "several values"), (IdMap("old", "new", "last"), "order column"), (IdMap("old", "x"), "no column")],
+    [
+        (IdMap("old", "new"), "several values"),
+        (IdMap("old", "new", "last"), "order column"),
+        (IdMap("old", "x"), "no column"),
+    ],
 )
 def test_a_lookup_that_cannot_decide_is_an_error(table, idmap, message):
     with pytest.raises(TranslationError, match=message):

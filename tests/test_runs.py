@@ -10,6 +10,7 @@ from tieout import Reports, cli
 from tieout.operators.scoring import SCORECARD_COLUMNS
 from tieout.plans import reconciliations, runs, setup_checks
 from tieout.plans.definitions import sql_definition
+from tieout.plans.index import all_jobs
 from tieout.runs.catalogue import Mode
 from tieout.runs.project import open_project
 from tieout.sources.databases import Connection
@@ -138,7 +139,8 @@ def test_a_restart_redoes_half_written_reports_and_no_others(open_local, project
 
     run = open_local()
     run.execute(publisher := run.publisher("Wave 1", "test"))
-    assert rows_of(run.results().orderBy("ord").select("outcome", "attempt")) == [("Failed", 1), (None, 2), ("Passed", 3)]
+    recorded = run.results().orderBy("ord").select("outcome", "attempt")
+    assert rows_of(recorded) == [("Failed", 1), (None, 2), ("Passed", 3)]
     assert files_below(project / "out/reports/2_staff") == finished
     assert len(list(project.glob(f"out/reports/4_unnamed/combined_{STAMP}/*.csv"))) == 1
 
@@ -148,6 +150,17 @@ def test_a_restart_redoes_half_written_reports_and_no_others(open_local, project
     assert rows_of(publisher.state.read()) == [(f"Wave 1 | test | {STAMP}", "Completed")]
 
 
+def test_a_restart_never_replaces_files_that_the_run_did_not_write(open_local, project):
+    foreign = project / f"out/reports/4_unnamed/combined_{STAMP}/notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep")
+    open_local().execute(stop_after=0)
+    run = open_local()
+    run.execute()
+    assert "already holds reports" in run.results().where("ord = 4").first().error
+    assert foreign.read_text() == "keep"
+
+
 def test_a_publishing_failure_only_warns(open_local, caplog):
     run = open_local()
     publisher = run.publisher()
@@ -176,7 +189,7 @@ def test_a_database_run_never_shows_a_password(spark, project, embedded_database
 
 def test_the_exit_code_reports_errors_but_not_mismatches(spark, project, caplog):
     def exit_code(output, *options):
-        return cli.main(["--project", str(project), "--output", str(project / output), "--local", *options])
+        return cli.main(["audit", "--project", str(project), "--output", str(project / output), "--local", *options])
 
     assert exit_code("first") == 1
     assert "Failed at 33.3%" in caplog.text and "File not found: absent.csv" in caplog.text
@@ -186,3 +199,18 @@ def test_the_exit_code_reports_errors_but_not_mismatches(spark, project, caplog)
     assert exit_code("second", "--skip-publish") == 0
     assert len(list(project.glob("second/reports/*/[!.]*"))) == 9 and not list(project.glob("second/runs/*/test_*"))
     assert exit_code("second", "--resume", STAMP) == 1
+
+
+def test_the_command_line_lists_every_job_with_its_purpose(capsys):
+    assert cli.main(["jobs"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[::2] == list(all_jobs()) and all(line.endswith(".") for line in lines[1::2])
+
+
+def test_the_command_line_stores_what_a_job_returns_and_writes(spark, small_data, tmp_path):
+    folders = ["--tables", small_data, "--output", str(tmp_path)]
+    assert cli.main(["job", "reports.unknown", *folders]) == 1
+    assert cli.main(["job", "reports.summary_csv", *folders]) == 0
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert bag(result) == bag(stated(small_data, all_jobs()["reports.summary_csv"]))
+    assert len(list(tmp_path.glob("files/users/summary_*.csv"))) == 1

@@ -77,7 +77,9 @@ def test_a_placeholder_name_on_both_sides_is_not_multiplied(spark):
 def test_join_containing_is_literal_containment(table):
     needles = ["", "a", "%", "a_c", "abc", "bcabc", "abcabcabc", "x"]
     haystacks = ["a", "abc", "abcabc", "100% a_c", "abcabcabx"]
-    joined = join_containing(table("n string", *zip(needles), (None,)), F.col("n"), table("h string", *zip(haystacks)), F.col("h"))
+    joined = join_containing(
+        table("n string", *zip(needles), (None,)), F.col("n"), table("h string", *zip(haystacks)), F.col("h")
+    )
     assert bag(joined) == bag((needle, text) for needle in needles for text in haystacks if needle in text)
 
 
@@ -86,7 +88,8 @@ def test_nearest_value_reaches_across_hours(table, following):
     generator = random.Random(5)
     rows, expected = [], []
     for key in ("a", "b", None):
-        times = [None] + [datetime(2026, 3, 7, 20) + timedelta(minutes=at) for at in sorted(generator.sample(range(2000), 90))]
+        minutes = sorted(generator.sample(range(2000), 90))
+        times = [None] + [datetime(2026, 3, 7, 20) + timedelta(minutes=at) for at in minutes]
         history, seen = [(key, time, generator.choice([None] * 4 + [place])) for place, time in enumerate(times)], None
         for row in history[::-1] if following else history:
             expected.append((*row, seen))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, executed_plan
 from tieout import IdMap, Lookup, Sides
-from tieout.operators.differences import mismatch_patterns
+from tieout.operators.columns import column_match_rates
+from tieout.operators.differences import discrepancies, mismatch_patterns
 from tieout.operators.salting import grid_shape, salted_join
 from tieout.sinks.reports import settled_rows
 
@@ -81,13 +82,27 @@ def test_spark_can_split_the_lookup_join_of_a_hot_id(spark, as_if_large, setting
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 40_000, numPartitions=8).select("id", F.greatest(F.col("id") - 38_000, F.lit(0)).alias("site"))
+    rows = spark.range(0, 40_000, numPartitions=8).withColumn("site", F.greatest(F.col("id") - 38_000, F.lit(0)))
     lookup = Lookup(spark.range(2000).select("id", F.hex("id").alias("new")), order_by="id")
     assert "skew=true" in executed_plan(lookup.translate(rows, "site", IdMap("id", "new", "last"), into="result"))
 
 
-def test_mismatch_patterns_of_billions_of_pairs_are_counted_without_pairing(spark):
+def test_the_columns_of_billions_of_pairs_are_compared_without_pairing(spark):
     size = 50_000
     rows = spark.range(size).select("id", F.lit("hot").alias("k"), F.col("id").alias("a"), (F.col("id") % 2).alias("b"))
-    patterns = mismatch_patterns(Sides(rows, rows.drop("id"), ["k"], ["a", "b"]), "id")
-    assert {row.pattern: row.pairs for row in patterns.collect()} == {"a": size * size // 2 - size, "a,b": size * size // 2}
+    sides = Sides(rows, rows.drop("id"), ["k"], ["a", "b"])
+    patterns = {row.pattern: row.pairs for row in mismatch_patterns(sides, "id").collect()}
+    assert patterns == {"a": size * size // 2 - size, "a,b": size * size // 2}
+    matches = {row.column_name: row.matches for row in column_match_rates(sides).collect()}
+    assert matches == {"a": size, "b": size * size // 2}
+
+
+@pytest.mark.parametrize(("max_bytes", "broadcasts"), [(1000, True), (100, False)])
+def test_faulty_keys_are_broadcast_only_while_they_are_few(table, as_if_large, max_bytes, broadcasts):
+    expected = table("k int, v string", (1, "a"), (None, "a"), (3, "a"))
+    actual = table("k long, v string", (1, "a"), (None, "a"), (None, "b"), (4, "a"))
+    found = discrepancies(Sides(expected, actual, ["k"], ["v"]), max_bytes)
+    assert ("LeftSemi" in executed_plan(found)) == broadcasts
+    assert bag(found) == bag(
+        [(None, "a", "b", "MISMATCH"), ("3", "a", None, "MISSING_IN_DEST"), ("4", None, "a", "EXTRA_IN_DEST")]
+    )

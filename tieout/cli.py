@@ -1,4 +1,4 @@
-"""Run an audit from the command line. The exit code is 1 if any dataset erred; mismatches leave it 0."""
+"""Audit a data migration: reconcile what the origin held with what the destination holds."""
 
 from __future__ import annotations
 
@@ -9,28 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tieout.errors import AuditError
+from tieout.plans.index import all_jobs, purpose, writes_files
 from tieout.runs.catalogue import Mode
 from tieout.runs.project import open_project
+from tieout.runs.publishing import DEFAULT_BATCH, DEFAULT_ENVIRONMENT
 from tieout.session import build_session
 from tieout.workforce.runs import open_run
 from tieout.workforce.tables import Tables
 
+TABLES_HELP = "a folder with the workforce tables as Parquet"
+
 log = logging.getLogger("tieout")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code: 1 after any error, while mismatches leave it 0."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        return _audit(SparkSession.getActiveSession() or build_session(), options)
+        return options.command(options)
     except AuditError as error:
         log.error("%s", error)
         return 1
 
 
-def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
-    mode = Mode.LOCAL if options.local else Mode.LIVE
+def _audit(options: argparse.Namespace) -> int:
+    spark, mode = _session(), Mode.LOCAL if options.local else Mode.LIVE
     if options.project:
         run = open_project(spark, options.project, mode, options.output, options.resume)
     else:
@@ -42,15 +47,47 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     return run.conclude()
 
 
+def _list_jobs(_: argparse.Namespace) -> int:
+    for name, job in all_jobs().items():
+        print(f"{name}\n    {purpose(job)}")
+    return 0
+
+
+def _run_job(options: argparse.Namespace) -> int:
+    job = all_jobs().get(options.name)
+    if job is None:
+        raise AuditError(f"There is no job {options.name!r}; the command 'jobs' lists them")
+    folders = {"output": f"{options.output}/files"} if writes_files(job) else {}
+    job(_session(), options.tables, **folders).write.parquet(f"{options.output}/result")
+    log.info("The result of %s is in %s/result", options.name, options.output)
+    return 0
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tieout", description=__doc__)
-    source = parser.add_mutually_exclusive_group(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    audit = commands.add_parser("audit", help="reconcile, report and score every enabled dataset of a catalogue")
+    audit.set_defaults(command=_audit)
+    source = audit.add_mutually_exclusive_group(required=True)
     source.add_argument("--project", metavar="FOLDER", help="a folder with catalogue.csv, mappings and inputs")
-    source.add_argument("--tables", metavar="FOLDER", help="a folder with the workforce tables as Parquet")
-    parser.add_argument("--output", metavar="FOLDER", required=True, help="where reports and results go")
-    parser.add_argument("--local", action="store_true", help="audit the CSV exports instead of the databases")
-    parser.add_argument("--resume", metavar="STAMP", help="finish the stopped run that has this stamp")
-    parser.add_argument("--skip-publish", action="store_true", help="write reports, but no test results")
-    parser.add_argument("--batch", default="BATCH", help="first part of the published run's name")
-    parser.add_argument("--environment", default="_", help="second part of the published run's name")
+    source.add_argument("--tables", metavar="FOLDER", help=TABLES_HELP)
+    audit.add_argument("--output", metavar="FOLDER", required=True, help="where reports and results go")
+    audit.add_argument("--local", action="store_true", help="audit the CSV exports instead of the databases")
+    audit.add_argument("--resume", metavar="STAMP", help="finish the stopped run that has this stamp")
+    audit.add_argument("--skip-publish", action="store_true", help="write reports, but no test results")
+    audit.add_argument("--batch", default=DEFAULT_BATCH, help="first part of the published run's name")
+    audit.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="second part of the published run's name")
+
+    commands.add_parser("jobs", help="list the ready-made jobs and what each is for").set_defaults(command=_list_jobs)
+
+    job = commands.add_parser("job", help="run one ready-made job and store its result as Parquet")
+    job.set_defaults(command=_run_job)
+    job.add_argument("name", help="such as findings.mismatch_cells")
+    job.add_argument("--tables", metavar="FOLDER", required=True, help=TABLES_HELP)
+    job.add_argument("--output", metavar="FOLDER", required=True, help="a new folder for the result and any reports")
     return parser

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,15 +48,6 @@ def escape_html(text: Column | str) -> Column:
     return replace_each(or_empty(text), HTML_ENTITIES)
 
 
-def same_composed_form(left: Column, right: Column) -> Column:
-    """Whether two texts are equal in Unicode form NFC; false if either is null.
-
-    Spark has no normaliser, so this runs in Python. Pass nulls for rows that need no answer.
-    """
-
-    @F.pandas_udf("boolean")
-    def equal_in_nfc(first: pd.Series, second: pd.Series) -> pd.Series:
-        first, second = (texts.astype("string").str.normalize("NFC") for texts in (first, second))
-        return (first == second).fillna(False)
-
-    return equal_in_nfc(left, right)
+def composed_form(text: Column | str) -> Column:
+    """In Unicode form NFC, null counting as empty. Spark has no function for it, but ships ICU's."""
+    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), or_empty(text), F.lit(False))

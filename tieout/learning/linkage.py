@@ -37,22 +37,18 @@ def link_records(
     """
     left = origin.select(F.col("id").alias("origin_id"), F.struct(origin.columns).alias("left"))
     right = destination.select(F.col("id").alias("dest_id"), F.struct(destination.columns).alias("right"))
-    right = materialise(right.distinct().withColumn("version", F.xxhash64(F.to_json("right"))), "records")
-
-    identifying = (
-        right.select("dest_id", "version", _signatures(F.col("right"), match_keys))
-        .groupBy("signature")
-        .agg(F.min("dest_id").alias("dest_id"), F.max("dest_id").alias("rival"), F.min("version").alias("version"))
-        .where(F.col("dest_id") == F.col("rival"))
-    )
-    proposals = attach(left.select("origin_id", _signatures(F.col("left"), match_keys)), identifying, ["signature"], "inner")
-    candidates = proposals.select("origin_id", "dest_id", "version").distinct()
-    known = keep_listed(known.toDF("origin_id", "true_id"), right.select(F.col("dest_id").alias("true_id")))
+    left = materialise(left, "origin-records")
+    right = materialise(right.distinct().withColumn("version", F.xxhash64("right")), "destination-records")
 
     resemblance = [indicator(agreement) for agreement in agreements(F.col("left"), F.col("right"))]
-    compared = attach(candidates, right, ["dest_id", "version"], "inner").join(left, "origin_id")
-    compared = compared.select("origin_id", "dest_id", F.array(resemblance).alias("resemblance"))
-    compared = materialise(compared.join(known, "origin_id", "left"), "candidates")
+    known = keep_listed(known.toDF("origin_id", "true_id"), right.select(F.col("dest_id").alias("true_id")))
+    compared = (
+        attach(_candidates(left, right, match_keys), right, ["version"], "inner")
+        .join(left, "origin_id")
+        .select("origin_id", "dest_id", F.array(resemblance).alias("resemblance"))
+        .join(known, "origin_id", "left")
+    )
+    compared = materialise(compared, "candidates")
 
     features = [F.col("resemblance")[position] for position in range(len(resemblance))]
     examples = compared.where(F.col("true_id").isNotNull())
@@ -62,6 +58,22 @@ def link_records(
     return left.join(best, "origin_id", "left").select("origin_id", "dest_id", "score")
 
 
+def _candidates(left: DataFrame, right: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Each ``origin_id`` with the ``version`` of every destination record that one of its keys singles out.
+
+    There is a row per match key, so only 64-bit hashes are shuffled. The model judges the records themselves.
+    """
+    owner = F.xxhash64("dest_id").alias("owner")
+    identifying = (
+        right.select(owner, "version", _signatures(F.col("right"), match_keys))
+        .groupBy("signature")
+        .agg((F.min("owner") == F.max("owner")).alias("has_one_owner"), F.min("version").alias("version"))
+        .where("has_one_owner")
+    )
+    asked = left.select("origin_id", _signatures(F.col("left"), match_keys))
+    return attach(asked, identifying, ["signature"], "inner").select("origin_id", "version").distinct()
+
+
 def _signatures(record: Column, match_keys: Sequence[Sequence[str]]) -> Column:
     """One row per match key whose fields are all there."""
     signatures = [

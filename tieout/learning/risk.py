@@ -6,6 +6,8 @@ A row's risk is therefore learnt from how its group fared, both overall and on r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +25,19 @@ LOG_ODDS_LIMIT = 4.0
 PENALTY = 1e-4
 
 
-def failure_risk(rows: DataFrame, row_id: str, group: str, failed: Column, traits: dict[str, Column]) -> DataFrame:
-    """``row_id, risk`` of the rows whose ``failed`` is null, learnt from those where it is known.
+def failure_risk(rows: DataFrame, group: str, failed: Column, traits: Sequence[str]) -> DataFrame:
+    """The rows whose ``failed`` is null, with their ``risk`` as learnt from those where it is known.
 
-    ``traits`` are conditions that a load may treat badly.
+    ``traits`` name boolean columns, for conditions that a load may treat badly.
     """
-    flags = {name: F.coalesce(holds, F.lit(False)) for name, holds in traits.items()}
+    rows = materialise(rows.fillna(False, list(traits)), "traits")
+    flags = {name: F.col(name) for name in traits}
     flags["no_trait"] = ~any_of(flags.values())
-    described = [flag.alias(name) for name, flag in flags.items()]
-    rows = materialise(rows.select(row_id, group, failed.alias("failed"), *described), "traits")
 
-    peers = {"everyone": F.lit(True)} | {name: F.col(name) for name in flags}
-    seen = {name: is_peer & F.col("failed").isNotNull() for name, is_peer in peers.items()}
-    lost = {name: is_peer & F.col("failed") for name, is_peer in peers.items()}
+    known = failed.isNotNull()
+    peers = {"everyone": F.lit(True)} | flags
+    seen = {name: is_peer & known for name, is_peer in peers.items()}
+    lost = {name: is_peer & failed for name, is_peer in peers.items()}
     history = rows.groupBy(group).agg(
         *[F.count_if(condition).alias(f"seen_{name}") for name, condition in seen.items()],
         *[F.count_if(condition).alias(f"lost_{name}") for name, condition in lost.items()],
@@ -47,15 +49,14 @@ def failure_risk(rows: DataFrame, row_id: str, group: str, failed: Column, trait
         return failures / (F.col(f"seen_{name}") - indicator(seen[name]) + PRIOR_ROWS)
 
     rated = attach(rows, history, [group]).withColumn("group_rate", rate_among("everyone", F.lit(PRIOR_RATE)))
-    trait_rates = [F.when(F.col(name), rate_among(name, F.col("group_rate"))) for name in flags]
+    trait_rates = [F.when(holds, rate_among(name, F.col("group_rate"))) for name, holds in flags.items()]
     rated = rated.withColumn("trait_rate", F.array_max(F.array(trait_rates)))
 
     rates = [_log_odds(F.col(name)) for name in ("group_rate", "trait_rate")]
     own_traits = [indicator(F.col(name)) for name in traits]
-    known = F.col("failed").isNotNull()
     stepped = [F.rint(rate * 2) / 2 for rate in rates]
-    model = LogisticModel.fit(rated.where(known), stepped + own_traits, F.col("failed"), PENALTY)
-    return rated.where(~known).select(row_id, model.probability(rates + own_traits).alias("risk"))
+    model = LogisticModel.fit(rated.where(known), stepped + own_traits, failed, PENALTY)
+    return rated.where(~known).select(*rows.columns, model.probability(rates + own_traits).alias("risk"))
 
 
 def _log_odds(rate: Column) -> Column:

@@ -16,15 +16,23 @@ CHECKSUM_WORDS = 3
 WORD_DIGITS = 15
 
 
-def control_totals(origin: DataFrame, destination: DataFrame, group: str, amount: str) -> DataFrame:
-    """Each group's rows and exact sum of ``amount`` on both sides, and whether both are ``balanced``."""
+def subtotals(rows: DataFrame, group: str, amount: str) -> DataFrame:
+    """Each group's ``rows`` and the exact ``sum`` of its ``amount``."""
+    return rows.groupBy(group).agg(F.count("*").alias("rows"), F.sum(amount).cast(MONEY).alias("sum"))
 
-    def ledger(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(group, F.lit(1).alias(f"{side}_rows"), F.col(amount).cast(MONEY).alias(f"{side}_sum"))
+
+def control_totals(origin: DataFrame, destination: DataFrame, group: str) -> DataFrame:
+    """Both sides' ``subtotals`` added up per ``group``, and whether rows and sums are ``balanced``.
+
+    A side's subtotals may be finer than ``group``, so its ids can be translated after summing.
+    """
+
+    def ledger(sums: DataFrame, side: str) -> DataFrame:
+        return sums.select(group, F.col("rows").alias(f"{side}_rows"), F.col("sum").alias(f"{side}_sum"))
 
     both = ledger(origin, "origin").unionByName(ledger(destination, "dest"), allowMissingColumns=True)
     totals = both.groupBy(group).agg(
-        *[F.count(name).alias(name) for name in ("origin_rows", "dest_rows")],
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("origin_rows", "dest_rows")],
         *[F.zeroifnull(F.sum(name)).cast(MONEY).alias(name) for name in ("origin_sum", "dest_sum")],
     )
     difference = (F.col("dest_sum") - F.col("origin_sum")).cast(MONEY)

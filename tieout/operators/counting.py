@@ -45,12 +45,7 @@ def count_by_key(sides: Sides) -> DataFrame:
 
 def count_by_origin_row(sides: Sides) -> DataFrame:
     """Every origin row with the ``matches`` and ``mismatches`` among its pairs, or ``missing`` 1."""
-    expected = sides.expected.select(
-        *_comparable_keys(sides, sides.expected),
-        *[named(name) for name in sides.expected.columns if name not in sides.keys],
-        sides.content(sides.expected).alias("_content"),
-    )
-    actual = sides.actual.select(*_comparable_keys(sides, sides.actual), sides.content(sides.actual).alias("_content"))
+    expected, actual = _with_content(sides, sides.expected), _with_content(sides, sides.actual)
     for columns, total in (([*sides.keys, "_content"], "_equal_rows"), (sides.keys, "_dest_rows")):
         counts = actual.groupBy(*map(named, columns)).agg(F.count("*").alias(total))
         expected = attach(expected, counts, columns)
@@ -70,6 +65,14 @@ def count_by_row(sides: Sides) -> DataFrame:
     return count_by_origin_row(sides).unionByName(extra, allowMissingColumns=True).fillna(0, list(COUNTS))
 
 
+def flag_intact(sides: Sides, flag: str) -> DataFrame:
+    """Every origin row with a boolean column ``flag``: whether some destination row has its key and values."""
+    whole_row = [*sides.keys, "_content"]
+    arrived = _with_content(sides, sides.actual).select(*map(named, whole_row)).distinct()
+    flagged = attach(_with_content(sides, sides.expected), arrived.withColumn(flag, F.lit(True)), whole_row)
+    return flagged.withColumn(flag, F.col(flag).isNotNull()).drop("_content")
+
+
 def missing_rows(sides: Sides) -> DataFrame:
     """The origin rows whose key the destination lacks."""
     return _unpaired(sides, sides.expected, sides.actual)
@@ -109,9 +112,17 @@ def bag_difference(origin: DataFrame, destination: DataFrame) -> DataFrame:
 
 
 def _unpaired(sides: Sides, rows: DataFrame, other: DataFrame) -> DataFrame:
-    rest = [named(name) for name in rows.columns if name not in sides.keys]
     other_keys = other.select(_comparable_keys(sides, other)).distinct()
-    return attach(rows.select(*_comparable_keys(sides, rows), *rest), other_keys, sides.keys, "left_anti")
+    return attach(_with_comparable_keys(sides, rows), other_keys, sides.keys, "left_anti")
+
+
+def _with_content(sides: Sides, rows: DataFrame) -> DataFrame:
+    return _with_comparable_keys(sides, rows).withColumn("_content", sides.content(rows))
+
+
+def _with_comparable_keys(sides: Sides, rows: DataFrame) -> DataFrame:
+    rest = [named(name) for name in rows.columns if name not in sides.keys]
+    return rows.select(*_comparable_keys(sides, rows), *rest)
 
 
 def _both_are(sides: Sides, name: str, kinds: type | tuple[type, ...]) -> bool:

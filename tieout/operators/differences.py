@@ -1,4 +1,4 @@
-"""What differs inside mismatched pairs: the cells, the kind of damage, and the columns that fail together."""
+"""What differs between two sides: the rows, the cells, the kind of damage, and the columns that fail together."""
 
 from __future__ import annotations
 
@@ -10,10 +10,32 @@ from pyspark.sql import functions as F
 from tieout.functions.canonical import column_text
 from tieout.functions.digests import row_token
 from tieout.functions.headers import named
-from tieout.functions.status import all_equal, all_that_hold, first_that_holds
-from tieout.functions.text import or_empty, same_composed_form, strip
-from tieout.operators.compare import ACTUAL, EXPECTED, Sides, pairs
+from tieout.functions.status import MATCH, STATUS, all_equal, all_that_hold, first_that_holds
+from tieout.functions.text import composed_form, or_empty, strip
+from tieout.operators.compare import ACTUAL, EXPECTED, Sides, classify, pairs
+from tieout.operators.counting import count_by_key
 from tieout.operators.joins import attach
+from tieout.storage.scratch import materialise
+
+# The most that ``discrepancies`` broadcasts, and what a key column costs in memory besides its text.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+KEY_OVERHEAD_BYTES = 64
+
+
+def discrepancies(sides: Sides, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The reconciled rows other than matches, without hashes. Meant for wide tables that are mostly right.
+
+    A first pass shuffles only keys and digests, to find the keys with a fault. If these are few enough to
+    broadcast, all other rows are dropped as they are read; otherwise the whole tables are compared.
+    """
+    sides = _with_text_values(sides)
+    keys = [named(key) for key in sides.keys]
+    faulty = count_by_key(sides).where(F.greatest("mismatches", "missing", "extra") > 0)
+    faulty = materialise(faulty.select(keys), "faulty-keys")
+    key_bytes = F.octet_length(F.concat_ws("", *keys)) + KEY_OVERHEAD_BYTES * len(keys)
+    if faulty.agg(F.zeroifnull(F.sum(key_bytes))).first()[0] <= max_broadcast_bytes:
+        sides = _filtered_by_key(sides, F.broadcast(faulty), "left_semi")
+    return classify(sides).where(F.col(STATUS) != MATCH)
 
 
 def differing_cells(sides: Sides) -> DataFrame:
@@ -34,9 +56,6 @@ def differing_cells(sides: Sides) -> DataFrame:
 
 def damage_kind(expected: Column, actual: Column) -> Column:
     """The most likely way in which a load turned ``expected`` into the different text ``actual``."""
-    # Two different ASCII texts cannot be forms of each other, so they need not go to Python.
-    joined = F.concat(expected, actual)
-    beyond_ascii = F.octet_length(joined) > F.length(joined)
     return first_that_holds(
         {
             "null_vs_empty": or_empty(expected) == or_empty(actual),
@@ -44,7 +63,7 @@ def damage_kind(expected: Column, actual: Column) -> Column:
             "added": expected.isNull(),
             "white_space": strip(expected) == strip(actual),
             "letter_case": F.lower(strip(expected)) == F.lower(strip(actual)),
-            "unicode_form": same_composed_form(F.when(beyond_ascii, expected), F.when(beyond_ascii, actual)),
+            "unicode_form": composed_form(expected) == composed_form(actual),
             "truncated": expected.startswith(actual),
         },
         "other",
@@ -55,24 +74,18 @@ def mismatch_patterns(sides: Sides, row_id: str) -> DataFrame:
     """Per set of columns that differ together: ``pairs``, ``origin_rows``, ``example`` and ``share``.
 
     ``row_id`` identifies origin rows. Work per origin row is bounded however often its key repeats:
-    it meets each distinct destination row only while that is cheaper than counting by subsets.
+    it meets each destination row only while that is cheaper than counting by subsets of the columns.
     """
     sides = _with_text_values(sides)
     keys = [named(key) for key in sides.keys]
-    variants = sides.actual.groupBy(*keys, *map(named, sides.values)).agg(F.count("*").alias("_copies"))
-    crowded = variants.groupBy(keys).count().where(F.col("count") > 3.0 ** len(sides.values)).select(keys)
+    rows_when_counted_by_subsets = 3.0 ** len(sides.values)
+    crowded = sides.actual.groupBy(keys).count().where(F.col("count") > rows_when_counted_by_subsets)
+    crowded = materialise(crowded.select(keys), "crowded-keys")
 
     if crowded.isEmpty():
-        counted = _patterns_by_pairing(replace(sides, actual=variants), row_id)
+        counted = _patterns_by_pairing(sides, row_id)
     else:
-        few, many = (
-            replace(
-                sides,
-                expected=attach(sides.expected, crowded, sides.keys, how),
-                actual=attach(variants, crowded, sides.keys, how),
-            )
-            for how in ("left_anti", "left_semi")
-        )
+        few, many = (_filtered_by_key(sides, crowded, how) for how in ("left_anti", "left_semi"))
         counted = _patterns_by_pairing(few, row_id).unionByName(_patterns_by_subsets(many, row_id))
 
     columns = all_that_hold({name: _has_bit("differing", bit) for bit, name in enumerate(sides.values)})
@@ -93,13 +106,13 @@ def mismatch_patterns(sides: Sides, row_id: str) -> DataFrame:
 
 
 def _patterns_by_pairing(sides: Sides, row_id: str) -> DataFrame:
-    variants = sides.actual.withColumnsRenamed({name: name + ACTUAL for name in sides.values})
+    actual = sides.actual.withColumnsRenamed({name: name + ACTUAL for name in sides.values})
     differing = sum(
         F.when(named(name).eqNullSafe(named(name + ACTUAL)), 0).otherwise(1 << bit)
         for bit, name in enumerate(sides.values)
     )
-    return attach(sides.expected, variants, sides.keys, "inner").select(
-        named(row_id).alias("row_id"), differing.alias("differing"), F.col("_copies").alias("pairs")
+    return attach(sides.expected, actual, sides.keys, "inner").select(
+        named(row_id).alias("row_id"), differing.alias("differing"), F.lit(1).alias("pairs")
     )
 
 
@@ -114,7 +127,7 @@ def _patterns_by_subsets(sides: Sides, row_id: str) -> DataFrame:
         return subsets.withColumn("_chosen", row_token(chosen))
 
     on = [*sides.keys, "_at_least", "_chosen"]
-    partners = per_subset(sides.actual).groupBy(*map(named, on)).agg(F.sum("_copies").alias("_partners"))
+    partners = per_subset(sides.actual).groupBy(*map(named, on)).agg(F.count("*").alias("_partners"))
     sign = 1 - 2 * (F.bit_count(at_least.bitwiseXOR(exactly)) % 2)
     return (
         attach(per_subset(sides.expected), partners, on, "inner")
@@ -129,6 +142,11 @@ def _has_bit(mask: str, bit: int) -> Column:
     return F.bit_get(mask, F.lit(bit)) == 1
 
 
+def _filtered_by_key(sides: Sides, listed_keys: DataFrame, how: str) -> Sides:
+    expected, actual = (attach(rows, listed_keys, sides.keys, how) for rows in (sides.expected, sides.actual))
+    return replace(sides, expected=expected, actual=actual)
+
+
 def _with_text_values(sides: Sides) -> Sides:
     expected, actual = (
         rows.withColumns({name: column_text(rows, name) for name in (*sides.keys, *sides.values)})

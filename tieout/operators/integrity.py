@@ -1,4 +1,4 @@
-"""Checks of what an audit takes for granted: that keys are unique and that ids point to rows."""
+"""Checks of what an audit takes for granted: that keys and records are unique and that ids point to rows."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tieout.functions.headers import named
 from tieout.functions.status import COUNTS
 from tieout.operators.compare import Sides
 from tieout.operators.counting import count_by_key
-from tieout.operators.joins import drop_listed
+from tieout.operators.joins import attach, drop_listed
 from tieout.operators.stacking import stack
 
 
@@ -28,6 +28,17 @@ def duplicate_keys(sides: Sides) -> DataFrame:
     )
 
 
+def duplicate_records(records: DataFrame, row_id: str) -> DataFrame:
+    """Each ``row_id`` whose other columns equal another row's, with the lowest such id and their number.
+
+    The columns are ``row_id``, ``first_id`` and ``copies``. A record that holds a null equals no other.
+    """
+    fields = [name for name in records.columns if name != row_id]
+    complete = records.dropna()
+    groups = complete.groupBy(fields).agg(F.min(row_id).alias("first_id"), F.count("*").alias("copies"))
+    return attach(complete, groups.where(F.col("copies") > 1), fields, "inner").select(row_id, "first_id", "copies")
+
+
 def orphans(children: dict[str, DataFrame], parent_ids: DataFrame) -> DataFrame:
     """``child_column, orphan_value, row_count`` of the non-null values that ``parent_ids`` lacks.
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tieout.errors import AuditError
 from tieout.functions.status import first_that_holds
 from tieout.operators.compare import Sides
-from tieout.operators.counting import count_by_origin_row
 from tieout.operators.joins import attach
 from tieout.operators.ranking import top_per_key
 from tieout.storage.scratch import materialise, store
@@ -21,7 +20,8 @@ UPDATE = "update"
 
 def key_owners(sides: Sides, row_id: str) -> DataFrame:
     """For each non-null key, the origin row of lowest ``row_id``."""
-    return top_per_key(sides.expected.dropna(subset=list(sides.keys)), sides.keys, [row_id], 1, "_rank").drop("_rank")
+    keyed = sides.expected.dropna(subset=list(sides.keys))
+    return top_per_key(keyed, sides.keys, [row_id], 1, "_rank").drop("_rank")
 
 
 def change_set(sides: Sides, row_id: str) -> DataFrame:
@@ -29,9 +29,14 @@ def change_set(sides: Sides, row_id: str) -> DataFrame:
 
     Nothing is deleted, since extra rows do not fail an audit.
     """
-    counted = count_by_origin_row(replace(sides, expected=key_owners(sides, row_id)))
-    action = first_that_holds({INSERT: F.col("missing") > 0, UPDATE: F.col("mismatches") > 0})
-    return counted.where(action.isNotNull()).select(*sides.keys, row_id, action.alias("action"), *sides.values)
+    keys, owners, held = list(sides.keys), key_owners(sides, row_id), sides.content(sides.actual)
+    # All rows of a key are right exactly if the lowest and the highest of them are.
+    extremes = sides.actual.groupBy(keys).agg(F.min(held).alias("_lowest"), F.max(held).alias("_highest"))
+    lowest, highest = F.col("_lowest"), F.col("_highest")
+    differs = (lowest != highest) | (lowest != sides.content(owners))
+    action = first_that_holds({INSERT: lowest.isNull(), UPDATE: differs})
+    judged = owners.join(extremes, keys, "left").select(*keys, row_id, action.alias("action"), *sides.values)
+    return judged.where(F.col("action").isNotNull())
 
 
 def apply_change_set(sides: Sides, changes: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tieout.functions.canonical import column_text
 from tieout.functions.status import STATUS
 from tieout.functions.text import or_empty
 from tieout.operators.compare import Sides
-from tieout.operators.counting import count_by_key, count_by_row, status_rows
+from tieout.operators.counting import count_by_key, count_by_origin_row, status_rows
 from tieout.operators.ranking import top_per_key
 
 # A share's standard error is at most 50 / sqrt(n) percentage points; the margin is four of them.
@@ -17,9 +19,13 @@ MARGIN_POINTS = 200.0
 
 
 def review_sample(sides: Sides, row_id: str, per_status: int) -> DataFrame:
-    """For each status, the distinct ``row_id`` and key combinations that draw the lowest lots."""
+    """For each status, the distinct ``row_id`` and key combinations that draw the lowest lots.
+
+    ``row_id`` identifies origin rows, and is null for an extra key.
+    """
     labels = [row_id, *sides.keys]
-    findings = status_rows(count_by_row(sides), labels).select(STATUS, *labels).distinct()
+    extra_keys = count_by_key(replace(sides, values=[])).select(*sides.keys, "extra")
+    findings = status_rows(count_by_origin_row(sides).unionByName(extra_keys, allowMissingColumns=True), labels)
     lot = F.sha2(F.concat_ws(":", *[or_empty(column_text(findings, name)) for name in labels]), 256)
     drawn = top_per_key(findings, [STATUS], [lot], per_status, "sample_rank")
     return drawn.select(STATUS, "sample_rank", *labels)

@@ -23,9 +23,9 @@ def count_statuses(reconciled: DataFrame) -> DataFrame:
     return reconciled.agg(*[F.count_if(F.col(STATUS) == status).alias(name) for status, name in COUNT_OF.items()])
 
 
-def total_counts(counts: DataFrame) -> DataFrame:
-    """One row with the sums of the four count columns, zero without rows."""
-    return counts.agg(*_sums())
+def total_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sums of the four count columns per group; without ``by``, one row even if there are none."""
+    return counts.groupBy(*by).agg(*_sums())
 
 
 def score(counts: DataFrame, labels: Sequence[Column | str] = ()) -> DataFrame:
@@ -53,7 +53,7 @@ def scorecard_rollup(counts: DataFrame, levels: dict[str, str]) -> DataFrame:
     """
     columns = list(levels.values())
     nothing = total_counts(counts.where(F.lit(False)))
-    finest = counts.groupBy(columns).agg(*_sums()).unionByName(nothing, allowMissingColumns=True)
+    finest = total_counts(counts, by=columns).unionByName(nothing, allowMissingColumns=True)
     rolled = finest.rollup(columns).agg(F.bit_count(F.grouping_id()).alias("levels_up"), *_sums())
     level = F.get(F.lit([*reversed(levels), "all"]), "levels_up").alias("level")
     return score(rolled, [level, *columns]).where((F.col("total") > 0) | (F.col("level") == "all"))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.text import non_blank
-from tieout.operators import differences, integrity, sampling, scoring
+from tieout.functions.text import loose, non_blank
+from tieout.operators import columns, differences, integrity, sampling, scoring
+from tieout.operators.compare import Sides
 from tieout.operators.counting import count_by_row
 from tieout.operators.graphs import shortest_paths
-from tieout.workforce import causes
+from tieout.workforce import causes, datasets
 from tieout.workforce.destination import live_links
 from tieout.workforce.origin import unit_companies
-from tieout.workforce.tables import COMPANY_KEY, Tables
-from tieout.workforce.users import SITE, USER, identity_sides, persons_by_site, user_audit, users_by_site
+from tieout.workforce.tables import COMPANY_KEY, SITE_KEY, Tables
+from tieout.workforce.users import COMPANY, IDENTITY, PERSON, SITE, USER, identity_sides, persons, user_audit, users
 
 SAMPLE_PER_STATUS = 50
 
@@ -36,6 +37,20 @@ def mismatch_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.withColumnsRenamed({"origin_rows": "users", "example": "example_user_id"})
 
 
+def column_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each copied column of a user arrived unchanged, to show which part of the load to fix first."""
+    tables = Tables(spark, data_dir)
+    copied = ["pay_rate", "weekly_hours", "skills", "notes"]
+    expected = users(tables, *copied, F.col("created_date").alias("hire_date"))
+    actual = persons(tables, *copied, "hire_date")
+    return columns.column_match_rates(Sides(expected, actual, [PERSON], [*IDENTITY, *copied, "hire_date"]))
+
+
+def site_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that several sites share, such as one time zone becoming another: defaults and recodings."""
+    return columns.recurring_substitutions(datasets.SITES.sides(Tables(spark, data_dir)), min_keys=2)
+
+
 def missing_user_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each missing user is missing."""
     return causes.missing_user_causes(Tables(spark, data_dir))
@@ -54,12 +69,14 @@ def probably_rekeyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user audit's scorecard per site, per company and overall, so that each can be signed off alone."""
     tables = Tables(spark, data_dir)
-    staff = users_by_site(tables).join(unit_companies(tables), "org_unit_id", "left")
-    sides = identity_sides(
-        tables.lookup.translate(staff, "origin_group_id", COMPANY_KEY, into="dest_org_id"),
-        persons_by_site(tables, F.col("group_id").alias("dest_org_id")),
-    )
-    return scoring.scorecard_rollup(count_by_row(sides), {"company": "dest_org_id", "site": SITE})
+    audit = identity_sides(users(tables, "org_unit_id"), persons(tables, "home_site_id", "group_id"))
+    # Summed before ids are translated, so that a large site is one row in those joins.
+    counts = scoring.total_counts(count_by_row(audit), by=["org_unit_id", "home_site_id", "group_id"])
+    counts = counts.join(unit_companies(tables), "org_unit_id", "left")
+    counts = tables.lookup.translate(counts, "org_unit_id", SITE_KEY, into=SITE)
+    counts = tables.lookup.translate(counts, "origin_group_id", COMPANY_KEY, into=COMPANY)
+    placed = counts.withColumns({SITE: F.coalesce(SITE, "home_site_id"), COMPANY: F.coalesce(COMPANY, "group_id")})
+    return scoring.scorecard_rollup(placed, {"company": COMPANY, "site": SITE})
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +84,13 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.duplicate_keys(user_audit(Tables(spark, data_dir)))
 
 
+def duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who share name and e-mail but for case and padding: one human who would be migrated twice."""
+    staff = Tables(spark, data_dir)["app_user"].withColumnsRenamed({"id": USER, "email_address": "email"})
+    records = staff.select(USER, *[loose(name).alias(name) for name in IDENTITY])
+    return integrity.duplicate_records(records, USER).withColumnRenamed("first_id", "first_user_id")
+
+
 def orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in both systems and on the id sheet that point to no row."""
     tables = Tables(spark, data_dir)
@@ -77,8 +101,8 @@ def orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     on_id_sheet = {"id_lookup.dest_person_id": tables["id_lookup"].select(non_blank("dest_person_id"))}
     found = integrity.orphans(on_id_sheet, tables["person"].select("id"))
-    for parent, columns in FOREIGN_KEYS.items():
-        children = {column: values_of(column) for column in columns}
+    for parent, child_columns in FOREIGN_KEYS.items():
+        children = {column: values_of(column) for column in child_columns}
         found = found.union(integrity.orphans(children, tables[parent].select("id")))
     return found
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tieout.learning import families, risk
 from tieout.learning.linkage import link_records
-from tieout.operators.counting import count_by_origin_row
+from tieout.operators.counting import flag_intact
 from tieout.operators.differences import differing_cells
-from tieout.storage.scratch import materialise
 from tieout.workforce import features
 from tieout.workforce.tables import PERSON_KEY, Tables
-from tieout.workforce.users import PERSON, USER, user_audit
+from tieout.workforce.users import PERSON, USER, identity_sides, persons, user_audit, users
 
 HOLD_OUT_EVERY = 5
 
@@ -29,12 +28,12 @@ def rebuilt_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out user's ``risk`` of not arriving intact, beside whether they in fact ``failed``."""
     tables = Tables(spark, data_dir)
-    outcomes = count_by_origin_row(user_audit(tables)).select(USER, (F.col("matches") == 0).alias("failed"))
-    outcomes = materialise(outcomes, "outcomes")
-    staff = tables["app_user"].withColumnRenamed("id", USER).join(outcomes, USER)
+    traits = features.fragile_traits()
+    staff = users(tables, "org_unit_id", *[holds.alias(name) for name, holds in traits.items()])
+    audited = flag_intact(identity_sides(staff, persons(tables)), "intact")
+    outcomes = audited.select(USER, "org_unit_id", *traits, (~F.col("intact")).alias("failed"))
     known_outcome = F.when(~_is_held_out(USER), F.col("failed"))
-    risks = risk.failure_risk(staff, USER, "org_unit_id", known_outcome, features.fragile_traits())
-    return risks.join(outcomes, USER)
+    return risk.failure_risk(outcomes, "org_unit_id", known_outcome, list(traits)).select(USER, "risk", "failed")
 
 
 def defect_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import profiling
-from tieout.operators.control_totals import control_totals, group_checksums
+from tieout.operators.control_totals import control_totals, group_checksums, subtotals
 from tieout.operators.stacking import by_side
 from tieout.workforce.tables import SITE_KEY, Tables
 from tieout.workforce.users import IDENTITY, PERSON, SITE, persons_by_site, users_by_site
@@ -18,9 +18,12 @@ PERSON_TEXTS = ("email", "first_name", "last_name", "active_flag", "organisation
 def site_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and total pay rate per site in both systems."""
     tables = Tables(spark, data_dir)
-    staff = tables.lookup.translate(tables["app_user"], "org_unit_id", SITE_KEY, into=SITE)
-    totals = control_totals(staff, persons_by_site(tables, "pay_rate"), SITE, "pay_rate")
-    return totals.withColumnsRenamed({"origin_sum": "origin_pay", "dest_sum": "dest_pay", "difference": "pay_difference"})
+    per_unit = subtotals(tables["app_user"], "org_unit_id", "pay_rate")
+    origin = tables.lookup.translate(per_unit, "org_unit_id", SITE_KEY, into=SITE)
+    destination = subtotals(persons_by_site(tables, "pay_rate"), SITE, "pay_rate")
+    return control_totals(origin, destination, SITE).withColumnsRenamed(
+        {"origin_sum": "origin_pay", "dest_sum": "dest_pay", "difference": "pay_difference"}
+    )
 
 
 def site_checksums(spark: SparkSession, data_dir: str) -> DataFrame:

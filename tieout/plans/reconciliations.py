@@ -21,7 +21,8 @@ from tieout.operators.compare import (
 )
 from tieout.operators.conform import AUDIT_PREFIX, conform
 from tieout.operators.counting import bag_difference, count_by_key
-from tieout.operators.scoring import scorecard
+from tieout.operators.differences import discrepancies
+from tieout.operators.scoring import scorecard, status_summary
 from tieout.operators.stacking import stack
 from tieout.sinks.reports import Reports
 from tieout.sinks.snapshots import new_stamp
@@ -29,7 +30,7 @@ from tieout.storage.scratch import new_folder
 from tieout.workforce import datasets
 from tieout.workforce.datasets import MigratedDataset, translated, unprefixed
 from tieout.workforce.tables import PERSON_KEY, Tables
-from tieout.workforce.users import IDENTITY, PERSON, USER, persons, user_identities, users
+from tieout.workforce.users import IDENTITY, PERSON, USER, USER_MAPPING, persons, user_identities, users
 
 PROFILE_MAPPING = Mapping(
     translated("id", "id", PERSON_KEY, is_key=True),
@@ -91,6 +92,19 @@ def dataset_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(verdicts, "dataset_name")
 
 
+def user_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows per status of the user audit, in reporting order."""
+    tables = Tables(spark, data_dir)
+    reconciled = reconcile(tables["app_user"], tables["person"], USER_MAPPING, tables.lookup, audit_trail=False)
+    return status_summary(reconciled)
+
+
+def discrepancies_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list for the clean-up: the rows of the user audit, notes included, that do not match."""
+    tables = Tables(spark, data_dir)
+    return discrepancies(Sides(users(tables, "notes"), persons(tables, "notes"), [PERSON], [*IDENTITY, "notes"]))
+
+
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users against all people under a mapping with every rule, with audit trail and row hashes."""
     tables = Tables(spark, data_dir)

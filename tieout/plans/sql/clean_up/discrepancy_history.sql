@@ -7,7 +7,8 @@ WITH moments AS (
     QUALIFY row_number() OVER (PARTITION BY u.id, changed_at ORDER BY change_id DESC) = 1
 ), turns AS (
     SELECT user_id,
-        CASE WHEN state IS NULL THEN 'MISSING_IN_DEST' WHEN state IS NOT DISTINCT FROM wanted THEN 'MATCH' ELSE 'MISMATCH'
+        CASE WHEN state IS NULL THEN 'MISSING_IN_DEST'
+            WHEN state IS NOT DISTINCT FROM wanted THEN 'MATCH' ELSE 'MISMATCH'
         END AS reconciliation_status,
         opened_at
     FROM moments

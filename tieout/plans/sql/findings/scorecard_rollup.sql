@@ -13,5 +13,6 @@ WITH placed AS (
     FROM placed GROUP BY ROLLUP (dest_org_id, dest_site_id)
 )
 SELECT level, dest_org_id, dest_site_id, if(mismatches + missing = 0, 'Passed', 'Failed') AS outcome,
-    matches, mismatches, missing, extra, total, if(total = 0, 0, round_even(1000 * matches / total, 0) / 10) AS match_pct
+    matches, mismatches, missing, extra, total,
+    if(total = 0, 0, round_even(1000 * matches / total, 0) / 10) AS match_pct
 FROM counts

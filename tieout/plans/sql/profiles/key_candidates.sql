@@ -1,7 +1,8 @@
 WITH subsets AS (
     SELECT [place FOR place IN [1, 2, 3, 4] IF mask & (1 << (place - 1)) > 0] AS places FROM range(1, 16) masks(mask)
 ), sizes AS (
-    SELECT places, list_select([org_unit_id::TEXT, email_address, first_name, last_name], places) AS key, count(*) AS size
+    SELECT places, list_select([org_unit_id::TEXT, email_address, first_name, last_name], places) AS key,
+        count(*) AS size
     FROM (SELECT *, unnest((SELECT list(places) FROM subsets)) AS places FROM app_user)
     GROUP BY ALL
 )

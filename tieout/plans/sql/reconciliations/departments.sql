@@ -1,5 +1,6 @@
 WITH e AS (
-    SELECT *, upper(replace(trim(dept_name, $SPACE), 'ß', 'ss')) AS name_key, [dept_type, record_count::TEXT] AS compared
+    SELECT *, upper(replace(trim(dept_name, $SPACE), 'ß', 'ss')) AS name_key,
+        [dept_type, record_count::TEXT] AS compared
     FROM origin_departments LEFT JOIN company_keys ON source_id = origin_group_id
 ), a AS (
     SELECT *, [dept_type, record_count::TEXT] AS compared

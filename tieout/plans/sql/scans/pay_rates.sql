@@ -6,7 +6,8 @@ WITH texts AS (
         CASE WHEN width > 5 THEN 'too_many_cells'
             WHEN NOT regexp_full_match(c[1], '[0-9]{1,18}') THEN 'employee_id'
             WHEN NOT regexp_full_match(c[2], '-?[0-9]{1,10}(\.[0-9]{1,2})?') THEN 'pay_rate'
-            WHEN c[3] IS NOT NULL AND NOT (regexp_full_match(c[3], '\d{4}-\d\d-\d\d') AND try_cast(c[3] AS DATE) IS NOT NULL)
+            WHEN c[3] IS NOT NULL
+                AND NOT (regexp_full_match(c[3], '\d{4}-\d\d-\d\d') AND try_cast(c[3] AS DATE) IS NOT NULL)
                 THEN 'effective_date'
             WHEN lower(c[4]) NOT IN ('true', 'false') THEN 'is_exempt'
         END AS problem

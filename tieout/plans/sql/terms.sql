@@ -78,7 +78,8 @@ WITH entries AS (
     FROM app_user
     WHERE org_unit_id IN (SELECT id FROM org_unit) AND role_id IS NOT NULL AND pay_code_id IS NOT NULL
         AND home_org_unit_id IS NULL AND employment_type NOT IN ('agency', 'contractor')
-        AND (employment_status IN ('active', 'inactive') OR employment_status = 'terminated' AND end_date > '2025-01-01')
+        AND (employment_status IN ('active', 'inactive')
+            OR employment_status = 'terminated' AND end_date > '2025-01-01')
         AND created_date <= '2025-12-31'
 ), destination_employees AS (
     SELECT home_site_id AS dest_site_id, email, concat(first_name, ' ', last_name) AS full_name, id AS person_id,
@@ -94,7 +95,8 @@ WITH entries AS (
         place.address.zip, place.address.phone_number AS phonenumber
     FROM org_group_map
     JOIN org_group company ON company.id = group_id AND company.group_type = 'Company'
-    JOIN (SELECT *, unnest(locations) AS place FROM org_group WHERE group_type = 'Site') site ON site.id = related_group_id
+    JOIN (SELECT *, unnest(locations) AS place FROM org_group WHERE group_type = 'Site') site
+        ON site.id = related_group_id
     WHERE relationship_type_id IS NOT NULL AND place.location_type = 'Building' AND place.address IS NOT NULL
 ), origin_flags AS (
     SELECT org_unit_id AS origin_site_id, feature_key AS feature_flag
@@ -114,7 +116,8 @@ WITH entries AS (
 ), origin_reasons AS (
     SELECT DISTINCT trim(setting_name, ' ') AS reason_value, u.group_id AS origin_group_id, true AS is_active
     FROM unit_setting s JOIN org_unit u ON u.id = s.org_unit_id
-    WHERE source_table = 'time_off_reason' AND u.group_id IS NOT NULL AND NOT contains(lower(setting_name), 'do not use')
+    WHERE source_table = 'time_off_reason' AND u.group_id IS NOT NULL
+        AND NOT contains(lower(setting_name), 'do not use')
 ), destination_reasons AS (
     SELECT group_id AS dest_org_id, reason_value, is_active
     FROM group_setting WHERE source_table = 'TimeOffReason' AND group_id IS NOT NULL

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from tieout.operators.graphs import link_clusters
 from tieout.operators.stacking import stack
 from tieout.workforce.tables import COMPANY_KEY, PERSON_KEY, SITE_KEY, Tables
-from tieout.workforce.users import PERSON, SITE, USER, users
+from tieout.workforce.users import COMPANY, PERSON, SITE, USER, users
 
 IDMAPS = {"user": PERSON_KEY, "site": SITE_KEY, "company": COMPANY_KEY}
 
 # The table and column that each translation is applied to.
-TRANSLATED_COLUMNS = {"user": ("app_user", "id"), "site": ("app_user", "org_unit_id"), "company": ("org_unit", "group_id")}
+TRANSLATED_COLUMNS = {
+    "user": ("app_user", "id"),
+    "site": ("app_user", "org_unit_id"),
+    "company": ("org_unit", "group_id"),
+}
 
 
 def lookup_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def company_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's destination company, by the earliest entry."""
     tables = Tables(spark, data_dir)
     units = tables["org_unit"].select("id", "group_id").toDF("origin_site_id", "origin_group_id")
-    return tables.lookup.translate(units, "origin_group_id", COMPANY_KEY, into="dest_org_id")
+    return tables.lookup.translate(units, "origin_group_id", COMPANY_KEY, into=COMPANY)
 
 
 def person_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def agreements(user: Column, person: Column) -> list[Column]:
 
 def fragile_traits() -> dict[str, Column]:
     """Properties of a user's row that a load is apt to skip, trim, re-case, cut or garble."""
-    email, first, last = F.col("email_address"), F.col("first_name"), F.col("last_name")
+    email, first, last = F.col("email"), F.col("first_name"), F.col("last_name")
     names = F.concat_ws("", first, last)
     return {
         "out_of_scope": ~is_due_for_migration(),

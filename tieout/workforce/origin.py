@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.status import all_of, first_that_holds
-from tieout.operators.joins import attach
 from tieout.operators.scope import exclude, include
 from tieout.workforce.scope import WHOLE_MIGRATION, Scope
 from tieout.workforce.tables import Tables
@@ -55,11 +54,12 @@ def is_due_for_migration(scope: Scope = WHOLE_MIGRATION) -> Column:
 
 def employee_funnel(tables: Tables, scope: Scope = WHOLE_MIGRATION) -> DataFrame:
     """Users per company and first requirement of ``employees`` that they fail, or ``in_scope``."""
-    units = unit_companies(tables).withColumn("has_unit", F.lit(True))
-    requirements = {"no_unit": F.col("has_unit"), **_employee_requirements(scope)}
-    reason = first_that_holds({name: ~met.eqNullSafe(True) for name, met in requirements.items()}, "in_scope")
-    users = attach(tables["app_user"], units, ["org_unit_id"])
-    return users.groupBy("origin_group_id", reason.alias("reason")).agg(F.count("*").alias("users"))
+    failures = {name: ~met.eqNullSafe(True) for name, met in _employee_requirements(scope).items()}
+    own_reason = first_that_holds(failures, "in_scope").alias("own_reason")
+    per_unit = tables["app_user"].groupBy("org_unit_id", own_reason).count()
+    placed = per_unit.join(unit_companies(tables).withColumn("has_unit", F.lit(True)), "org_unit_id", "left")
+    reason = F.when(F.col("has_unit"), F.col("own_reason")).otherwise("no_unit")
+    return placed.groupBy("origin_group_id", reason.alias("reason")).agg(F.sum("count").alias("users"))
 
 
 def sites(tables: Tables, scope: Scope = WHOLE_MIGRATION) -> DataFrame:

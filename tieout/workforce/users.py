@@ -13,6 +13,7 @@ from tieout.workforce.tables import PERSON_KEY, SITE_KEY, Tables
 USER = "user_id"
 PERSON = "person_id"
 SITE = "dest_site_id"
+COMPANY = "dest_org_id"
 
 # The values that must arrive unchanged.
 IDENTITY = ("email", "first_name", "last_name")
@@ -29,7 +30,9 @@ USER_MAPPING = Mapping(
 def users(tables: Tables, *riders: Column | str) -> DataFrame:
     """``user_id, person_id`` and the identity of every user; ``person_id`` is null if it is unmapped."""
     renamed = tables["app_user"].withColumnsRenamed({"id": USER, "email_address": "email"})
-    return tables.lookup.translate(renamed, USER, PERSON_KEY, into=PERSON).select(USER, PERSON, *IDENTITY, *riders)
+    # User ids are unique, so a plain join is safe, and it reuses the shuffle that chose the last entries.
+    person_keys = tables.lookup.translation(PERSON_KEY).toDF(USER, PERSON)
+    return renamed.join(person_keys, USER, "left").select(USER, PERSON, *IDENTITY, *riders)
 
 
 def user_identities(tables: Tables) -> DataFrame:
