@@ -63,6 +63,18 @@ def test_every_html_file_is_whole_labelled_and_escaped(written):
     assert all(f"<td>{html.escape(text)}</td>" in "".join(files) for text in AWKWARD)
 
 
+def test_matches_can_be_counted_without_being_listed(spark, table, tmp_path):
+    origin = table("k int, v string", (1, "same"), (2, "old"), (3, "gone"))
+    destination = table("k_expected int, cost_actual string", (1, "same"), (2, "old"), (2, "new"))
+    reports = Reports(spark, str(tmp_path), STAMP)
+    reports.write(map_sides(origin, destination, MAPPING), faults_only=True)
+    listed = spark.read.csv(reports.combined_path, header=True).select("k_expected", STATUS)
+    assert rows_of(listed) == [("2", "MISMATCH"), ("3", "MISSING_IN_DEST")]
+    assert read_whole(Path(reports.summary_path)) == f"{STATUS},count\nMATCH,2\nMISMATCH,1\nMISSING_IN_DEST,1\n"
+    (page,) = map(read_whole, Path(reports.html_path).glob("part-*.html"))
+    assert "arrived intact</td><td>2</td>" in page and "same" not in page
+
+
 def test_reports_are_not_overwritten(written, table):
     with pytest.raises(AnalysisException, match="already exists"):
         written.write_combined(table("a int"))

@@ -170,6 +170,17 @@ def test_a_publishing_failure_only_warns(open_local, caplog):
     assert "Could not publish dataset '../staff'" in caplog.text and "No test point matches dataset None" in caplog.text
 
 
+@pytest.mark.parametrize(("options", "verdict"), [([], "Failed at 0.0%"), (["--typed"], "Passed at 100.0%")])
+def test_csv_cells_compare_as_written_unless_types_are_inferred(spark, project, caplog, options, verdict):
+    header = PROJECT["catalogue.csv"].splitlines()[0]
+    (project / "catalogue.csv").write_text(f"{header}\nLOCAL,badges,old.csv,new.csv,maps/same.csv")
+    (project / "exports/old.csv").write_text("id\n007")
+    (project / "exports/new.csv").write_text("id\n7")
+    folders = ["--project", str(project), "--output", str(project / "out")]
+    assert cli.main(["audit", *folders, "--local", "--skip-publish", "--faults-only", *options]) == 0
+    assert verdict in caplog.text
+
+
 def test_a_run_without_datasets_has_a_summary(open_local, project):
     (project / "catalogue.csv").write_text(PROJECT["catalogue.csv"].splitlines()[0])
     run = open_local()

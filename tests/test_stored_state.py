@@ -14,7 +14,6 @@ from tieout.plans.definitions import sql_definition
 from tieout.storage import files
 from tieout.storage.scratch import materialise, new_folder, shared_root, store
 from tieout.storage.tables import BatchTable, KeyedTable
-from tieout.streaming.job import StreamingJob
 from tieout.streaming.loads import DeadlineWatch
 
 CHANGES = "change_id long, changed_at timestamp_ntz, is_delete boolean, k string, v string"
@@ -82,6 +81,12 @@ def test_an_update_touches_only_changed_keys_and_can_be_repeated(table, tmp_path
     assert {row.k for row in audit.table.read_batch(1).collect()} == {"a", "c", "d"}
 
 
+@pytest.mark.parametrize("job", [clean_up.current_people, clean_up.audit_progress, streams.site_translation])
+def test_running_a_job_again_on_its_stored_tables_changes_nothing(spark, messy_data, tmp_path, job):
+    first = bag(job(spark, messy_data, str(tmp_path)))
+    assert bag(job(spark, messy_data, str(tmp_path))) == first
+
+
 def test_a_repaired_copy_keeps_every_row_and_other_column(spark, messy_data, tmp_path):
     changes = clean_up.repairs(spark, messy_data, str(tmp_path))
     inserts = changes.where("action = 'insert'").select("person_id").collect()
@@ -103,7 +108,7 @@ def test_a_repaired_copy_keeps_every_row_and_other_column(spark, messy_data, tmp
 def test_a_stream_that_dies_inside_a_batch_loses_and_doubles_nothing(
     spark, messy_data, tmp_path, monkeypatch, job, last_table
 ):
-    write_text, catch_up, deaths = files.write_text, StreamingJob.catch_up, []
+    write_text, deaths = files.write_text, []
 
     def die_once_before_the_commit(session, path, text):
         if f"/{last_table}/_committed/1_" in path and not deaths:
@@ -111,14 +116,9 @@ def test_a_stream_that_dies_inside_a_batch_loses_and_doubles_nothing(
             raise OSError("stopped by the test")
         write_text(session, path, text)
 
-    def catch_up_and_restart(stream):
-        try:
-            catch_up(stream)
-        except StreamingQueryException:
-            catch_up(stream)
-
     monkeypatch.setattr(files, "write_text", die_once_before_the_commit)
-    monkeypatch.setattr(StreamingJob, "catch_up", catch_up_and_restart)
+    with pytest.raises(StreamingQueryException):
+        job(spark, messy_data, str(tmp_path))
     result = job(spark, messy_data, str(tmp_path))
     assert deaths and bag(result) == bag(database(messy_data).sql(sql_definition(job)).fetchall())
     if job is streams.hourly_drift:

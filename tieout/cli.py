@@ -37,13 +37,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _audit(options: argparse.Namespace) -> int:
     spark, mode = _session(), Mode.LOCAL if options.local else Mode.LIVE
     if options.project:
-        run = open_project(spark, options.project, mode, options.output, options.resume)
+        run = open_project(spark, options.project, mode, options.output, options.resume, infer_types=options.typed)
+    elif options.typed:
+        raise AuditError("--typed applies only to the CSV files of a --project")
     else:
         run = open_run(Tables(spark, options.tables), mode, options.output, options.resume)
     if options.resume and not run.attempts():
         raise AuditError(f"There is no run to resume in {run.folder}")
     log.info("Run %s; if it stops, start it again with --resume %s", run.stamp, run.stamp)
-    run.execute(None if options.skip_publish else run.publisher(options.batch, options.environment))
+    publisher = None if options.skip_publish else run.publisher(options.batch, options.environment)
+    run.execute(publisher, faults_only=options.faults_only)
     return run.conclude()
 
 
@@ -78,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--tables", metavar="FOLDER", help=TABLES_HELP)
     audit.add_argument("--output", metavar="FOLDER", required=True, help="where reports and results go")
     audit.add_argument("--local", action="store_true", help="audit the CSV exports instead of the databases")
+    audit.add_argument("--typed", action="store_true", help="infer CSV column types, so that 007 equals 7")
+    audit.add_argument("--faults-only", action="store_true", help="count matching rows, but do not list them")
     audit.add_argument("--resume", metavar="STAMP", help="finish the stopped run that has this stamp")
     audit.add_argument("--skip-publish", action="store_true", help="write reports, but no test results")
     audit.add_argument("--batch", default=DEFAULT_BATCH, help="first part of the published run's name")

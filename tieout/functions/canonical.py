@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,12 @@ def as_text(rows: DataFrame) -> DataFrame:
     return rows.select([column_text(rows, name).alias(name) for name in rows.columns])
 
 
+def text_cells(rows: DataFrame, names: Sequence[str]) -> Column:
+    """Generator: one row per named column, with its ``column_name`` and its canonical text as ``value``."""
+    cells = [F.struct(F.lit(name).alias("column_name"), column_text(rows, name).alias("value")) for name in names]
+    return F.inline(F.array(cells))
+
+
 def _shortest_text(value: Column) -> Column:
     """Before Java 19, E notation can carry spare digits: 2e23 prints as 1.9999999999999998E23."""
     text = value.cast("string")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tieout.functions.text import WHITE_SPACE, strip
+from tieout.functions.text import strip
 
 # The only spellings of a flag that count as set.
 TRUE_SPELLINGS = ("TRUE", "1")
 
-_SPACE = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
+# The characters that ``strip`` removes. Java matches this class several times faster than a list of them.
+_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 _ANY_TOKEN = rf"[^_{_SPACE}]++_(?=[^\n]++\z)[{_SPACE}]*+"
 _LOWER_CASE_TOKEN = rf"[a-z0-9]++_(?!\z)[{_SPACE}]*+"
 LOAD_PREFIX = rf"\A{_ANY_TOKEN}(?:{_LOWER_CASE_TOKEN})*+"

@@ -1,9 +1,10 @@
 """Linking rows of two systems that share no id, having learnt from links that are known.
 
 Candidates come from match keys: combinations of fields, chosen so that any likely damage leaves one of
-them intact. A key's value proposes a row only if it singles out one id. A value that many share, such
-as a placeholder, says nothing, and its rows are told apart by their other keys; so every join is
-many-to-one. A logistic model over field agreements then judges the candidates.
+them intact. A key's value is telling if it singles out one id, or two records as when someone was loaded
+twice. A value that many share, such as a placeholder, says nothing, and its rows are told apart by their
+other keys; so every join is many-to-one. A logistic model then judges the candidates, by the fields that
+agree and by whether a known link already claims the id.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.status import all_of
 from tieout.learning.models import LogisticModel, indicator
-from tieout.operators.joins import attach, keep_listed
+from tieout.operators.joins import attach, drop_listed
 from tieout.operators.ranking import top_per_key
 from tieout.storage.scratch import materialise
 
@@ -32,46 +33,58 @@ def link_records(
 ) -> DataFrame:
     """``origin_id, dest_id, score`` for every origin row; the last two are null without a likely link.
 
-    Both tables hold ``id`` and the same fields in the same types; ``known`` holds pairs of their ids.
+    Both tables hold ``id`` and the same fields in the same types; ``known`` links some origin ids, once each.
+    The first of the ``match_keys`` should be strict enough to settle a row alone.
     ``agreements`` lists the ways in which two records, given as structs, may resemble each other.
     """
+    known = known.toDF("origin_id", "true_id")
+    claims = known.groupBy(F.col("true_id").alias("dest_id")).agg(F.count("*").alias("claims"))
     left = origin.select(F.col("id").alias("origin_id"), F.struct(origin.columns).alias("left"))
-    right = destination.select(F.col("id").alias("dest_id"), F.struct(destination.columns).alias("right"))
-    left = materialise(left, "origin-records")
-    right = materialise(right.distinct().withColumn("version", F.xxhash64("right")), "destination-records")
+    left = materialise(left.join(known, "origin_id", "left"), "origin-records")
+    right = destination.select(F.col("id").alias("dest_id"), F.struct(destination.columns).alias("right")).distinct()
+    right = materialise(attach(right, claims, ["dest_id"]).withColumn("version", F.xxhash64("right")), "dest-records")
 
-    resemblance = [indicator(agreement) for agreement in agreements(F.col("left"), F.col("right"))]
-    known = keep_listed(known.toDF("origin_id", "true_id"), right.select(F.col("dest_id").alias("true_id")))
+    is_true_link = F.col("dest_id") == F.col("true_id")
+    claimed_by_another = F.col("claims") > indicator(is_true_link)
+    evidence = [indicator(sign) for sign in (*agreements(F.col("left"), F.col("right")), claimed_by_another)]
     compared = (
         attach(_candidates(left, right, match_keys), right, ["version"], "inner")
         .join(left, "origin_id")
-        .select("origin_id", "dest_id", F.array(resemblance).alias("resemblance"))
-        .join(known, "origin_id", "left")
+        .select("origin_id", "dest_id", is_true_link.alias("is_true_link"), F.array(evidence).alias("evidence"))
     )
     compared = materialise(compared, "candidates")
 
-    features = [F.col("resemblance")[position] for position in range(len(resemblance))]
-    examples = compared.where(F.col("true_id").isNotNull())
-    model = LogisticModel.fit(examples, features, F.col("dest_id") == F.col("true_id"), PENALTY)
+    features = [F.col("evidence")[position] for position in range(len(evidence))]
+    examples = compared.where(F.col("is_true_link").isNotNull())
+    model = LogisticModel.fit(examples, features, F.col("is_true_link"), PENALTY)
     likely = compared.withColumn("score", model.probability(features)).where(F.col("score") >= MIN_SCORE)
     best = top_per_key(likely, ["origin_id"], [F.desc("score"), "dest_id"], 1, "rank")
     return left.join(best, "origin_id", "left").select("origin_id", "dest_id", "score")
 
 
 def _candidates(left: DataFrame, right: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Each ``origin_id`` with the ``version`` of every destination record that one of its keys singles out.
+    """Most rows arrive unchanged, so those that the first key pairs are set aside before the others are tried."""
+    first_pass = materialise(_proposals(left, right, match_keys[:1]), "first-pass")
+    left = left.join(first_pass, "origin_id", "left_anti")
+    right = drop_listed(right, first_pass.select("version"))
+    return first_pass.union(_proposals(left, right, match_keys[1:]))
+
+
+def _proposals(left: DataFrame, right: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Each ``origin_id`` with the ``version`` of the destination records that its telling values lead to.
 
     There is a row per match key, so only 64-bit hashes are shuffled. The model judges the records themselves.
     """
-    owner = F.xxhash64("dest_id").alias("owner")
-    identifying = (
-        right.select(owner, "version", _signatures(F.col("right"), match_keys))
+    is_telling = (F.min("owner") == F.max("owner")) | (F.count("*") == 2)
+    telling = (
+        right.select(F.xxhash64("dest_id").alias("owner"), "version", _signatures(F.col("right"), match_keys))
         .groupBy("signature")
-        .agg((F.min("owner") == F.max("owner")).alias("has_one_owner"), F.min("version").alias("version"))
-        .where("has_one_owner")
+        .agg(is_telling.alias("is_telling"), F.array(F.min("version"), F.max("version")).alias("versions"))
+        .where("is_telling")
     )
     asked = left.select("origin_id", _signatures(F.col("left"), match_keys))
-    return attach(asked, identifying, ["signature"], "inner").select("origin_id", "version").distinct()
+    found = attach(asked, telling, ["signature"], "inner")
+    return found.select("origin_id", F.explode("versions").alias("version")).distinct()
 
 
 def _signatures(record: Column, match_keys: Sequence[Sequence[str]]) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.canonical import as_text
+from tieout.functions.canonical import text_cells
 from tieout.functions.headers import named
 from tieout.functions.status import match_percentage
 from tieout.operators.compare import Sides
@@ -53,9 +53,7 @@ def recurring_substitutions(sides: Sides, min_keys: int) -> DataFrame:
 
 def _cell_by_cell(sides: Sides) -> Sides:
     """The same audit with one row per compared cell, whose column's name is part of the key."""
-    keys, values = [named(key) for key in sides.keys], [named(name) for name in sides.values]
     expected, actual = (
-        as_text(rows.select(*keys, *values)).unpivot(keys, values, "column_name", "value")
-        for rows in (sides.expected, sides.actual)
+        rows.select(*map(named, sides.keys), text_cells(rows, sides.values)) for rows in (sides.expected, sides.actual)
     )
     return Sides(expected, actual, [*sides.keys, "column_name"], ["value"])

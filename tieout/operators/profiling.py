@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.canonical import as_text, column_text
+from tieout.functions.canonical import column_text, text_cells
 from tieout.functions.rules import bool_to_int, fold_case, strip_prefix
 from tieout.functions.status import any_of
 from tieout.functions.text import strip
@@ -22,7 +22,7 @@ TRIED_RULES = (Rule.DIRECT, Rule.BOOL_TO_INT, Rule.STRIP_PREFIX)
 def column_profiles(rows: DataFrame) -> DataFrame:
     """One row per column, in one pass: its nulls, blanks, distinct values, longest and commonest value."""
     value, uses = F.col("value"), F.col("count")
-    cells = as_text(rows).unpivot([], None, "column_name", "value")
+    cells = rows.select(text_cells(rows, rows.columns))
     commonest_first = F.when(value.isNotNull(), F.struct(-uses, value))
     profiles = (
         cells.groupBy("column_name", "value")

@@ -47,13 +47,15 @@ def nearest_value(
     )
 
 
-def in_arrival_batches(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
-    """All of ``rows``, cut into consecutive ranges of the non-null column ``arrival`` of similar size."""
+def arrival_batch(rows: DataFrame, arrival: str, batches: int) -> Column:
+    """A row's batch, from 0, when the non-null column ``arrival`` is cut into ranges of similar size."""
     fractions = [cut / batches for cut in range(1, batches + 1)]
-    cuts = rows.agg(F.percentile_approx(arrival, fractions, 100).cast("array<string>")).first()[0] or []
-    parts, rest = [], rows
-    for cut in cuts[:-1]:
-        has_arrived = F.col(arrival) <= F.lit(cut).cast(rows.schema[arrival].dataType)
-        parts.append(rest.where(has_arrived))
-        rest = rows.where(~has_arrived)
-    return [*parts, rest]
+    ends = rows.agg(F.percentile_approx(arrival, fractions, 100).cast("array<string>")).first()[0] or []
+    is_past = (F.col(arrival) > F.lit(end).cast(rows.schema[arrival].dataType) for end in ends[:-1])
+    return sum((past.cast("int") for past in is_past), F.lit(0))
+
+
+def in_arrival_batches(rows: DataFrame, arrival: str, batches: int) -> list[DataFrame]:
+    """All of ``rows``, as one table per ``arrival_batch``."""
+    batch = arrival_batch(rows, arrival, batches)
+    return [rows.where(batch == number) for number in range(batches)]

@@ -21,8 +21,8 @@ def current_people(spark: SparkSession, data_dir: str, output: str | None = None
     """A stored copy of the destination, brought up to date batch by batch from its change feed."""
     tables = Tables(spark, data_dir)
     replica = Replica(output or new_folder(spark, "people"), _as_loaded(tables), [PERSON])
-    for number, batch in enumerate(in_arrival_batches(tables["person_change"], "received_at", MERGE_BATCHES), 1):
-        replica.merge(number, batch)
+    for batch in in_arrival_batches(tables["person_change"], "received_at", MERGE_BATCHES):
+        replica.merge(replica.table.next_batch(), batch)
     return replica.read()
 
 
@@ -30,7 +30,7 @@ def audit_progress(spark: SparkSession, data_dir: str, output: str | None = None
     """What the changes have fixed and broken, from a stored audit that is updated for their keys only."""
     tables = Tables(spark, data_dir)
     audit = StoredAudit(output or new_folder(spark, "statuses"), _audit_at_load(tables), USER)
-    audit.update(1, tables["person_change"])
+    audit.update(audit.table.next_batch(), tables["person_change"])
     return audit.progress()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.text import loose, non_blank
+from tieout.functions.text import non_blank
 from tieout.operators import columns, differences, integrity, sampling, scoring
 from tieout.operators.compare import Sides
 from tieout.operators.counting import count_by_row
@@ -14,7 +14,18 @@ from tieout.workforce import causes, datasets
 from tieout.workforce.destination import live_links
 from tieout.workforce.origin import unit_companies
 from tieout.workforce.tables import COMPANY_KEY, SITE_KEY, Tables
-from tieout.workforce.users import COMPANY, IDENTITY, PERSON, SITE, USER, identity_sides, persons, user_audit, users
+from tieout.workforce.users import (
+    COMPANY,
+    IDENTITY,
+    PERSON,
+    SITE,
+    USER,
+    identity_sides,
+    namesakes,
+    persons,
+    user_audit,
+    users,
+)
 
 SAMPLE_PER_STATUS = 50
 
@@ -86,9 +97,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who share name and e-mail but for case and padding: one human who would be migrated twice."""
-    staff = Tables(spark, data_dir)["app_user"].withColumnsRenamed({"id": USER, "email_address": "email"})
-    records = staff.select(USER, *[loose(name).alias(name) for name in IDENTITY])
-    return integrity.duplicate_records(records, USER).withColumnRenamed("first_id", "first_user_id")
+    return namesakes(Tables(spark, data_dir))
 
 
 def orphans(spark: SparkSession, data_dir: str) -> DataFrame:

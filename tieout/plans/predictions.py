@@ -11,7 +11,7 @@ from tieout.operators.counting import flag_intact
 from tieout.operators.differences import differing_cells
 from tieout.workforce import features
 from tieout.workforce.tables import PERSON_KEY, Tables
-from tieout.workforce.users import PERSON, USER, identity_sides, persons, user_audit, users
+from tieout.workforce.users import PERSON, USER, identity_sides, persons, user_audit
 
 HOLD_OUT_EVERY = 5
 
@@ -28,12 +28,11 @@ def rebuilt_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out user's ``risk`` of not arriving intact, beside whether they in fact ``failed``."""
     tables = Tables(spark, data_dir)
-    traits = features.fragile_traits()
-    staff = users(tables, "org_unit_id", *[holds.alias(name) for name, holds in traits.items()])
+    staff, traits = features.users_with_traits(tables, "org_unit_id")
     audited = flag_intact(identity_sides(staff, persons(tables)), "intact")
     outcomes = audited.select(USER, "org_unit_id", *traits, (~F.col("intact")).alias("failed"))
     known_outcome = F.when(~_is_held_out(USER), F.col("failed"))
-    return risk.failure_risk(outcomes, "org_unit_id", known_outcome, list(traits)).select(USER, "risk", "failed")
+    return risk.failure_risk(outcomes, "org_unit_id", known_outcome, traits).select(USER, "risk", "failed")
 
 
 def defect_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.status import STATUS
 from tieout.operators.compare import map_sides
-from tieout.operators.counting import count_by_key
 from tieout.operators.joins import attach
-from tieout.operators.scoring import total_counts
 from tieout.operators.stacking import stack
 from tieout.sinks.html_pages import page_files, render_rows
 from tieout.sinks.reports import Reports, counts_by_status, report_detail, settled_rows
@@ -24,7 +22,7 @@ SNAPSHOT_COLUMNS = ("id", "email_address", "end_date", "pay_rate", "notes", "ext
 def summary_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rows per status, as the summary CSV lists them."""
     reports = _user_reports(spark, output)
-    reports.write_summary(counts_by_status(total_counts(count_by_key(user_audit(Tables(spark, data_dir))))))
+    reports.write_summary(counts_by_status(user_audit(Tables(spark, data_dir))))
     return reports.read_summary()
 
 

@@ -18,7 +18,7 @@ from tieout.workforce.users import PERSON, USER, identity_sides, persons, users
 def load_statuses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The user audit, done row by row as people are loaded; users never paired are missing at the end."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "load-audit")
-    loads = Replay(persons(tables, "loaded_at"), "loaded_at", f"{folder}/inbox")
+    loads = Replay(persons(tables, "loaded_at"), "loaded_at", f"{folder}/feed")
     return backfill(LoadAudit(identity_sides(users(tables), loads.stream), USER, folder), loads)
 
 
@@ -27,8 +27,8 @@ def load_deadlines(spark: SparkSession, data_dir: str, output: str | None = None
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "deadlines")
     extracted = tables["app_user"].select(F.col("id").alias("row_id"), "extracted_at")
     loaded = tables["person"].select(F.col("id").alias("key"), "loaded_at")
-    extracts = Replay(extracted, "extracted_at", f"{folder}/inbox/extracts")
-    loads = Replay(loaded, "loaded_at", f"{folder}/inbox/loads")
+    extracts = Replay(extracted, "extracted_at", f"{folder}/feed/extracts")
+    loads = Replay(loaded, "loaded_at", f"{folder}/feed/loads")
     translation = tables.lookup.translation(PERSON_KEY).toDF("row_id", "key")
     verdicts = backfill(DeadlineWatch(extracts.stream, loads.stream, translation, folder), extracts, loads)
     return verdicts.withColumnsRenamed({"row_id": USER, "key": PERSON})
@@ -37,20 +37,20 @@ def load_deadlines(spark: SparkSession, data_dir: str, output: str | None = None
 def current_statuses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live status of every person whom the change feed touches."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "live-status")
-    feed = Replay(tables["person_change"], "received_at", f"{folder}/inbox")
+    feed = Replay(tables["person_change"], "received_at", f"{folder}/feed")
     return backfill(LiveStatus(identity_sides(users(tables), feed.stream), USER, folder), feed)
 
 
 def hourly_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per hour, the edits that agree with the origin, depart from it, delete, or came too late to count."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "drift")
-    feed = Replay(tables["person_change"], "received_at", f"{folder}/inbox")
+    feed = Replay(tables["person_change"], "received_at", f"{folder}/feed")
     return backfill(HourlyDrift(identity_sides(users(tables), feed.stream), folder), feed)
 
 
 def site_translation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each site's destination id under every dedupe choice, kept current as the id sheet grows."""
     tables, folder = Tables(spark, data_dir), output or new_folder(spark, "site-ids")
-    sheet = Replay(tables["id_lookup"].select("ord", "src_site_id", "dest_site_id"), "ord", f"{folder}/inbox")
+    sheet = Replay(tables["id_lookup"].select("ord", "src_site_id", "dest_site_id"), "ord", f"{folder}/feed")
     sites = backfill(LiveTranslation(Lookup(sheet.stream, "ord"), SITE_KEY, folder), sheet)
     return sites.withColumnRenamed("source", SITE_KEY.lookup_column).drop("results")

@@ -47,7 +47,9 @@ TEST_POINTS = ({"point_id": (), "testcase_id": (), "title": ()}, {})
 log = logging.getLogger(__name__)
 
 
-def open_project(spark: SparkSession, folder: str, mode: Mode, output: str, stamp: str | None = None) -> AuditRun:
+def open_project(
+    spark: SparkSession, folder: str, mode: Mode, output: str, stamp: str | None = None, *, infer_types: bool = False
+) -> AuditRun:
     """A new run of the project in ``folder`` or, given its ``stamp``, an earlier one."""
     catalogue = _table(spark, read_sheet(spark, f"{folder}/catalogue.csv", *CATALOGUE), *CATALOGUE)
     registry = _sheet_if_there(spark, f"{folder}/connections.csv", *CONNECTIONS)
@@ -58,7 +60,7 @@ def open_project(spark: SparkSession, folder: str, mode: Mode, output: str, stam
         registry.withColumn("port", F.col("port").cast("int")),
         test_points.withColumn("point_id", F.col("point_id").cast("long")),
     )
-    inputs = exports = CsvInputs(spark, f"{folder}/exports")
+    inputs = exports = CsvInputs(spark, f"{folder}/exports", infer_types=infer_types)
     if mode is Mode.LIVE:
         inputs = DatabaseInputs(spark, Registry(sheets.registry), f"{folder}/queries", lookups=exports)
     return AuditRun(sheets, inputs, mode, output, stamp)

@@ -61,17 +61,24 @@ def render_rows(detail: DataFrame, page_rows: int = PAGE_ROWS, page_bytes: int =
     return _with_markup(_as_lines(detail, page_rows, page_bytes).where("_is_row"), _shown_columns(detail))
 
 
-def write_pages(detail: DataFrame, path: str, label: str, stamp: str, mode: str = "errorifexists") -> dict[str, int]:
+def write_pages(
+    detail: DataFrame,
+    path: str,
+    label: str,
+    stamp: str,
+    counts: dict[str, int] | None = None,
+    mode: str = "errorifexists",
+) -> dict[str, int]:
     """Write the pages of ``render_rows`` as ``part-*.html``, and the legend alone as ``index.html``.
 
-    Returns the rows per status, which the legend shows.
+    Returns the rows per status that the legend shows: ``counts`` if given, and otherwise those of ``detail``.
     """
     spark, shown = detail.sparkSession, _shown_columns(detail)
     lines = _as_lines(detail, PAGE_ROWS, PAGE_BYTES)
     per_status = [F.count_if(F.col("_is_row") & (F.col(STATUS) == status)).alias(status) for status in STATUSES]
     # One row per partition, however large the report is.
     parts = lines.groupBy("_part").agg(F.max("_line").alias("_last_line"), *per_status).collect()
-    counts = {status: sum(part[status] for part in parts) for status in STATUSES}
+    counts = counts or {status: sum(part[status] for part in parts) for status in STATUSES}
     overview = _overview(label, stamp, counts)
 
     if parts:

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from tieout.functions.headers import named
 from tieout.functions.status import COUNT_OF, STATUS, STATUSES
 from tieout.operators.compare import ACTUAL, HASH_ACTUAL, HASH_EXPECTED, Sides, classify, with_hashes
+from tieout.operators.counting import count_by_key
+from tieout.operators.differences import discrepancies
 from tieout.operators.salting import spread
+from tieout.operators.scoring import total_counts
 from tieout.sinks.html_pages import write_pages
 from tieout.sources.csv_files import DIALECT, read_written_csv
 from tieout.storage import files
 from tieout.storage.scratch import checkpoint
 
 
-def settled_rows(sides: Sides) -> DataFrame:
+def settled_rows(sides: Sides, *, faults_only: bool = False) -> DataFrame:
     """The reconciled rows in order of their keys as text, computed once so that every report shows the same."""
-    rows = classify(sides)
+    rows = discrepancies(sides) if faults_only else classify(sides)
     # Without a tie-breaker, the sort would have to keep all rows of a hot key in one partition.
     ordered = rows.withColumn("_tie_breaker", spread(rows)).orderBy(*map(named, sides.keys), "_tie_breaker")
     return with_hashes(checkpoint(ordered.drop("_tie_breaker")), sides)
@@ -33,10 +36,10 @@ def report_detail(reconciled: DataFrame, sides: Sides) -> DataFrame:
     return reconciled.select(*map(named, labels), *values, HASH_EXPECTED, HASH_ACTUAL, STATUS)
 
 
-def counts_by_status(totals: DataFrame) -> dict[str, int]:
-    """A one-row table of the four counts as rows per status."""
-    row = totals.first()
-    return {status: row[count] for status, count in COUNT_OF.items()}
+def counts_by_status(sides: Sides) -> dict[str, int]:
+    """The reconciled rows per status, counted without building them."""
+    totals = total_counts(count_by_key(sides)).first()
+    return {status: totals[count] for status, count in COUNT_OF.items()}
 
 
 @dataclass(frozen=True)
@@ -67,12 +70,15 @@ class Reports:
     def any_exists(self) -> bool:
         return any(files.exists(self.spark, path) for path in (self.summary_path, self.combined_path, self.html_path))
 
-    def write(self, sides: Sides) -> tuple[DataFrame, dict[str, int]]:
-        """Reconcile and write all three reports. Returns the reconciled rows and their number per status."""
-        rows = settled_rows(sides)
+    def write(self, sides: Sides, *, faults_only: bool = False) -> tuple[DataFrame, dict[str, int]]:
+        """Reconcile and write all three reports. Returns the listed rows, and the audit's rows per status.
+
+        With ``faults_only``, matches are counted but not listed, which spares sorting and writing most rows.
+        """
+        rows = settled_rows(sides, faults_only=faults_only)
         detail = report_detail(rows, sides)
         self.write_combined(detail)
-        counts = self.write_html(detail)
+        counts = self.write_html(detail, counts_by_status(sides) if faults_only else None)
         self.write_summary(counts)
         return rows, counts
 
@@ -82,13 +88,13 @@ class Reports:
         files.write_text(self.spark, self.summary_path, "\n".join(lines) + "\n", replace=self.redo)
 
     def write_combined(self, detail: DataFrame) -> None:
-        """Every row, matches included, in parts whose names keep the order of ``detail``."""
+        """The rows as CSV, in parts whose names keep the order of ``detail``."""
         detail.write.options(**DIALECT).csv(self.combined_path, mode=self._mode)
 
-    def write_html(self, detail: DataFrame) -> dict[str, int]:
-        """Every row in its status colour, in pages. Returns the rows per status, as the legend shows them."""
+    def write_html(self, detail: DataFrame, counts: dict[str, int] | None = None) -> dict[str, int]:
+        """The rows in their status colours, in pages. Returns the legend's ``counts``, by default the rows' own."""
         label = self.label or self.folder.rstrip("/").rpartition("/")[2]
-        return write_pages(detail, self.html_path, label, self.stamp, self._mode)
+        return write_pages(detail, self.html_path, label, self.stamp, counts, self._mode)
 
     def read_summary(self) -> DataFrame:
         """The summary's rows, with their ``line_no`` below the header."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tieout.errors import SourceError
 from tieout.functions.csv_text import inferred_type, parse_cell, split_cells
-from tieout.functions.headers import clean_name, named, require_distinct_names
+from tieout.functions.headers import clean_name, require_distinct_names
 from tieout.functions.status import first_that_holds
 from tieout.functions.text import non_blank
 from tieout.storage import files
@@ -71,22 +71,24 @@ class CsvExport:
             raise SourceError(f"{name} has records with more cells than its header")
         return cls(header, records)
 
-    def table(self, order_column: str | None = None) -> DataFrame:
-        """The cells under their headers and, if asked for, a column that sorts rows in file order."""
-        cells = [F.col(f"cell_{position}").alias(name) for position, name in enumerate(self.header)]
-        return self.records.select(cells + ([F.col("position").alias(order_column)] if order_column else []))
+    def table(self, *, infer_types: bool = False, order_column: str | None = None) -> DataFrame:
+        """The cells under their headers, as text or, with ``infer_types``, in the types that fit all of them.
+
+        ``order_column`` names a further column that sorts the rows in file order.
+        """
+        cells = [F.col(f"cell_{position}") for position in range(len(self.header))]
+        if infer_types:
+            types = self.records.agg(*map(inferred_type, cells)).first()
+            cells = [cell.cast(data_type) for cell, data_type in zip(cells, types)]
+        order = [F.col("position").alias(order_column)] if order_column else []
+        return self.records.select(*[cell.alias(name) for cell, name in zip(cells, self.header)], *order)
 
 
 def read_csv(
     spark: SparkSession, path: str, *, infer_types: bool = False, order_column: str | None = None
 ) -> DataFrame:
-    """A checked export as a table of text or, with ``infer_types``, of the types that fit all its cells."""
-    export = CsvExport.load(spark, path)
-    table = export.table(order_column)
-    if not infer_types:
-        return table
-    types = table.agg(*[inferred_type(named(name)) for name in export.header]).first()
-    return table.withColumns({name: named(name).cast(kind) for name, kind in zip(export.header, types)})
+    """Check an export and return it as a table; see ``CsvExport``."""
+    return CsvExport.load(spark, path).table(infer_types=infer_types, order_column=order_column)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -54,6 +54,19 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Fal
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same file system, which must be free."""
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
 def safe_name(text: str | None) -> str:
     """``text`` as one path segment that is not hidden, holds no glob and cannot leave its folder."""
     return re.sub(r"[^A-Za-z0-9_.-]+", "_", text or "").strip("._")[:MAX_NAME_LENGTH] or "unnamed"

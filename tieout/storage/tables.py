@@ -40,6 +40,10 @@ class BatchTable:
     def batches(self) -> list[int]:
         return sorted(self._committed_folders())
 
+    def next_batch(self) -> int:
+        """A number after those of all stored batches."""
+        return max(self._committed_folders(), default=-1) + 1
+
     def has(self, batch: int) -> bool:
         return bool(self._committed_folders(batch))
 

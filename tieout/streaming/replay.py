@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from tieout.operators.timeline import in_arrival_batches
+from tieout.operators.timeline import arrival_batch
+from tieout.storage import files
 from tieout.streaming.job import StreamingJob
 
 DELIVERIES = 3
 
 
 class Replay:
-    """A table as a file ``stream`` over a new folder, which fills one delivery at a time."""
+    """A table as a file ``stream``, whose inbox fills one delivery at a time.
+
+    All deliveries are written once and then moved into the inbox, so the stream never sees half of one.
+    Made again on the same folder, a replay goes on with the deliveries that are left.
+    """
+
+    def __init__(self, rows: DataFrame, arrival: str, folder: str, deliveries: int = DELIVERIES):
+        self._spark = rows.sparkSession
+        self._staged, self._inbox = f"{folder}/staged", f"{folder}/inbox"
+        if not files.exists(self._spark, self._staged):
+            unfinished = f"{folder}/writing-{uuid.uuid4().hex}"
+            numbered = rows.withColumn("delivery", arrival_batch(rows, arrival, deliveries))
+            numbered.write.partitionBy("delivery").parquet(unfinished)
+            files.move(self._spark, unfinished, self._staged)
+        files.make_folder(self._spark, self._inbox)
+        self.stream = self._spark.readStream.schema(rows.schema).parquet(self._inbox, recursiveFileLookup=True)
 
-    def __init__(self, rows: DataFrame, arrival: str, inbox: str, deliveries: int = DELIVERIES):
-        self._inbox = inbox
-        self._waiting = in_arrival_batches(rows, arrival, deliveries)
-        self.deliver()
-        self.stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+    def waiting(self) -> list[int]:
+        """The numbers of the deliveries that are still to come."""
+        names = files.matching_names(self._spark, f"{self._staged}/delivery=*")
+        return sorted(int(name.removeprefix("delivery=")) for name in names)
 
-    def deliver(self) -> bool:
-        """Add the next delivery's files; false if there was none left."""
-        if not self._waiting:
-            return False
-        self._waiting.pop(0).write.parquet(self._inbox, mode="append")
-        return True
+    def deliver(self) -> None:
+        """Put the next delivery, if there is one, into the inbox."""
+        if waiting := self.waiting():
+            files.move(self._spark, f"{self._staged}/delivery={waiting[0]}", f"{self._inbox}/{waiting[0]}")
 
 
 def backfill(job: StreamingJob, *replays: Replay) -> DataFrame:
@@ -32,7 +47,9 @@ def backfill(job: StreamingJob, *replays: Replay) -> DataFrame:
 
     The job stops after each delivery and restarts from its checkpoint, as it would on a schedule.
     """
-    job.catch_up()
-    while sum(replay.deliver() for replay in replays):
+    while True:
+        for replay in replays:
+            replay.deliver()
         job.catch_up()
-    return job.result()
+        if not any(replay.waiting() for replay in replays):
+            return job.result()

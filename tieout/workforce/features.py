@@ -11,9 +11,12 @@ from tieout.functions.rules import fold_case, strip_prefix
 from tieout.functions.text import loose, non_empty, strip
 from tieout.workforce.origin import is_due_for_migration
 from tieout.workforce.tables import Tables
+from tieout.workforce.users import USER, namesakes, users
 
-# Each field is left out of several keys, so damage to any two still leaves a key intact.
+# The first key finds undamaged rows. Each field is left out of several others, so that damage to any two
+# still leaves a key intact.
 MATCH_KEYS = (
+    ("email", "names", "organisation", "started", "pay"),
     ("email",),
     ("mailbox", "started"),
     ("mailbox", "organisation"),
@@ -23,7 +26,6 @@ MATCH_KEYS = (
     ("first", "started", "pay"),
     ("last", "started", "pay"),
     ("organisation", "started", "pay"),
-    ("email", "names", "organisation", "started", "pay"),
 )
 
 TYPO_DISTANCE = 2
@@ -50,13 +52,22 @@ def agreements(user: Column, person: Column) -> list[Column]:
     ]
 
 
-def fragile_traits() -> dict[str, Column]:
-    """Properties of a user's row that a load is apt to skip, trim, re-case, cut or garble."""
+def users_with_traits(tables: Tables, *riders: str) -> tuple[DataFrame, list[str]]:
+    """``users`` with a boolean column for each property that a load may treat badly, and their names."""
+    traits = _fragile_values()
+    staff = users(tables, *riders, *[holds.alias(name) for name, holds in traits.items()])
+    entered_twice = namesakes(tables).select(USER, F.lit(True).alias("entered_twice"))
+    return staff.join(entered_twice, USER, "left"), [*traits, "entered_twice"]
+
+
+def _fragile_values() -> dict[str, Column]:
+    """What a load is apt to skip, trim, re-case, cut or garble."""
     email, first, last = F.col("email"), F.col("first_name"), F.col("last_name")
     names = F.concat_ws("", first, last)
     return {
         "out_of_scope": ~is_due_for_migration(),
         "no_email": email.isNull(),
+        "no_name": first.isNull() | last.isNull(),
         "capitals_in_email": email != F.lower(email),
         "padded_name": (first != strip(first)) | (last != strip(last)),
         "long_last_name": F.length(last) > LONG_NAME,
@@ -66,17 +77,17 @@ def fragile_traits() -> dict[str, Column]:
 
 
 def _records(rows: DataFrame, email: str, started: str, organisation: Column) -> DataFrame:
-    first, last = loose("first_name"), loose("last_name")
-    return rows.select(
+    cleaned = rows.select(
         "id",
         loose(email).alias("email"),
-        non_empty(F.substring_index(loose(email), "@", 1)).alias("mailbox"),
-        first.alias("first"),
-        last.alias("last"),
-        non_empty(F.concat_ws(" ", F.sort_array(F.array(first, last)))).alias("names"),
+        loose("first_name").alias("first"),
+        loose("last_name").alias("last"),
         organisation.alias("organisation"),
         F.col(started).alias("started"),
         F.col("pay_rate").cast("decimal(14,2)").alias("pay"),
         F.col("weekly_hours").alias("hours"),
         F.sort_array("skills").alias("skills"),
     )
+    # In alphabetical order, so that swapped names still agree.
+    names = F.concat_ws(" ", F.sort_array(F.array("first", "last")))
+    return cleaned.withColumns({"mailbox": non_empty(F.substring_index("email", "@", 1)), "names": non_empty(names)})

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.text import loose
 from tieout.mapping.spec import ColumnRule, Mapping
 from tieout.operators.compare import Sides
+from tieout.operators.integrity import duplicate_records
 from tieout.workforce.datasets import translated
 from tieout.workforce.tables import PERSON_KEY, SITE_KEY, Tables
 
@@ -29,15 +31,14 @@ USER_MAPPING = Mapping(
 
 def users(tables: Tables, *riders: Column | str) -> DataFrame:
     """``user_id, person_id`` and the identity of every user; ``person_id`` is null if it is unmapped."""
-    renamed = tables["app_user"].withColumnsRenamed({"id": USER, "email_address": "email"})
     # User ids are unique, so a plain join is safe, and it reuses the shuffle that chose the last entries.
     person_keys = tables.lookup.translation(PERSON_KEY).toDF(USER, PERSON)
-    return renamed.join(person_keys, USER, "left").select(USER, PERSON, *IDENTITY, *riders)
+    return _renamed_users(tables).join(person_keys, USER, "left").select(USER, PERSON, *IDENTITY, *riders)
 
 
 def user_identities(tables: Tables) -> DataFrame:
     """The identity of every user, without any id."""
-    return tables["app_user"].withColumnRenamed("email_address", "email").select(*IDENTITY)
+    return _renamed_users(tables).select(*IDENTITY)
 
 
 def persons(tables: Tables, *riders: Column | str) -> DataFrame:
@@ -61,3 +62,13 @@ def identity_sides(expected: DataFrame, actual: DataFrame) -> Sides:
 
 def user_audit(tables: Tables) -> Sides:
     return identity_sides(users(tables), persons(tables))
+
+
+def namesakes(tables: Tables) -> DataFrame:
+    """``user_id, first_user_id, copies`` of the users who share their identity, but for case and padding."""
+    records = _renamed_users(tables).select(USER, *[loose(name).alias(name) for name in IDENTITY])
+    return duplicate_records(records, USER).withColumnRenamed("first_id", "first_user_id")
+
+
+def _renamed_users(tables: Tables) -> DataFrame:
+    return tables["app_user"].withColumnsRenamed({"id": USER, "email_address": "email"})
