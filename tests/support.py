@@ -33,6 +33,11 @@ def ask(folder, query):
 def executed_plan(frame):
     """The physical plan as it finally ran."""
     frame.collect()
+    return current_plan(frame)
+
+
+def current_plan(frame):
+    """The physical plan so far; it is the final one if ``frame`` has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

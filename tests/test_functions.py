@@ -7,6 +7,7 @@ import itertools
 import json
 import random
 import struct
+import unicodedata
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -68,6 +69,8 @@ def test_strip_prefix_examples(apply):
 
 def test_strip_prefix_agrees_with_dropping_one_token_at_a_time(apply):
     texts = all_texts("aB_ \n", 6) + all_texts(["a_", "\xa0", "\r", "é", "_"], 5)
+    assigned = [character for character in map(chr, range(0x3100)) if unicodedata.category(character) != "Cn"]
+    texts += [text for sign in assigned if not sign.isalpha() for text in (f"a{sign}_b", f"a_{sign}b")]
     assert apply(strip_prefix, texts) == [by_hand.strip_prefix(text) for text in texts]
 
 

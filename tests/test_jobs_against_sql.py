@@ -1,10 +1,11 @@
 """Every job whose result can be stated in SQL gives exactly that result, on tidy and on messy tables."""
 
+import re
 from importlib import resources
 
 import pytest
 
-from tests.support import bag, database
+from tests.support import bag, current_plan, database
 from tieout.plans.definitions import sql_definition
 from tieout.plans.index import all_jobs
 
@@ -19,6 +20,7 @@ def test_job_gives_what_its_sql_states(spark, request, job, data):
     stated = database(folder).execute(sql_definition(job))
     assert result.columns == [column[0] for column in stated.description]
     assert bag(result) == bag(stated.fetchall())
+    assert not re.search("Python|NestedLoop|Cartesian", current_plan(result))
 
 
 def test_every_sql_file_belongs_to_a_job():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import ask, bag, database, rows_of
 from tieout.learning.families import defect_families
+from tieout.learning.linkage import link_records
 from tieout.plans import predictions
 
 HELD_OUT = "FROM user_audit WHERE user_id % 5 = 0"
@@ -30,6 +31,16 @@ def test_linkage_finds_the_hidden_ids_without_looking_at_them(spark, medium_data
     assert sorted(links) == sorted(rows_of(predictions.rebuilt_links(spark, without_held_out_entries)))
 
 
+def test_of_two_equal_records_linkage_takes_the_one_that_nobody_claims(table):
+    schema, numbers = "id long, name string, badge int", range(60)
+    origin = table(schema, *[(number, f"name {number // 2}", None) for number in numbers], (99, None, 0))
+    destination = table(schema, *[(-number, f"name {number // 2}", 0) for number in numbers])
+    known = table("old long, new long", *[(number, -number) for number in numbers if number not in (2, 5)])
+    links = link_records(origin, destination, known, [["name"], ["badge"]], lambda a, b: [a["name"] == b["name"]])
+    found = {row.origin_id: row.dest_id for row in links.collect()}
+    assert (found[2], found[5], found[99]) == (-2, -5, None)
+
+
 def test_risk_ranks_failed_users_first_without_knowing_their_fate(spark, medium_data, without_held_out_entries):
     risks = predictions.failure_risk(spark, medium_data).collect()
     intact, failed = (sorted(row.risk for row in risks if row.failed == label) for label in (False, True))

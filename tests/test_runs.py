@@ -205,6 +205,8 @@ def test_the_exit_code_reports_errors_but_not_mismatches(spark, project, caplog)
     assert exit_code("first") == 1
     assert "Failed at 33.3%" in caplog.text and "File not found: absent.csv" in caplog.text
     assert list(project.glob("first/runs/*/test_results"))
+    (stored_summary,) = project.glob("first/runs/*/summary_1.txt")
+    assert stored_summary.read_text().strip() in caplog.messages
 
     (project / "exports/absent.csv").write_text("id,name")
     assert exit_code("second", "--skip-publish") == 0

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from tests.support import bag, rows_of
@@ -14,7 +15,7 @@ from tieout.sinks.quarantine import write_with_quarantine
 from tieout.sources import csv_files
 from tieout.sources.csv_files import read_csv, read_typed_csv
 from tieout.sources.csv_records import laid_out_path, lay_out
-from tieout.sources.databases import Connection, Split, as_subquery, read_database
+from tieout.sources.databases import BUCKET_SQL, Connection, Split, as_subquery, read_database
 from tieout.sources.sql_files import run_sql_file
 
 # A made-up login.
@@ -74,6 +75,15 @@ def test_a_large_file_is_split_only_where_that_is_safe(
     assert (len(read.inputFiles()) > 1) == is_split
 
 
+def test_the_parts_of_an_export_must_have_the_same_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(",a,b\n0,1,2")
+    (tmp_path / "2.csv").write_text(",a,b\n3,4,5")
+    assert bag(read_csv(spark, str(tmp_path))) == bag([("0", "1", "2"), ("3", "4", "5")])
+    (tmp_path / "3.csv").write_text(",b,a\n6,7,8")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_a_missing_file_is_an_error(spark, tmp_path):
     for read in (read_csv, run_sql_file, lambda *place: read_typed_csv(*place, StructType())):
         with pytest.raises(SourceError, match="not found"):
@@ -162,3 +172,12 @@ def test_a_database_extract_is_whole_however_it_is_split(spark, table, embedded_
     assert "no rows" not in caplog.text
     assert read_database(spark, embedded_database, "SELECT * FROM staff WHERE 1 = 0", split).isEmpty()
     assert "no rows" in caplog.text
+
+
+def test_a_text_column_is_split_by_the_engines_hash(spark, embedded_database, monkeypatch):
+    query = "SELECT * FROM (VALUES CAST('a' AS VARCHAR(9)), 'bb', 'ccc', 'dddd', CAST(NULL AS VARCHAR(9))) AS t(id)"
+    with pytest.raises(SourceError, match="numeric or time column"):
+        read_database(spark, embedded_database, query, Split("id", 3))
+    monkeypatch.setitem(BUCKET_SQL, "derby", "MOD(LENGTH({column}), {buckets})")
+    pulled = read_database(spark, embedded_database, query, Split("id", 3))
+    assert bag(pulled) == bag(zip(["a", "bb", "ccc", "dddd", None])) and len(pulled.inputFiles()) == 3

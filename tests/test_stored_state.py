@@ -14,6 +14,7 @@ from tieout.plans.definitions import sql_definition
 from tieout.storage import files
 from tieout.storage.scratch import materialise, new_folder, shared_root, store
 from tieout.storage.tables import BatchTable, KeyedTable
+from tieout.streaming.edits import LiveStatus
 from tieout.streaming.loads import DeadlineWatch
 
 CHANGES = "change_id long, changed_at timestamp_ntz, is_delete boolean, k string, v string"
@@ -126,6 +127,17 @@ def test_a_stream_that_dies_inside_a_batch_loses_and_doubles_nothing(
         assert set_aside == sum(row.late_changes for row in result.collect()) > 0
 
 
+@pytest.mark.parametrize(("forget_after", "changes"), [(timedelta(days=1), 3), (timedelta(0), 4)])
+def test_bounded_state_forgets_old_changes_but_drops_no_late_one(spark, table, tmp_path, forget_after, changes):
+    origin, newest = table("id long, k string, v string", (1, "a", "x")), (1, day(30), False, "a", "x")
+    for change in (newest, (2, day(1), True, "a", None), (3, day(2), False, "a", "y"), newest):
+        table(CHANGES, change).write.parquet(str(tmp_path / "inbox"), mode="append")
+    feed = spark.readStream.schema(CHANGES).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    job = LiveStatus(Sides(origin, feed, ["k"], ["v"]), "id", str(tmp_path / "job"), forget_after)
+    job.catch_up()
+    assert rows_of(job.result()) == [("a", 1, 1, changes, "MATCH")]
+
+
 @pytest.fixture
 def after_arrival_of(spark, table, tmp_path):
     """Delivers extracts and loads to a deadline watch in which rows 1 and 2 have the key A, and returns it."""

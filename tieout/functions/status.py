@@ -25,10 +25,12 @@ FAILED = "Failed"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of any number of conditions; true if there are none."""
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of any number of conditions; false if there are none."""
     return reduce(lambda left, right: left | right, conditions, F.lit(False))
 
 

@@ -45,6 +45,7 @@ def replace_each(text: Column | str, replacements: dict[str, str]) -> Column:
 
 
 def escape_html(text: Column | str) -> Column:
+    """Safe to put between HTML tags. Null gives empty text."""
     return replace_each(or_empty(text), HTML_ENTITIES)
 
 

@@ -29,6 +29,8 @@ def indicator(condition: Column) -> Column:
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """A fitted logistic regression, whose predictions are column expressions over the same features."""
+
     intercept: float
     weights: tuple[float, ...]
 
@@ -60,5 +62,6 @@ def cluster_patterns(patterns: DataFrame, clusters: int) -> DataFrame:
 
 
 def _counted(examples: DataFrame) -> DataFrame:
+    """The features bound this table's size. In one sorted partition, sums and seeds always come out the same."""
     counts = examples.groupBy(examples.columns).count().repartition(1).sortWithinPartitions(examples.columns)
     return checkpoint(counts).withColumn("features", array_to_vector(F.col("pattern")))

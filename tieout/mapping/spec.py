@@ -24,11 +24,15 @@ class _Choice(StrEnum):
 
 
 class Side(_Choice):
+    """The system that the data came from, or the one that it was moved to."""
+
     ORIGIN = "origin"
     DESTINATION = "destination"
 
 
 class Rule(_Choice):
+    """How a column is made comparable; see ``functions.rules`` and ``operators.lookup``."""
+
     DIRECT = "direct"
     BOOL_TO_INT = "bool_to_int"
     IDMAP = "idmap"
@@ -36,6 +40,8 @@ class Rule(_Choice):
 
 
 class ApplyOn(_Choice):
+    """Whether a rule runs on the origin, on the destination or on both."""
+
     SOURCE = "SOURCE"
     TARGET = "TARGET"
     BOTH = "BOTH"
@@ -84,9 +90,11 @@ class ColumnRule:
             raise MappingError(f"The idmap of {self.source!r} needs lookup_column and return_column")
 
     def name_on(self, side: Side) -> str:
+        """The column's name in that side's raw table."""
         return self.source if side is Side.ORIGIN else self.target
 
     def runs_on(self, side: Side) -> bool:
+        """Whether the rule is applied to that side."""
         return self.apply_on is not (ApplyOn.TARGET if side is Side.ORIGIN else ApplyOn.SOURCE)
 
 
@@ -107,4 +115,5 @@ class Mapping:
 
     @property
     def keys(self) -> list[str]:
+        """The target names of the key columns."""
         return [column.target for column in self.columns if column.is_key]

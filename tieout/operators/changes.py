@@ -105,6 +105,7 @@ def daily_scorecards(sides: Sides, changes: DataFrame) -> DataFrame:
     all_missing_at_first = origin.select(F.col("count").alias("missing"))
     per_day = steps.unionByName(all_missing_at_first, allowMissingColumns=True).groupBy("audit_date")
 
+    # One row per day is all that this unpartitioned window sees.
     so_far = Window.orderBy(F.asc_nulls_first("audit_date"))
     totals = per_day.agg(*[F.sum(F.sum(name)).over(so_far).alias(name) for name in COUNTS])
     return score(totals.where(F.col("audit_date").isNotNull()), ["audit_date"])

@@ -11,8 +11,8 @@ from tieout.operators.counting import side_by_side
 
 MONEY = "decimal(28,4)"
 
-# A checksum is made of this many words of each record's digest. Fifteen hex digits fit a signed long.
-CHECKSUM_WORDS = 3
+# A record is stood in for by these 180 bits of its digest. Fifteen hex digits fit a signed long.
+DIGEST_WORDS = ("word_1", "word_2", "word_3")
 WORD_DIGITS = 15
 
 
@@ -47,12 +47,7 @@ def group_checksums(origin: DataFrame, destination: DataFrame, group: str) -> Da
     order and repeats, can be stored and compared later, and is null for an empty set.
     """
     fields = [name for name in origin.columns if name != group]
-    records = side_by_side(
-        *(
-            rows.select(group, fingerprint(column_text(rows, name) for name in fields).alias("digest"))
-            for rows in (origin, destination)
-        )
-    )
+    records = side_by_side(_digests(origin, group, fields), _digests(destination, group, fields))
     in_origin, in_destination = F.col("origin_rows") > 0, F.col("dest_rows") > 0
     return records.groupBy(group).agg(
         F.count_if(in_origin).alias("origin_records"),
@@ -63,9 +58,15 @@ def group_checksums(origin: DataFrame, destination: DataFrame, group: str) -> Da
     )
 
 
+def _digests(rows: DataFrame, group: str, fields: list[str]) -> DataFrame:
+    digests = rows.select(group, fingerprint(column_text(rows, name) for name in fields).alias("digest"))
+    words = [
+        F.conv(F.substring("digest", position * WORD_DIGITS + 1, WORD_DIGITS), 16, 10).cast("long").alias(word)
+        for position, word in enumerate(DIGEST_WORDS)
+    ]
+    return digests.select(group, *words)
+
+
 def _checksum(included: Column) -> Column:
-    words = []
-    for word in range(CHECKSUM_WORDS):
-        value = F.conv(F.substring("digest", word * WORD_DIGITS + 1, WORD_DIGITS), 16, 10).cast("long")
-        words.append(F.lpad(F.hex(F.bit_xor(F.when(included, value))), WORD_DIGITS, "0"))
-    return F.concat(*words)
+    combined = (F.bit_xor(F.when(included, F.col(word))) for word in DIGEST_WORDS)
+    return F.concat(*[F.lpad(F.hex(word), WORD_DIGITS, "0") for word in combined])

@@ -104,6 +104,7 @@ def tally(entries: DataFrame) -> DataFrame:
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """One ``tally`` from those of several parts of a lookup."""
     return tallies.groupBy("source", "result").agg(
         F.sum("entries").alias("entries"),
         F.min("first_ord").alias("first_ord"),

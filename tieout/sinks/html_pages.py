@@ -50,6 +50,7 @@ STYLE = (
 
 
 def status_colour(status: Column) -> Column:
+    """The background colour of a row with this status."""
     return first_that_holds({colour: status == name for name, colour in COLOURS.items()}, OTHER_COLOUR)
 
 

@@ -68,6 +68,7 @@ class Reports:
         return f"{self.folder}/report_{self.stamp}"
 
     def any_exists(self) -> bool:
+        """Whether any of the three reports is there, even in part."""
         return any(files.exists(self.spark, path) for path in (self.summary_path, self.combined_path, self.html_path))
 
     def write(self, sides: Sides, *, faults_only: bool = False) -> tuple[DataFrame, dict[str, int]]:

@@ -6,11 +6,12 @@ only be read from its start, by one task; deliver such an export in parts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tieout.errors import SourceError
 from tieout.functions.csv_text import inferred_type, parse_cell, split_cells
@@ -52,20 +53,23 @@ class CsvExport:
     def load(cls, spark: SparkSession, path: str, name: str | None = None) -> CsvExport:
         """Parse an export once, into shared storage where any number of tasks can read it.
 
-        A missing file, colliding headers and a record with more cells than the header are errors.
+        It is an error if the file is missing, headers collide or differ between parts, or a record has more
+        cells than the header.
         """
         name = name or path
         _require_file(spark, path, name)
         first = _reader(spark).option("header", "false").csv(path).first()
         if first is None:
             raise SourceError(f"{name} has no header")
-        header = [clean_name(cell or "") for cell in first]
+        raw_header = [cell or "" for cell in first]
+        header = [clean_name(cell) for cell in raw_header]
         require_distinct_names(header, name)
 
         record = F.monotonically_increasing_id().alias("record")
         position = F.struct("_metadata.file_path", "_metadata.file_block_start", record)
         too_wide = F.array_size(split_cells(F.col(RAW_RECORD))) > len(header)
-        parsed = _read_cells(spark, path, len(header)).withColumns({"position": position, "too_wide": too_wide})
+        cells = _read_cells(spark, path, raw_header, check_headers=True)
+        parsed = cells.withColumns({"position": position, "too_wide": too_wide})
         records = materialise(parsed.drop(RAW_RECORD), "export")
         if not records.where("too_wide").isEmpty():
             raise SourceError(f"{name} has records with more cells than its header")
@@ -108,7 +112,7 @@ def read_typed_csv(
     """
     _require_file(spark, path, path)
     # With a spare column all records keep their text, but for those of exactly one cell too many.
-    records = _read_cells(spark, path, len(schema) + 1)
+    records = _read_cells(spark, path, [*schema.names, "_spare"], check_headers=False)
     cells = records.columns[:-1]
     raw = F.coalesce(RAW_RECORD, F.to_csv(F.struct(cells), DIALECT))
 
@@ -127,13 +131,14 @@ def read_typed_csv(
     )
 
 
-def _read_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The first ``width`` cells of each record and, if it has more or fewer, its raw text."""
-    columns = [*(f"cell_{position}" for position in range(width)), RAW_RECORD]
-    schema = ", ".join(f"{column} string" for column in columns)
+def _read_cells(spark: SparkSession, path: str, header: Sequence[str], *, check_headers: bool) -> DataFrame:
+    """Each record's cells as ``cell_0`` onwards and, if it has more or fewer than ``header``, its raw text."""
     splittable = files.mean_file_size(spark, path) > LARGE_FILE_BYTES and _every_line_is_a_record(spark, path)
-    reader = _reader(spark).options(columnNameOfCorruptRecord=RAW_RECORD, multiLine=not splittable)
-    return reader.schema(schema).csv(path)
+    schema = StructType([StructField(name, StringType()) for name in (*header, "_corrupt_record")])
+    reader = _reader(spark).options(
+        columnNameOfCorruptRecord="_corrupt_record", enforceSchema=not check_headers, multiLine=not splittable
+    )
+    return reader.schema(schema).csv(path).toDF(*[f"cell_{position}" for position in range(len(header))], RAW_RECORD)
 
 
 def _every_line_is_a_record(spark: SparkSession, path: str) -> bool:

@@ -35,9 +35,10 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
-        self.schema = _as_struct(schema)
+        self.schema = _as_struct(schema).toNullable()
 
     def batches(self) -> list[int]:
+        """The numbers of the stored batches, ascending."""
         return sorted(self._committed_folders())
 
     def next_batch(self) -> int:
@@ -45,6 +46,7 @@ class BatchTable:
         return max(self._committed_folders(), default=-1) + 1
 
     def has(self, batch: int) -> bool:
+        """Whether ``batch`` has been stored completely."""
         return bool(self._committed_folders(batch))
 
     def append(self, batch: int, rows: DataFrame) -> None:
@@ -52,8 +54,7 @@ class BatchTable:
         if self.has(batch):
             return
         name = f"{batch}_{uuid.uuid4().hex}"
-        columns = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
-        rows.select(columns).write.parquet(self._folder(name))
+        rows.select(self.schema.names).to(self.schema).write.parquet(self._folder(name))
         files.write_text(self.spark, f"{self.path}/_committed/{name}", "")
 
     def read(self, through: int | None = None) -> DataFrame:
@@ -61,6 +62,7 @@ class BatchTable:
         return self._numbered_rows(through).drop(BATCH)
 
     def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one stored batch added."""
         return self.spark.read.schema(self.schema).parquet(self._committed_folders(batch)[batch])
 
     def _numbered_rows(self, through: int | None) -> DataFrame:
@@ -103,6 +105,7 @@ class KeyedTable(BatchTable):
         self.append(batch, rows)
 
     def read(self, through: int | None = None) -> DataFrame:
+        """The current row of every key, optionally as it stood after batch ``through``."""
         current = latest_per_key(self._numbered_rows(through), self.keys, [*self.version, BATCH])
         return current.select(self.schema.names)
 

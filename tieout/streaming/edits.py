@@ -20,14 +20,30 @@ from tieout.streaming.job import StreamingJob
 DRIFT_COUNTS = ("agreeing", "drifting", "deletes", "late_changes")
 
 
+def first_deliveries(changes: DataFrame, forget_after: timedelta | None = None) -> DataFrame:
+    """A stream of changes without its redeliveries.
+
+    Every ``change_id`` is remembered for good, unless ``forget_after`` bounds the state. That time runs from
+    when a change is first read, so no change is ever dropped for being late; only a later copy counts again.
+    """
+    if forget_after is None:
+        return changes.dropDuplicates(["change_id"])
+    return (
+        changes.withColumn("_read_at", F.current_timestamp())
+        .withWatermark("_read_at", f"{forget_after.total_seconds():.0f} seconds")
+        .dropDuplicatesWithinWatermark(["change_id"])
+        .drop("_read_at")
+    )
+
+
 class LiveStatus(StreamingJob):
     """Keeps the status of every key that the feed touches, judged against the origin row that owns it."""
 
     output_mode = "update"
 
-    def __init__(self, sides: Sides, row_id: str, folder: str):
+    def __init__(self, sides: Sides, row_id: str, folder: str, forget_after: timedelta | None = None):
         self._keys = list(sides.keys)
-        changes = sides.actual.dropDuplicates(["change_id"])
+        changes = first_deliveries(sides.actual, forget_after)
         per_key = changes.groupBy(self._keys).agg(
             last_change(sides, changes).alias("last"), F.count("*").alias("changes")
         )
@@ -53,8 +69,14 @@ class HourlyDrift(StreamingJob):
     A change whose ``received_at`` is more than ``patience`` after the edit goes to the table ``late``.
     """
 
-    def __init__(self, sides: Sides, folder: str, patience: timedelta = timedelta(hours=24)):
-        super().__init__(sides.actual.dropDuplicates(["change_id"]), folder)
+    def __init__(
+        self,
+        sides: Sides,
+        folder: str,
+        patience: timedelta = timedelta(hours=24),
+        forget_after: timedelta | None = None,
+    ):
+        super().__init__(first_deliveries(sides.actual, forget_after), folder)
         self._sides = sides
         self._patience = patience
         wanted = sides.expected.select(*sides.keys, sides.content(sides.expected).alias("state"))

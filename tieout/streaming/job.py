@@ -13,7 +13,7 @@ from tieout.storage.tables import BatchTable
 class StreamingJob(ABC):
     """A job can stop anywhere: made again on the same folder, it goes on without losing or doubling rows.
 
-    No job sets a watermark, because an audit may not drop a row for being late.
+    No job sets a watermark on event time, because an audit may not drop a row for being late.
     """
 
     output_mode = "append"
@@ -44,6 +44,7 @@ class StreamingJob(ABC):
         )
 
     def catch_up(self) -> None:
+        """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
 
     def standing_table(self, name: str, rows: DataFrame) -> DataFrame:

@@ -34,12 +34,15 @@ EXTRACTS: dict[str, Extract] = {
 
 @dataclass(frozen=True)
 class MigratedDataset:
+    """What a catalogue row and its mapping sheet say, stated in code."""
+
     name: str
     origin: Extract
     destination: Extract
     mapping: Mapping
 
     def sides(self, tables: Tables, scope: Scope = WHOLE_MIGRATION) -> Sides:
+        """Both extracts, mapped and ready to be compared."""
         return map_sides(self.origin(tables, scope), self.destination(tables, scope), self.mapping, tables.lookup)
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import or_empty
-from tieout.operators.joins import attach
+from tieout.operators.joins import attach, drop_listed
 from tieout.operators.salting import salted_join
 from tieout.operators.scope import include
+from tieout.storage.scratch import materialise
 from tieout.workforce.scope import WHOLE_MIGRATION, Scope
 from tieout.workforce.tables import Tables
 
@@ -89,17 +90,14 @@ def live_links(tables: Tables) -> DataFrame:
 def people_in_context(tables: Tables) -> DataFrame:
     """Every person with their home site and each of its parents. A broken link leaves nulls."""
     groups = tables["org_group"].select("id", "group_name", "group_type")
-    parents = attach(
-        live_links(tables).withColumnRenamed("child_id", "home_site_id"),
-        groups.toDF("parent_id", "parent_name", "parent_type"),
-        ["parent_id"],
-    )
-    people = attach(
-        tables["person"].select(F.col("id").alias("person_id"), "home_site_id").distinct(),
-        groups.drop("group_type").toDF("home_site_id", "site_name"),
-        ["home_site_id"],
-    )
-    return salted_join(people, parents, ["home_site_id"], "left").select(
+    links = live_links(tables).withColumnRenamed("child_id", "home_site_id")
+    parents = attach(links, groups.toDF("parent_id", "parent_name", "parent_type"), ["parent_id"])
+    # Each site's whole context is put together first, so that people, who crowd some sites, are joined once.
+    names = groups.drop("group_type").toDF("home_site_id", "site_name")
+    parentless = drop_listed(names, links.select("home_site_id"))
+    contexts = attach(parents, names, ["home_site_id"]).unionByName(parentless, allowMissingColumns=True)
+    people = tables["person"].select(F.col("id").alias("person_id"), "home_site_id").distinct()
+    return salted_join(people, materialise(contexts, "site-contexts"), ["home_site_id"], "left").select(
         "person_id", "home_site_id", "site_name", "parent_id", "parent_name", "parent_type"
     )
 

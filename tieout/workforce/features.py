@@ -33,10 +33,12 @@ LONG_NAME = 14
 
 
 def user_records(tables: Tables) -> DataFrame:
+    """Every user's ``id`` and the fields that linkage goes by, cleaned of case and padding."""
     return _records(tables["app_user"], "email_address", "created_date", fold_case("org_name"))
 
 
 def person_records(tables: Tables) -> DataFrame:
+    """Every person row in the form of ``user_records``."""
     return _records(tables["person"], "email", "hire_date", strip_prefix("organisation_name"))
 
 

@@ -31,6 +31,7 @@ class Tables:
 
     @cached_property
     def lookup(self) -> Lookup:
+        """The id sheet. It is shared, so that each translation is computed once."""
         return Lookup(self["id_lookup"], order_by="ord")
 
     def replacing(self, **tables: DataFrame) -> Tables:

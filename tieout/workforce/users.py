@@ -57,10 +57,12 @@ def persons_by_site(tables: Tables, *riders: Column | str) -> DataFrame:
 
 
 def identity_sides(expected: DataFrame, actual: DataFrame) -> Sides:
+    """Two tables to be paired by ``person_id`` and compared on e-mail, first name and last name."""
     return Sides(expected, actual, keys=[PERSON], values=IDENTITY)
 
 
 def user_audit(tables: Tables) -> Sides:
+    """All users against all people."""
     return identity_sides(users(tables), persons(tables))
 
 
