@@ -133,6 +133,7 @@ def test_only_keys_with_one_value_a_side_show_a_substitution(table):
     actual = table("k int, v string", *[(key, "UTC") for key in (1, 2, 3, 6, 7, 8)], (3, None), (4, "EST"))
     found = recurring_substitutions(align_sides(expected, actual, ["k"]), min_keys=2)
     assert bag(found) == bag([("v", "EST", "UTC", 2), ("v", None, "UTC", 2)])
+    assert recurring_substitutions(align_sides(expected, actual, ["k", "v"]), min_keys=1).isEmpty()
 
 
 def test_column_names_may_hold_anything(table):

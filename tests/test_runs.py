@@ -181,6 +181,16 @@ def test_csv_cells_compare_as_written_unless_types_are_inferred(spark, project,
     assert verdict in caplog.text
 
 
+def test_a_dry_run_names_faulty_setups_and_writes_nothing(spark, project, caplog):
+    (project / "connections.csv").write_text(PROJECT["connections.csv"].replace("auditor", ""))
+    command = ["audit", "--project", str(project), "--output", str(project / "out"), "--dry-run"]
+    assert cli.main([*command, "--local"]) == 0
+    assert cli.main(command) == 1
+    assert "unmapped: Mapping 'maps/absent.csv'" in caplog.text
+    assert "live: origin connection 'hr': missing_field" in caplog.text
+    assert not (project / "out").exists()
+
+
 def test_a_run_without_datasets_has_a_summary(open_local, project):
     (project / "catalogue.csv").write_text(PROJECT["catalogue.csv"].splitlines()[0])
     run = open_local()

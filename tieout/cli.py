@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 from tieout.errors import AuditError
 from tieout.plans.index import all_jobs, purpose, writes_files
-from tieout.runs.catalogue import Mode
+from tieout.runs.audit import AuditRun
+from tieout.runs.catalogue import Mode, setup_problems
 from tieout.runs.project import open_project
 from tieout.runs.publishing import DEFAULT_BATCH, DEFAULT_ENVIRONMENT
 from tieout.session import build_session
@@ -35,13 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _audit(options: argparse.Namespace) -> int:
-    spark, mode = _session(), Mode.LOCAL if options.local else Mode.LIVE
-    if options.project:
-        run = open_project(spark, options.project, mode, options.output, options.resume, infer_types=options.typed)
-    elif options.typed:
-        raise AuditError("--typed applies only to the CSV files of a --project")
-    else:
-        run = open_run(Tables(spark, options.tables), mode, options.output, options.resume)
+    run = _open_run(options)
+    if options.dry_run:
+        if problems := setup_problems(run.sheets, run.mode):
+            raise AuditError("\n  ".join(["These datasets cannot run:", *problems]))
+        log.info("The mappings and connection settings of all enabled datasets are usable")
+        return 0
     if options.resume and not run.attempts():
         raise AuditError(f"There is no run to resume in {run.folder}")
     log.info("Run %s; if it stops, start it again with --resume %s", run.stamp, run.stamp)
@@ -50,6 +50,15 @@ def _audit(options: argparse.Namespace) -> int:
     return run.conclude()
 
 
+def _open_run(options: argparse.Namespace) -> AuditRun:
+    spark, mode = _session(), Mode.LOCAL if options.local else Mode.LIVE
+    if options.project:
+        return open_project(spark, options.project, mode, options.output, options.resume, infer_types=options.typed)
+    if options.typed:
+        raise AuditError("--typed applies only to the CSV files of a --project")
+    return open_run(Tables(spark, options.tables), mode, options.output, options.resume)
+
+
 def _list_jobs(_: argparse.Namespace) -> int:
     for name, job in all_jobs().items():
         print(f"{name}\n    {purpose(job)}")
@@ -81,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--tables", metavar="FOLDER", help=TABLES_HELP)
     audit.add_argument("--output", metavar="FOLDER", required=True, help="where reports and results go")
     audit.add_argument("--local", action="store_true", help="audit the CSV exports instead of the databases")
+    audit.add_argument("--dry-run", action="store_true", help="only check the mappings and connection settings")
     audit.add_argument("--typed", action="store_true", help="infer CSV column types, so that 007 equals 7")
     audit.add_argument("--faults-only", action="store_true", help="count matching rows, but do not list them")
     audit.add_argument("--resume", metavar="STAMP", help="finish the stopped run that has this stamp")

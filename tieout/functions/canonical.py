@@ -47,7 +47,7 @@ def as_text(rows: DataFrame) -> DataFrame:
 def text_cells(rows: DataFrame, names: Sequence[str]) -> Column:
     """Generator: one row per named column, with its ``column_name`` and its canonical text as ``value``."""
     cells = [F.struct(F.lit(name).alias("column_name"), column_text(rows, name).alias("value")) for name in names]
-    return F.inline(F.array(cells))
+    return F.inline(F.array(cells).cast("array<struct<column_name: string, value: string>>"))
 
 
 def _shortest_text(value: Column) -> Column:
