@@ -16,6 +16,22 @@ from pyspark.sql import functions as F
 from tieout.functions.headers import named
 from tieout.functions.status import all_equal
 
+# The bounds on a table that is sent whole to every executor.
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within the broadcast bounds, measured unpacked."""
+    if stored.count() > BROADCAST_ROWS:
+        return False
+    return (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table as the side of a join that spares the other side its shuffle, if its size allows."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``facts``, which has one row per key. Null equals null."""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 MAX_NAME_LENGTH = 100
+RENAMING_THREADS = 16
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -46,10 +48,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = False) -> None:
     """Write a small UTF-8 file, creating its folders. An existing file is an error unless ``replace``."""
+    write_bytes(spark, path, text.encode(), replace=replace)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = False) -> None:
+    """``write_text`` for any content."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, replace)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
@@ -67,6 +74,19 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot move {path} to {new_path}")
 
 
+def name_text_parts(spark: SparkSession, folders: str, extension: str) -> None:
+    """Give the ``.txt`` parts that Spark has just written to ``folders``, a glob, their real ``extension``."""
+    file_system, location = locate(spark, f"{folders}/part-*.txt")
+    parts = [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    with ThreadPoolExecutor(RENAMING_THREADS) as threads:
+        list(threads.map(lambda part: move(spark, part, f"{part.removesuffix('txt')}{extension}"), parts))
+
+
+def literal_glob(path: str) -> str:
+    """A glob that matches ``path`` alone."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def safe_name(text: str | None) -> str:
     """``text`` as one path segment that is not hidden, holds no glob and cannot leave its folder."""
     return re.sub(r"[^A-Za-z0-9_.-]+", "_", text or "").strip("._")[:MAX_NAME_LENGTH] or "unnamed"

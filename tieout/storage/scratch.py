@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from threading import Lock
 from typing import TypeVar
@@ -16,6 +18,7 @@ from tieout.storage import files
 
 Key = TypeVar("Key")
 Value = TypeVar("Value")
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,6 +39,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tieout/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder below the shared one. It is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, own_folder = files.locate(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return folder
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A ``materialise`` for large intermediate tables, which are removed as soon as the block ends."""
+    folder, numbers = new_folder(spark, purpose), itertools.count()
+    try:
+        yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+    finally:
+        file_system, own_folder = files.locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it."""
     rows.write.parquet(path)
