@@ -75,10 +75,12 @@ class LabelModel:
 
         fires, covariance = np.empty((len(parents), 2, 2)), np.zeros((len(parents),) * 2)
         for label, mass in enumerate([weight * (1 - belief), weight * belief]):
+            overall = rate(mass @ fired, mass.sum())
             for state in (0, 1):
+                # One imagined text at the overall rate: where nothing is seen, a voter stays independent.
                 applies = _parent_fired(fired, parents) == state
-                fires[:, label, state] = rate(mass @ (fired & applies), mass @ applies)
-            surprise = fired - mass @ fired / max(mass.sum(), 1e-12)
+                fires[:, label, state] = (mass @ (fired & applies) + overall) / (mass @ applies + 1)
+            surprise = fired - overall
             covariance += surprise.T * mass @ surprise
         deviation = np.sqrt(covariance.diagonal() + SMOOTHING)
         return cls(

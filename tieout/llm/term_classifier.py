@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,14 +21,20 @@ MIN_SUPPORT = 3
 # A term joins a word list only if this share of the texts that it adds have target 1.
 MIN_PRECISION = 0.75
 
-L1_PENALTY = 0.3
-L2_PENALTY = 0.01
+# Length hardly counts up to this many distinct words.
+USUAL_WORDS = 200
+
+# The log odds of a text without terms before anything is learnt.
+PRIOR_BIAS = -3.0
+
+L1_PENALTY = 0.1
+L2_PENALTY = 0.1
 ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Texts with a ``target`` from 0 to 1. Text ``rows[n]`` has ``counts[n]`` words of term ``columns[n]``."""
+    """Texts with a ``target`` from 0 to 1. Text ``rows[n]`` has the term ``columns[n]``."""
 
     terms: tuple[str, ...]
     # How many terms were looked at, which says how striking the best of them would be by luck.
@@ -38,7 +43,6 @@ class Examples:
     words: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
-    counts: np.ndarray
 
     @classmethod
     def collect(cls, sample: DataFrame, max_terms: int, also: Sequence[str] = ()) -> Examples:
@@ -86,7 +90,7 @@ class Examples:
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """Logistic regression on the log of each term's count, and on the log of the number of distinct words."""
+    """Logistic regression on the terms that a text has, and on its length, since a long text has some by chance."""
 
     terms: tuple[str, ...]
     weights: np.ndarray
@@ -97,60 +101,57 @@ class TermClassifier:
     def fit(cls, examples: Examples) -> TermClassifier:
         """Minimise the cross-entropy to the soft targets by accelerated, projected gradient descent.
 
-        No term may weigh less than nothing, so that padding a text with harmless words cannot acquit it.
+        Terms can only count for target 1 and length only against it. So no harmless word acquits a text, and no
+        text is convicted for being longer than those seen.
         """
-        rows, columns, values = examples.rows, examples.columns, np.log2(1 + examples.counts)
-        texts, terms = len(examples.target), len(examples.terms)
-        usual_length = np.log1p(examples.words).sum() / max(texts, 1)
-        dense = np.column_stack([np.log1p(examples.words) - usual_length, np.ones(texts)])
+        rows, columns, texts, terms = examples.rows, examples.columns, len(examples.target), len(examples.terms)
+        dense = np.column_stack([-_excess_length(examples.words), np.ones(texts)])
         # These bound the curvature along each weight, and so give steps that are always safe.
-        row_sums = np.bincount(rows, values, texts) + np.abs(dense).sum(axis=1)
-        curvature = np.append(np.bincount(columns, values * row_sums[rows], terms), row_sums @ np.abs(dense)) / 4
-        lowest = np.append(np.zeros(terms), [-np.inf, -np.inf])
+        row_sums = np.bincount(rows, minlength=texts) + np.abs(dense).sum(axis=1)
+        curvature = np.append(np.bincount(columns, row_sums[rows], terms), row_sums @ np.abs(dense)) / 4
+        lowest, start = (np.append(np.zeros(terms + 1), bias) for bias in (-np.inf, PRIOR_BIAS))
 
-        weights = ahead = np.zeros(terms + 2)
+        weights = ahead = start
         for step in range(ITERATIONS):
-            margins = np.bincount(rows, values * ahead[columns], texts) + dense @ ahead[terms:]
-            errors = logistic(margins) - examples.target
-            slope = np.append(np.bincount(columns, values * errors[rows], terms) + L1_PENALTY, errors @ dense)
-            moved = np.maximum(ahead - (slope + L2_PENALTY * ahead) / (curvature + L2_PENALTY), lowest)
+            errors = logistic(np.bincount(rows, ahead[columns], texts) + dense @ ahead[terms:]) - examples.target
+            slope = np.append(np.bincount(columns, errors[rows], terms) + L1_PENALTY, errors @ dense)
+            moved = np.maximum(ahead - (slope + L2_PENALTY * (ahead - start)) / (curvature + L2_PENALTY), lowest)
             weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
 
-        used, (length_weight, bias) = np.flatnonzero(weights[:terms]), weights[terms:]
-        kept_terms = tuple(examples.terms[number] for number in used)
-        return cls(kept_terms, weights[used], float(length_weight), float(bias - length_weight * usual_length))
+        used = np.flatnonzero(weights[:terms])
+        return cls(tuple(examples.terms[number] for number in used), weights[used], *weights[terms:].tolist())
 
     def score(self, text: Column | str) -> Column:
         """The chance of target 1 for a whole text. Null counts as empty."""
+        return over_texts(self._scores, "double", text)
 
-        def scores(texts: pa.Array) -> pa.Array:
-            words, rows, columns, counts = _as_arrays(_find_terms(texts, self.terms))
-            evidence = np.bincount(rows, np.log2(1 + counts) * self.weights[columns], len(texts))
-            return pa.array(logistic(self.bias + self.length_weight * np.log1p(words) + evidence))
-
-        return over_texts(scores, "double", text)
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        words, rows, columns = _as_arrays(_find_terms(texts, self.terms))
+        evidence = np.bincount(rows, self.weights[columns], len(texts))
+        return pa.array(logistic(self.bias - self.length_weight * _excess_length(words) + evidence))
 
 
-_FOUND = "words int, terms array<int>, counts array<int>"
-_FOUND_TYPE = pa.struct({"words": pa.int32(), "terms": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())})
+_FOUND = "words int, terms array<int>"
+_FOUND_TYPE = pa.struct({"words": pa.int32(), "terms": pa.list_(pa.int32())})
 
 
 def _find_terms(texts: pa.Array, terms: Sequence[str]) -> pa.Array:
-    finder, found = TermFinder(terms), []
-    for words in map(words_of, texts.to_pylist()):
-        counts = sorted(finder.count(words).items())
-        found.append((len(words), [number for number, _ in counts], [count for _, count in counts]))
-    return pa.array(found, _FOUND_TYPE)
+    finder = TermFinder(terms)
+    return pa.array([(len(words), finder.find(words)) for words in map(words_of, texts.to_pylist())], _FOUND_TYPE)
 
 
 def _as_arrays(found: pa.Array) -> tuple[np.ndarray, ...]:
-    words, terms, counts = found.flatten()
-    return tuple(part.to_numpy() for part in (words, terms.value_parent_indices(), terms.flatten(), counts.flatten()))
+    words, terms = found.flatten()
+    return tuple(part.to_numpy() for part in (words, terms.value_parent_indices(), terms.flatten()))
+
+
+def _excess_length(words: np.ndarray) -> np.ndarray:
+    return np.log1p(words / USUAL_WORDS)
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[part] for batch in batches for part in slices(batch[0])):
-        held = [list({term for word in words_of(text or "") for term in terms_of(word)}) for text in batch[0].to_pylist()]
+        held = [terms_of(words_of(text or "")) for text in batch[0].to_pylist()]
         terms = pa.array(held, pa.list_(pa.string()))
         table = pa.table({"term": terms.flatten(), "target": batch[1].take(terms.value_parent_indices())})
         tallies = table.group_by("term", use_threads=False).aggregate([("target", "count"), ("target", "sum")])

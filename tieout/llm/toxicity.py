@@ -106,10 +106,11 @@ def _sample(documents: DataFrame, labels: DataFrame | None, max_examples: int, s
     if labels is None:
         marked = texts.withColumn("target", F.lit(None).cast("double"))
     else:
-        targets = labels.dropna(subset="doc_id").groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("target"))
-        marked = attach(texts.drop("text"), targets, ["doc_id"])
+        targets = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("target"))
+        marked = attach(texts.drop("text"), targets.dropna(), ["doc_id"])
     keys = store(marked.groupBy("key").agg(F.avg("target").alias("target")))
-    with_label, without = (keys.where(kind("target")).orderBy("key").limit(max_examples) for kind in (F.isnotnull, F.isnull))
+    is_known = F.isnotnull("target")
+    with_label, without = (keys.where(kind).orderBy("key").limit(max_examples) for kind in (is_known, ~is_known))
     picked = texts.join(F.broadcast(with_label.union(without)), "key")
     return picked.select("key", "text", "target").dropDuplicates(["key"])
 

@@ -1,6 +1,7 @@
 """Cheap and unreliable signs of toxicity: word lists and patterns.
 
-A term is a word in lower case, or a stem such as ``idiot*``, which stands for every longer word that starts so.
+A term is a word in lower case, or a stem such as ``idiot*``, which stands for any longer word that starts so.
+A stem with two or three stars asks for that many different such words.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 
 SHORTEST_STEM = 4
 LONGEST_STEM = 8
+MAX_FORMS = 3
 
 _WORD = re.compile(r"\w+")
 
@@ -58,22 +60,24 @@ def words_of(text: str) -> set[str]:
     return set(_WORD.findall(text.lower()))
 
 
-def terms_of(word: str) -> list[str]:
-    """The terms that stand for a word."""
-    return [word, *(f"{word[:length]}*" for length in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1)))]
+def terms_of(words: Iterable[str]) -> list[str]:
+    """The terms that a text with these distinct words has."""
+    words = list(words)
+    stems = Counter(word[:end] for word in words for end in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1)))
+    return words + [stem + "*" * forms for stem, seen in stems.items() for forms in range(1, min(seen, MAX_FORMS) + 1)]
 
 
 class TermFinder:
-    """Counts given terms among words, without looking further at a word that starts like none of them."""
+    """Finds given terms among words, without looking further at a word that starts like none of them."""
 
     def __init__(self, terms: Iterable[str]):
         self.numbers = {term: number for number, term in enumerate(terms)}
         self.heads = {term[:SHORTEST_STEM] for term in self.numbers}
 
-    def count(self, words: Iterable[str]) -> Counter[int]:
-        """For the position of each term that occurs, how many of the words it stands for."""
-        terms = (term for word in words if word[:SHORTEST_STEM] in self.heads for term in terms_of(word))
-        return Counter(self.numbers[term] for term in terms if term in self.numbers)
+    def find(self, words: Iterable[str]) -> list[int]:
+        """The positions of the terms that occur, ascending."""
+        terms = terms_of(word for word in words if word[:SHORTEST_STEM] in self.heads)
+        return sorted(self.numbers[term] for term in terms if term in self.numbers)
 
 
 def cast_votes(texts: pa.Array, voters: Sequence[Voter]) -> pa.Array:
@@ -82,7 +86,7 @@ def cast_votes(texts: pa.Array, voters: Sequence[Voter]) -> pa.Array:
     backers = [sum(1 << bit for bit, voter in enumerate(voters) if term in voter.terms) for term in terms]
     finder, votes = TermFinder(terms), np.zeros(len(texts), np.int64)
     for row, text in enumerate(texts.to_pylist()):
-        for number in finder.count(words_of(text)):
+        for number in finder.find(words_of(text)):
             votes[row] |= backers[number]
     for bit, voter in enumerate(voters):
         if voter.pattern:
