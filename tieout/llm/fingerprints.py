@@ -195,8 +195,9 @@ def _likeness(left: bytes, right: bytes) -> float:
         return 0.0
     if left == right:
         return 1.0
-    chains = sorted((np.frombuffer(chain, np.uint64).reshape(-1, FILTER_BITS // 64) for chain in (left, right)), key=len)
-    (shorter, longer), (short_bits, long_bits) = chains, (_set_bits(chain) for chain in chains)
+    chains = (np.frombuffer(digest, np.uint64).reshape(-1, FILTER_BITS // 64) for digest in (left, right))
+    shorter, longer = sorted(chains, key=len)
+    short_bits, long_bits = _set_bits(shorter), _set_bits(longer)
     matched, best_for_longer = 0.0, np.zeros(len(longer))
     for own, own_bits in zip(shorter, short_bits, strict=True):
         most, expected = np.minimum(own_bits, long_bits), own_bits * long_bits / FILTER_BITS
