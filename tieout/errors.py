@@ -1,5 +1,11 @@
 """Errors that a user can fix by changing a mapping, an input or a setting."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# The SQLSTATE classes of unsupported features, bad data, refused logins, unknown databases and invalid statements.
+LASTING_SQL_STATES = ("0A", "22", "28", "3D", "3F", "42", "S0")
+
 
 class AuditError(ValueError):
     """Base of all errors that this library raises on purpose."""
@@ -19,3 +25,19 @@ class TranslationError(AuditError):
 
 class SourceError(AuditError):
     """A file, query or connection cannot be read."""
+
+
+def would_recur(error: Exception) -> bool:
+    """Whether an error lies in the data or the set-up, so that trying again unchanged is pointless.
+
+    Anything else, such as a lost executor or an unreachable store, may well pass.
+    """
+    if isinstance(error, PySparkException):
+        return (error.getSqlState() or "").startswith(LASTING_SQL_STATES)
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else None
+    while cause is not None:
+        getters = {"getSQLState", "getSqlState"}.intersection(dir(cause))
+        if any((getattr(cause, getter)() or "").startswith(LASTING_SQL_STATES) for getter in getters):
+            return True
+        cause = cause.getCause()
+    return isinstance(error, AuditError)

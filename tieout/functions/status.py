@@ -64,6 +64,11 @@ def status_of(in_origin: Column, in_destination: Column, equal: Column) -> Colum
     )
 
 
+def status_order() -> Column:
+    """What sorts rows by their status in reporting order."""
+    return F.array_position(F.lit(list(STATUSES)), F.col(STATUS))
+
+
 def outcome(mismatches: Column, missing: Column) -> Column:
     """Extra rows lower the match rate, but never fail a dataset."""
     return F.when((mismatches == 0) & (missing == 0), PASSED).otherwise(FAILED)

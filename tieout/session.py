@@ -1,21 +1,17 @@
-"""A Spark session with the settings that suit audits."""
+"""A Spark session with the settings that suit audits, and jobs that run side by side in one."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed lookup join even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Redelivery detection keeps one state entry per change, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -35,3 +31,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *tasks: Callable[[], object], at_once: int | None = None) -> list:
+    """The results of independent tasks whose Spark jobs overlap, so that none leaves the cluster idle."""
+    with ThreadPoolExecutor(at_once or len(tasks)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [task.result() for task in started]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,11 +31,10 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    """The bytes of a file, or per file below a folder."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
     file_system, location = locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -74,17 +75,18 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot move {path} to {new_path}")
 
 
-def name_text_parts(spark: SparkSession, folders: str, extension: str) -> None:
-    """Give the ``.txt`` parts that Spark has just written to ``folders``, a glob, their real ``extension``."""
-    file_system, location = locate(spark, f"{folders}/part-*.txt")
-    parts = [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def move_all(spark: SparkSession, new_paths: Mapping[str, str]) -> None:
+    """``move`` for many files, several at a time."""
     with ThreadPoolExecutor(RENAMING_THREADS) as threads:
-        list(threads.map(lambda part: move(spark, part, f"{part.removesuffix('txt')}{extension}"), parts))
+        list(threads.map(partial(move, spark), new_paths, new_paths.values()))
 
 
-def literal_glob(path: str) -> str:
-    """A glob that matches ``path`` alone."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def text_parts(spark: SparkSession, folder: str) -> dict[tuple[int, int], str]:
+    """The ``.txt`` files that Spark has written to ``folder``, in order, by their partition and number in it."""
+    file_system, location = locate(spark, folder)
+    paths = (status.getPath().toString() for status in file_system.listStatus(location))
+    parts = filter(None, (re.fullmatch(r".*/part-(\d+)-[^/]+-c(\d+)\.txt", path, re.DOTALL) for path in paths))
+    return dict(sorted(((int(part[1]), int(part[2])), part[0]) for part in parts))
 
 
 def safe_name(text: str | None) -> str:
