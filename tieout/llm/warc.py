@@ -116,7 +116,8 @@ def write_warc(pages: DataFrame, path: str, layout: WarcLayout | None = None) ->
     # Spark has no writer for raw bytes, but its text writer passes them through and adds a line end. A gzip member
     # of under 16 MiB ends in a zero byte, so members are given without it and zero serves as that line end.
     members.select(F.col("payload").cast("string")).write.text(path, compression="none", lineSep="\0")
-    files.name_text_parts(spark, files.literal_glob(path), "warc.gz")
+    parts = files.text_parts(spark, path).values()
+    files.move_all(spark, {part: f"{part.removesuffix('.txt')}.warc.gz" for part in parts})
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
