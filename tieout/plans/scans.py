@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.sinks.quarantine import write_with_quarantine
-from tieout.sources.csv_files import RAW_RECORD, read_typed_csv
-from tieout.sources.csv_records import column_types, header_cells, laid_out_path, lay_out
+from tieout.sources.csv_files import COMMON_NULL_MARKERS, RAW_RECORD, read_typed_csv
+from tieout.sources.csv_records import column_types, header_cells, laid_out, laid_out_path, marker_counts
 from tieout.sources.sql_files import run_sql_file
 from tieout.storage import files
-from tieout.storage.scratch import new_folder
+from tieout.storage.scratch import new_folder, working_folder
 from tieout.workforce.scope import WHOLE_MIGRATION
 from tieout.workforce.tables import Tables
 
@@ -34,19 +35,25 @@ def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types(Tables(spark, data_dir)["local_file"])
 
 
+def null_marker_losses(
+    spark: SparkSession, data_dir: str, null_markers: Sequence[str] = COMMON_NULL_MARKERS
+) -> DataFrame:
+    """Which exported columns lose values when markers such as NA and NULL are taken as missing."""
+    return marker_counts(Tables(spark, data_dir)["local_file"], null_markers)
+
+
 def pay_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Loads the hand-edited pay rates into a table, and quarantines the records that break its schema."""
-    inbox = new_folder(spark, "exports")
-    lay_out(Tables(spark, data_dir)["local_file"].where(F.col("file_name") == PAY_RATES_FILE), inbox)
+    inbox = laid_out(Tables(spark, data_dir)["local_file"].where(F.col("file_name") == PAY_RATES_FILE))
     schema = StructType.fromDDL(PAY_RATES_SCHEMA)
-    checked = read_typed_csv(spark, laid_out_path(inbox, PAY_RATES_FILE), schema, PAY_RATES_PATTERNS)
+    checked = read_typed_csv(spark, laid_out_path(inbox, PAY_RATES_FILE), schema, PAY_RATES_PATTERNS, crlf=False)
     return write_with_quarantine(checked, output or new_folder(spark, "pay-rates")).drop(RAW_RECORD)
 
 
 def head_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current staff per company, from a SQL file that is placed on shared storage like a user's own."""
     tables = Tables(spark, data_dir)
-    path = f"{new_folder(spark, 'queries')}/head_count.sql"
+    path = f"{working_folder(spark, 'queries')}/head_count.sql"
     files.write_text(spark, path, (resources.files("tieout.workforce") / "head_count.sql").read_text("utf-8"))
     for name in ("app_user", "org_unit"):
         tables[name].createOrReplaceTempView(name)

@@ -1,7 +1,7 @@
 """CSV exports: one file, or a folder of parts that each start with the header.
 
-A large file is read by many tasks if each of its lines is a record. One whose cells hold line feeds can
-only be read from its start, by one task; deliver such an export in parts.
+Records end as ``csv_lines`` describes, whatever the size of a file. One carriage return before that line feed
+belongs to the line end, so LF, CRLF and a mix of both read alike. Empty lines are skipped.
 """
 
 from __future__ import annotations
@@ -9,19 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from tieout.errors import SourceError
-from tieout.functions.csv_text import inferred_type, parse_cell, split_cells
-from tieout.functions.headers import clean_name, require_distinct_names
+from tieout.functions.csv_text import cell_value, inferred_type, parse_cell, split_cells
+from tieout.functions.headers import clean_name, fold_name, require_distinct_names
 from tieout.functions.status import first_that_holds
 from tieout.functions.text import non_blank
+from tieout.sources.csv_lines import POSITION, join_open_lines, leaves_cell_open, stored_lines
 from tieout.storage import files
-from tieout.storage.scratch import materialise
+from tieout.storage.tables import small_table
 
-# Quotes are doubled and nothing is trimmed. Spark's defaults would hide differences in padding.
+# How this library writes CSV: quotes are doubled and nothing is trimmed. Spark's defaults would hide padding.
 DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -34,123 +35,165 @@ DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Files larger than this are worth a scan that tells whether they can be split at their line ends.
-LARGE_FILE_BYTES = 128 * 1024 * 1024
+# What spreadsheets, C libraries and data-frame tools write for a missing value.
+COMMON_NULL_MARKERS = (
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
 
 RAW_RECORD = "raw_record"
 PROBLEM = "problem"
 TOO_MANY_CELLS = "too_many_cells"
 
 
+@dataclass(frozen=True)
+class CsvRecords:
+    """The ``records`` after the header of each file: their position, ``raw_record`` and array of ``cells``."""
+
+    records: DataFrame
+    # The header cells of each file, and the most cells that any record has.
+    headers: list[list[str]]
+    widest: int
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, name: str | None = None, *, crlf: bool = True) -> CsvRecords:
+        """Read every file below ``path``. Without ``crlf``, a carriage return is data wherever it stands."""
+        _require_file(spark, path, name or path)
+        lines = stored_lines(spark, path)
+        records = _trimmed(lines, crlf)
+        per_file = _survey(records)
+        if any(file.has_open_lines for file in per_file):
+            records = _trimmed(join_open_lines(lines), crlf)
+            per_file = _survey(records)
+
+        places = [(file.file, file.header.block, file.header.line) for file in per_file]
+        headers = small_table(spark, places, lines.select(*POSITION).schema)
+        # One row per file, like the listing that Spark itself holds of them.
+        body = records.join(F.broadcast(headers), list(POSITION), "left_anti")
+        return cls(body, [file.header.cells for file in per_file], max((file.widest for file in per_file), default=0))
+
+
 @dataclass(frozen=True)
 class CsvExport:
-    """An export's cleaned ``header`` and its ``records``, whose cells are text and null if empty."""
+    """A regular export: its cleaned ``header``, and its ``records`` as in ``CsvRecords``."""
 
     header: list[str]
     records: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, name: str | None = None) -> CsvExport:
-        """Parse an export once, into shared storage where any number of tasks can read it.
+    def load(cls, spark: SparkSession, path: str, name: str | None = None, *, crlf: bool = True) -> CsvExport:
+        """Read an export once, into shared storage.
 
         It is an error if the file is missing, headers collide or differ between parts, or a record has more
         cells than the header.
         """
         name = name or path
-        _require_file(spark, path, name)
-        first = _reader(spark).option("header", "false").csv(path).first()
-        if first is None:
+        found = CsvRecords.read(spark, path, name, crlf=crlf)
+        if not found.headers:
             raise SourceError(f"{name} has no header")
-        raw_header = [cell or "" for cell in first]
-        header = [clean_name(cell) for cell in raw_header]
+        if len({tuple(map(fold_name, cells)) for cells in found.headers}) > 1:
+            raise SourceError(f"The parts of {name} have different headers")
+        header = [clean_name(cell) for cell in found.headers[0]]
         require_distinct_names(header, name)
-
-        record = F.monotonically_increasing_id().alias("record")
-        position = F.struct("_metadata.file_path", "_metadata.file_block_start", record)
-        too_wide = F.array_size(split_cells(F.col(RAW_RECORD))) > len(header)
-        cells = _read_cells(spark, path, raw_header, check_headers=True)
-        parsed = cells.withColumns({"position": position, "too_wide": too_wide})
-        records = materialise(parsed.drop(RAW_RECORD), "export")
-        if not records.where("too_wide").isEmpty():
+        if found.widest > len(header):
             raise SourceError(f"{name} has records with more cells than its header")
-        return cls(header, records)
+        return cls(header, found.records)
 
-    def table(self, *, infer_types: bool = False, order_column: str | None = None) -> DataFrame:
+    def table(
+        self, *, infer_types: bool = False, order_column: str | None = None, null_markers: Sequence[str] = ()
+    ) -> DataFrame:
         """The cells under their headers, as text or, with ``infer_types``, in the types that fit all of them.
 
-        ``order_column`` names a further column that sorts the rows in file order.
+        A cell is null if it is empty or exactly one of ``null_markers``. ``order_column`` names a further column
+        that sorts the rows in file order.
         """
-        cells = [F.col(f"cell_{position}") for position in range(len(self.header))]
+        cells = [_cell(position, null_markers) for position in range(len(self.header))]
         if infer_types:
             types = self.records.agg(*map(inferred_type, cells)).first()
             cells = [cell.cast(data_type) for cell, data_type in zip(cells, types)]
-        order = [F.col("position").alias(order_column)] if order_column else []
+        order = [F.struct(*POSITION).alias(order_column)] if order_column else []
         return self.records.select(*[cell.alias(name) for cell, name in zip(cells, self.header)], *order)
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, infer_types: bool = False, order_column: str | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    infer_types: bool = False,
+    order_column: str | None = None,
+    null_markers: Sequence[str] = (),
 ) -> DataFrame:
     """Check an export and return it as a table; see ``CsvExport``."""
-    return CsvExport.load(spark, path).table(infer_types=infer_types, order_column=order_column)
+    export = CsvExport.load(spark, path)
+    return export.table(infer_types=infer_types, order_column=order_column, null_markers=null_markers)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what this library wrote. Any record that breaks ``schema`` is an error."""
     _require_file(spark, path, path)
-    return _reader(spark).options(mode="FAILFAST", lineSep="\n").schema(schema).csv(path)
+    return spark.read.options(**DIALECT, recursiveFileLookup=True, mode="FAILFAST", lineSep="\n").csv(path, schema)
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, schema: StructType, patterns: dict[str, str] | None = None
+    spark: SparkSession, path: str, schema: StructType, patterns: dict[str, str] | None = None, *, crlf: bool = True
 ) -> DataFrame:
     """A hand-edited export under ``schema``, by position, plus ``problem`` and ``raw_record``.
 
     Cells other than text are stripped, null if blank, and must be in their type's plain form or match
     their entry in ``patterns``. ``problem`` is ``too_many_cells`` or the first invalid column; such a
-    record keeps its text in ``raw_record`` and has no values.
+    record keeps its exact text in ``raw_record`` and has no values.
     """
-    _require_file(spark, path, path)
-    # With a spare column all records keep their text, but for those of exactly one cell too many.
-    records = _read_cells(spark, path, [*schema.names, "_spare"], check_headers=False)
-    cells = records.columns[:-1]
-    raw = F.coalesce(RAW_RECORD, F.to_csv(F.struct(cells), DIALECT))
-
-    values, faults = {}, {TOO_MANY_CELLS: F.array_size(split_cells(raw)) > len(schema)}
-    for field, cell in zip(schema, cells):
+    values, faults = {}, {TOO_MANY_CELLS: F.array_size("cells") > len(schema)}
+    for position, field in enumerate(schema):
+        cell = _cell(position)
         if isinstance(field.dataType, StringType):
-            values[field.name] = F.col(cell)
+            values[field.name] = cell
         else:
             values[field.name] = parse_cell(non_blank(cell), field.dataType, (patterns or {}).get(field.name))
             faults[field.name] = non_blank(cell).isNotNull() & values[field.name].isNull()
     is_valid = F.col(PROBLEM).isNull()
+    records = CsvRecords.read(spark, path, crlf=crlf).records
     return records.withColumn(PROBLEM, first_that_holds(faults)).select(
         *[F.when(is_valid, value).alias(name) for name, value in values.items()],
         PROBLEM,
-        F.when(~is_valid, raw).alias(RAW_RECORD),
+        F.when(~is_valid, F.col(RAW_RECORD)).alias(RAW_RECORD),
     )
 
 
-def _read_cells(spark: SparkSession, path: str, header: Sequence[str], *, check_headers: bool) -> DataFrame:
-    """Each record's cells as ``cell_0`` onwards and, if it has more or fewer than ``header``, its raw text."""
-    splittable = files.mean_file_size(spark, path) > LARGE_FILE_BYTES and _every_line_is_a_record(spark, path)
-    schema = StructType([StructField(name, StringType()) for name in (*header, "_corrupt_record")])
-    reader = _reader(spark).options(
-        columnNameOfCorruptRecord="_corrupt_record", enforceSchema=not check_headers, multiLine=not splittable
-    )
-    return reader.schema(schema).csv(path).toDF(*[f"cell_{position}" for position in range(len(header))], RAW_RECORD)
+def _cell(position: int, null_markers: Sequence[str] = ()) -> Column:
+    return cell_value(F.get("cells", position), null_markers)
 
 
-def _every_line_is_a_record(spark: SparkSession, path: str) -> bool:
-    """False if a line leaves a quote open, or is only spaces, which Spark skips when it reads by lines."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.where((quotes % 2 == 1) | line.rlike(r"\A[\x00-\x20]+\z")).isEmpty()
+def _trimmed(lines: DataFrame, crlf: bool) -> DataFrame:
+    text = F.col("text")
+    raw = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text) if crlf else text
+    records = lines.select(*POSITION, raw.alias(RAW_RECORD)).where(F.col(RAW_RECORD) != "")
+    return records.withColumn("cells", split_cells(F.col(RAW_RECORD)))
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**DIALECT, recursiveFileLookup="true")
+def _survey(records: DataFrame) -> list[Row]:
+    per_file = records.groupBy("file").agg(
+        F.min(F.struct("block", "line", "cells")).alias("header"),
+        F.max(F.array_size("cells")).alias("widest"),
+        F.bool_or(leaves_cell_open(F.col(RAW_RECORD))).alias("has_open_lines"),
+    )
+    return sorted(per_file.collect())
 
 
 def _require_file(spark: SparkSession, path: str, name: str) -> None:
