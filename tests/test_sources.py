@@ -6,17 +6,17 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from tests.support import bag, rows_of
 from tieout import SchemaError, SourceError
 from tieout.sinks.quarantine import write_with_quarantine
-from tieout.sources import csv_files
+from tieout.sources import databases
 from tieout.sources.csv_files import read_csv, read_typed_csv
-from tieout.sources.csv_records import laid_out_path, lay_out
-from tieout.sources.databases import BUCKET_SQL, Connection, Split, as_subquery, read_database
+from tieout.sources.csv_records import laid_out, laid_out_path, lay_out
+from tieout.sources.databases import BUCKET_SQL, Connection, Split, read_database
 from tieout.sources.sql_files import run_sql_file
+from tieout.sources.statements import as_subquery
 
 # A made-up login.
 LOGIN = {"host": "db.invalid", "database": "staff", "user": "auditor", "password": "made-up;secret"}
@@ -55,24 +55,49 @@ def test_an_irregular_csv_file_is_rejected(spark, file_with, text, error, messag
         read_csv(spark, file_with(text))
 
 
-@pytest.mark.parametrize(
-    ("last_record", "last_row", "is_split"),
-    [
-        ('9,"a ""b"", \\"', ("9", 'a "b", \\'), True),
-        ('9,"a\nb"', ("9", "a\nb"), False),
-        (" ", (" ", None), False),
-    ],
-)
-def test_a_large_file_is_split_only_where_that_is_safe(
-    spark, file_with, settings, monkeypatch, last_record, last_row, is_split
-):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 500)
-    settings({"spark.sql.files.maxPartitionBytes": "500"})
-    rows = [(str(number), " x ") for number in range(300)]
-    path = file_with("\n".join(["n,text", *map(",".join, rows), last_record]))
-    read = read_csv(spark, path, order_column="line")
-    assert rows_of(read.orderBy("line").drop("line")) == [*rows, last_row]
-    assert (len(read.inputFiles()) > 1) == is_split
+# Made-up records whose ends are hard to find, with their cells.
+TRICKY_RECORDS = {
+    "1,a\n": ("1", "a"),
+    "2,b\r\n\r\n\n": ("2", "b"),
+    '3,"a ""b"", \\"\r\n': ("3", 'a "b", \\'),
+    '4,"two\r\nlines\r"\n': ("4", "two\r\nlines\r"),
+    '"5\n","\n\n""\n,"\n': ("5\n", '\n\n"\n,'),
+    '6,5" disk\n': ("6", '5" disk'),
+    '7" by 8,"open\nagain"\n': ('7" by 8', "open\nagain"),
+    "8,a\rb\r\r\n": ("8", "a\rb\r"),
+    " \n": (" ", None),
+    '9,"' + "9,fake\n" * 60 + '"\n': ("9", "9,fake\n" * 60),
+}
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "97"])
+@pytest.mark.parametrize("header", ["n,text\n", "n,text\r\n", "n,text\r\r\n"])
+def test_a_file_reads_the_same_in_one_block_and_in_many(spark, file_with, settings, header, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "8"})
+    read = read_csv(spark, file_with(header + "".join(TRICKY_RECORDS) * 3), order_column="line")
+    assert rows_of(read.orderBy("line").drop("line")) == list(TRICKY_RECORDS.values()) * 3
+
+
+def test_one_large_part_among_small_ones_is_split_despite_its_line_feeds(spark, tmp_path, settings):
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_text("n,text\n" + '1,"a\nb"\n' * (10_000 if number == 7 else 1))
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    read = read_csv(spark, str(tmp_path), order_column="at")
+    assert bag(read.drop("at")) == {("1", "a\nb"): 10_019}
+    assert max(bag(read.select("at.file", "at.block")).values()) < 2_000
+
+
+def test_null_markers_are_whole_cells_and_never_headers(spark, file_with):
+    rows = read_csv(spark, file_with('NA,b\nNA," NA"\n"NA",na\n7,'), infer_types=True, null_markers=["NA"])
+    assert rows.columns == ["NA", "b"] and bag(rows) == bag([(None, " NA"), (None, "na"), (7, None)])
+
+
+def test_carriage_returns_in_a_landed_export_are_data(spark, table):
+    texts = ["id,note\r", "1,a\r", "2,b", "3,\r"]
+    records = table("record_no long, file_name string, csv_text string", *[(n, "f", t) for n, t in enumerate(texts)])
+    path = laid_out_path(laid_out(records), "f")
+    checked = read_typed_csv(spark, path, StructType.fromDDL("id long, note string"), crlf=False)
+    assert bag(checked.select("id", "note")) == bag([(1, "a\r"), (2, "b"), (3, "\r")])
 
 
 def test_the_parts_of_an_export_must_have_the_same_header(spark, tmp_path):
@@ -80,7 +105,7 @@ def test_the_parts_of_an_export_must_have_the_same_header(spark, tmp_path):
     (tmp_path / "2.csv").write_text(",a,b\n3,4,5")
     assert bag(read_csv(spark, str(tmp_path))) == bag([("0", "1", "2"), ("3", "4", "5")])
     (tmp_path / "3.csv").write_text(",b,a\n6,7,8")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(SourceError, match="different headers"):
         read_csv(spark, str(tmp_path))
 
 
@@ -103,7 +128,7 @@ def test_an_export_laid_out_in_parts_keeps_every_record_in_order(spark, table, t
 
 def test_invalid_records_are_quarantined_with_their_text(spark, file_with, tmp_path):
     bad = {"1,1.005": "pay", '"x",1': "id", "1,1,2025-02-30": "since", "1,1,2025-1-1": "since"}
-    bad |= {'1,,," a,b ",': "too_many_cells", "1,,,,,": "too_many_cells"}
+    bad |= dict.fromkeys(['1,,," a,b ",', "1,,,,,", '"1","2.0",2025-01-01,"x\r\ny",""'], "too_many_cells")
     path = file_with("\n".join(["any,header,at,all", " 7 ,-1.5,2024-02-29, note ", "8", *bad]))
     checked = read_typed_csv(spark, path, StructType.fromDDL("id long, pay decimal(6,2), since date, note string"))
     write_with_quarantine(checked, str(tmp_path / "pay"))
@@ -155,10 +180,27 @@ def test_an_incomplete_connection_is_rejected_without_showing_the_password(field
         ("SELECT a FROM t ORDER BY a LIMIT 5", False),
         ("SELECT rank() OVER (ORDER BY a) FROM t", False),
         ("SELECT 'ORDER BY a;'", False),
+        ("SELECT a FROM t ORDER BY LOWER(a)", True),
+        ("SELECT a FROM (SELECT TOP 5 a FROM t ORDER BY b) x ORDER /* by hand */ BY a", True),
+        ("SELECT TOP 1 a FROM t UNION SELECT a FROM u ORDER BY a", True),
+        ("SELECT '--', $$it's ($$, E'\\'(' FROM t ORDER BY t.offset", True),
+        ("SELECT a FROM t ORDER BY a OFFSET 5 ROWS", False),
     ],
 )
-def test_a_final_order_by_is_made_legal_in_a_subquery(statement, needs_offset):
-    assert as_subquery(f"{statement};\n") == statement + " OFFSET 0 ROWS" * needs_offset
+@pytest.mark.parametrize("end", ["", ";\n", "; -- user's note", "; /* end */", " -- sorted"])
+def test_a_final_order_by_is_made_legal_in_a_subquery(statement, needs_offset, end):
+    assert as_subquery(statement + end) == statement + " OFFSET 0 ROWS" * needs_offset
+
+
+@pytest.mark.parametrize(("db_type", "is_nested"), [("mssql", False), ("postgres", True)])
+def test_sql_server_gets_a_leading_with_outside_the_subquery(spark, monkeypatch, caplog, db_type, is_nested):
+    sent = []
+    monkeypatch.setattr(databases, "_scan", lambda _, *request: sent.append(request) or spark.range(1))
+    head, body = "WITH a AS (SELECT 1 AS n), b (n) AS (SELECT n FROM a) ", "SELECT n FROM b"
+    read_database(spark, Connection(db_type, **LOGIN).jdbc_options(), f"-- staff\n;{head}{body};")
+    ((options, statement),) = sent
+    assert (options.get("prepareQuery"), statement) == ((None, head + body) if is_nested else (head, body))
+    assert "no split column" in caplog.text
 
 
 @pytest.mark.parametrize("split", [None, Split('"id"', 3), Split('"since"', 3), Split('"pay"', 3)])
