@@ -12,9 +12,10 @@ from tieout.operators.incremental import Replica, StoredAudit
 from tieout.plans import clean_up, streams
 from tieout.plans.definitions import sql_definition
 from tieout.storage import files
-from tieout.storage.scratch import materialise, new_folder, shared_root, store
-from tieout.storage.tables import BatchTable, KeyedTable
+from tieout.storage.scratch import materialise, new_folder, shared_root, store, workspace
+from tieout.storage.tables import BatchTable
 from tieout.streaming.edits import LiveStatus
+from tieout.streaming.job import STATE_STORE
 from tieout.streaming.loads import DeadlineWatch
 
 CHANGES = "change_id long, changed_at timestamp_ntz, is_delete boolean, k string, v string"
@@ -37,6 +38,13 @@ def test_working_tables_go_when_the_application_ends_and_results_stay(spark, tab
     assert not is_due_for_removal(store(table("a int", (1,)), str(tmp_path / "result")))
 
 
+def test_a_workspace_goes_when_its_block_ends(spark, table):
+    with workspace(spark, "test") as keep:
+        (file,) = keep(table("a int", (1,))).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(AuditError, match="spark.checkpoint.dir"):
@@ -53,14 +61,6 @@ def test_a_batch_counts_once_and_only_when_complete(spark, table, tmp_path):
     assert bag(stored.read()) == bag([(1,), (3,)]) and rows_of(stored.read(through=4)) == [(1,)]
 
 
-def test_compacting_keeps_the_current_rows(spark, table, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path / "old"), "k string, v int", ["k"])
-    stored.upsert(0, table("k string, v int", ("a", 1), (None, 1)))
-    stored.upsert(1, table("k string, v int", (None, 2)))
-    compacted = stored.compact(str(tmp_path / "new"))
-    assert compacted.batches() == [1] and bag(compacted.read()) == bag([("a", 1), (None, 2)])
-
-
 def test_late_and_repeated_changes_do_not_disturb_a_replica(table, tmp_path):
     loaded = table("k string, v string", ("kept", "0"), ("edited", "0"), ("deleted", "0"))
     newer = table(CHANGES, (1, day(5), False, "edited", None), (2, day(5), True, "deleted", None))
@@ -134,8 +134,9 @@ def test_bounded_state_forgets_old_changes_but_drops_no_late_one(spark, table, t
         table(CHANGES, change).write.parquet(str(tmp_path / "inbox"), mode="append")
     feed = spark.readStream.schema(CHANGES).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
     job = LiveStatus(Sides(origin, feed, ["k"], ["v"]), "id", str(tmp_path / "job"), forget_after)
-    job.catch_up()
+    (query := job.start()).awaitTermination()
     assert rows_of(job.result()) == [("a", 1, 1, changes, "MATCH")]
+    assert "rocksdb" in query.lastProgress.json and "HDFSBacked" in spark.conf.get(STATE_STORE)
 
 
 @pytest.fixture

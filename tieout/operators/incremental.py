@@ -12,7 +12,7 @@ from tieout.operators.changes import CHANGE_ORDER, last_change, loaded_states, s
 from tieout.operators.compare import Sides
 from tieout.operators.joins import attach, drop_listed
 from tieout.operators.salting import salted_join
-from tieout.storage.tables import KeyedTable
+from tieout.storage.growing import KeyedTable
 
 # The starting rows are batch 0; number batches of changes from 1.
 LOAD_BATCH = 0

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tieout.operators.ranking import latest_per_key
 from tieout.storage import files
 
 BATCH = "batch"
@@ -54,7 +53,7 @@ class BatchTable:
         if self.has(batch):
             return
         name = f"{batch}_{uuid.uuid4().hex}"
-        rows.select(self.schema.names).to(self.schema).write.parquet(self._folder(name))
+        self._write(rows.select(self.schema.names).to(self.schema), self._folder(name))
         files.write_text(self.spark, f"{self.path}/_committed/{name}", "")
 
     def read(self, through: int | None = None) -> DataFrame:
@@ -65,9 +64,15 @@ class BatchTable:
         """The rows that one stored batch added."""
         return self.spark.read.schema(self.schema).parquet(self._committed_folders(batch)[batch])
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _numbered_rows(self, through: int | None) -> DataFrame:
+        stored = self._committed_folders()
+        return self._read_batches([stored[batch] for batch in stored if through is None or batch <= through])
+
+    def _read_batches(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema]).add(BATCH, "string")
-        folders = [folder for batch, folder in self._committed_folders().items() if through is None or batch <= through]
         if folders:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         else:
@@ -82,40 +87,5 @@ class BatchTable:
         return f"{self.path}/{BATCH}={name}"
 
 
-class KeyedTable(BatchTable):
-    """A table with one current row per key, merged on read.
-
-    The row with the greatest ``version`` columns is current; among equals, that of the latest batch.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        version: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.version = list(version)
-
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace the rows' keys."""
-        self.append(batch, rows)
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """The current row of every key, optionally as it stood after batch ``through``."""
-        current = latest_per_key(self._numbered_rows(through), self.keys, [*self.version, BATCH])
-        return current.select(self.schema.names)
-
-    def compact(self, path: str) -> KeyedTable:
-        """Copy the current rows to a new table that goes on from the same batch number."""
-        copy = KeyedTable(self.spark, path, self.schema, self.keys, self.version)
-        if batches := self.batches():
-            copy.upsert(batches[-1], self.read(through=batches[-1]))
-        return copy
-
-
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from tieout.functions.status import STATUS, first_that_holds
 from tieout.operators.changes import last_change, state_after, status_of_state, wanted_states
 from tieout.operators.compare import Sides
-from tieout.operators.joins import attach, flag_listed, keep_listed
+from tieout.operators.joins import attach, flag_listed
 from tieout.operators.repair import key_owners
-from tieout.storage.tables import BatchTable, KeyedTable
+from tieout.storage.growing import GrowingTable, KeyedTable
+from tieout.storage.tables import BatchTable
 from tieout.streaming.job import StreamingJob
 
 DRIFT_COUNTS = ("agreeing", "drifting", "deletes", "late_changes")
@@ -49,13 +50,13 @@ class LiveStatus(StreamingJob):
         )
         super().__init__(per_key, folder)
         owners = wanted_states(replace(sides, expected=key_owners(sides, row_id)), row_id)
-        self._owners = self.standing_table("owners", owners)
+        self._owners = self.standing_table("owners", owners, self._keys)
         schema = StructType([owners.schema[name] for name in (*self._keys, row_id)])
         schema.add("last_change_id", "long").add("changes", "long").add(STATUS, "string")
         self.statuses = KeyedTable(self.spark, f"{folder}/statuses", schema, self._keys)
 
     def process(self, batch: int, rows: DataFrame) -> None:
-        owned = attach(rows, keep_listed(self._owners, rows.select(self._keys)), self._keys)
+        owned = attach(rows, self._owners.rows_of(rows).dropna(subset=self._keys), self._keys)
         status = status_of_state(F.col("wanted"), F.col("last.state"))
         self.statuses.upsert(batch, owned.withColumns({"last_change_id": F.col("last.change_id"), STATUS: status}))
 
@@ -80,16 +81,16 @@ class HourlyDrift(StreamingJob):
         self._sides = sides
         self._patience = patience
         wanted = sides.expected.select(*sides.keys, sides.content(sides.expected).alias("state"))
-        self._wanted = self.standing_table("origin", wanted.dropna())
+        self._wanted = self.standing_table("origin", wanted.dropna(), sides.keys)
         self.late = BatchTable(self.spark, f"{folder}/late_changes", self.arrivals.schema)
-        counts = ", ".join(f"{name} long" for name in DRIFT_COUNTS)
-        self.hourly = BatchTable(self.spark, f"{folder}/hourly_counts", f"hour_start timestamp_ntz, {counts}")
+        schema = ", ".join(["hour_start timestamp_ntz", *(f"{name} long" for name in DRIFT_COUNTS)])
+        self.hourly = GrowingTable(self.spark, f"{folder}/hourly_counts", schema, ["hour_start"], condense=_per_hour)
 
     def process(self, batch: int, rows: DataFrame) -> None:
         is_late = F.col("received_at") > F.col("changed_at") + F.lit(self._patience)
         self.late.append(batch, rows.where(is_late))
 
-        wanted = keep_listed(self._wanted, rows.select(*self._sides.keys))
+        wanted = self._wanted.rows_of(rows)
         judged = flag_listed(rows.withColumn("state", state_after(self._sides, rows)), wanted, "agrees")
         kind = first_that_holds(
             {"late_changes": is_late, "deletes": F.col("is_delete"), "agreeing": F.col("agrees")}, "drifting"
@@ -100,4 +101,8 @@ class HourlyDrift(StreamingJob):
         self.hourly.append(batch, per_hour.agg(*[F.count_if(kind == name).alias(name) for name in DRIFT_COUNTS]))
 
     def result(self) -> DataFrame:
-        return self.hourly.read().groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in DRIFT_COUNTS])
+        return _per_hour(self.hourly.read())
+
+
+def _per_hour(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in DRIFT_COUNTS])

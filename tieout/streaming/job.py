@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.storage.growing import GrowingTable
 from tieout.storage.tables import BatchTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """A job can stop anywhere: made again on the same folder, it goes on without losing or doubling rows.
@@ -35,23 +44,19 @@ class StreamingJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"`` or, without one, until what has arrived is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self._stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._take)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self._stream.writeStream.outputMode(self.output_mode).foreachBatch(self._take).trigger(**trigger)
+        with _state_on_disk(self.spark):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
 
-    def standing_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` stored on first use, so that batches and restarts neither redo nor see them change."""
-        table = BatchTable(self.spark, f"{self.folder}/{name}", rows.schema)
+    def standing_table(self, name: str, rows: DataFrame, keys: Sequence[str]) -> GrowingTable:
+        """``rows`` stored by ``keys`` on first use, so that batches and restarts neither redo nor see them change."""
+        table = GrowingTable(self.spark, f"{self.folder}/{name}", rows.schema, keys)
         table.append(0, rows)
-        return table.read_batch(0)
+        return table
 
     def _take(self, rows: DataFrame, batch: int) -> None:
         """Store the batch first. Read back, it has a known size and its joins can adapt to skew."""
@@ -60,3 +65,20 @@ class StreamingJob(ABC):
             rows.write.format("noop").mode("append").save()
         self.arrivals.append(batch, rows)
         self.process(batch, self.arrivals.read_batch(batch))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Replace Spark's default state store for the queries started here: one entry per change outgrows any heap."""
+    is_on_heap = spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider")
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK if is_on_heap}
+    for name in before:
+        spark.conf.set(name, STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 from tieout.functions.status import MISSING, STATUS
 from tieout.operators.changes import status_of_state, wanted_states
 from tieout.operators.compare import Sides
-from tieout.operators.joins import attach, keep_listed
+from tieout.operators.joins import attach
 from tieout.operators.salting import salted_join
 from tieout.operators.timeline import nearest_value
-from tieout.storage.tables import BatchTable, KeyedTable
+from tieout.storage.growing import GrowingTable, KeyedTable
+from tieout.storage.tables import BatchTable
 from tieout.streaming.job import StreamingJob
 
 ON_TIME = "ON_TIME"
@@ -30,20 +31,19 @@ class LoadAudit(StreamingJob):
         self._row_id = row_id
         labels = [*self._keys, *sides.riders(sides.actual)]
         super().__init__(sides.actual.select(*labels, sides.content(sides.actual).alias("state")), folder)
-        self._origin = self.standing_table("origin", wanted_states(sides, row_id))
+        self._origin = self.standing_table("origin", wanted_states(sides, row_id), self._keys)
         self._partners = BatchTable(self.spark, f"{folder}/partners", self._origin.schema)
         fields = [self._origin.schema[row_id], *(self.arrivals.schema[name] for name in labels)]
         self.statuses = BatchTable(self.spark, f"{folder}/statuses", StructType(fields).add(STATUS, "string"))
 
     def process(self, batch: int, rows: DataFrame) -> None:
-        loaded_keys = rows.select(self._keys).distinct()
-        self._partners.append(batch, attach(self._origin, loaded_keys, self._keys, "left_semi"))
+        self._partners.append(batch, self._origin.rows_of(rows))
         paired = salted_join(rows, self._partners.read_batch(batch), self._keys, "left")
         self.statuses.append(batch, paired.withColumn(STATUS, status_of_state(F.col("wanted"), F.col("state"))))
 
     def result(self) -> DataFrame:
         """The full audit if the load ended now: all statuses so far, and the origin rows never paired."""
-        missing = self._origin.join(self._partners.read(), self._row_id, "left_anti").drop("wanted")
+        missing = self._origin.read().join(self._partners.read(), self._row_id, "left_anti").drop("wanted")
         return self.statuses.read().unionByName(missing.withColumn(STATUS, F.lit(MISSING)), allowMissingColumns=True)
 
 
@@ -70,15 +70,16 @@ class DeadlineWatch(StreamingJob):
         super().__init__(extracts.unionByName(loads, allowMissingColumns=True), folder)
         self._deadline = deadline
         self._clock_drift = clock_drift
-        self._translation = self.standing_table("translation", translation)
+        self._translation = self.standing_table("translation", translation, ["row_id"])
         fields = [self.arrivals.schema[name] for name in ("row_id", "key", "extracted_at", "loaded_at")]
-        self._events = BatchTable(self.spark, f"{folder}/events", StructType([*fields]).add("day", "date"))
+        dated = StructType([*fields]).add("day", "date")
+        self._events = GrowingTable(self.spark, f"{folder}/events", dated, ["key"], sort_by=["day"])
         judged = StructType([*fields]).add("verdict", "string")
         self.verdicts = KeyedTable(self.spark, f"{folder}/verdicts", judged, ["row_id"])
 
     def process(self, batch: int, rows: DataFrame) -> None:
         extracts = rows.where(F.col("extracted_at").isNotNull()).drop("key")
-        keys = self._translation.join(extracts, "row_id", "left_semi")
+        keys = self._translation.rows_of(extracts)
         events = extracts.join(keys, "row_id", "left").unionByName(rows.where(F.col("loaded_at").isNotNull()))
         self._events.append(batch, events.withColumn("day", F.coalesce("extracted_at", "loaded_at").cast("date")))
         self.verdicts.upsert(batch, self._judge(self._with_related_history(batch)))
@@ -104,7 +105,7 @@ class DeadlineWatch(StreamingJob):
 
         reach = (self._deadline + self._clock_drift).days + 1
         is_near = within(2 * reach) & (within(reach) | F.col("loaded_at").isNotNull())
-        return new.unionByName(keep_listed(self._events.read(through=batch - 1).where(is_near), new.select("key")))
+        return new.unionByName(self._events.rows_of(new.dropna(subset="key"), through=batch - 1).where(is_near))
 
     def _judge(self, events: DataFrame) -> DataFrame:
         """Each extract with its earliest timely load, found by an as-of lookup rather than by pairing."""

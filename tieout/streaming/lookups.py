@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tieout.mapping.spec import IdMap
-from tieout.operators.joins import keep_listed
 from tieout.operators.lookup import Lookup, dedupe_choices, merge_tallies, tally
-from tieout.storage.tables import BatchTable, KeyedTable
+from tieout.storage.growing import GrowingTable, KeyedTable
 from tieout.streaming.job import StreamingJob
 
 
@@ -21,12 +20,14 @@ class LiveTranslation(StreamingJob):
         entries = lookup.entries(idmap)
         super().__init__(entries, folder)
         tallies = tally(entries)
-        self._tallies = BatchTable(self.spark, f"{folder}/tallies", tallies.schema)
+        self._tallies = GrowingTable(
+            self.spark, f"{folder}/tallies", tallies.schema, ["source"], condense=merge_tallies
+        )
         self.translation = KeyedTable(self.spark, f"{folder}/translation", dedupe_choices(tallies).schema, ["source"])
 
     def process(self, batch: int, rows: DataFrame) -> None:
         self._tallies.append(batch, tally(rows))
-        changed = keep_listed(self._tallies.read(through=batch), self._tallies.read_batch(batch).select("source"))
+        changed = self._tallies.rows_of(self._tallies.read_batch(batch), through=batch)
         self.translation.upsert(batch, dedupe_choices(merge_tallies(changed)))
 
     def result(self) -> DataFrame:
