@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from tests.support import ask, bag, rows_of
 from tieout import AuditError, ColumnRule, Mapping, Reports, map_sides
-from tieout.functions.status import STATUS
+from tieout.functions.status import STATUS, STATUSES
 from tieout.plans import reports as report_jobs
-from tieout.sinks.html_pages import COLOURS, PAGE_BYTES, PAGE_ROWS, page_files, render_rows, write_pages
+from tieout.sinks import html_index
+from tieout.sinks.html_pages import COLOURS, PAGE_BYTES, PAGE_ROWS, Paging, render_rows, write_pages
 from tieout.sinks.snapshots import read_snapshot, write_snapshot
 
 STAMP = "20260102_030405"
 MAPPING = Mapping(ColumnRule("k", "k_expected", is_key=True), ColumnRule("v", "cost_actual"))
 
 # Made-up texts that a careless writer would trim, split, unescape or run.
-AWKWARD = [" a ", 'say "hi", \\', "two\nlines", "cr\rlf\r\n", "<script>&", "Муки", "\ttab", '\0",', "#", "\\N", '""']
+AWKWARD = [" a ", 'say "hi", \\', "two\nlines", "cr\rlf\r\n", "<script>&", "Муки", "\ta\fb", '\0",', "#", "\\N", '""']
 
 
 def read_whole(path):
@@ -55,7 +56,7 @@ def test_the_combined_report_is_in_key_order_and_loses_nothing(written):
 
 
 def test_every_html_file_is_whole_labelled_and_escaped(written):
-    files = [read_whole(file).strip() for file in Path(written.html_path).rglob("*.html")]
+    files = [read_whole(file).rstrip("\n") for file in Path(written.html_path).rglob("*.html")]
     assert len(files) >= 2
     for text in files:
         assert text.startswith("<!DOCTYPE html>") and text.endswith("</html>") and "<script>" not in text
@@ -92,7 +93,7 @@ def test_pages_are_bounded_in_rows_and_bytes_and_named_in_order(spark):
     note = F.repeat(F.lit("x"), F.when(F.col("id") % 100 < 20, 400).otherwise(1))
     detail = spark.range(0, 500, numPartitions=3).select("id", note.alias("note"), F.lit("other").alias(STATUS))
     pages = (
-        render_rows(detail, page_rows=30, page_bytes=1000)
+        render_rows(detail, Paging(rows=30, text_bytes=1000))
         .groupBy("_page", F.col("_colour").alias("colour"))
         .agg(F.count("*").alias("rows"), F.sum(F.length("note")).alias("size"), F.min("id").alias("first"))
         .orderBy("_page")
@@ -108,7 +109,7 @@ def test_a_long_report_is_written_as_whole_pages_in_order(spark, tmp_path):
     length = F.when(number < 2 * PAGE_ROWS, 1).when(number % PAGE_ROWS == PAGE_ROWS - 1, PAGE_BYTES + 1)
     note = F.repeat(F.lit("x"), length.otherwise(number % 7 * 300).cast("int"))
     detail = spark.range(0, size, numPartitions=3).select("id", note.alias("note"), F.lit("MATCH").alias(STATUS))
-    assert write_pages(detail, str(tmp_path / "report"), "Long", STAMP)["MATCH"] == size
+    assert write_pages(detail, ["id"], str(tmp_path / "report"), "Long", STAMP).counts["MATCH"] == size
 
     shown = []
     for file in sorted(tmp_path.glob("report/part-*.html")):
@@ -118,8 +119,7 @@ def test_a_long_report_is_written_as_whole_pages_in_order(spark, tmp_path):
         rows = re.findall(r"<tr style[^>]*><td>(\d+)</td><td>(x*)</td>", page)
         assert len(rows) <= PAGE_ROWS and sum(len(text) for _, text in rows[:-1]) <= PAGE_BYTES
         shown += [(int(row_id), file.name) for row_id, _ in rows]
-    located = render_rows(detail).join(page_files(spark, str(tmp_path / "report")), "_page")
-    assert shown == sorted((row_id, Path(path).name) for row_id, path in located.select("id", "_path").collect())
+    assert shown == sorted(rows_of(render_rows(detail).select("id", "_page")))
     assert len(shown) == size
 
 
@@ -144,6 +144,39 @@ def test_every_row_of_the_user_audit_is_on_the_page_that_is_named_for_it(spark,
     assert bag(on_pages) == bag((row.page, row.row_html) for row in rendered)
 
 
+@pytest.mark.parametrize("index_entries", [html_index.INDEX_ENTRIES, 3])
+def test_the_index_leads_to_even_pages_and_to_each_status(spark, messy_data, tmp_path, monkeypatch, index_entries):
+    monkeypatch.setattr(html_index, "INDEX_ENTRIES", index_entries)
+    pages = sorted(report_jobs.page_index(spark, messy_data, str(tmp_path), page_rows=20).collect())
+    order = f"person_id NULLS FIRST, list_position({list(STATUSES)}, {STATUS})"
+    audit = sorted(
+        ask(messy_data, f"SELECT row_number() OVER (ORDER BY {order}), person_id, {STATUS} FROM user_audit")
+    )
+    (folder,) = tmp_path.glob("users/report_*")
+    assert len(pages) == -(-len(audit) // 20) > 9
+    for number, page in enumerate(pages):
+        _, keys, statuses = zip(*audit[20 * number : 20 * number + 20])
+        assert page[:-1] == (number + 1, keys[0], keys[-1], *map(statuses.count, STATUSES))
+        assert tuple(re.findall(r"<td>([A-Z_]+)</td></tr>", read_whole(folder / page.page))) == statuses
+
+    def reached(file, anchor):
+        if file.startswith("part-"):
+            return [file]
+        section = read_whole(folder / file).partition(f'id="{anchor}"')[2].partition("</table>")[0]
+        links = re.findall(r'href="(.+?)#(\w+)"', section)
+        assert len(links) <= index_entries
+        return [page for link in links for page in reached(*link)]
+
+    assert reached("index.html", "all") == [page.page for page in pages]
+    for place, status in enumerate(STATUSES, 3):
+        assert f'href="index.html#{status}"' in read_whole(folder / "index.html")
+        assert reached("index.html", status) == [page.page for page in pages if page[place]]
+
+
+def test_an_empty_audit_has_no_pages(spark, empty_data):
+    assert rows_of(report_jobs.page_index(spark, empty_data)) == []
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_snapshot_reads_back_unchanged(spark, table, tmp_path, file_format):
     moment = datetime(2026, 3, 8, 2, 30, 0, 123456)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.functions.status import STATUS
 from tieout.operators.compare import map_sides
-from tieout.operators.joins import attach
 from tieout.operators.stacking import stack
-from tieout.sinks.html_pages import page_files, render_rows
+from tieout.sinks.html_pages import render_rows
 from tieout.sinks.reports import Reports, counts_by_status, report_detail, settled_rows
 from tieout.sinks.snapshots import FORMATS, new_stamp, read_snapshot, write_snapshot
 from tieout.sources.csv_files import read_written_csv
@@ -36,10 +36,16 @@ def combined_csv(spark: SparkSession, data_dir: str, output: str | None = None)
 def html(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every reconciled row as it is rendered, with the file of the HTML page that shows it."""
     reports, detail = _user_reports(spark, output), _user_detail(Tables(spark, data_dir))
-    reports.write_html(detail)
-    located = attach(render_rows(detail), page_files(spark, reports.html_path), ["_page"])
-    rendering = {"_colour": "colour", "_cells": "cells", "_html": "row_html", "_path": "page"}
-    return located.select("id", STATUS, *rendering).withColumnsRenamed(rendering)
+    reports.write_html(detail, USER_MAPPING.keys)
+    rendering = {"_colour": "colour", "_cells": "cells", "_html": "row_html"}
+    page = F.concat(F.lit(f"{reports.html_path}/"), "_page").alias("page")
+    return render_rows(detail).select("id", STATUS, *rendering, page).withColumnsRenamed(rendering)
+
+
+def page_index(spark: SparkSession, data_dir: str, output: str | None = None, page_rows: int = 1000) -> DataFrame:
+    """The index of an HTML report in pages of equal length: each page's key range, status counts and link."""
+    detail = _user_detail(Tables(spark, data_dir))
+    return _user_reports(spark, output).write_html(detail, USER_MAPPING.keys, page_rows=page_rows).pages
 
 
 def user_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,18 +7,21 @@ foot. A long row is followed by blank lines, so that it takes up as much of a pa
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from html import escape
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.headers import named
-from tieout.functions.status import EXTRA, MATCH, MISMATCH, MISSING, STATUS, STATUSES, first_that_holds
-from tieout.functions.text import escape_html, non_empty
+from tieout.functions.status import COUNT_OF, COUNTS, EXTRA, MATCH, MISMATCH, MISSING, STATUS, first_that_holds
+from tieout.functions.text import escape_html
 from tieout.operators.compare import HASH_ACTUAL, HASH_EXPECTED
+from tieout.sinks.html_index import ENTRY_COLUMNS, FOOT, header_row, index_body
 from tieout.storage import files
-from tieout.storage.scratch import materialise
+from tieout.storage.scratch import checkpoint
 from tieout.storage.tables import small_table
 
 # The background colour of each status.
@@ -32,13 +35,11 @@ MEANINGS = {
     EXTRA: "only in the destination",
 }
 
-# A page holds at most this many rows and, before its last row, at most this many bytes of their text.
 PAGE_ROWS = 2_000
 PAGE_BYTES = 2_000_000
 
-# Only the CSV writer lets files be called *.html. The quote that it puts around some lines is a form
-# feed, which HTML reads as white space.
-PAGE_FORMAT = {"extension": "html", "encoding": "UTF-8", "quote": "\f", "escape": "\f"}
+# A page's file, by the partition that it comes from and its number there.
+PAGE_NAME = "part-%06d-%06d.html"
 
 # The low bits of monotonically_increasing_id, which count the rows of one partition.
 ROW_IN_PARTITION = (1 << 33) - 1
@@ -49,84 +50,122 @@ STYLE = (
 )
 
 
+@dataclass(frozen=True)
+class Paging:
+    """A page holds at most ``rows`` rows and, before its last row, at most ``text_bytes`` of their text, if given."""
+
+    rows: int = PAGE_ROWS
+    text_bytes: int | None = PAGE_BYTES
+
+
+@dataclass(frozen=True)
+class HtmlReport:
+    """A written report: the rows per status in its legend, and its index with one row per page."""
+
+    counts: dict[str, int]
+    pages: DataFrame
+
+
 def status_colour(status: Column) -> Column:
     """The background colour of a row with this status."""
     return first_that_holds({colour: status == name for name, colour in COLOURS.items()}, OTHER_COLOUR)
 
 
-def render_rows(detail: DataFrame, page_rows: int = PAGE_ROWS, page_bytes: int = PAGE_BYTES) -> DataFrame:
-    """Each report row with its ``_colour``, escaped ``_cells``, table row ``_html`` and ``_page``.
+def render_rows(detail: DataFrame, paging: Paging = Paging()) -> DataFrame:
+    """Each report row with its ``_colour``, escaped ``_cells``, table row ``_html`` and the name of its ``_page``.
 
     Pages follow the order of ``detail``, which must be checkpointed so that every reading sees the same.
     """
-    return _with_markup(_as_lines(detail, page_rows, page_bytes).where("_is_row"), _shown_columns(detail))
+    rows = _with_markup(_as_lines(detail, paging).where("_is_row"), _shown_columns(detail))
+    return rows.withColumn("_page", F.format_string(PAGE_NAME, "_part", "_number"))
+
+
+def in_whole_pages(detail: DataFrame, page_rows: int) -> DataFrame:
+    """``detail`` dealt out anew so that, paged by rows alone, only its very last page is short. Costs a shuffle."""
+    numbered = detail.withColumns({"_part": F.spark_partition_id(), "_line": _row_in_partition()})
+    sizes = dict(sorted(numbered.groupBy("_part").count().collect()))
+    starts = _per_part(detail.sparkSession, sizes, "_before", accumulate(sizes.values(), initial=0))
+    placed = numbered.join(starts, "_part").withColumn("_line", F.col("_before") + F.col("_line"))
+    paged = placed.repartitionByRange(F.floor(F.col("_line") / page_rows)).sortWithinPartitions("_line")
+    return checkpoint(paged.select(*map(named, detail.columns)))
 
 
 def write_pages(
     detail: DataFrame,
+    keys: Sequence[str],
     path: str,
     label: str,
     stamp: str,
+    *,
     counts: dict[str, int] | None = None,
+    paging: Paging = Paging(),
     mode: str = "errorifexists",
-) -> dict[str, int]:
-    """Write the pages of ``render_rows`` as ``part-*.html``, and the legend alone as ``index.html``.
+) -> HtmlReport:
+    """Write the pages of ``render_rows``, and an ``index.html`` with the legend that leads to them.
 
-    Returns the rows per status that the legend shows: ``counts`` if given, and otherwise those of ``detail``.
+    The legend shows ``counts`` if they are given, and otherwise the rows per status of ``detail``.
     """
-    spark, shown = detail.sparkSession, _shown_columns(detail)
-    lines = _as_lines(detail, PAGE_ROWS, PAGE_BYTES)
-    per_status = [F.count_if(F.col("_is_row") & (F.col(STATUS) == status)).alias(status) for status in STATUSES]
+    spark, shown, lines = detail.sparkSession, _shown_columns(detail), _as_lines(detail, paging)
+    pages = checkpoint(_page_contents(lines, keys))
     # One row per partition, however large the report is.
-    parts = lines.groupBy("_part").agg(F.max("_line").alias("_last_line"), *per_status).collect()
-    counts = counts or {status: sum(part[status] for part in parts) for status in STATUSES}
+    per_part = [F.max("_line").alias("last_line"), *[F.sum(name).alias(name) for name in COUNTS]]
+    parts = {part[0]: part for part in sorted(pages.groupBy("_part").agg(*per_part).collect())}
+    counts = counts or {status: sum(part[name] for part in parts.values()) for status, name in COUNT_OF.items()}
     overview = _overview(label, stamp, counts)
 
+    pages_before = list(accumulate((part.last_line // paging.rows + 1 for part in parts.values()), initial=0))
+    links = {"page_no": F.col("_before") + F.col("_number") + 1, "page": F.format_string(PAGE_NAME, "_part", "_number")}
+    entries = pages.join(_per_part(spark, parts, "_before", pages_before), "_part").withColumns(links)
+    entries = entries.select(*ENTRY_COLUMNS)
+
+    place = F.col("_line") % paging.rows
+    text = F.concat_ws(
+        "\n",
+        F.when(place == 0, f"{overview}<table>\n{header_row([*shown, STATUS])}"),
+        F.when(F.col("_is_row"), F.col("_html")),
+        F.when((place == paging.rows - 1) | (F.col("_line") == F.col("_last_line")), f"</table>\n{FOOT}"),
+    )
+    last_lines = _per_part(spark, parts, "_last_line", (part.last_line for part in parts.values()))
     if parts:
-        last_lines = small_table(spark, [part[:2] for part in parts], "_part int, _last_line long")
-        place = F.col("_line") % PAGE_ROWS
-        ends_page = (place == PAGE_ROWS - 1) | (F.col("_line") == F.col("_last_line"))
-        text = F.concat_ws(
-            "\n",
-            F.when(place == 0, f"{overview}<table>\n{_header_row([*shown, STATUS])}"),
-            F.when(F.col("_is_row"), F.col("_html")),
-            F.when(ends_page, "</table>\n</body></html>"),
-        )
-        pages = _with_markup(lines.join(F.broadcast(last_lines), "_part"), shown).select(non_empty(text).alias("text"))
-        pages.write.options(**PAGE_FORMAT, maxRecordsPerFile=PAGE_ROWS).csv(path, mode=mode)
-
-    pointer = "<p>The rows are in the <code>part-</code> pages beside this one, in order of their key.</p>"
-    index = f"{overview}{pointer if parts else ''}\n</body></html>\n"
-    files.write_text(spark, f"{path}/index.html", index, replace=mode == "overwrite")
-    return counts
+        texts = _with_markup(lines.join(last_lines, "_part"), shown).select(text)
+        texts.write.option("maxRecordsPerFile", paging.rows).mode(mode).text(path)
+        written = files.text_parts(spark, path)
+        files.move_all(spark, {file: f"{path}/{PAGE_NAME % page}" for page, file in written.items()})
 
-
-def page_files(spark: SparkSession, path: str) -> DataFrame:
-    """``_page, _path`` of a written report's pages. Their content is not read."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "part-*.html").load(path)
-    part, number = (F.regexp_extract("path", r"/part-(\d+)-[^/]+-c(\d+)\.html\z", group) for group in (1, 2))
-    # Stored, or Spark would take the list for as large as the pages.
-    return materialise(listing.select(_page(part, number), F.col("path").alias("_path")), "pages")
+    index = f"{overview}{index_body(entries, pages_before[-1], path, overview)}{FOOT}\n"
+    files.write_text(spark, f"{path}/index.html", index, replace=mode == "overwrite")
+    return HtmlReport(counts, entries)
 
 
-def _as_lines(detail: DataFrame, page_rows: int, page_bytes: int) -> DataFrame:
-    """The rows and the blank lines after long ones, each with its ``_part``, ``_line`` and ``_page``."""
+def _as_lines(detail: DataFrame, paging: Paging) -> DataFrame:
+    """The rows and the blank lines after long ones, each with its ``_part``, ``_line`` and page ``_number``."""
     shown = [named(name) for name in _shown_columns(detail)]
     size = F.octet_length(F.concat_ws("", *[value.cast("string") for value in shown]))
-    blanks = F.floor(size / (page_bytes / page_rows))
+    blanks = F.floor(size / (paging.text_bytes / paging.rows)) if paging.text_bytes else F.lit(0)
     lines = detail.select(*shown, STATUS, F.explode(F.sequence(F.lit(0), blanks)).alias("_blank"))
     numbered = lines.withColumns(
-        {
-            "_is_row": F.col("_blank") == 0,
-            "_part": F.spark_partition_id(),
-            "_line": F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION),
-        }
+        {"_is_row": F.col("_blank") == 0, "_part": F.spark_partition_id(), "_line": _row_in_partition()}
+    )
+    return numbered.withColumn("_number", F.floor(F.col("_line") / paging.rows))
+
+
+def _page_contents(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    key = named(keys[0]).cast("string") if len(keys) == 1 else F.concat_ws(", ", *map(named, keys))
+    row_line = F.when(F.col("_is_row"), F.col("_line"))
+    return lines.groupBy("_part", "_number").agg(
+        F.max("_line").alias("_line"),
+        F.min_by(key, row_line).alias("first_key"),
+        F.max_by(key, row_line).alias("last_key"),
+        *[F.count_if(F.col("_is_row") & (F.col(STATUS) == status)).alias(name) for status, name in COUNT_OF.items()],
     )
-    return numbered.select("*", _page(F.col("_part"), F.floor(F.col("_line") / page_rows)))
 
 
-def _page(part: Column, number: Column) -> Column:
-    return F.struct(part.cast("int").alias("part"), number.cast("int").alias("number")).alias("_page")
+def _row_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
+
+
+def _per_part(spark: SparkSession, parts: Iterable[int], name: str, values: Iterable[int]) -> DataFrame:
+    return F.broadcast(small_table(spark, zip(parts, values), f"_part int, {name} long"))
 
 
 def _with_markup(lines: DataFrame, shown: Sequence[str]) -> DataFrame:
@@ -148,15 +187,12 @@ def _shown_columns(detail: DataFrame) -> list[str]:
 
 def _overview(label: str, stamp: str, counts: Mapping[str, int]) -> str:
     legend = "\n".join(
-        f'<tr><th style="background:{colour}">{status}</th><td>{MEANINGS[status]}</td><td>{counts[status]}</td></tr>'
+        f'<tr><th style="background:{colour}"><a href="index.html#{status}">{status}</a></th>'
+        f"<td>{MEANINGS[status]}</td><td>{counts[status]}</td></tr>"
         for status, colour in COLOURS.items()
     )
     return (
         f'<!DOCTYPE html>\n<html lang="en"><head><meta charset="utf-8"><title>{escape(label)}</title>'
         f"<style>{STYLE}</style></head><body>\n<h1>{escape(label)}</h1>\n<p>Run {escape(stamp)}</p>\n"
-        f"<table>\n{_header_row(['Status', 'Meaning', 'Rows'])}\n{legend}\n</table>\n"
+        f"<table>\n{header_row(['Status', 'Meaning', 'Rows'])}\n{legend}\n</table>\n"
     )
-
-
-def _header_row(names: Sequence[str]) -> str:
-    return "<tr>" + "".join(f"<th>{escape(name)}</th>" for name in names) + "</tr>"

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.headers import named
-from tieout.functions.status import COUNT_OF, STATUS, STATUSES
+from tieout.functions.status import COUNT_OF, STATUS, STATUSES, status_order
 from tieout.operators.compare import ACTUAL, HASH_ACTUAL, HASH_EXPECTED, Sides, classify, with_hashes
 from tieout.operators.counting import count_by_key
 from tieout.operators.differences import discrepancies
 from tieout.operators.salting import spread
 from tieout.operators.scoring import total_counts
-from tieout.sinks.html_pages import write_pages
+from tieout.session import concurrently
+from tieout.sinks.html_pages import HtmlReport, Paging, in_whole_pages, write_pages
 from tieout.sources.csv_files import DIALECT, read_written_csv
 from tieout.storage import files
-from tieout.storage.scratch import checkpoint
+from tieout.storage.scratch import checkpoint, workspace
 
 
 def settled_rows(sides: Sides, *, faults_only: bool = False) -> DataFrame:
-    """The reconciled rows in order of their keys as text, computed once so that every report shows the same."""
+    """The reconciled rows in order of their keys as text and then their status, computed once for all reports."""
     rows = discrepancies(sides) if faults_only else classify(sides)
-    # Without a tie-breaker, the sort would have to keep all rows of a hot key in one partition.
-    ordered = rows.withColumn("_tie_breaker", spread(rows)).orderBy(*map(named, sides.keys), "_tie_breaker")
-    return with_hashes(checkpoint(ordered.drop("_tie_breaker")), sides)
+    # A sort reads its input twice, first for its bounds, so the join's result is stored before it.
+    with workspace(rows.sparkSession, "unsorted") as store:
+        # Without a tie-breaker, the sort would have to keep all rows of a hot key in one partition.
+        stored = store(rows.withColumn("_tie_breaker", spread(rows)))
+        ordered = stored.orderBy(*map(named, sides.keys), status_order(), "_tie_breaker")
+        return with_hashes(checkpoint(ordered.drop("_tie_breaker")), sides)
 
 
 def report_detail(reconciled: DataFrame, sides: Sides) -> DataFrame:
@@ -78,10 +82,13 @@ class Reports:
         """
         rows = settled_rows(sides, faults_only=faults_only)
         detail = report_detail(rows, sides)
-        self.write_combined(detail)
-        counts = self.write_html(detail, counts_by_status(sides) if faults_only else None)
-        self.write_summary(counts)
-        return rows, counts
+        _, html = concurrently(
+            self.spark,
+            lambda: self.write_combined(detail),
+            lambda: self.write_html(detail, sides.keys, counts_by_status(sides) if faults_only else None),
+        )
+        self.write_summary(html.counts)
+        return rows, html.counts
 
     def write_summary(self, counts: Mapping[str, int]) -> None:
         """One line for each status that has rows, in reporting order."""
@@ -92,10 +99,19 @@ class Reports:
         """The rows as CSV, in parts whose names keep the order of ``detail``."""
         detail.write.options(**DIALECT).csv(self.combined_path, mode=self._mode)
 
-    def write_html(self, detail: DataFrame, counts: dict[str, int] | None = None) -> dict[str, int]:
-        """The rows in their status colours, in pages. Returns the legend's ``counts``, by default the rows' own."""
-        label = self.label or self.folder.rstrip("/").rpartition("/")[2]
-        return write_pages(detail, self.html_path, label, self.stamp, counts, self._mode)
+    def write_html(
+        self, detail: DataFrame, keys: Sequence[str], counts: dict[str, int] | None = None, page_rows: int | None = None
+    ) -> HtmlReport:
+        """The rows in their status colours, in indexed pages. The legend shows ``counts``, by default the rows' own.
+
+        Pages are bounded in rows and bytes. Given ``page_rows``, all but the last have exactly that many instead.
+        """
+        label, paging = self.label or self.folder.rstrip("/").rpartition("/")[2], Paging()
+        if page_rows:
+            detail, paging = in_whole_pages(detail, page_rows), Paging(page_rows, text_bytes=None)
+        return write_pages(
+            detail, keys, self.html_path, label, self.stamp, counts=counts, paging=paging, mode=self._mode
+        )
 
     def read_summary(self) -> DataFrame:
         """The summary's rows, with their ``line_no`` below the header."""
