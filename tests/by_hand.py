@@ -68,6 +68,8 @@ class CatalogueAudit:
         self.database = database(folder)
         self.unusable_mappings = unusable_mappings
         self.unconnected_datasets = unconnected_datasets
+        # What the latest run saw in each audited dataset.
+        self.failing_keys, self.events = {}, {}
 
     def local(self):
         return self._run(("LOCAL", "CSV"), self._export)
@@ -92,9 +94,14 @@ class CatalogueAudit:
             raise Unusable
         lookup_file = (dataset["lookup_file"] or "").strip()
         lookup = read(lookup_file) if lookup_file else ([], [])
-        expected = _conform(*read(dataset["origin_query_file"]), rules, "source_column", "SOURCE", lookup)
-        actual = _conform(*read(dataset["destination_query_file"]), rules, "target_column", "TARGET", lookup)
-        return scorecard(row[-1] for row in statuses(expected, actual))
+        sides = {
+            "origin": (*read(dataset["origin_query_file"]), rules, "source_column", "SOURCE", lookup),
+            "destination": (*read(dataset["destination_query_file"]), rules, "target_column", "TARGET", lookup),
+        }
+        rows = statuses(*(_conform(*side) for side in sides.values()))
+        self.failing_keys[dataset["ord"]] = {row[0] for row in rows if row[-1] in ("MISMATCH", "MISSING_IN_DEST")}
+        self.events[dataset["ord"]] = [event for name, side in sides.items() for event in _events(name, *side[1:])]
+        return scorecard(row[-1] for row in rows)
 
     def _export(self, name):
         texts = self.database.execute("SELECT csv_text FROM local_file WHERE file_name = ? ORDER BY record_no", [name])
@@ -132,6 +139,17 @@ def _conform(header, rows, rules, name_field, side, lookup):
     return [tuple(tuple(apply(row.get(name)) for name, apply in part) for part in (keys, values)) for row in rows]
 
 
+def _events(side_name, rows, rules, name_field, side, lookup):
+    yield "loaded", side_name, None, len(rows), None
+    for rule in rules:
+        if rule["rule"] == "idmap" and rule["apply_on"] in (side, "BOTH"):
+            translate = _rule_function(rule, side, lookup)
+            lost = [text for row in rows if translate(text := row.get(rule[name_field].lower())) is None]
+            examples = list(dict.fromkeys(text.strip() for text in lost if text is not None))[:5]
+            if lost:
+                yield "unmapped", side_name, rule["target_column"], len(lost), examples
+
+
 def _rule_function(rule, side, lookup):
     if rule["apply_on"] not in (side, "BOTH"):
         folds = rule["rule"] == "strip_prefix" and side == "SOURCE"

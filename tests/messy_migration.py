@@ -117,6 +117,8 @@ def write_tables(template, folder, seed):
         "person_change": changes + changes[::7],
         "group_setting": [group_setting(number) for number in range(90)],
         "id_lookup": [entry(number) for number in range(-20, 160)],
+        "person_reload": [person() for _ in range(160)],
+        "group_setting_reload": [group_setting(number) for number in range(90)],
     }
     for name in ("run_control", "column_mapping", "local_file"):
         tables[name] = [tuple(row.values()) for row in pq.read_table(template / f"{name}.parquet").to_pylist()]

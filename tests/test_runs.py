@@ -1,5 +1,6 @@
 """Catalogue runs: their figures, their isolation of errors, restarts, publishing and the command line."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,10 @@ from tieout.plans.definitions import sql_definition
 from tieout.plans.index import all_jobs
 from tieout.runs.catalogue import Mode
 from tieout.runs.project import open_project
+from tieout.sources.control import MAX_ROWS_SETTING
 from tieout.sources.databases import Connection
 from tieout.storage.tables import BatchTable
+from tieout.workforce.datasets import DATASETS
 
 STAMP = "20260102_030405"
 
@@ -125,6 +128,109 @@ def test_dataset_scorecards_count_what_the_row_level_audits_list(spark, messy_da
         assert tuple(figures) == scorecard(row[-1] for row in stated(messy_data, getattr(reconciliations, name)))
 
 
+def test_the_log_holds_each_datasets_events(spark, messy_data):
+    audit = by_hand(messy_data)
+    has_point = {row[0]: row[-1] > 0 for row in stated(messy_data, setup_checks.publishing_targets)}
+    expected = []
+    for ord_, figures in audit.local().items():
+        end = "published" if has_point[ord_] else "skipped"
+        events = [*audit.events[ord_], (end, None, None, figures[5], None)] if figures else [("error", *[None] * 4)]
+        expected += [(ord_, *event) for event in events]
+    logged = runs.run_log(spark, messy_data).collect()
+    assert bag((row.ord, *row[2:7]) for row in logged) == bag(expected)
+    for row in logged:
+        assert (row.duration_ms is not None) == (row.event in ("published", "skipped"))
+        assert "Traceback" in row.detail if row.event == "error" else row.detail is None
+
+
+def test_two_runs_are_compared_by_their_failing_keys(spark, messy_data, tmp_path):
+    first, second = by_hand(messy_data), by_hand(messy_data)
+    for name in ("person", "group_setting"):
+        second.database.sql(f"CREATE OR REPLACE VIEW {name} AS FROM {name}_reload")
+    before, after = first.live(), second.live()
+    compared = {row.ord: row for row in runs.reload_comparison(spark, messy_data, str(tmp_path)).collect()}
+    assert set(compared) == set(before)
+    written = spark.read.parquet(str(*tmp_path.glob("changed_keys_*"))).collect()
+    trends = {(True, True): "mixed", (True, False): "improved", (False, True): "regressed", (False, False): "unchanged"}
+    for ord_, row in compared.items():
+        if before[ord_] is None:
+            assert row[2:] == (*[None] * 7, "error")
+            continue
+        old, new = first.failing_keys[ord_], second.failing_keys[ord_]
+        verdicts = (before[ord_][0], after[ord_][0], before[ord_][-1], after[ord_][-1])
+        trend = trends[bool(old - new), bool(new - old)]
+        assert row[2:] == (*verdicts, len(old - new), len(new - old), len(old & new), trend)
+        assert {tuple(key.key) for key in written if (key.ord, key.change) == (ord_, "broken")} == new - old
+
+    swapped = [str(folder) for folder in sorted(tmp_path.glob("runs/live_*"))]
+    assert cli.main(["compare", *swapped, "--output", str(tmp_path / "swapped")]) == 0
+    result = spark.read.parquet(str(tmp_path / "swapped/result")).select("ord", "keys_fixed", "keys_broken")
+    assert bag(result) == bag((row.ord, row.keys_broken, row.keys_fixed) for row in compared.values())
+
+
+@pytest.mark.parametrize("data", ["small_data", "messy_data"])
+def test_a_company_is_signed_off_on_the_rows_of_all_its_datasets(spark, request, data):
+    folder = request.getfixturevalue(data)
+    tables, found = database(folder), defaultdict(list)
+    company_of = dict(tables.sql("SELECT id::TEXT, group_id FROM org_unit").fetchall())
+    for dataset in DATASETS:
+        audit = tables.sql(sql_definition(getattr(reconciliations, dataset.name)))
+        for row in (dict(zip(audit.columns, row)) for row in audit.fetchall() if row[-1] != "EXTRA_IN_DEST"):
+            unit = row.get("_origin_org_unit_id") or row.get("_origin_origin_site_id")
+            group = row.get("_origin_origin_group_id")
+            found[int(group) if group else company_of.get(unit)].append((dataset.name, row["reconciliation_status"]))
+    expected = []
+    for company, rows in found.items():
+        blocking = sorted({name for name, status in rows if status != "MATCH"})
+        expected.append((company, *scorecard(status for _, status in rows)[:4], blocking))
+    assert bag(reconciliations.company_signoff(spark, folder)) == bag(expected)
+
+
+def test_a_dataset_hit_by_a_passing_fault_is_redone_on_resume(open_local, project, monkeypatch):
+    (project / "exports/absent.csv").write_text("id,name")
+    write_html = Reports.write_html
+
+    def fail_for_one_dataset(reports, *arguments):
+        if reports.folder.endswith("2_staff"):
+            raise OSError("the store is away")
+        return write_html(reports, *arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Reports, "write_html", fail_for_one_dataset)
+        (run := open_local()).execute(publisher := run.publisher())
+    assert [dataset.ord for dataset in run.unfinished()] == [2] and run.conclude() == 1
+    assert publisher.state.read().first().state == "InProgress"
+
+    (run := open_local()).execute(publisher := run.publisher())
+    assert bag(run.results().select("ord", "attempt", "error")) == bag([(2, 2, None), (3, 1, None), (4, 1, None)])
+    assert run.conclude() == 0 and publisher.state.read().first().state == "Completed"
+    assert len(list(project.glob("out/reports/2_staff/[!.]*"))) == 3
+    summary = Path(run.folder, "summary_2.txt").read_text()
+    assert "3 origin and 2 destination rows" in summary and " s, published" in summary and " s, skipped" in summary
+    assert "1 origin rows got no id from the lookup, for example ['3']" in summary
+
+
+def test_a_bad_port_fails_only_the_datasets_on_its_connection(spark, project, embedded_database, monkeypatch):
+    monkeypatch.setattr(Connection, "jdbc_options", lambda _: embedded_database)
+    header, sound = PROJECT["connections.csv"].splitlines()
+    (project / "connections.csv").write_text(f"{header},port\n{sound}, 5432\nnew_{sound},tbd\nunused_{sound},tbd")
+    (project / "test_points.csv").write_text("point_id,testcase_id,title\ntbd,1,live")
+    catalogue = PROJECT["catalogue.csv"].replace("leak.sql,maps/same.csv,,hr", "staff.sql,maps/same.csv,,new_hr")
+    (project / "catalogue.csv").write_text(catalogue)
+    run = open_project(spark, str(project), Mode.LIVE, str(project / "out"))
+    run.execute(run.publisher())
+    errors = dict(run.results().select("dataset_name", "error").collect())
+    assert errors["live"] is None and "'tbd'" in errors["leaky"]
+
+
+def test_a_test_run_that_could_not_be_opened_is_not_completed(open_local, settings):
+    publisher = open_local().publisher()
+    settings({MAX_ROWS_SETTING: "1"})
+    publisher.open()
+    publisher.complete()
+    assert publisher.state.read().first().state == "InProgress"
+
+
 def test_a_restart_redoes_half_written_reports_and_no_others(open_local, project, monkeypatch):
     open_local().execute(stop_after=1)
     finished = files_below(project / "out/reports/2_staff")
@@ -181,6 +287,17 @@ def test_csv_cells_compare_as_written_unless_types_are_inferred(spark, project,
     assert verdict in caplog.text
 
 
+@pytest.mark.parametrize(("markers", "verdict"), [(["-"], "Failed at 0.0%"), ([], "Passed at 100.0%")])
+def test_null_markers_equal_empty_cells_in_a_local_run(spark, project, caplog, markers, verdict):
+    header = PROJECT["catalogue.csv"].splitlines()[0]
+    (project / "catalogue.csv").write_text(f"{header}\nLOCAL,badges,old.csv,new.csv,maps/same.csv")
+    (project / "exports/old.csv").write_text("id\nNULL")
+    (project / "exports/new.csv").write_text('id\n""')
+    folders = ["--project", str(project), "--output", str(project / "out")]
+    assert cli.main(["audit", *folders, "--local", "--skip-publish", "--null-markers", *markers]) == 0
+    assert verdict in caplog.text
+
+
 def test_a_dry_run_names_faulty_setups_and_writes_nothing(spark, project, caplog):
     (project / "connections.csv").write_text(PROJECT["connections.csv"].replace("auditor", ""))
     command = ["audit", "--project", str(project), "--output", str(project / "out"), "--dry-run"]
@@ -206,6 +323,7 @@ def test_a_database_run_never_shows_a_password(spark, project, embedded_database
     assert (results["live"].outcome, results["live"].matches, results["live"].extra) == ("Passed", 2, 1)
     assert "maps/absent.csv" in results["unmapped"].error
     assert "***" in results["leaky"].error and "MADE_UP_SECRET" not in results["leaky"].error + caplog.text
+    assert "MADE_UP_SECRET" not in str(run.record.log().collect() + run.results().collect())
 
 
 def test_the_exit_code_reports_errors_but_not_mismatches(spark, project, caplog):

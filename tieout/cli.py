@@ -12,9 +12,14 @@ from tieout.errors import AuditError
 from tieout.plans.index import all_jobs, purpose, writes_files
 from tieout.runs.audit import AuditRun
 from tieout.runs.catalogue import Mode, setup_problems
+from tieout.runs.comparison import compare_runs
 from tieout.runs.project import open_project
 from tieout.runs.publishing import DEFAULT_BATCH, DEFAULT_ENVIRONMENT
+from tieout.runs.record import RunRecord
 from tieout.session import build_session
+from tieout.sources.control import control_rows
+from tieout.sources.csv_files import COMMON_NULL_MARKERS
+from tieout.storage.scratch import store
 from tieout.workforce.runs import open_run
 from tieout.workforce.tables import Tables
 
@@ -52,11 +57,23 @@ def _audit(options: argparse.Namespace) -> int:
 
 def _open_run(options: argparse.Namespace) -> AuditRun:
     spark, mode = _session(), Mode.LOCAL if options.local else Mode.LIVE
+    markers = COMMON_NULL_MARKERS if options.null_markers == [] else options.null_markers or ()
     if options.project:
-        return open_project(spark, options.project, mode, options.output, options.resume, infer_types=options.typed)
+        reading = {"infer_types": options.typed, "null_markers": markers}
+        return open_project(spark, options.project, mode, options.output, options.resume, **reading)
     if options.typed:
         raise AuditError("--typed applies only to the CSV files of a --project")
-    return open_run(Tables(spark, options.tables), mode, options.output, options.resume)
+    return open_run(Tables(spark, options.tables), mode, options.output, options.resume, null_markers=markers)
+
+
+def _compare(options: argparse.Namespace) -> int:
+    runs = [RunRecord(_session(), folder) for folder in (options.before, options.after)]
+    if empty := [run.folder for run in runs if not run.results.batches()]:
+        raise AuditError(f"There are no results of a run in {empty[0]}")
+    trends = store(compare_runs(*runs, f"{options.output}/changed_keys"), f"{options.output}/result")
+    for row in sorted(control_rows(trends)):
+        log.info("%s: %s (%s keys fixed, %s broken)", row.dataset_name, row.trend, row.keys_fixed, row.keys_broken)
+    return 0
 
 
 def _list_jobs(_: argparse.Namespace) -> int:
@@ -92,12 +109,21 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--local", action="store_true", help="audit the CSV exports instead of the databases")
     audit.add_argument("--dry-run", action="store_true", help="only check the mappings and connection settings")
     audit.add_argument("--typed", action="store_true", help="infer CSV column types, so that 007 equals 7")
+    audit.add_argument(
+        "--null-markers", nargs="*", metavar="TEXT", help="CSV cells that count as missing; alone, the common ones"
+    )
     audit.add_argument("--faults-only", action="store_true", help="count matching rows, but do not list them")
     audit.add_argument("--resume", metavar="STAMP", help="finish the stopped run that has this stamp")
     audit.add_argument("--skip-publish", action="store_true", help="write reports, but no test results")
     audit.add_argument("--batch", default=DEFAULT_BATCH, help="first part of the published run's name")
     audit.add_argument("--environment", default=DEFAULT_ENVIRONMENT, help="second part of the published run's name")
 
+    compare = commands.add_parser("compare", help="show which keys were fixed and broken between two runs")
+    compare.set_defaults(command=_compare)
+    compare.add_argument("before", help="the earlier run's folder, such as OUT/runs/live_20260601_120000")
+    compare.add_argument("after", help="the later run's folder")
+    compare.add_argument("--output", metavar="FOLDER", required=True, help="a new folder for the result and the keys")
+
     commands.add_parser("jobs", help="list the ready-made jobs and what each is for").set_defaults(command=_list_jobs)
 
     job = commands.add_parser("job", help="run one ready-made job and store its result as Parquet")

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 from tieout.errors import TranslationError
 from tieout.functions.canonical import column_text
 from tieout.functions.headers import find_column, named, require_distinct_names
-from tieout.functions.text import non_blank
+from tieout.functions.text import non_blank, strip
 from tieout.mapping.spec import Dedupe, IdMap
 from tieout.operators.joins import attach, flag_listed
 from tieout.storage.scratch import materialise, once_per_key
@@ -89,6 +89,13 @@ class Lookup:
             F.sort_array(F.collect_list("example"))["value"].alias("first_values"),
         )
 
+    def first_unmapped(self, rows: DataFrame, column: str, idmap: IdMap, order_by: str) -> list[str]:
+        """The first few distinct values of ``column``, stripped, that ``translate`` leaves without a result."""
+        values = rows.select(named(column).alias("value"), named(order_by).alias("place")).dropna(subset="value")
+        offending = self.translate(values, "value", idmap, into="result").where(F.isnull("result"))
+        first_seen = offending.groupBy(strip(column_text(values, "value"))).agg(F.min("place").alias("first"))
+        return [row[0] for row in first_seen.orderBy("first").limit(UNMAPPED_EXAMPLES).collect()]
+
     def _column(self, name: str) -> str:
         found = find_column(self.table, name)
         if found is None:

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,14 @@ log = logging.getLogger(__name__)
 
 
 def open_project(
-    spark: SparkSession, folder: str, mode: Mode, output: str, stamp: str | None = None, *, infer_types: bool = False
+    spark: SparkSession,
+    folder: str,
+    mode: Mode,
+    output: str,
+    stamp: str | None = None,
+    *,
+    infer_types: bool = False,
+    null_markers: Sequence[str] = (),
 ) -> AuditRun:
     """A new run of the project in ``folder`` or, given its ``stamp``, an earlier one."""
     catalogue = _table(spark, read_sheet(spark, f"{folder}/catalogue.csv", *CATALOGUE), *CATALOGUE)
@@ -57,10 +65,12 @@ def open_project(
     sheets = ControlSheets(
         catalogue,
         _mappings(spark, folder, {dataset.mapping_file for dataset in enabled_datasets(catalogue, mode)}),
-        registry.withColumn("port", F.col("port").cast("int")),
-        test_points.withColumn("point_id", F.col("point_id").cast("long")),
+        registry,
+        test_points.withColumn("point_id", F.col("point_id").try_cast("long")).dropna(subset="point_id"),
+    )
+    inputs = exports = CsvInputs.in_folder(
+        spark, f"{folder}/exports", infer_types=infer_types, null_markers=null_markers
     )
-    inputs = exports = CsvInputs(spark, f"{folder}/exports", infer_types=infer_types)
     if mode is Mode.LIVE:
         inputs = DatabaseInputs(spark, Registry(sheets.registry), f"{folder}/queries", lookups=exports)
     return AuditRun(sheets, inputs, mode, output, stamp)

@@ -11,14 +11,17 @@ from tieout.errors import SchemaError, SourceError
 from tieout.functions.headers import find_column, named
 from tieout.sources.csv_files import read_csv
 
+# The session setting that bounds the rows of a control sheet, and its default.
+MAX_ROWS_SETTING = "spark.tieout.maxControlRows"
 MAX_CONTROL_ROWS = 100_000
 
 
 def control_rows(sheet: DataFrame) -> list[Row]:
     """All rows of a control sheet. Refuses a table too large to be one, rather than exhaust memory."""
-    rows = sheet.limit(MAX_CONTROL_ROWS + 1).collect()
-    if len(rows) > MAX_CONTROL_ROWS:
-        raise SourceError(f"A control sheet may hold at most {MAX_CONTROL_ROWS:,} rows")
+    most = int(sheet.sparkSession.conf.get(MAX_ROWS_SETTING, str(MAX_CONTROL_ROWS)))
+    rows = sheet.limit(most + 1).collect()
+    if len(rows) > most:
+        raise SourceError(f"A control sheet has over {most:,} rows; raise {MAX_ROWS_SETTING} if that is intended")
     return rows
 
 
