@@ -41,6 +41,21 @@ def test_of_two_equal_records_linkage_takes_the_one_that_nobody_claims(table):
     assert (found[2], found[5], found[99]) == (-2, -5, None)
 
 
+@pytest.mark.parametrize("copies", [3, 10_000])
+def test_a_crowded_block_still_gives_its_unclaimed_and_its_distinct_records(spark, table, copies):
+    schema = "id long, name string, town string"
+    people = [(n, f"name {n // 3}", "town") for n in range(90)]
+    people += [(n, "crowd", "town") for n in range(100, 100 + copies)]
+    people += [(n, "crowd", f"town {n}") for n in range(-9, 0)]
+    hidden = [4, 99 + copies, *range(-9, 0)]
+    known = table("old long, new long", *[(n, n + 7) for n, *_ in people if n not in hidden])
+    destination = table(schema, *[(n + 7, *fields) for n, *fields in people])
+    links = link_records(
+        table(schema, *people), destination, known, [["name"]], lambda a, b: [a[f] == b[f] for f in ("name", "town")]
+    )
+    assert bag(links.where(F.col("origin_id").isin(hidden)).drop("score")) == bag((n, n + 7) for n in hidden)
+
+
 def test_risk_ranks_failed_users_first_without_knowing_their_fate(spark, medium_data, without_held_out_entries):
     risks = predictions.failure_risk(spark, medium_data).collect()
     intact, failed = (sorted(row.risk for row in risks if row.failed == label) for label in (False, True))

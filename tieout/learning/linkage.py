@@ -1,10 +1,11 @@
 """Linking rows of two systems that share no id, having learnt from links that are known.
 
 Candidates come from match keys: combinations of fields, chosen so that any likely damage leaves one of
-them intact. A key's value is telling if it singles out one id, or two records as when someone was loaded
-twice. A value that many share, such as a placeholder, says nothing, and its rows are told apart by their
-other keys; so every join is many-to-one. A logistic model then judges the candidates, by the fields that
-agree and by whether a known link already claims the id.
+them intact. The records that share a key's value form a block. A small block offers all its records.
+A crowded one is refined by one further field after another, until only equal records are left together,
+and at every step offers those that known links claim least. So every distinct record can be reached, and no
+block is compared pair by pair. A logistic model then judges the candidates, by the fields that agree and by
+whether a known link already claims the id.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 from tieout.functions.status import all_of
 from tieout.learning.models import LogisticModel, indicator
-from tieout.operators.joins import attach, drop_listed
+from tieout.operators.joins import attach
 from tieout.operators.ranking import top_per_key
 from tieout.storage.scratch import materialise
 
 PENALTY = 1e-4
 MIN_SCORE = 0.2
 
+# A block of more records than this is refined. Two are common, since people get loaded twice.
+SMALL_BLOCK = 2
+
 
 def link_records(
     origin: DataFrame,
@@ -36,61 +40,91 @@ def link_records(
     Both tables hold ``id`` and the same fields in the same types; ``known`` links some origin ids, once each.
     The first of the ``match_keys`` should be strict enough to settle a row alone.
     ``agreements`` lists the ways in which two records, given as structs, may resemble each other.
+    Records that agree in none of them are never linked. Of equal records, the least claimed and lowest id is taken.
     """
     known = known.toDF("origin_id", "true_id")
     claims = known.groupBy(F.col("true_id").alias("dest_id")).agg(F.count("*").alias("claims"))
     left = origin.select(F.col("id").alias("origin_id"), F.struct(origin.columns).alias("left"))
     left = materialise(left.join(known, "origin_id", "left"), "origin-records")
     right = destination.select(F.col("id").alias("dest_id"), F.struct(destination.columns).alias("right")).distinct()
-    right = materialise(attach(right, claims, ["dest_id"]).withColumn("version", F.xxhash64("right")), "dest-records")
+    right = attach(right, claims, ["dest_id"]).fillna(0, "claims").withColumn("version", F.xxhash64("right"))
+    right = materialise(right, "dest-records")
 
-    is_true_link = F.col("dest_id") == F.col("true_id")
-    claimed_by_another = F.col("claims") > indicator(is_true_link)
-    evidence = [indicator(sign) for sign in (*agreements(F.col("left"), F.col("right")), claimed_by_another)]
+    evidence = [indicator(sign) for sign in (*agreements(F.col("left"), F.col("right")), _claimed_by_another())]
     compared = (
         attach(_candidates(left, right, match_keys), right, ["version"], "inner")
         .join(left, "origin_id")
-        .select("origin_id", "dest_id", is_true_link.alias("is_true_link"), F.array(evidence).alias("evidence"))
+        .select("origin_id", "dest_id", _is_true_link().alias("is_true_link"), F.array(evidence).alias("evidence"))
     )
     compared = materialise(compared, "candidates")
 
     features = [F.col("evidence")[position] for position in range(len(evidence))]
     examples = compared.where(F.col("is_true_link").isNotNull())
     model = LogisticModel.fit(examples, features, F.col("is_true_link"), PENALTY)
-    likely = compared.withColumn("score", model.probability(features)).where(F.col("score") >= MIN_SCORE)
+    resembling = compared.where(sum(features[:-1]) > 0)
+    likely = resembling.withColumn("score", model.probability(features)).where(F.col("score") >= MIN_SCORE)
     best = top_per_key(likely, ["origin_id"], [F.desc("score"), "dest_id"], 1, "rank")
     return left.join(best, "origin_id", "left").select("origin_id", "dest_id", "score")
 
 
+def _is_true_link() -> Column:
+    return F.col("dest_id") == F.col("true_id")
+
+
+def _claimed_by_another() -> Column:
+    return F.col("claims") > indicator(_is_true_link())
+
+
 def _candidates(left: DataFrame, right: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Most rows arrive unchanged, so those that the first key pairs are set aside before the others are tried."""
+    """Most rows arrive unchanged, so one that the first key leads to a free record does not try the others.
+
+    Known links are candidates too. Crowded blocks seldom offer them, and would teach the model only what is false.
+    """
     first_pass = materialise(_proposals(left, right, match_keys[:1]), "first-pass")
-    left = left.join(first_pass, "origin_id", "left_anti")
-    right = drop_listed(right, first_pass.select("version"))
-    return first_pass.union(_proposals(left, right, match_keys[1:]))
+    one_per_id = right.groupBy(F.col("dest_id").alias("true_id")).agg(F.min("version").alias("version"))
+    found = first_pass.union(attach(left, one_per_id.dropna(), ["true_id"], "inner").select(first_pass.columns))
+    if further_keys := match_keys[1:]:
+        proposed = attach(first_pass, right, ["version"], "inner").join(left, "origin_id")
+        unsettled = left.join(proposed.where(~_claimed_by_another()).select("origin_id"), "origin_id", "left_anti")
+        found = found.union(_proposals(materialise(unsettled, "unsettled"), right, further_keys))
+    return found.distinct()
 
 
 def _proposals(left: DataFrame, right: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Each ``origin_id`` with the ``version`` of the destination records that its telling values lead to.
+    """Each ``origin_id`` with the ``version`` of the destination records that its blocks offer.
 
     There is a row per match key, so only 64-bit hashes are shuffled. The model judges the records themselves.
     """
-    is_telling = (F.min("owner") == F.max("owner")) | (F.count("*") == 2)
-    telling = (
-        right.select(F.xxhash64("dest_id").alias("owner"), "version", _signatures(F.col("right"), match_keys))
-        .groupBy("signature")
-        .agg(is_telling.alias("is_telling"), F.array(F.min("version"), F.max("version")).alias("versions"))
-        .where("is_telling")
-    )
-    asked = left.select("origin_id", _signatures(F.col("left"), match_keys))
-    found = attach(asked, telling, ["signature"], "inner")
-    return found.select("origin_id", F.explode("versions").alias("version")).distinct()
-
-
-def _signatures(record: Column, match_keys: Sequence[Sequence[str]]) -> Column:
-    """One row per match key whose fields are all there."""
-    signatures = [
-        F.when(all_of(record[name].isNotNull() for name in key), F.xxhash64(F.lit(number), *map(record.getField, key)))
-        for number, key in enumerate(match_keys)
-    ]
-    return F.explode(F.array_compact(F.array(signatures))).alias("signature")
+    asked = _in_blocks(left, "left", match_keys, "origin_id")
+    held = _in_blocks(right, "right", match_keys, "version", "claims", "dest_id")
+    offers = materialise(_least_claimed(held, SMALL_BLOCK + 1), "offers")
+    crowded = offers.where(F.col("rank") > SMALL_BLOCK).select("block")
+
+    def refined(rows: DataFrame) -> DataFrame:
+        steps = F.transform("further", lambda _, last: F.xxhash64("block", F.slice("further", 1, last + 1)))
+        return attach(rows, crowded, ["block"], "left_semi").withColumn("block", F.explode(steps))
+
+    offers = offers.where(F.col("rank") <= SMALL_BLOCK).union(_least_claimed(refined(held), SMALL_BLOCK))
+    return attach(asked.union(refined(asked)), offers, ["block"], "inner").select("origin_id", "version").distinct()
+
+
+def _least_claimed(held: DataFrame, count: int) -> DataFrame:
+    ranked = top_per_key(held, ["block"], ["claims", "dest_id", "version"], count, "rank")
+    return ranked.select("block", "version", "rank")
+
+
+def _in_blocks(rows: DataFrame, record: str, match_keys: Sequence[Sequence[str]], *kept: str) -> DataFrame:
+    """One row per match key whose fields are all there: its ``block``, and hashes of the ``further`` fields.
+
+    Each key takes the further fields in another rotation, so that one damaged field does not spoil every refinement.
+    """
+    values, fields = F.col(record), [name for name in rows.schema[record].dataType.names if name != "id"]
+
+    def entry(number: int, key: Sequence[str]) -> Column:
+        turn = number % len(fields)
+        further = [F.hash(values[name]) for name in fields[turn:] + fields[:turn] if name not in key]
+        block = F.xxhash64(F.lit(number), *map(values.getField, key)).alias("block")
+        is_whole = all_of(values[name].isNotNull() for name in key)
+        return F.when(is_whole, F.struct(block, F.array(further).cast("array<int>").alias("further")))
+
+    return rows.select(*kept, F.inline(F.array_compact(F.array([entry(*key) for key in enumerate(match_keys)]))))
