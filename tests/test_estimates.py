@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ask
+from tests.support import ask, current_plan
 from tieout.operators import sketches
 from tieout.plans import estimates, profiles
 
@@ -49,8 +49,11 @@ def test_the_missing_screen_raises_no_false_alarm_and_overlooks_little(spark, fo
     assert len(overlooked) <= 2 and all(key is not None for _, key in overlooked)
 
 
-def test_the_bloom_filter_takes_few_absent_keys_for_present(spark):
+@pytest.mark.parametrize(("max_bytes", "join"), [(sketches.BROADCAST_BYTES, "BroadcastHash"), (0, "ShuffledHash")])
+def test_the_bloom_filter_takes_few_absent_keys_for_present(spark, monkeypatch, max_bytes, join):
+    monkeypatch.setattr(sketches, "BROADCAST_BYTES", max_bytes)
     absent = sketches.certainly_absent(spark.range(400_000), "id", spark.range(200_000))
+    assert join in current_plan(absent) and "Sort " not in current_plan(absent)
     lowest, found = absent.agg(F.min("id"), F.count("*")).first()
     assert lowest >= 200_000 and found > 0.995 * 200_000
 

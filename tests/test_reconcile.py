@@ -102,7 +102,7 @@ def test_rows_and_counts_agree_with_pairing_by_hand(spark, expected, actual):
     assert bag(compare(aligned).drop("_hash_expected", "_hash_actual")) == bag(
         (*key, *(wanted or absent), *(got or absent), status) for key, wanted, got, status in paired
     )
-    for count in (count_by_key, count_by_row):
+    for count in (count_by_key, count_by_row, lambda both: count_by_row(both, max_rows_per_key=1)):
         assert rows_of(scorecard(count(aligned))) == [by_hand.scorecard(row[-1] for row in paired)]
     assert bag(flag_intact(aligned, "intact")) == bag((*row[0], *row[1], row in actual) for row in expected)
 

@@ -7,7 +7,9 @@ from tests.support import bag, executed_plan
 from tieout import IdMap, Lookup, Sides
 from tieout.operators.columns import column_match_rates
 from tieout.operators.differences import discrepancies, mismatch_patterns
+from tieout.operators.graphs import two_legs
 from tieout.operators.salting import grid_shape, salted_join
+from tieout.operators.similarity import name_candidates
 from tieout.sinks.reports import settled_rows
 
 # Rows per key on the left and on the right.
@@ -62,6 +64,18 @@ def test_no_task_gets_a_whole_hot_key(spark, as_if_large, value):
     assert largest_share(settled_rows(Sides(left, left.where("key < 1000"), ["key"], ["a"]))) < 0.3
 
 
+def test_no_task_gets_all_paths_through_a_hub(spark, as_if_large):
+    spokes, columns = spark.range(1, 1500), ("ancestor_id", "descendant_id", "depth")
+    paths = spokes.select("id", F.lit(0), F.lit(1)).union(spokes.select(F.lit(0), -F.col("id"), F.lit(1)))
+    assert largest_share(two_legs(paths.toDF(*columns), paths.toDF(*columns))) < 0.3
+
+
+def test_no_task_gets_all_long_names_that_share_a_segment(spark, as_if_large):
+    name = F.concat(F.lit("long " * 12), F.sha2(F.col("id").cast("string"), 256)).alias("name")
+    names = spark.range(1200).select(F.lit("site").alias("block"), name)
+    assert largest_share(name_candidates(names, names, 2, 64)) < 0.3
+
+
 def test_without_hot_keys_each_side_is_shuffled_once_and_nothing_is_copied(spark, as_if_large):
     plan = executed_plan(salted_join(spark.range(1000), spark.range(500, 1500), ["id"], "full"))
     assert plan.count("Exchange") == 2 and "Generate" not in plan

@@ -50,5 +50,10 @@ def escape_html(text: Column | str) -> Column:
 
 
 def composed_form(text: Column | str) -> Column:
-    """In Unicode form NFC, null counting as empty. Spark has no function for it, but ships ICU's."""
-    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), or_empty(text), F.lit(False))
+    """In Unicode form NFC, null counting as empty.
+
+    Spark has no function for it, but ships ICU's. That is called by reflection, so ASCII text is spared the call.
+    """
+    text = or_empty(text)
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(composed)

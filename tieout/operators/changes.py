@@ -69,7 +69,7 @@ def discrepancy_spells(sides: Sides, changes: DataFrame, row_id: str) -> DataFra
         .select(*keys, F.explode(audiences).alias("audience"), F.col("changed_at").alias("opened_at"), state)
     )
     listeners = origin.withColumn("audience", F.explode(F.array(everyone, wanted)))
-    later = salted_join(listeners, materialise(transitions, "transitions"), [*keys, "audience"], "inner")
+    later = salted_join(listeners, transitions, [*keys, "audience"], "inner")
 
     events = later.unionByName(attach(origin, loaded, keys), allowMissingColumns=True)
     spells = events.select(row_id, status_of_state(wanted, state).alias(STATUS), "opened_at")

@@ -9,20 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.functions.canonical import column_text
 from tieout.functions.digests import row_token
 from tieout.functions.headers import named
-from tieout.functions.status import COUNT_OF, COUNTS, EXTRA, MISSING, STATUS
+from tieout.functions.status import COUNT_OF, EXTRA, MISSING, STATUS
 from tieout.operators.compare import Sides
 from tieout.operators.joins import attach
+from tieout.storage.scratch import materialise
 
 # Types whose values are equal exactly when their texts are. Doubles are too, but for 0.0 and -0.0.
 NARROW_TYPES = (T.IntegralType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType)
 
+# A key with more distinct rows than this is too crowded for one task.
+MAX_ROWS_PER_KEY = 100_000
+
 
 def count_by_key(sides: Sides) -> DataFrame:
     """One row per key on either side: ``origin_rows``, ``dest_rows`` and the four status counts."""
@@ -43,26 +47,43 @@ def count_by_key(sides: Sides) -> DataFrame:
     )
 
 
-def count_by_origin_row(sides: Sides) -> DataFrame:
-    """Every origin row with the ``matches`` and ``mismatches`` among its pairs, or ``missing`` 1."""
-    expected, actual = _with_content(sides, sides.expected), _with_content(sides, sides.actual)
-    for columns, total in (([*sides.keys, "_content"], "_equal_rows"), (sides.keys, "_dest_rows")):
-        counts = actual.groupBy(*map(named, columns)).agg(F.count("*").alias(total))
-        expected = attach(expected, counts, columns)
-    equal_rows, dest_rows = F.zeroifnull("_equal_rows"), F.zeroifnull("_dest_rows")
-    counted = expected.withColumns(
-        {"matches": equal_rows, "mismatches": dest_rows - equal_rows, "missing": (dest_rows == 0).cast("long")}
-    )
-    return counted.drop("_content", "_equal_rows", "_dest_rows")
-
+def count_by_row(sides: Sides, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+    """The keys and riders of origin rows and of extra destination rows, with what they add to the status counts.
 
-def count_by_row(sides: Sides) -> DataFrame:
-    """Every origin row and every extra destination row, with what it adds to the four status counts.
-
-    Group this by any riders, such as a site, to split an audit's figures.
+    Group this by any riders, such as a site, to split an audit's figures. Both sides are read once and reduced
+    together, equal rows becoming one. A key's totals then come from a window, or from joins if it is crowded.
     """
-    extra = extra_rows(sides).withColumn("extra", F.lit(1).cast("long"))
-    return count_by_origin_row(sides).unionByName(extra, allowMissingColumns=True).fillna(0, list(COUNTS))
+    keys = [named(key) for key in sides.keys]
+    expected, actual = (_with_content(sides, rows).drop(*sides.values) for rows in (sides.expected, sides.actual))
+    variants = materialise(side_by_side(expected, actual), "variants")
+    totals = {
+        "_equal_rows": ("dest_rows", [*sides.keys, "_content"]),
+        "_dest_rows": ("dest_rows", sides.keys),
+        "_origin_rows": ("origin_rows", sides.keys),
+    }
+    windows = {name: F.sum(rows).over(Window.partitionBy(*map(named, by))) for name, (rows, by) in totals.items()}
+
+    crowded = variants.groupBy(keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows_per_key)
+    if crowded.isEmpty():
+        totalled = variants.withColumns(windows)
+    else:
+        crowded = materialise(crowded.select(keys), "crowded-keys")
+        few, many = (attach(variants, crowded, sides.keys, how) for how in ("left_anti", "left_semi"))
+        joined = many = materialise(many, "variants")
+        for name, (rows, by) in totals.items():
+            joined = attach(joined, many.groupBy(*map(named, by)).agg(F.sum(rows).alias(name)), by)
+        totalled = few.withColumns(windows).unionByName(joined)
+
+    own, equal, partners = F.col("origin_rows"), F.col("_equal_rows"), F.col("_dest_rows")
+    is_extra = F.col("_origin_rows") == 0
+    counts = {
+        "matches": own * equal,
+        "mismatches": own * (partners - equal),
+        "missing": F.when(partners == 0, own).otherwise(0),
+        "extra": F.when(is_extra, F.col("dest_rows")).otherwise(0),
+    }
+    counted = totalled.where((own > 0) | is_extra).withColumns(counts)
+    return counted.drop("_content", "origin_rows", "dest_rows", *totals)
 
 
 def flag_intact(sides: Sides, flag: str) -> DataFrame:
@@ -97,8 +118,8 @@ def side_by_side(origin: DataFrame, destination: DataFrame) -> DataFrame:
     in_origin = F.col("_in_origin")
     return (
         origin.withColumn("_in_origin", F.lit(True))
-        .unionByName(destination.withColumn("_in_origin", F.lit(False)))
-        .groupBy(*map(named, origin.columns))
+        .unionByName(destination.withColumn("_in_origin", F.lit(False)), allowMissingColumns=True)
+        .groupBy(*map(named, dict.fromkeys(origin.columns + destination.columns)))
         .agg(F.count_if(in_origin).alias("origin_rows"), F.count_if(~in_origin).alias("dest_rows"))
     )
 

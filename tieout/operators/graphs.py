@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import attach
+from tieout.operators.salting import salted_join
 from tieout.storage.scratch import materialise
 
 
@@ -22,18 +23,20 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     newest = known = materialise(links.toDF(*ends).withColumn("depth", F.lit(1)), "paths")
     reach = 1
     while not (longest := newest.where(F.col("depth") == reach)).isEmpty():
-        first_legs = longest.select("ancestor_id", F.col("descendant_id").alias("via"))
-        longer = (
-            first_legs.join(known.withColumnRenamed("ancestor_id", "via"), "via")
-            .groupBy(ends)
-            .agg((F.min("depth") + reach).alias("depth"))
-        )
+        longer = two_legs(longest, known).groupBy(ends).agg((F.min("depth") + reach).alias("depth"))
         newest = materialise(longer.join(known, ends, "left_anti"), "paths")
         known = known.union(newest)
         reach *= 2
     return known
 
 
+def two_legs(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Every path of ``first`` continued by one of ``second``, with the latter's ``depth``. Hubs are split."""
+    arriving = first.select("ancestor_id", F.col("descendant_id").alias("via"))
+    leaving = second.withColumnRenamed("ancestor_id", "via")
+    return salted_join(arriving, leaving, ["via"], "inner", null_keys_match=False)
+
+
 def lowest_connected(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node that is connected to a lower one, ``root`` being the lowest.
 

@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.errors import SchemaError
 from tieout.functions.canonical import column_text, text_cells
 from tieout.functions.rules import bool_to_int, fold_case, strip_prefix
 from tieout.functions.status import any_of
@@ -18,6 +19,9 @@ from tieout.storage.tables import small_table
 # The rules that can be tried without parameters, in order of preference.
 TRIED_RULES = (Rule.DIRECT, Rule.BOOL_TO_INT, Rule.STRIP_PREFIX)
 
+# Each column is one bit of a long.
+MAX_SUGGESTION_COLUMNS = 63
+
 
 def column_profiles(rows: DataFrame) -> DataFrame:
     """One row per column, in one pass: its nulls, blanks, distinct values, longest and commonest value."""
@@ -77,6 +81,8 @@ def suggest_mapping(origin: DataFrame, destination: DataFrame) -> DataFrame:
     The best match of each origin column is ``suggested``. Each value is shuffled once, with a bit per
     column that holds it, rather than once per pair of columns. A side may have up to 63 columns.
     """
+    if max(len(origin.columns), len(destination.columns)) > MAX_SUGGESTION_COLUMNS:
+        raise SchemaError(f"A mapping can be suggested for at most {MAX_SUGGESTION_COLUMNS} columns a side at a time")
     sources = _ruled_values(origin, fold_case, "sources")
     targets = _ruled_values(destination, strip_prefix, "targets")
     memberships = (

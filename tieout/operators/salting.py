@@ -11,7 +11,9 @@ are found from a sample, which decides only where rows are joined: the result is
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from pyspark.sql.types import StructField, StructType
 from tieout.functions.headers import named
 from tieout.functions.status import all_of
 from tieout.operators.joins import attach
+from tieout.session import concurrently
+from tieout.storage.scratch import materialise
 from tieout.storage.tables import small_table
 
 SAMPLE_FRACTION = 0.01
@@ -28,8 +32,8 @@ SAMPLE_SEED = 7
 # A key gets one grid cell for this many rows of output.
 ROWS_PER_CELL = 4_000
 
-# The bound on what is collected and broadcast. Any further keys are lighter, and join unsplit.
-MAX_HOT_KEYS = 10_000
+# This bounds what is collected and broadcast. Any further key has under a sixteenth of a task's even share.
+HOT_KEYS_PER_PARTITION = 16
 
 # Fewer sightings than this in the sample say nothing about how often a key repeats.
 MIN_SIGHTINGS = 3
@@ -53,7 +57,9 @@ def salted_join(
     """Join ``inner``, ``left`` or ``full``, giving the keys, then the other columns of either side.
 
     Runs one job over the key columns to find the hot keys. Without any, the plan is the plain join.
+    A side that is itself the result of a shuffle is stored first, so that it is computed only once.
     """
+    left, right = concurrently(left.sparkSession, partial(_cheap_to_reread, left), partial(_cheap_to_reread, right))
     payload = [named(name) for name in left.columns + right.columns if name not in keys]
     grids = _hot_key_grids(left, right, keys, null_keys_match)
     join_keys = list(keys)
@@ -84,14 +90,21 @@ def grid_shape(left_rows: float, right_rows: float, max_cells: int) -> tuple[int
     return (long, short) if left_rows >= right_rows else (short, long)
 
 
+def _cheap_to_reread(rows: DataFrame) -> DataFrame:
+    steps = rows._jdf.queryExecution().analyzed().treeString()
+    shuffles = re.search(r"^[ :+-]*(Join|Aggregate|Window|Deduplicate|Sort)\b", steps, re.MULTILINE)
+    return materialise(rows, "join-side") if shuffles else rows
+
+
 def _hot_key_grids(
     left: DataFrame, right: DataFrame, keys: Sequence[str], null_keys_match: bool
 ) -> DataFrame | None:
     spark = left.sparkSession
-    max_cells = CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    heaviest = _heaviest_keys(left, right, keys).limit(HOT_KEYS_PER_PARTITION * partitions)
     grids = []
-    for *key, left_rows, right_rows in _heaviest_keys(left, right, keys).collect():
-        height, width = grid_shape(left_rows, right_rows, max_cells)
+    for *key, left_rows, right_rows in heaviest.collect():
+        height, width = grid_shape(left_rows, right_rows, CELLS_PER_PARTITION * partitions)
         copies = (width, height) if null_keys_match or None not in key else (1, 1)
         grids.append((*key, height, width, *copies))
     if not grids:
@@ -121,7 +134,6 @@ def _heaviest_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
         .agg(estimate(F.col("_is_left")).alias("_left_rows"), estimate(~F.col("_is_left")).alias("_right_rows"))
         .where(output_rows > ROWS_PER_CELL)
         .orderBy(output_rows.desc())
-        .limit(MAX_HOT_KEYS)
     )
 
 

@@ -11,7 +11,7 @@ from tieout.functions.canonical import column_text
 from tieout.functions.status import STATUS
 from tieout.functions.text import or_empty
 from tieout.operators.compare import Sides
-from tieout.operators.counting import count_by_key, count_by_origin_row, status_rows
+from tieout.operators.counting import count_by_key, count_by_row, status_rows
 from tieout.operators.ranking import top_per_key
 
 # A share's standard error is at most 50 / sqrt(n) percentage points; the margin is four of them.
@@ -24,8 +24,8 @@ def review_sample(sides: Sides, row_id: str, per_status: int) -> DataFrame:
     ``row_id`` identifies origin rows, and is null for an extra key.
     """
     labels = [row_id, *sides.keys]
-    extra_keys = count_by_key(replace(sides, values=[])).select(*sides.keys, "extra")
-    findings = status_rows(count_by_origin_row(sides).unionByName(extra_keys, allowMissingColumns=True), labels)
+    unlabelled = sides.actual.drop(*sides.riders(sides.actual))
+    findings = status_rows(count_by_row(replace(sides, actual=unlabelled)), labels).drop("row_count").distinct()
     lot = F.sha2(F.concat_ws(":", *[or_empty(column_text(findings, name)) for name in labels]), 256)
     drawn = top_per_key(findings, [STATUS], [lot], per_status, "sample_rank")
     return drawn.select(STATUS, "sample_rank", *labels)

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.status import COUNT_OF, COUNTS, STATUS, STATUSES, match_percentage, outcome
+from tieout.functions.status import COUNT_OF, COUNTS, STATUS, match_percentage, outcome, status_order
 
 SCORECARD_COLUMNS = ("outcome", *COUNTS, "total", "match_pct")
 
 
 def status_summary(reconciled: DataFrame) -> DataFrame:
     """``reconciliation_status, count`` in reporting order; a status without rows is left out."""
-    position = F.array_position(F.lit(list(STATUSES)), F.col(STATUS))
-    return reconciled.groupBy(STATUS).count().orderBy(position)
+    return reconciled.groupBy(STATUS).count().orderBy(status_order())
 
 
 def count_statuses(reconciled: DataFrame) -> DataFrame:

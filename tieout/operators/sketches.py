@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import attach
+from tieout.operators.joins import BROADCAST_BYTES, attach
 from tieout.operators.salting import spread
 
 # Sketches are merged in two steps, this many input partitions at a time, so that no task gets them all.
@@ -27,6 +27,7 @@ QUANTILE_ACCURACY = 10_000
 # A Bloom filter with these parameters takes about 0.15% of absent keys for present.
 BLOOM_KEYS_PER_WORD = 3
 BLOOM_BITS_PER_KEY = 6
+BLOOM_WORDS_PER_SHARD = 1024
 
 
 def key_overlap(origin_keys: DataFrame, destination_keys: DataFrame) -> DataFrame:
@@ -82,16 +83,28 @@ def quantiles(rows: DataFrame, column: str, percentiles: Sequence[int]) -> DataF
 def certainly_absent(rows: DataFrame, key: str, known_keys: DataFrame) -> DataFrame:
     """Nearly all rows whose ``key`` is null or not among ``known_keys``, and never any other row.
 
-    The known keys are folded into a Bloom filter that keeps each key's bits in one 64-bit word. The
-    filter is a table of words, so it can outgrow any one machine and is probed by a join.
+    The known keys are folded into a Bloom filter that keeps each key's bits in one 64-bit word, under 3 bytes
+    a key. While it is small enough it is broadcast, and ``rows`` is not shuffled at all. Beyond that it stays
+    a table of shards, to which the rows are routed without being sorted.
     """
-    words = known_keys.count() // BLOOM_KEYS_PER_WORD + 1
+    shards = known_keys.count() // (BLOOM_KEYS_PER_WORD * BLOOM_WORDS_PER_SHARD) + 1
     text = F.col(key).cast("string")
-    word, bits = F.pmod(F.xxhash64(text), F.lit(words)), _bloom_bits(text)
-    bloom = known_keys.toDF(key).dropna().groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set_bits"))
-    # Rows without a key need no word, and must not all ask for the same one.
-    probed = attach(rows.withColumn("_word", F.when(text.isNull(), spread(rows)).otherwise(word)), bloom, ["_word"])
-    return probed.where(text.isNull() | (F.zeroifnull("_set_bits").bitwiseAND(bits) != bits)).select(rows.columns)
+    word, bits = F.pmod(F.xxhash64(text), F.lit(shards * BLOOM_WORDS_PER_SHARD)), _bloom_bits(text)
+    blank = rows.sparkSession.range(shards * BLOOM_WORDS_PER_SHARD).withColumn("bits", F.lit(0))
+    bloom = (
+        blank.union(known_keys.toDF(key).dropna().select(word, bits))
+        .withColumn("_shard", F.col("id") % shards)
+        .groupBy("_shard", "id")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("_shard")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("_words"))
+    )
+    fits = shards * BLOOM_WORDS_PER_SHARD * 8 <= BROADCAST_BYTES
+    # Rows without a key need no shard, and must not all ask for the same one.
+    routed = rows.withColumn("_shard", F.pmod(F.when(text.isNull(), spread(rows)).otherwise(word), F.lit(shards)))
+    probed = attach(routed, bloom.hint("broadcast" if fits else "shuffle_hash"), ["_shard"])
+    set_bits = F.get("_words", F.floor(word / shards).cast("int"))
+    return probed.where(text.isNull() | (set_bits.bitwiseAND(bits) != bits)).select(rows.columns)
 
 
 def _bloom_bits(text: Column) -> Column:

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.status import STATUS
+from tieout.functions.status import STATUS, status_order
 from tieout.functions.tolerances import any_order, within, within_days
 from tieout.mapping.spec import ColumnRule, Mapping, Rule, Side
 from tieout.operators.compare import (
@@ -20,17 +20,17 @@ from tieout.operators.compare import (
     reconcile,
 )
 from tieout.operators.conform import AUDIT_PREFIX, conform
-from tieout.operators.counting import bag_difference, count_by_key
+from tieout.operators.counting import bag_difference, count_by_key, status_rows
 from tieout.operators.differences import discrepancies
-from tieout.operators.scoring import scorecard, status_summary
+from tieout.operators.scoring import scorecard, total_counts
 from tieout.operators.stacking import stack
 from tieout.sinks.reports import Reports
 from tieout.sinks.snapshots import new_stamp
 from tieout.storage.scratch import new_folder
-from tieout.workforce import datasets
+from tieout.workforce import datasets, signoff
 from tieout.workforce.datasets import MigratedDataset, translated, unprefixed
 from tieout.workforce.tables import PERSON_KEY, Tables
-from tieout.workforce.users import IDENTITY, PERSON, USER, USER_MAPPING, persons, user_identities, users
+from tieout.workforce.users import IDENTITY, PERSON, USER, persons, user_audit, user_identities, users
 
 PROFILE_MAPPING = Mapping(
     translated("id", "id", PERSON_KEY, is_key=True),
@@ -92,11 +92,15 @@ def dataset_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(verdicts, "dataset_name")
 
 
+def company_signoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which companies can go live: each one's verdict over all six datasets, and the datasets that block it."""
+    return signoff.company_signoff(Tables(spark, data_dir))
+
+
 def user_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per status of the user audit, in reporting order."""
-    tables = Tables(spark, data_dir)
-    reconciled = reconcile(tables["app_user"], tables["person"], USER_MAPPING, tables.lookup, audit_trail=False)
-    return status_summary(reconciled)
+    totals = total_counts(count_by_key(user_audit(Tables(spark, data_dir))))
+    return status_rows(totals, []).withColumnRenamed("row_count", "count").orderBy(status_order())
 
 
 def discrepancies_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from tieout.functions.text import or_empty
 from tieout.operators.joins import attach, drop_listed
 from tieout.operators.salting import salted_join
 from tieout.operators.scope import include
-from tieout.storage.scratch import materialise
 from tieout.workforce.scope import WHOLE_MIGRATION, Scope
 from tieout.workforce.tables import Tables
 
@@ -97,7 +96,7 @@ def people_in_context(tables: Tables) -> DataFrame:
     parentless = drop_listed(names, links.select("home_site_id"))
     contexts = attach(parents, names, ["home_site_id"]).unionByName(parentless, allowMissingColumns=True)
     people = tables["person"].select(F.col("id").alias("person_id"), "home_site_id").distinct()
-    return salted_join(people, materialise(contexts, "site-contexts"), ["home_site_id"], "left").select(
+    return salted_join(people, contexts, ["home_site_id"], "left").select(
         "person_id", "home_site_id", "site_name", "parent_id", "parent_name", "parent_type"
     )
 
