@@ -1,7 +1,8 @@
 """Predicting which rows will not arrive intact.
 
 Loads go wrong group by group and in specific ways: one site cuts long names, another garbles accents.
-A row's risk is therefore learnt from how its group fared, both overall and on rows with the same traits.
+A row's risk is therefore learnt from how its group fared, overall, on rows with the same traits, and on rows
+with none, which show a fault of the whole group most clearly.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tieout.operators.joins import attach
 from tieout.storage.scratch import materialise
 
 # A group's rate starts from this many rows at the rate expected of it.
-PRIOR_ROWS = 1.5
+PRIOR_ROWS = 4.0
 PRIOR_RATE = 0.2
 
 # For the fit, log-odds are held within this limit and put on steps of a half.
@@ -42,6 +43,15 @@ def failure_risk(rows: DataFrame, group: str, failed: Column, traits: Sequence[s
         *[F.count_if(condition).alias(f"seen_{name}") for name, condition in seen.items()],
         *[F.count_if(condition).alias(f"lost_{name}") for name, condition in lost.items()],
     )
+    history = materialise(history, "history")
+    totals = history.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in history.columns[1:]]).first()
+    overall = {name: (totals[f"lost_{name}"] + 1) / (totals[f"seen_{name}"] + 2) for name in peers}
+    odds = {name: rate / (1 - rate) for name, rate in overall.items()}
+
+    def expected_of(name: str) -> Column:
+        """The group's rate, shifted by what the trait does to the odds in all groups."""
+        shifted = F.col("group_rate") * (odds[name] / odds["everyone"])
+        return shifted / (shifted + 1 - F.col("group_rate"))
 
     def rate_among(name: str, expected: Column) -> Column:
         """A row's own label is left out, or the model would learn to read it back."""
@@ -49,10 +59,11 @@ def failure_risk(rows: DataFrame, group: str, failed: Column, traits: Sequence[s
         return failures / (F.col(f"seen_{name}") - indicator(seen[name]) + PRIOR_ROWS)
 
     rated = attach(rows, history, [group]).withColumn("group_rate", rate_among("everyone", F.lit(PRIOR_RATE)))
-    trait_rates = [F.when(holds, rate_among(name, F.col("group_rate"))) for name, holds in flags.items()]
-    rated = rated.withColumn("trait_rate", F.array_max(F.array(trait_rates)))
+    trait_rates = [F.when(holds, rate_among(name, expected_of(name))) for name, holds in flags.items()]
+    plain_rate = rate_among("no_trait", F.col("group_rate"))
+    rated = rated.withColumns({"trait_rate": F.array_max(F.array(trait_rates)), "plain_rate": plain_rate})
 
-    rates = [_log_odds(F.col(name)) for name in ("group_rate", "trait_rate")]
+    rates = [_log_odds(F.col(name)) for name in ("group_rate", "trait_rate", "plain_rate")]
     own_traits = [indicator(F.col(name)) for name in traits]
     stepped = [F.rint(rate * 2) / 2 for rate in rates]
     model = LogisticModel.fit(rated.where(known), stepped + own_traits, failed, PENALTY)

@@ -68,6 +68,7 @@ def _fragile_values() -> dict[str, Column]:
     names = F.concat_ws("", first, last)
     return {
         "out_of_scope": ~is_due_for_migration(),
+        "unknown_scope": is_due_for_migration().isNull(),
         "no_email": email.isNull(),
         "no_name": first.isNull() | last.isNull(),
         "capitals_in_email": email != F.lower(email),
