@@ -54,6 +54,25 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plans_of(spark):
+    """Runs an action, and gives the final physical plan of every query that it started."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(100)
+        return [latest.apply(position) for position in range(latest.size())]
+
+    def run(action):
+        before = max((execution.executionId() for execution in executions()), default=-1)
+        action()
+        plans = [found.physicalPlanDescription() for found in executions() if found.executionId() > before]
+        return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+
+    return run
+
+
 def given_tables(scale):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

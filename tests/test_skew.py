@@ -111,12 +111,19 @@ def test_the_columns_of_billions_of_pairs_are_compared_without_pairing(spark):
     assert matches == {"a": size, "b": size * size // 2}
 
 
+def test_the_mismatches_among_billions_of_matches_are_found_without_pairing_those(spark):
+    rows = spark.range(50_000).select(F.lit("hot").alias("k"), F.least("id", F.lit(2)).alias("v"))
+    found = discrepancies(Sides(rows, rows.where("v > 0"), ["k"], ["v"])).groupBy("v_expected", "v_actual").count()
+    assert bag(found) == bag([("0", "1", 1), ("0", "2", 49_998), ("1", "2", 49_998), ("2", "1", 49_998)])
+
+
 @pytest.mark.parametrize(("max_bytes", "broadcasts"), [(1000, True), (100, False)])
-def test_faulty_keys_are_broadcast_only_while_they_are_few(table, as_if_large, max_bytes, broadcasts):
+def test_faulty_keys_are_broadcast_only_while_they_are_few(table, as_if_large, plans_of, max_bytes, broadcasts):
     expected = table("k int, v string", (1, "a"), (None, "a"), (3, "a"))
     actual = table("k long, v string", (1, "a"), (None, "a"), (None, "b"), (4, "a"))
-    found = discrepancies(Sides(expected, actual, ["k"], ["v"]), max_bytes)
-    assert ("LeftSemi" in executed_plan(found)) == broadcasts
+    found = []
+    plans = plans_of(lambda: found.extend(discrepancies(Sides(expected, actual, ["k"], ["v"]), max_bytes).collect()))
+    assert ("LeftSemi" in plans) == broadcasts
     assert bag(found) == bag(
         [(None, "a", "b", "MISMATCH"), ("3", "a", None, "MISSING_IN_DEST"), ("4", None, "a", "EXTRA_IN_DEST")]
     )

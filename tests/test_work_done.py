@@ -7,25 +7,6 @@ import pytest
 from tieout.plans import findings, reconciliations
 
 
-@pytest.fixture
-def plans_of(spark, small_data):
-    """Runs a job, and gives the final physical plan of every query that it started."""
-    history = spark._jsparkSession.sharedState().statusStore()
-
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        latest = history.executionsList().takeRight(100)
-        return [latest.apply(position) for position in range(latest.size())]
-
-    def run(job):
-        before = max((execution.executionId() for execution in executions()), default=-1)
-        job(spark, small_data).collect()
-        plans = [found.physicalPlanDescription() for found in executions() if found.executionId() > before]
-        return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
-
-    return run
-
-
 def scans(plans, table):
     """Those of more than one column, and so not the sample of bare keys that looks for hot ones."""
     return len(re.findall(rf"FileScan parquet \[[^\]]*,.*/{table}\.parquet", plans))
@@ -42,8 +23,8 @@ def scans(plans, table):
     ],
     ids=lambda job: job.__name__,
 )
-def test_each_side_is_computed_once_and_pairs_only_where_they_are_listed(plans_of, settings, job):
+def test_each_side_is_computed_once_and_pairs_only_where_they_are_listed(spark, small_data, plans_of, settings, job):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    plans = plans_of(job)
+    plans = plans_of(lambda: job(spark, small_data).collect())
     assert (scans(plans, "app_user"), scans(plans, "person")) == (1, 1)
     assert plans.count("FullOuter") == (job in (reconciliations.profiles, reconciliations.employees))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.canonical import column_text
 from tieout.functions.digests import row_token
 from tieout.functions.headers import named
-from tieout.functions.status import MATCH, STATUS, all_equal, all_that_hold, first_that_holds
+from tieout.functions.status import MATCH, MISMATCH, STATUS, all_that_hold, first_that_holds
 from tieout.functions.text import composed_form, or_empty, strip
 from tieout.operators.compare import ACTUAL, EXPECTED, Sides, classify, pairs
 from tieout.operators.counting import count_by_key
@@ -21,21 +21,30 @@ from tieout.storage.scratch import materialise
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 KEY_OVERHEAD_BYTES = 64
 
+HASH_BITS = 64
+
 
 def discrepancies(sides: Sides, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The reconciled rows other than matches, without hashes. Meant for wide tables that are mostly right.
 
     A first pass shuffles only keys and digests, to find the keys with a fault. If these are few enough to
     broadcast, all other rows are dropped as they are read; otherwise the whole tables are compared.
+    A key with very many matching pairs is joined so that only its unequal rows meet.
     """
     sides = _with_text_values(sides)
     keys = [named(key) for key in sides.keys]
     faulty = count_by_key(sides).where(F.greatest("mismatches", "missing", "extra") > 0)
-    faulty = materialise(faulty.select(keys), "faulty-keys")
+    is_wasteful = F.col("matches") > HASH_BITS * (F.col("origin_rows") + F.col("dest_rows"))
+    faulty = materialise(faulty.select(*keys, is_wasteful.alias("_is_wasteful")), "faulty-keys")
     key_bytes = F.octet_length(F.concat_ws("", *keys)) + KEY_OVERHEAD_BYTES * len(keys)
-    if faulty.agg(F.zeroifnull(F.sum(key_bytes))).first()[0] <= max_broadcast_bytes:
-        sides = _filtered_by_key(sides, F.broadcast(faulty), "left_semi")
-    return classify(sides).where(F.col(STATUS) != MATCH)
+    size, any_wasteful = faulty.agg(F.zeroifnull(F.sum(key_bytes)), F.bool_or("_is_wasteful")).first()
+    if size <= max_broadcast_bytes:
+        sides = _filtered_by_key(sides, F.broadcast(faulty.select(keys)), "left_semi")
+    if not any_wasteful:
+        return classify(sides).where(F.col(STATUS) != MATCH)
+    wasteful = faulty.where("_is_wasteful").select(keys)
+    usual, alike = (_filtered_by_key(sides, wasteful, how) for how in ("left_anti", "left_semi"))
+    return classify(usual).where(F.col(STATUS) != MATCH).unionByName(_unequal_pairs(alike))
 
 
 def differing_cells(sides: Sides) -> DataFrame:
@@ -47,8 +56,8 @@ def differing_cells(sides: Sides) -> DataFrame:
     ]
     labels = [*sides.riders(sides.expected), *sides.keys, *sides.riders(sides.actual)]
     return (
-        pairs(_with_text_values(sides))
-        .where(~all_equal(both.values()))
+        discrepancies(sides)
+        .where(F.col(STATUS) == MISMATCH)
         .select(*map(named, labels), F.inline(F.array(cells)))
         .where(~F.equal_null("expected", "actual"))
     )
@@ -105,6 +114,18 @@ def mismatch_patterns(sides: Sides, row_id: str) -> DataFrame:
     return listed.withColumn("share", F.col("pairs") / F.col("all_pairs")).drop("all_pairs")
 
 
+def _unequal_pairs(sides: Sides) -> DataFrame:
+    """Two different hashes have exactly one highest differing bit, so rows meet on that bit and all above it."""
+
+    def by_bit(rows: DataFrame, flip: int) -> DataFrame:
+        hashed = rows.withColumn("_prefix", F.xxhash64(sides.content(rows)))
+        copies = hashed.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(HASH_BITS - 1))))
+        return copies.withColumn("_prefix", F.expr("shiftrightunsigned(_prefix, _bit)").bitwiseXOR(flip))
+
+    split = Sides(by_bit(sides.expected, 0), by_bit(sides.actual, 1), [*sides.keys, "_bit", "_prefix"], sides.values)
+    return pairs(split).drop("_bit", "_prefix").withColumn(STATUS, F.lit(MISMATCH))
+
+
 def _patterns_by_pairing(sides: Sides, row_id: str) -> DataFrame:
     actual = sides.actual.withColumnsRenamed({name: name + ACTUAL for name in sides.values})
     differing = sum(
