@@ -21,7 +21,7 @@ def control_rows(sheet: DataFrame) -> list[Row]:
     most = int(sheet.sparkSession.conf.get(MAX_ROWS_SETTING, str(MAX_CONTROL_ROWS)))
     rows = sheet.limit(most + 1).collect()
     if len(rows) > most:
-        raise SourceError(f"A control sheet has over {most:,} rows; raise {MAX_ROWS_SETTING} if that is intended")
+        raise SourceError(f"A control sheet may hold at most {most:,} rows, unless {MAX_ROWS_SETTING} is raised")
     return rows
 
 
