@@ -18,7 +18,8 @@ from tieout.functions.tolerances import Tolerance
 from tieout.mapping.spec import Mapping, Side
 from tieout.operators.conform import AUDIT_PREFIX, conform
 from tieout.operators.lookup import Lookup
-from tieout.operators.salting import salted_join
+from tieout.operators.salting import cheap_to_reread, salted_join, sampled
+from tieout.session import concurrently
 
 EXPECTED = "_expected"
 ACTUAL = "_actual"
@@ -64,12 +65,12 @@ def map_sides(
     audit_trail: bool = True,
 ) -> Sides:
     """Apply a mapping to both raw tables."""
-    return Sides(
-        conform(origin, mapping, Side.ORIGIN, lookup, audit_trail=audit_trail),
-        conform(destination, mapping, Side.DESTINATION, lookup),
-        mapping.keys,
-        [column.target for column in mapping.columns if not column.is_key],
+    expected, actual = concurrently(
+        origin.sparkSession,
+        lambda: conform(origin, mapping, Side.ORIGIN, lookup, audit_trail=audit_trail),
+        lambda: conform(destination, mapping, Side.DESTINATION, lookup),
     )
+    return Sides(expected, actual, mapping.keys, [column.target for column in mapping.columns if not column.is_key])
 
 
 def align_sides(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> Sides:
@@ -92,9 +93,19 @@ def reconcile(
     audit_trail: bool = True,
     null_keys_match: bool = True,
 ) -> DataFrame:
-    """Map two raw tables and ``compare`` them."""
-    sides = map_sides(origin, destination, mapping, lookup, audit_trail=audit_trail)
-    return compare(sides, null_keys_match=null_keys_match)
+    """Map two raw tables and ``compare`` them.
+
+    Hot keys are looked for in samples of the raw tables, so the whole tables meet the lookup only once.
+    """
+    origin, destination = cheap_to_reread(origin, destination)
+    keys_only = Mapping(*(column for column in mapping.columns if column.is_key))
+    sides, sample = concurrently(
+        origin.sparkSession,
+        lambda: map_sides(origin, destination, mapping, lookup, audit_trail=audit_trail),
+        lambda: map_sides(sampled(origin), sampled(destination), keys_only, lookup, audit_trail=False),
+    )
+    classified = classify(sides, null_keys_match=null_keys_match, samples=(sample.expected, sample.actual))
+    return with_hashes(classified, sides)
 
 
 def compare(sides: Sides, *, null_keys_match: bool = True) -> DataFrame:
@@ -107,7 +118,7 @@ def compare(sides: Sides, *, null_keys_match: bool = True) -> DataFrame:
     return with_hashes(classify(sides, null_keys_match=null_keys_match), sides)
 
 
-def classify(sides: Sides, *, null_keys_match: bool = True) -> DataFrame:
+def classify(sides: Sides, *, null_keys_match: bool = True, samples: Sequence[DataFrame] = ()) -> DataFrame:
     """The rows of ``compare`` without the hashes. The status comes from the values themselves."""
     require_distinct_names(_layout(sides), "the reconciled table")
     paired = salted_join(
@@ -116,6 +127,7 @@ def classify(sides: Sides, *, null_keys_match: bool = True) -> DataFrame:
         sides.keys,
         "full",
         null_keys_match=null_keys_match,
+        samples=samples,
     )
     markers = ["_present" + suffix for suffix in (EXPECTED, ACTUAL)]
     in_origin, in_destination = (F.col(marker).isNotNull() for marker in markers)

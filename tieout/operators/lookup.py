@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -12,6 +14,7 @@ from tieout.functions.headers import find_column, named, require_distinct_names
 from tieout.functions.text import non_blank, strip
 from tieout.mapping.spec import Dedupe, IdMap
 from tieout.operators.joins import attach, flag_listed
+from tieout.session import concurrently
 from tieout.storage.scratch import materialise, once_per_key
 
 # How many offending values an unmapped-id report names.
@@ -62,6 +65,10 @@ class Lookup:
         results = self._stored(idmap).toDF("_source", into)
         return attach(*_align_sources(rows, column, results), ["_source"]).drop("_source")
 
+    def prepare(self, *idmaps: IdMap) -> None:
+        """Store several translations side by side, which ``translate`` would store one after the other."""
+        concurrently(self.table.sparkSession, *[partial(self._stored, idmap) for idmap in idmaps])
+
     def conflicts(self, idmap: IdMap) -> DataFrame:
         """The sources with several different results, and what each dedupe choice makes of them."""
         return dedupe_choices(tally(self.entries(idmap))).where(F.col("results") > 1)

@@ -52,16 +52,25 @@ def spread(rows: DataFrame) -> Column:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, null_keys_match: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    null_keys_match: bool = True,
+    samples: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Join ``inner``, ``left`` or ``full``, giving the keys, then the other columns of either side.
 
     Runs one job over the key columns to find the hot keys. Without any, the plan is the plain join.
-    A side that is itself the result of a shuffle is stored first, so that it is computed only once.
+    A side that is itself the result of a shuffle is stored first, so that it is computed only once. That is spared
+    where the caller has ``samples``: the keys of both sides, derived from their ``sampled`` inputs.
     """
-    left, right = concurrently(left.sparkSession, partial(_cheap_to_reread, left), partial(_cheap_to_reread, right))
+    if not samples:
+        left, right = cheap_to_reread(left, right)
+        samples = sampled(left), sampled(right)
     payload = [named(name) for name in left.columns + right.columns if name not in keys]
-    grids = _hot_key_grids(left, right, keys, null_keys_match)
+    grids = _hot_key_grids(*samples, keys, null_keys_match)
     join_keys = list(keys)
     if grids is not None:
         left = _place(left, grids, keys, "left", takes="_grid_row", spans="_grid_column")
@@ -90,10 +99,20 @@ def grid_shape(left_rows: float, right_rows: float, max_cells: int) -> tuple[int
     return (long, short) if left_rows >= right_rows else (short, long)
 
 
-def _cheap_to_reread(rows: DataFrame) -> DataFrame:
-    steps = rows._jdf.queryExecution().analyzed().treeString()
-    shuffles = re.search(r"^[ :+-]*(Join|Aggregate|Window|Deduplicate|Sort)\b", steps, re.MULTILINE)
-    return materialise(rows, "join-side") if shuffles else rows
+def sampled(rows: DataFrame) -> DataFrame:
+    """The share of ``rows`` from which hot keys are estimated."""
+    return rows.sample(SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def cheap_to_reread(*tables: DataFrame) -> list[DataFrame]:
+    """The tables, stored where reading them again would repeat a shuffle."""
+
+    def stored_if_costly(rows: DataFrame) -> DataFrame:
+        steps = rows._jdf.queryExecution().analyzed().treeString()
+        shuffles = re.search(r"^[ :+-]*(Join|Aggregate|Window|Deduplicate|Sort)\b", steps, re.MULTILINE)
+        return materialise(rows, "join-side") if shuffles else rows
+
+    return concurrently(tables[0].sparkSession, *[partial(stored_if_costly, rows) for rows in tables])
 
 
 def _hot_key_grids(
@@ -116,11 +135,11 @@ def _hot_key_grids(
 
 
 def _heaviest_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that fill more than one cell, with their estimated rows on each side (at least 1)."""
+    """From two samples, the keys that are worth a grid, with their estimated rows on each side (at least 1)."""
     key_columns = [named(key) for key in keys]
 
     def sightings(rows: DataFrame, is_left: bool) -> DataFrame:
-        return rows.select(*key_columns, F.lit(is_left).alias("_is_left")).sample(SAMPLE_FRACTION, SAMPLE_SEED)
+        return rows.select(*key_columns, F.lit(is_left).alias("_is_left"))
 
     def estimate(on_side: Column) -> Column:
         seen = F.count_if(on_side)
@@ -132,7 +151,7 @@ def _heaviest_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
         .union(sightings(right, False))
         .groupBy(key_columns)
         .agg(estimate(F.col("_is_left")).alias("_left_rows"), estimate(~F.col("_is_left")).alias("_right_rows"))
-        .where(output_rows > ROWS_PER_CELL)
+        .where(output_rows > CELLS_PER_PARTITION * ROWS_PER_CELL)
         .orderBy(output_rows.desc())
     )
 

@@ -10,6 +10,7 @@ from tieout.operators import columns, differences, integrity, sampling, scoring
 from tieout.operators.compare import Sides
 from tieout.operators.counting import count_by_row
 from tieout.operators.graphs import shortest_paths
+from tieout.session import concurrently
 from tieout.workforce import causes, datasets
 from tieout.workforce.destination import live_links
 from tieout.workforce.origin import unit_companies
@@ -80,9 +81,13 @@ def probably_rekeyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user audit's scorecard per site, per company and overall, so that each can be signed off alone."""
     tables = Tables(spark, data_dir)
-    audit = identity_sides(users(tables, "org_unit_id"), persons(tables, "home_site_id", "group_id"))
-    # Summed before ids are translated, so that a large site is one row in those joins.
-    counts = scoring.total_counts(count_by_row(audit), by=["org_unit_id", "home_site_id", "group_id"])
+
+    def summed() -> DataFrame:
+        """Before ids are translated, so that a large site is one row in those joins."""
+        audit = identity_sides(users(tables, "org_unit_id"), persons(tables, "home_site_id", "group_id"))
+        return scoring.total_counts(count_by_row(audit), by=["org_unit_id", "home_site_id", "group_id"])
+
+    counts, _ = concurrently(spark, summed, lambda: tables.lookup.prepare(SITE_KEY, COMPANY_KEY))
     counts = counts.join(unit_companies(tables), "org_unit_id", "left")
     counts = tables.lookup.translate(counts, "org_unit_id", SITE_KEY, into=SITE)
     counts = tables.lookup.translate(counts, "origin_group_id", COMPANY_KEY, into=COMPANY)

@@ -24,6 +24,7 @@ from tieout.operators.counting import bag_difference, count_by_key, status_rows
 from tieout.operators.differences import discrepancies
 from tieout.operators.scoring import scorecard, total_counts
 from tieout.operators.stacking import stack
+from tieout.session import concurrently
 from tieout.sinks.reports import Reports
 from tieout.sinks.snapshots import new_stamp
 from tieout.storage.scratch import new_folder
@@ -111,8 +112,7 @@ def discrepancies_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users against all people under a mapping with every rule, with audit trail and row hashes."""
-    tables = Tables(spark, data_dir)
-    return reconcile(tables["app_user"], tables["person"], PROFILE_MAPPING, tables.lookup)
+    return _users_reconciled(Tables(spark, data_dir), PROFILE_MAPPING)
 
 
 def expected_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +128,7 @@ def actual_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def despite_absent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit that goes on, with warnings, although each side has lost a mapped column."""
-    tables = Tables(spark, data_dir)
-    reconciled = reconcile(tables["app_user"], tables["person"], DRIFTED_MAPPING, tables.lookup)
-    return _findings(reconciled, "id", "remarks")
+    return _findings(_users_reconciled(Tables(spark, data_dir), DRIFTED_MAPPING), "id", "remarks")
 
 
 def with_padded_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +160,13 @@ def with_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(USER, PERSON, *[f"{name}_ok" for name in TERMS_TOLERANCES], STATUS)
 
 
+def _users_reconciled(tables: Tables, mapping: Mapping) -> DataFrame:
+    *sides, _ = concurrently(
+        tables.spark, lambda: tables["app_user"], lambda: tables["person"], lambda: tables.lookup.prepare(PERSON_KEY)
+    )
+    return reconcile(*sides, mapping, tables.lookup)
+
+
 def _audited(tables: Tables, dataset: MigratedDataset, output: str | None, *traced: str) -> DataFrame:
     folder = f"{output or new_folder(tables.spark, 'reports')}/{dataset.name}"
     rows, _ = Reports(tables.spark, folder, new_stamp()).write(dataset.sides(tables))

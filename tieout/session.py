@@ -35,6 +35,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], object], at_once: int | None = None) -> list:
     """The results of independent tasks whose Spark jobs overlap, so that none leaves the cluster idle."""
-    with ThreadPoolExecutor(at_once or len(tasks)) as threads:
+    with ThreadPoolExecutor(at_once or len(tasks) or 1) as threads:
         started = [threads.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in started]

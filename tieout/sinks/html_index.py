@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cache
 from html import escape
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +68,7 @@ def _in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct(*ENTRY_COLUMNS))).alias("entries")
 
 
+@cache
 def _listing() -> Column:
     def as_row(entry: Column) -> Column:
         keys = [escape_html(F.left(entry[name], F.lit(KEY_CHARACTERS))) for name in ("first_key", "last_key")]

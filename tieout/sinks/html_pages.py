@@ -7,18 +7,21 @@ foot. A long row is followed by blank lines, so that it takes up as much of a pa
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from html import escape
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.headers import named
 from tieout.functions.status import COUNT_OF, COUNTS, EXTRA, MATCH, MISMATCH, MISSING, STATUS, first_that_holds
 from tieout.functions.text import escape_html
 from tieout.operators.compare import HASH_ACTUAL, HASH_EXPECTED
+from tieout.session import concurrently
+from tieout.sinks import html_index
 from tieout.sinks.html_index import ENTRY_COLUMNS, FOOT, header_row, index_body
 from tieout.storage import files
 from tieout.storage.scratch import checkpoint
@@ -77,15 +80,14 @@ def render_rows(detail: DataFrame, paging: Paging = Paging()) -> DataFrame:
     Pages follow the order of ``detail``, which must be checkpointed so that every reading sees the same.
     """
     rows = _with_markup(_as_lines(detail, paging).where("_is_row"), _shown_columns(detail))
-    return rows.withColumn("_page", F.format_string(PAGE_NAME, "_part", "_number"))
+    return rows.withColumn("_page", _page_name())
 
 
 def in_whole_pages(detail: DataFrame, page_rows: int) -> DataFrame:
     """``detail`` dealt out anew so that, paged by rows alone, only its very last page is short. Costs a shuffle."""
     numbered = detail.withColumns({"_part": F.spark_partition_id(), "_line": _row_in_partition()})
     sizes = dict(sorted(numbered.groupBy("_part").count().collect()))
-    starts = _per_part(detail.sparkSession, sizes, "_before", accumulate(sizes.values(), initial=0))
-    placed = numbered.join(starts, "_part").withColumn("_line", F.col("_before") + F.col("_line"))
+    placed = numbered.withColumn("_line", _per_part(sizes, accumulate(sizes.values(), initial=0)) + F.col("_line"))
     paged = placed.repartitionByRange(F.floor(F.col("_line") / page_rows)).sortWithinPartitions("_line")
     return checkpoint(paged.select(*map(named, detail.columns)))
 
@@ -114,29 +116,40 @@ def write_pages(
     overview = _overview(label, stamp, counts)
 
     pages_before = list(accumulate((part.last_line // paging.rows + 1 for part in parts.values()), initial=0))
-    links = {"page_no": F.col("_before") + F.col("_number") + 1, "page": F.format_string(PAGE_NAME, "_part", "_number")}
-    entries = pages.join(_per_part(spark, parts, "_before", pages_before), "_part").withColumns(links)
-    entries = entries.select(*ENTRY_COLUMNS)
 
-    place = F.col("_line") % paging.rows
-    text = F.concat_ws(
-        "\n",
-        F.when(place == 0, f"{overview}<table>\n{header_row([*shown, STATUS])}"),
-        F.when(F.col("_is_row"), F.col("_html")),
-        F.when((place == paging.rows - 1) | (F.col("_line") == F.col("_last_line")), f"</table>\n{FOOT}"),
-    )
-    last_lines = _per_part(spark, parts, "_last_line", (part.last_line for part in parts.values()))
-    if parts:
-        texts = _with_markup(lines.join(last_lines, "_part"), shown).select(text)
+    def write_rows() -> None:
+        last_line = _per_part(parts, (part.last_line for part in parts.values()))
+        texts = _with_markup(lines, shown).select(_page_text(overview, shown, paging, last_line))
         texts.write.option("maxRecordsPerFile", paging.rows).mode(mode).text(path)
         written = files.text_parts(spark, path)
         files.move_all(spark, {file: f"{path}/{PAGE_NAME % page}" for page, file in written.items()})
 
-    index = f"{overview}{index_body(entries, pages_before[-1], path, overview)}{FOOT}\n"
-    files.write_text(spark, f"{path}/index.html", index, replace=mode == "overwrite")
+    def build_index() -> tuple[DataFrame, str]:
+        links = {"page_no": _per_part(parts, pages_before) + F.col("_number") + 1, "page": _page_name()}
+        entries = pages.withColumns(links).select(*ENTRY_COLUMNS)
+        return entries, index_body(entries, pages_before[-1], path, overview)
+
+    # A long index writes files of its own to the same folder, and so must wait for the rows.
+    steps = [write_rows, build_index] if parts else [build_index]
+    entries, body = concurrently(spark, *steps, at_once=2 if pages_before[-1] <= html_index.INDEX_ENTRIES else 1)[-1]
+    files.write_text(spark, f"{path}/index.html", f"{overview}{body}{FOOT}\n", replace=mode == "overwrite")
     return HtmlReport(counts, entries)
 
 
+def _page_name() -> Column:
+    return F.format_string(PAGE_NAME, "_part", "_number")
+
+
+def _page_text(overview: str, shown: Sequence[str], paging: Paging, last_line: Column) -> Column:
+    place = F.col("_line") % paging.rows
+    return F.concat_ws(
+        "\n",
+        F.when(place == 0, f"{overview}<table>\n{header_row([*shown, STATUS])}"),
+        F.when(F.col("_is_row"), F.col("_html")),
+        F.when((place == paging.rows - 1) | (F.col("_line") == last_line), f"</table>\n{FOOT}"),
+    )
+
+
 def _as_lines(detail: DataFrame, paging: Paging) -> DataFrame:
     """The rows and the blank lines after long ones, each with its ``_part``, ``_line`` and page ``_number``."""
     shown = [named(name) for name in _shown_columns(detail)]
@@ -164,8 +177,11 @@ def _row_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
 
 
-def _per_part(spark: SparkSession, parts: Iterable[int], name: str, values: Iterable[int]) -> DataFrame:
-    return F.broadcast(small_table(spark, zip(parts, values), f"_part int, {name} long"))
+def _per_part(parts: Iterable[int], values: Iterable[int]) -> Column:
+    """The value of the row's ``_part``, from a literal array."""
+    known = dict(zip(parts, values))
+    listed = [known.get(part, 0) for part in range(max(known, default=0) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(listed)), "array<long>"), "_part")
 
 
 def _with_markup(lines: DataFrame, shown: Sequence[str]) -> DataFrame:

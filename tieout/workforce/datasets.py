@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tieout.mapping.spec import ApplyOn, ColumnRule, IdMap, Mapping, Rule
 from tieout.operators.compare import Sides, map_sides
+from tieout.session import concurrently
 from tieout.workforce import destination, origin
 from tieout.workforce.scope import WHOLE_MIGRATION, Scope
 from tieout.workforce.tables import COMPANY_KEY, PERSON_KEY, SITE_KEY, Tables
@@ -43,7 +44,14 @@ class MigratedDataset:
 
     def sides(self, tables: Tables, scope: Scope = WHOLE_MIGRATION) -> Sides:
         """Both extracts, mapped and ready to be compared."""
-        return map_sides(self.origin(tables, scope), self.destination(tables, scope), self.mapping, tables.lookup)
+        idmaps = [column.idmap for column in self.mapping.columns if column.idmap]
+        *extracts, _ = concurrently(
+            tables.spark,
+            lambda: self.origin(tables, scope),
+            lambda: self.destination(tables, scope),
+            lambda: tables.lookup.prepare(*idmaps),
+        )
+        return map_sides(*extracts, self.mapping, tables.lookup)
 
 
 def translated(source: str, target: str, idmap: IdMap, *, is_key: bool = False) -> ColumnRule:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.mapping.spec import Dedupe, IdMap
 from tieout.operators.lookup import Lookup
+from tieout.storage.scratch import once_per_key
 
 # A user's entries supersede each other; a site's are repeated on every user's row and some are wrong,
 # so they vote; a company's first entry was made when the company was created.
@@ -23,16 +22,17 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._lookup = once_per_key(lambda name: Lookup(self[name], order_by="ord"))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._opened[name]
 
-    @cached_property
+    @property
     def lookup(self) -> Lookup:
         """The id sheet. It is shared, so that each translation is computed once."""
-        return Lookup(self["id_lookup"], order_by="ord")
+        return self._lookup("id_lookup")
 
     def replacing(self, **tables: DataFrame) -> Tables:
         """The same folder, with some of its tables taken from elsewhere."""
