@@ -25,7 +25,6 @@ from tieout.sinks import html_index
 from tieout.sinks.html_index import ENTRY_COLUMNS, FOOT, header_row, index_body
 from tieout.storage import files
 from tieout.storage.scratch import checkpoint
-from tieout.storage.tables import small_table
 
 # The background colour of each status.
 COLOURS = {MATCH: "#C6F6D5", MISMATCH: "#FED7D7", MISSING: "#FEEBC8", EXTRA: "#BEE3F8"}
