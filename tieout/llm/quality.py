@@ -21,6 +21,12 @@ SENTENCE_MARK = r"[.!?:;…。！？؟।]"
 NOISE = r"[#*$%&<>~^=@!?]{2,}"
 MENU_SEPARATOR = r"[|•·›]"
 
+# A run of any of the characters of SYMBOL, NOISE and MENU_SEPARATOR.
+MARKS = r"[#*$%&<>~^=@!?|•·›]+"
+
+# A line of up to this many words, such as "No, no!!", is too short to be judged by its share of anything.
+SHORT_LINE = 3
+
 # Whole lines that are a control of the page, and phrases that mark a short line as a stock notice.
 MENU_LINES = (
     "home",
@@ -46,6 +52,7 @@ NOTICES = (
 )
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation", "stutter")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -106,7 +113,7 @@ def assessment(text: Column | str, rules: QualityRules = QualityRules()) -> Colu
         base_failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
         loss = 1 - F.coalesce(F.try_divide(F.length(clean_text), F.length(text)), F.lit(1.0))
         return F.struct(
-            *[measures[name].alias(name) for name in _MEASURES],
+            *[measures[name].alias(name) for name in MEASURES],
             base_failed.alias("base_failed"),
             (~base_failed & (loss <= rules.max_loss)).alias("kept"),
             *[_count_faults(lines, rule).alias(f"{rule}_lines") for rule in LINE_RULES],
@@ -116,60 +123,73 @@ def assessment(text: Column | str, rules: QualityRules = QualityRules()) -> Colu
 
     def cleaned(lines: Column) -> Column:
         passed = F.array_join(F.filter(lines, lambda line: line["fault"].isNull())["text"], "\n")
-        return let(passed, lambda clean: let(_measures(text, rules), lambda measures: verdict(measures, lines, clean)))
-
-    def judged(line: Column) -> Column:
-        return F.struct(line.alias("text"), line_fault(line, rules).alias("fault"))
+        return let(passed, lambda clean: let(_measures(lines, rules), lambda measures: verdict(measures, lines, clean)))
 
-    return let(F.transform(F.split(text, "\n"), judged), cleaned)
+    return let(F.transform(F.split(text, "\n"), lambda line: _judged_line(line, rules)), cleaned)
 
 
 def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first of ``LINE_RULES`` that a line fails, or null."""
+    return _judged_line(line, rules)["fault"]
 
-    def first_fault(words: Column) -> Column:
+
+def _judged_line(line: Column, rules: QualityRules) -> Column:
+    """A line's ``text``, ``words``, number of ``symbols`` and ``fault``."""
+
+    def judged(words: Column, marks: Column) -> Column:
         count = F.size(words)
 
         def abounds_in(pattern: str) -> Column:
-            return F.regexp_count(line, F.lit(pattern)) > rules.max_marks_per_word * count
+            return F.regexp_count(marks, F.lit(pattern)) > rules.max_marks_per_word * count
 
         def is_short_with(pattern: str) -> Column:
             return (count <= rules.longest_notice) & line.rlike(f"(?i){pattern}")
 
         echoes = F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1)))
-        return (
+        fault = (
             F.when(count == 0, None)
             .when(abounds_in(MENU_SEPARATOR) | is_short_with(rf"^\W*({'|'.join(MENU_LINES)})\W*$"), "navigation")
             .when(is_short_with(rf"\b({'|'.join(NOTICES)})\b"), "boilerplate")
-            .when(~line.rlike(SENTENCE_MARK) | (abounds_in(NOISE) & (count > 3)), "punctuation")
-            .when((2 * echoes > count) & (count > 3), "stutter")
+            .when(~line.rlike(SENTENCE_MARK) | (abounds_in(NOISE) & (count > SHORT_LINE)), "punctuation")
+            .when((2 * echoes > count) & (count > SHORT_LINE), "stutter")
         )
+        symbols = F.regexp_count(marks, F.lit(SYMBOL))
+        return F.struct(line.alias("text"), words.alias("words"), symbols.alias("symbols"), fault.alias("fault"))
 
-    return let(_words(line), first_fault)
-
+    # One scan picks out the few marks that a line has, and they are counted from that.
+    marks = F.concat_ws(" ", F.regexp_extract_all(line, F.lit(MARKS), 0))
+    return let(F.regexp_extract_all(line, F.lit(WORD), 0), lambda words: let(marks, lambda found: judged(words, found)))
 
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-
-def _measures(text: Column, rules: QualityRules) -> Column:
+def _measures(lines: Column, rules: QualityRules) -> Column:
     def of_words(words: Column) -> Column:
         values = [
             F.size(words),
             F.length(F.concat_ws("", words)),
-            F.regexp_count(text, F.lit(SYMBOL)),
-            let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _surplus),
+            _total(lines["symbols"]),
+            let(F.filter(lines, lambda line: F.size(line["words"]) > 0)["text"], _surplus),
             _repeated_words(words, rules.repeat_window),
         ]
-        return F.struct(*[value.cast("long").alias(name) for name, value in zip(_MEASURES, values, strict=True)])
+        return F.struct(*[value.cast("long").alias(name) for name, value in zip(MEASURES, values, strict=True)])
 
-    return let(_words(text), of_words)
+    return let(F.flatten(lines["words"]), of_words)
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that occurs more than once."""
+    """How many words lie in a window of ``width`` words that occurs more than once.
+
+    Most texts have no such window, which hashes show cheaply. Only the others have their windows spelt out and sorted.
+    """
+    all_starts = F.sequence(F.lit(0), F.size(words) - width)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *[F.get(words, start + step) for step in range(width)])
+    def window(values: Column, start: Column) -> list[Column]:
+        return [F.get(values, start + step) for step in range(width)]
+
+    def window_hashes(hashes: Column) -> Column:
+        return F.transform(all_starts, lambda start: F.xxhash64(*window(hashes, start)))
+
+    def spelt_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(words, start)).alias("window"), start.alias("start"))
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -179,18 +199,19 @@ def _repeated_words(words: Column, width: int) -> Column:
 
     def covered(starts: Column) -> Column:
         reach = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(width)))
-        return F.aggregate(reach, F.lit(0), lambda total, length: total + length)
+        return _total(reach)
+
+    may_repeat = (F.size(words) > width) & (let(let(F.transform(words, _hash), window_hashes), _surplus) > 0)
+    ranked = F.sort_array(F.transform(all_starts, spelt_out))
+    return F.when(may_repeat, let(let(ranked, repeated_starts), covered)).otherwise(0)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda text, start: F.struct(text.alias("window"), start.alias("start")))
-        return F.when(_surplus(windows) > 0, let(let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window)
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+def _hash(word: Column) -> Column:
+    return F.xxhash64(word)
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
 
 
 def _surplus(values: Column) -> Column:
