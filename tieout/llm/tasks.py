@@ -92,6 +92,7 @@ def _filled(values: pa.Array) -> pa.Array:
 def _ship_once(context: SparkContext) -> None:
     spark, package, content = SparkSession.active(), Path(__file__).parents[1], io.BytesIO()
     if not package.is_dir():
+        # It was imported from an archive, such as one of --py-files, which the executors have too.
         return
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
