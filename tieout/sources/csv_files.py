@@ -77,10 +77,10 @@ class CsvRecords:
         _require_file(spark, path, name or path)
         lines = stored_lines(spark, path)
         records = _trimmed(lines, crlf)
-        per_file = _survey(records)
+        per_file = _describe_files(records)
         if any(file.has_open_lines for file in per_file):
             records = _trimmed(join_open_lines(lines), crlf)
-            per_file = _survey(records)
+            per_file = _describe_files(records)
 
         places = [(file.file, file.header.block, file.header.line) for file in per_file]
         headers = small_table(spark, places, lines.select(*POSITION).schema)
@@ -187,7 +187,7 @@ def _trimmed(lines: DataFrame, crlf: bool) -> DataFrame:
     return records.withColumn("cells", split_cells(F.col(RAW_RECORD)))
 
 
-def _survey(records: DataFrame) -> list[Row]:
+def _describe_files(records: DataFrame) -> list[Row]:
     per_file = records.groupBy("file").agg(
         F.min(F.struct("block", "line", "cells")).alias("header"),
         F.max(F.array_size("cells")).alias("widest"),
