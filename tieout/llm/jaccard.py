@@ -61,12 +61,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of rows with the same id and text, the one whose other columns sort first as JSON stays.
     """
-    text_hash, rank = fresh_name(documents, "text_hash"), fresh_name(documents, "rank")
-    key = ["doc_id", text_hash]
-    winners = _classified(documents, similarity).where("is_first").select("doc_id", "text_hash").toDF(*key)
+    *key, rank = (fresh_name(documents, name) for name in ("id_hash", "text_hash", "rank"))
+    winners = _classified(documents, similarity).where("is_first").select(F.xxhash64("doc_id"), "text_hash")
+    # Hashes are never null, so the join can reuse the window's partitions and the texts are shuffled only once.
+    keyed = documents.withColumns(dict(zip(key, [F.xxhash64("doc_id"), F.xxhash64("text")], strict=True)))
     others = F.to_json(F.struct(*map(named, documents.drop("text").columns)))
-    distinct = top_per_key(documents.withColumn(text_hash, F.xxhash64("text")), key, [others], 1, rank)
-    return attach(distinct, broadcast_if_small(winners), key, "left_semi").drop(text_hash, rank)
+    return top_per_key(keyed, key, [others], 1, rank).join(winners.toDF(*key), key, "left_semi").drop(*key, rank)
 
 
 def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:

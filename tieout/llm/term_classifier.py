@@ -151,9 +151,9 @@ def _excess_length(words: np.ndarray) -> np.ndarray:
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[part] for batch in batches for part in slices(batch[0])):
-        held = [terms_of(words_of(text or "")) for text in batch[0].to_pylist()]
-        terms = pa.array(held, pa.list_(pa.string()))
-        table = pa.table({"term": terms.flatten(), "target": batch[1].take(terms.value_parent_indices())})
+        held = [pa.array(terms_of(words_of(text or "")), pa.string()) for text in batch[0].to_pylist()]
+        targets = np.repeat(batch[1].to_numpy(), list(map(len, held)))
+        table = pa.table({"term": pa.chunked_array(held), "target": targets})
         tallies = table.group_by("term", use_threads=False).aggregate([("target", "count"), ("target", "sum")])
         yield from tallies.rename_columns(["term", "texts", "marked"]).to_batches()
 
