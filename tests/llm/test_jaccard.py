@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, classes_by_brute_force, edited, prose, words
 from tests.support import bag
-from tieout.llm import chosen_path, jaccard
+from tieout.llm import chosen_path, tiles
 from tieout.llm.chosen_path import Search
 from tieout.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 from tieout.llm.shingles import sketch
@@ -22,7 +22,7 @@ def test_odd_texts_copies_and_chains_match_brute_force(table):
 
 
 def test_crowded_buckets_are_split_and_tiled_without_losing_or_doubling_a_link(table, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK_SETS", 40)
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 40)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     original, passage = prose(1, 200), prose(2, 100)
     texts = [edited(original, n, 1 + n % 4) for n in range(250)] + [f"{passage} {prose(n, 60)}" for n in range(9, 200)]
@@ -31,6 +31,23 @@ def test_crowded_buckets_are_split_and_tiled_without_losing_or_doubling_a_link(t
     assert bag(found) == bag(classes_by_brute_force(rows))
 
 
+def test_a_large_family_of_close_copies_is_linked_without_comparing_its_pairs(table, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 20)
+    lay_out, compared = tiles._tiles, []
+
+    def counted(seats, store):
+        laid_out = lay_out(seats, store)
+        compared.append(laid_out.count())
+        return laid_out
+
+    monkeypatch.setattr(tiles, "_tiles", counted)
+    original = prose(1, 200)
+    texts = [f"{original} visitor{n}" for n in range(800)] + [edited(original, n, 4) for n in range(5)] + [original] * 3
+    rows = list(enumerate(texts))
+    assert bag(similarity_classes(table(DOCUMENTS, *rows))) == bag(classes_by_brute_force(rows))
+    assert compared[0] < 3 * len(rows)
+
+
 def test_pairs_right_at_the_threshold_reach_the_recall_and_those_below_stay_apart(table):
     # 54 words make 50 shingles, of which the first 44 words share 40 and the first 43 share 39.
     originals = [[f"{word}{n}" for word in words(n, 54)] for n in range(800)]

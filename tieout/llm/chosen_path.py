@@ -90,10 +90,11 @@ def leaves(sets: DataFrame, search: Search, leaf_sets: int, store: Store) -> Dat
 
 
 def pools(leaves: DataFrame) -> DataFrame:
-    """``node, pools``: the leaves of each set, with those that largely overlap made into one pool.
+    """``node, pools, home, company``: the leaves of each set, with those that largely overlap made into one pool.
 
     Every run finds a family of near copies again, in slightly different company. Each set names its largest
     leaf, and a leaf joins the pool of one that half its members name, so the family is compared about once.
+    ``home`` is the pool of a set's largest leaf, and ``company`` the size of that leaf.
     """
     leaf = F.struct("members", "leaf")
     votes = leaves.groupBy("node").agg(F.collect_list(leaf).alias("leaves"))
@@ -105,7 +106,12 @@ def pools(leaves: DataFrame) -> DataFrame:
         .groupBy("leaf")
         .agg(F.max("host")["leaf"].alias("host"))
     )
-    return attach(leaves, hosts, ["leaf"]).groupBy("node").agg(F.collect_set(F.coalesce("host", "leaf")).alias("pools"))
+    pool = F.coalesce("host", "leaf")
+    return (
+        attach(leaves, hosts, ["leaf"])
+        .groupBy("node")
+        .agg(F.collect_set(pool).alias("pools"), F.max_by(pool, leaf).alias("home"), F.max("members").alias("company"))
+    )
 
 
 def _next_path(search: Search) -> Column:

@@ -1,35 +1,24 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
 Documents with the same set of n-grams are one node. The Chosen Path search puts nodes that may be similar into
-small pools, and each pool is compared exactly, in tiles of bounded size. Pairs never leave a tile: it hands on
-how many links each node has there, and one edge per node that is enough to connect the classes.
+small pools, each pool is compared exactly in tiles of bounded size, and the links found are joined into classes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tieout.functions.headers import named
-from tieout.llm import chosen_path
+from tieout.llm import chosen_path, tiles
 from tieout.llm.columns import fresh_name
-from tieout.llm.shingles import SHINGLE_TYPE, sketch
-from tieout.llm.tasks import flat
+from tieout.llm.shingles import sketch
 from tieout.operators.graphs import lowest_connected
-from tieout.operators.joins import attach, broadcast_if_small
+from tieout.operators.joins import attach
 from tieout.operators.ranking import top_per_key
-from tieout.storage.scratch import Store, materialise, workspace
-
-# A pool is cut into blocks of about this many sets or shingles, and a tile compares two blocks.
-BLOCK_SETS = 512
-BLOCK_SHINGLES = 1 << 20
-
-_COLUMNS_AT_ONCE = 4096
+from tieout.storage.scratch import materialise, workspace
 
 
 @dataclass(frozen=True)
@@ -41,7 +30,7 @@ class Similarity:
     # The least chance of finding a link right at the threshold. Closer pairs are found more surely.
     recall: float = 0.995
     # A bucket of up to this many sets is not split further.
-    leaf_sets: int = BLOCK_SETS
+    leaf_sets: int = tiles.BLOCK_SETS
 
 
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -87,7 +76,7 @@ def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
         pools = chosen_path.pools(chosen_path.leaves(sets, search, similarity.leaf_sets, store))
         pooled = store(pools.join(sets.select("node", "copies"), "node"))
         shingles = rows.select(F.col("row.number").alias("node"), F.col("row").alias("first"), "size", "shingles")
-        links = store(_links(shingles.join(broadcast_if_small(pooled), "node"), similarity.threshold, store))
+        links = store(tiles.links(shingles, pooled, similarity.threshold, store))
 
         roots = lowest_connected(links.select("first", "partner")).toDF("first", "root")
         counts = links.groupBy("first").agg(F.sum("links").alias("links"))
@@ -101,62 +90,3 @@ def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
             (root["number"] == F.col("row.number")).alias("is_first"),
         )
         return materialise(classified, "similarity-classes")
-
-
-def _links(members: DataFrame, threshold: float, store: Store) -> DataFrame:
-    """``first, partner, links`` for each set and each tile in which it has links."""
-    seats = members.withColumn("pool", F.explode("pools"))
-    needed = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.least(F.count("*"), F.sum("size") / BLOCK_SHINGLES)))
-    large = store(seats.groupBy("pool").agg(needed.alias("blocks")).where(F.col("blocks") > 1))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = (
-        attach(seats, broadcast_if_small(large), ["pool"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("pool", "low", "high", "block", "first", "copies", "pools", "shingles")
-    )
-    row = members.schema["first"].dataType
-    schema = StructType().add("first", row).add("partner", row).add("links", "long")
-    return tiles.groupBy("pool", "low", "high").applyInArrow(lambda tile: _compare_tile(tile, threshold), schema)
-
-
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Brute force. A pair that meets in several pools counts only in the one with the least number."""
-    tile = tile.sort_by("first").combine_chunks()
-    pool, low, high = (tile[name][0].as_py() for name in ("pool", "low", "high"))
-    shingles, offsets = flat(tile["shingles"].chunk(0), SHINGLE_TYPE)
-    sizes = np.diff(offsets)
-    shared = _overlaps(np.repeat(np.arange(len(tile)), sizes), shingles, len(tile))
-    linked = shared / (sizes[:, None] + sizes - shared) >= threshold
-
-    pools = tile["pools"].chunk(0)
-    owners, numbers = pools.value_parent_indices().to_numpy(), pools.flatten().to_numpy()
-    linked &= _overlaps(owners[numbers < pool], numbers[numbers < pool], len(tile)) == 0
-    sides = np.arange(len(tile)) if low == high else tile["block"].to_numpy()
-    linked &= sides[:, None] != sides
-
-    links = linked @ tile["copies"].to_numpy()
-    found = pa.table({"first": tile["first"], "partner": tile["first"].take(_lowest_reachable(linked)), "links": links})
-    return found.filter(links > 0)
-
-
-def _overlaps(owners: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """How many values each two different owners share. Values that only one owner has cost nothing."""
-    _, numbers, uses = np.unique(values, return_inverse=True, return_counts=True)
-    is_shared = uses[numbers] > 1
-    owners, columns = owners[is_shared], (np.cumsum(uses > 1) - 1)[numbers[is_shared]]
-    shared, width = np.zeros((count, count)), np.count_nonzero(uses > 1)
-    for start in range(0, width, _COLUMNS_AT_ONCE):
-        inside = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
-        holds = np.zeros((count, min(_COLUMNS_AT_ONCE, width - start)), np.float32)
-        holds[owners[inside], columns[inside] - start] = 1
-        shared += holds @ holds.T
-    return shared
-
-
-def _lowest_reachable(linked: np.ndarray) -> np.ndarray:
-    lowest = np.arange(len(linked), dtype=np.int32)
-    while not np.array_equal(lower := np.where(linked, lowest, lowest[:, None]).min(axis=1), lowest):
-        lowest = lower[lower]
-    return lowest
