@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tieout.llm.tasks import over_texts, scramble
+from tieout.llm.tasks import bounds, over_texts, scramble
+from tieout.llm.words import Words
 
 # A set's signature holds this many of its members, each picked by its own min-wise hash and cut to two bytes.
 SAMPLES = 256
@@ -17,7 +19,6 @@ SAMPLE_BYTES = 2
 
 SHINGLE_TYPE = "<u4"
 
-_WORD = re.compile(r"\w+")
 _MULTIPLIERS = (scramble(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | 1).astype(np.uint32)
 _SHINGLES_AT_ONCE = 1024
 _SKETCH = pa.struct({"digest": pa.binary(), "size": pa.int32(), "signature": pa.binary(), "shingles": pa.binary()})
@@ -31,20 +32,29 @@ def sketch(text: Column | str, words: int) -> Column:
     """
 
     def sketches(texts: pa.Array) -> pa.Array:
-        return pa.array([_sketch(_shingle_hashes(text, words)) for text in texts.to_pylist()], _SKETCH)
+        return pa.array(map(_sketch, _shingle_sets(texts, words)), _SKETCH)
 
     return over_texts(sketches, "digest binary, size int, signature binary, shingles binary", text)
 
 
-def _shingle_hashes(text: str, words: int) -> np.ndarray:
-    tokens = _WORD.findall(text.lower()) or [text]
-    hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, tokens)), np.uint64, len(tokens))
-    width = min(words, len(hashes))
-    shingles = np.zeros(len(hashes) - width + 1, np.uint64)
+def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The distinct 64-bit shingle hashes of each text, ascending."""
+    words = Words.of(texts)
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.numbers]
+    counts = np.bincount(words.rows, minlength=len(texts))
+    # Zeros fill a short text up to one shingle.
+    hashes = np.insert(hashes, np.repeat(np.cumsum(counts), (width - counts).clip(0)), 0)
+    offsets = bounds(counts.clip(width))
+    for row in np.flatnonzero(counts == 0):
+        hashes[offsets[row]] = xxh3_64_intdigest(texts[row].as_py().encode())
+
+    rolling = np.zeros(len(hashes) - width + 1, np.uint64)
     for step in range(width):
-        shingles = scramble(shingles + hashes[step : step + len(shingles)])
-    shingles.sort()
-    return shingles[np.append(True, shingles[1:] != shingles[:-1])]
+        rolling = scramble(rolling + hashes[step : step + len(rolling)])
+    for start, end in pairwise(offsets):
+        shingles = np.sort(rolling[start : end - width + 1])
+        yield shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
 def _sketch(shingles: np.ndarray) -> tuple[bytes, int, bytes, bytes]:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.label_model import logistic
-from tieout.llm.tasks import over_batches, over_texts, slices
-from tieout.llm.voters import TermFinder, terms_of, words_of
+from tieout.llm.tasks import bounds, over_batches, over_texts, slices
+from tieout.llm.voters import find_terms, terms_of
+from tieout.llm.words import Words
 
 # A term is considered once it occurs in this many texts with target 1.
 MIN_SUPPORT = 3
@@ -63,7 +64,7 @@ class Examples:
         considered = frequent.count()
         frequent.unpersist()
 
-        found = over_texts(lambda texts: _find_terms(texts, terms), _FOUND, "text")
+        found = over_texts(lambda texts: _describe(texts, terms), "words long, terms array<int>", "text")
         table = sample.select("key", "target", found.alias("found")).toArrow().sort_by("key")
         return cls(terms, considered, table["target"].to_numpy(), *_as_arrays(table["found"].combine_chunks()))
 
@@ -126,18 +127,18 @@ class TermClassifier:
         return over_texts(self._scores, "double", text)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        words, rows, columns = _as_arrays(_find_terms(texts, self.terms))
+        words, rows, columns = _as_arrays(_describe(texts, self.terms))
         evidence = np.bincount(rows, self.weights[columns], len(texts))
         return pa.array(logistic(self.bias - self.length_weight * _excess_length(words) + evidence))
 
 
-_FOUND = "words int, terms array<int>"
-_FOUND_TYPE = pa.struct({"words": pa.int32(), "terms": pa.list_(pa.int32())})
-
-
-def _find_terms(texts: pa.Array, terms: Sequence[str]) -> pa.Array:
-    finder = TermFinder(terms)
-    return pa.array([(len(words), finder.find(words)) for words in map(words_of, texts.to_pylist())], _FOUND_TYPE)
+def _describe(texts: pa.Array, terms: Sequence[str]) -> pa.Array:
+    """Each text's number of distinct ``words``, and the positions of the ``terms`` that it has."""
+    words, _ = Words.of(texts).counted()
+    rows, positions = find_terms(words, terms)
+    offsets = bounds(np.bincount(rows, minlength=len(texts))).astype(np.int32)
+    held = pa.ListArray.from_arrays(offsets, positions[np.lexsort((positions, rows))])
+    return pa.StructArray.from_arrays([np.bincount(words.rows, minlength=len(texts)), held], ["words", "terms"])
 
 
 def _as_arrays(found: pa.Array) -> tuple[np.ndarray, ...]:
@@ -151,11 +152,11 @@ def _excess_length(words: np.ndarray) -> np.ndarray:
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (batch[part] for batch in batches for part in slices(batch[0])):
-        held = [pa.array(terms_of(words_of(text or "")), pa.string()) for text in batch[0].to_pylist()]
-        targets = np.repeat(batch[1].to_numpy(), list(map(len, held)))
-        table = pa.table({"term": pa.chunked_array(held), "target": targets})
-        tallies = table.group_by("term", use_threads=False).aggregate([("target", "count"), ("target", "sum")])
-        yield from tallies.rename_columns(["term", "texts", "marked"]).to_batches()
+        target = batch[1].to_numpy()
+        for held in terms_of(Words.of(batch[0])):
+            texts = np.bincount(held.numbers, minlength=len(held.vocabulary))
+            marked = np.bincount(held.numbers, target[held.rows], len(held.vocabulary)).astype(float)
+            yield pa.record_batch({"term": held.vocabulary, "texts": texts, "marked": marked}).filter(texts > 0)
 
 
 def _information(share: Column, expected: float) -> Column:

@@ -6,21 +6,19 @@ A stem with two or three stars asks for that many different such words.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tieout.llm.words import Words
+
 SHORTEST_STEM = 4
 LONGEST_STEM = 8
 MAX_FORMS = 3
 
-_WORD = re.compile(r"\w+")
-
 
 @dataclass(frozen=True)
 class Voter:
@@ -55,39 +53,38 @@ VOTERS = (
 )
 
 
-def words_of(text: str) -> set[str]:
-    """The distinct words of a text, in lower case."""
-    return set(_WORD.findall(text.lower()))
-
-
-def terms_of(words: Iterable[str]) -> list[str]:
-    """The terms that a text with these distinct words has."""
-    words = list(words)
-    stems = Counter(word[:end] for word in words for end in range(SHORTEST_STEM, min(len(word), LONGEST_STEM + 1)))
-    return words + [stem + "*" * forms for stem, seen in stems.items() for forms in range(1, min(seen, MAX_FORMS) + 1)]
+def terms_of(words: Words) -> Iterator[Words]:
+    """The terms that texts with these words have, each once. They come kind by kind, and no two kinds share a term."""
+    words, _ = words.counted()
+    yield words
+    for end in range(SHORTEST_STEM, LONGEST_STEM + 1):
+        words = words.among(pc.greater(pc.utf8_length(words.vocabulary), end))
+        stems, forms = words.respelt(pc.utf8_slice_codeunits(words.vocabulary, 0, end)).counted()
+        for stars in range(1, MAX_FORMS + 1):
+            starred = pc.binary_join_element_wise(stems.vocabulary, "*" * stars, "")
+            yield Words(starred, stems.rows[forms >= stars], stems.numbers[forms >= stars])
 
 
-class TermFinder:
-    """Finds given terms among words, without looking further at a word that starts like none of them."""
+def find_terms(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and the position of a term that it has. Words that start like no term are passed over."""
 
-    def __init__(self, terms: Iterable[str]):
-        self.numbers = {term: number for number, term in enumerate(terms)}
-        self.heads = {term[:SHORTEST_STEM] for term in self.numbers}
+    def heads(spellings: pa.Array) -> pa.Array:
+        return pc.utf8_slice_codeunits(spellings, 0, SHORTEST_STEM)
 
-    def find(self, words: Iterable[str]) -> list[int]:
-        """The positions of the terms that occur, ascending."""
-        terms = terms_of(word for word in words if word[:SHORTEST_STEM] in self.heads)
-        return sorted(self.numbers[term] for term in terms if term in self.numbers)
+    wanted, rows, positions = pa.array(terms, pa.string()), [], []
+    for held in terms_of(words.among(pc.is_in(heads(words.vocabulary), heads(wanted)))):
+        found = pc.index_in(held.vocabulary, wanted).fill_null(-1).to_numpy()[held.numbers]
+        rows.append(held.rows[found >= 0])
+        positions.append(found[found >= 0])
+    return np.concatenate(rows), np.concatenate(positions)
 
 
 def cast_votes(texts: pa.Array, voters: Sequence[Voter]) -> pa.Array:
     """For each text, a number in which bit ``n`` says whether voter ``n`` fired."""
     terms = sorted({term for voter in voters for term in voter.terms})
     backers = [sum(1 << bit for bit, voter in enumerate(voters) if term in voter.terms) for term in terms]
-    finder, votes = TermFinder(terms), np.zeros(len(texts), np.int64)
-    for row, text in enumerate(texts.to_pylist()):
-        for number in finder.find(words_of(text)):
-            votes[row] |= backers[number]
+    votes, (rows, positions) = np.zeros(len(texts), np.int64), find_terms(Words.of(texts), terms)
+    np.bitwise_or.at(votes, rows, np.array(backers, np.int64)[positions])
     for bit, voter in enumerate(voters):
         if voter.pattern:
             votes |= pc.match_substring_regex(texts, voter.pattern).cast(pa.int64()).to_numpy() << bit
