@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
 from itertools import accumulate, product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,12 @@ from tokenizers import Tokenizer
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose
 from tieout.llm.fragments import vocabulary_file
 from tieout.llm.packing import best_fit_decreasing, lower_bound, pack, packing_summary, sequences
-from tieout.llm.tokens import token_pieces
+from tieout.llm.tokens import _Encoder, token_pieces
+
+
+@pytest.fixture(scope="module")
+def byte_level():
+    return _Encoder(Path(vocabulary_file("byte_bpe_50k.json")).read_text("utf-8"))
 
 
 def assert_gapless(rows, capacity):
@@ -84,6 +91,14 @@ def test_pieces_join_to_the_librarys_ids(table, vocabulary):
         assert 0 < pieces[0].length <= 16 and all(piece.length == 16 for piece in pieces[1:])
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*"ab sT7.,!?'\n\n\té\u00a0日", "<|endoftext|>"])).map("".join), min_size=1))
+def test_cutting_at_words_and_remembering_them_changes_no_id(byte_level, texts):
+    ids, offsets = byte_level.encode(pa.array(texts), end_id=2)
+    expected = [[*byte_level.tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_sequences_hold_each_piece_at_its_offset(table):
     documents = table(DOCUMENTS, *[(n, prose(n, 5 + n)) for n in range(30)])
     packed = pack(token_pieces(documents, vocabulary_file("byte_bpe_50k.json"), max_length=64, end_id=2), 64)

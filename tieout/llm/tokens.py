@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -22,10 +23,12 @@ from tieout.llm.tasks import bounds, flat, over_batches, ragged, slices
 PIECE_FIELDS = "piece int, start long, length long, ids binary"
 
 # The bounds on what a worker remembers between tasks, and on what it hands the tokenizer at once.
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED = 32
+REMEMBERED_BYTES = 24 << 20
 WORDS_PER_CALL = 2_000
 
+# A byte-level tokenizer always splits between a letter and one of these.
+STOPS = ".,;:!?"
+
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, *, max_length: int, end_id: int) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each document's ids and then ``end_id``, cut to ``max_length``.
@@ -72,26 +75,29 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _words_are_independent(json.loads(definition))
-        self.remembered: dict[str, bytes] = {}
+        self.words = self.ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         content, offsets = flat(texts)
-        may_cut = _word_ends(content) if self.by_word else np.zeros_like(content[1:], bool)
+        may_cut = _word_bounds(content) if self.by_word else np.zeros_like(content[1:], bool)
         return encode_by_fragment(content, offsets, may_cut, self._encode_distinct, end_id)
 
     def _encode_distinct(self, fragments: pa.Array) -> pa.Array:
-        words = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encoded = list(map(self.remembered.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            indices = unknown[first : first + WORDS_PER_CALL]
-            asked = words[indices].tolist()
-            answers = self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for index, word, answer in zip(indices, asked, answers, strict=True):
-                encoded[index] = struct.pack(f"<{len(answer)}I", *answer.ids)
-                if len(self.remembered) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
-                    self.remembered[word] = encoded[index]
-        return pa.array(encoded, pa.large_binary())
+        matches = pc.index_in(self.words, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        is_new = places < 0
+        new_words = fragments.filter(is_new)
+        calls = (new_words[first : first + WORDS_PER_CALL] for first in range(0, len(new_words), WORDS_PER_CALL))
+        ids = pa.concat_arrays([self.ids, *map(self._ask_tokenizer, calls)])
+        encoded = ids.take(np.where(is_new, len(self.ids) + np.cumsum(is_new) - 1, places))
+        if self.words.nbytes + new_words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new_words]), ids
+        return encoded
+
+    def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
+        answers = self.tokenizer.encode_batch_fast(words.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
+        return pa.array([struct.pack(f"<{len(answer)}I", *answer.ids) for answer in answers], pa.large_binary())
 
 
 @lru_cache(maxsize=1)
@@ -100,7 +106,7 @@ def _encoder(definition: str) -> _Encoder:
 
 
 def _words_are_independent(definition: dict) -> bool:
-    """Whether the tokenizer always splits where white space follows a word, whatever stands around."""
+    """Whether the tokenizer always splits where white space or a stop follows a word, whatever stands around."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         not definition.get("normalizer")
@@ -108,12 +114,21 @@ def _words_are_independent(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(WHITE_SPACE)
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & {*WHITE_SPACE, *STOPS}
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def _word_bounds(content: np.ndarray) -> np.ndarray:
+    """The gaps of UTF-8 text at a word's end, before a stop that follows it, and after a lone line feed before it."""
+    is_letter = (content | 0x20) - ord("a") < 26
+    ends = _word_ends(content)
+    cuts = ends | is_letter[:-1] & np.logical_or.reduce([content[1:] == ord(stop) for stop in STOPS])
+    cuts[1:] |= ends[:-1] & (content[1:-1] == ord("\n")) & is_letter[2:]
+    return cuts
+
+
 def _word_ends(content: np.ndarray) -> np.ndarray:
     """The gaps of UTF-8 text that have a space or line feed after them and no white space before."""
     ends = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & (content[:-1] > ord(" "))
