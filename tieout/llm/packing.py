@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.columns import fresh_name
-from tieout.llm.tasks import bounds, ship_library
+from tieout.llm.tasks import bounds, prepare_workers
 from tieout.storage.scratch import materialise
 
 PLACE_COLUMNS = ("sequence_id", "offset", "certificate", "lower_bound")
@@ -134,7 +134,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
 
 def _pack_partitions(loose: DataFrame, capacity: int, partitions: int, turn: int, is_last: bool) -> DataFrame:
-    ship_library()
+    prepare_workers()
     schema = ", ".join(f"{name} long" for name in ("number", "length", *PLACE_COLUMNS)) + ", settles boolean"
     partition = F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(partitions))
     return (

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tieout.errors import SourceError
 from tieout.llm.fragments import ID_TYPE, encode_by_fragment
-from tieout.llm.tasks import bounds, flat, over_texts, ragged, ship_library
+from tieout.llm.tasks import bounds, flat, over_texts, prepare_workers, ragged
 
 # Fragments of up to this many characters are merged side by side; longer ones each get a heap.
 LONGEST_IN_STEP = 64
@@ -45,7 +45,7 @@ def encode(text: Column | str, model_file: str, *, add_end: bool = True, check:
 def decode(ids: Column | str, model_file: str) -> Column:
     """The text of an array of ids. Control ids and nulls give no text."""
     model = Path(model_file).read_bytes()
-    ship_library()
+    prepare_workers()
 
     def decoded(lists: pa.Array) -> pa.Array:
         return _vocabulary(model).decode(lists)

@@ -1,4 +1,4 @@
-"""What the Python tasks share: getting the library to the executors, and texts in slices of bounded size."""
+"""What the Python tasks share: getting the library to the executors, and keeping the workers' memory small."""
 
 from __future__ import annotations
 
@@ -23,27 +23,44 @@ from tieout.storage.scratch import working_folder
 # A task works on this much text at a time, or on one longer text.
 SLICE_BYTES = 4 << 20
 
+# Spark ends a batch with the row that passes this size, so nearly every batch is one slice.
+BATCH_BYTES = SLICE_BYTES * 7 // 8
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def ship_library() -> None:
-    """Let the executors import this package, even where it is not installed on them."""
-    _ship_once(SparkSession.active().sparkContext)
+
+def prepare_workers() -> None:
+    """Let the executors import this package, even where it is not installed on them, and send them small batches.
+
+    Spark's default batch is held several times over outside the heap. A size that the session has chosen stays.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_once(spark.sparkContext)
 
 
 def over_texts(function: Callable[..., pa.Array], returns: str, *texts: Column | str) -> Column:
     """``function`` of Arrow slices of the ``texts`` columns, in which null is the empty text."""
-    ship_library()
+    prepare_workers()
 
-    def by_slice(*columns: pa.Array) -> pa.Array:
-        columns = [_filled(column) for column in columns]
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in slices(*columns)])
+    def by_slice(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = [_filled(column) for column in (batch if isinstance(batch, tuple) else [batch])]
+            yield pa.concat_arrays([function(*(column[part] for column in columns)) for part in slices(*columns)])
+        _release_memory()
 
     return F.arrow_udf(by_slice, returns)(*texts)
 
 
 def over_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` with a function of this package."""
-    ship_library()
-    return rows.mapInArrow(function, schema)
+    prepare_workers()
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def slices(*columns: pa.Array) -> Iterator[slice]:
@@ -84,6 +101,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep their peak through all the stages that follow."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _filled(values: pa.Array) -> pa.Array:
     return values.fill_null("") if values.null_count else values
 
