@@ -12,12 +12,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tieout.errors import SourceError
 from tieout.llm.tasks import flat, ragged
 
 ID_TYPE = "<u4"
 
+# The bound on the fragments and ids that a worker keeps between batches.
+REMEMBERED_BYTES = 20 << 20
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -27,25 +31,41 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-def encode_by_fragment(
-    units: np.ndarray,
-    offsets: np.ndarray,
-    may_cut: np.ndarray,
-    encode: Callable[[pa.Array], pa.Array],
-    end_id: int | None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the texts that ``offsets`` bound in ``units``, end to end, and the offsets that bound those.
+class FragmentEncoder:
+    """Encodes texts by way of ``encode_new``, which turns fragments into their ids, both as byte strings.
 
-    ``may_cut`` tells for each gap between two units whether a fragment may end there. ``encode`` turns
-    fragments into their ids, both as byte strings.
+    The first fragments that it meets, and so the most frequent, are remembered for all later batches.
     """
-    is_bound = np.zeros(len(units) + 1, bool)
-    is_bound[1:-1] = may_cut
-    is_bound[offsets] = True
-    cuts = np.flatnonzero(is_bound)
-    fragments = ragged(units, cuts).dictionary_encode()
-    ids, id_offsets = flat(encode(fragments.dictionary).take(fragments.indices), ID_TYPE)
-    id_offsets = id_offsets[np.searchsorted(cuts, offsets)]
-    if end_id is None:
-        return ids, id_offsets
-    return np.insert(ids, id_offsets[1:], end_id), id_offsets + np.arange(len(id_offsets))
+
+    def __init__(self, encode_new: Callable[[pa.Array], pa.Array]):
+        self._encode_new = encode_new
+        self._fragments = self._ids = pa.array([], pa.large_binary())
+
+    def encode(
+        self, units: np.ndarray, offsets: np.ndarray, may_cut: np.ndarray, end_id: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts that ``offsets`` bound in ``units``, end to end, and the offsets that bound those.
+
+        ``may_cut`` tells for each gap between two units whether a fragment may end there.
+        """
+        is_bound = np.zeros(len(units) + 1, bool)
+        is_bound[1:-1] = may_cut
+        is_bound[offsets] = True
+        cuts = np.flatnonzero(is_bound)
+        fragments = ragged(units, cuts).dictionary_encode()
+        ids, id_offsets = flat(self._encode_distinct(fragments.dictionary).take(fragments.indices), ID_TYPE)
+        id_offsets = id_offsets[np.searchsorted(cuts, offsets)]
+        if end_id is None:
+            return ids, id_offsets
+        return np.insert(ids, id_offsets[1:], end_id), id_offsets + np.arange(len(id_offsets))
+
+    def _encode_distinct(self, fragments: pa.Array) -> pa.Array:
+        matches = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_new(new)]) if len(new) else self._ids
+        if self._fragments.nbytes + new.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._fragments, self._ids = pa.concat_arrays([self._fragments, new]), ids
+        return ids.take(places)

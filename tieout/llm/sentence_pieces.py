@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tieout.errors import SourceError
-from tieout.llm.fragments import ID_TYPE, encode_by_fragment
+from tieout.llm.fragments import ID_TYPE, FragmentEncoder
 from tieout.llm.tasks import bounds, flat, over_texts, prepare_workers, ragged
 
 # Fragments of up to this many characters are merged side by side; longer ones each get a heap.
@@ -86,6 +86,7 @@ class _Vocabulary:
         self.symbol_of[[ord(letter) for letter in letters]] = [symbols[letter] for letter in letters]
         self._index_neighbours({pair for piece in pieces for pair in pairwise(piece)})
         self._index_merges(pieces, symbols)
+        self.by_fragment = FragmentEncoder(self._merge_fragments)
 
     def _index_neighbours(self, neighbours: set[tuple[str, str]]) -> None:
         points = np.array([[ord(left), ord(right)] for left, right in neighbours], int).reshape(-1, 2)
@@ -111,11 +112,10 @@ class _Vocabulary:
         normalised = [self.library.normalize(text) for text in originals]
         points = np.frombuffer("".join(normalised).encode("utf-32-le"), "<u4")
         letters = self.letter_of[points]
-        ids, offsets = encode_by_fragment(
+        ids, offsets = self.by_fragment.encode(
             points,
             bounds(list(map(len, normalised))),
             self.never_joined[letters[:-1], letters[1:]],
-            self._encode_distinct,
             self.library.eos_id() if add_end else None,
         )
         if check:
@@ -130,7 +130,7 @@ class _Vocabulary:
         texts = [self.library.decode(ids[start:end].tolist()) or "" for start, end in pairwise(offsets)]
         return pa.array(texts, pa.string())
 
-    def _encode_distinct(self, fragments: pa.Array) -> pa.Array:
+    def _merge_fragments(self, fragments: pa.Array) -> pa.Array:
         points, offsets = flat(fragments, "<u4")
         symbols, lengths = self.symbol_of[points].astype(np.int64), np.diff(offsets)
         # A fragment is merged in its own stretch of the array, and the places that fall free are marked -1.

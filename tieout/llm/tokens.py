@@ -11,19 +11,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tieout.functions.text import WHITE_SPACE
-from tieout.llm.fragments import encode_by_fragment
+from tieout.llm.fragments import FragmentEncoder
 from tieout.llm.tasks import bounds, flat, over_batches, ragged, slices
 
 PIECE_FIELDS = "piece int, start long, length long, ids binary"
 
-# The bounds on what a worker remembers between tasks, and on what it hands the tokenizer at once.
-REMEMBERED_BYTES = 24 << 20
+# The tokenizer's answers are large, so it gets only this many words at once.
 WORDS_PER_CALL = 2_000
 
 # A byte-level tokenizer always splits between a letter and one of these.
@@ -75,29 +73,20 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _words_are_independent(json.loads(definition))
-        self.words = self.ids = pa.array([], pa.large_binary())
+        self.by_fragment = FragmentEncoder(self._ask_tokenizer)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         content, offsets = flat(texts)
         may_cut = _word_bounds(content) if self.by_word else np.zeros_like(content[1:], bool)
-        return encode_by_fragment(content, offsets, may_cut, self._encode_distinct, end_id)
-
-    def _encode_distinct(self, fragments: pa.Array) -> pa.Array:
-        matches = pc.index_in(self.words, fragments).fill_null(-1).to_numpy()
-        places = np.full(len(fragments), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        is_new = places < 0
-        new_words = fragments.filter(is_new)
-        calls = (new_words[first : first + WORDS_PER_CALL] for first in range(0, len(new_words), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self.ids, *map(self._ask_tokenizer, calls)])
-        encoded = ids.take(np.where(is_new, len(self.ids) + np.cumsum(is_new) - 1, places))
-        if self.words.nbytes + new_words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new_words]), ids
-        return encoded
-
-    def _ask_tokenizer(self, words: pa.Array) -> pa.Array:
-        answers = self.tokenizer.encode_batch_fast(words.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
-        return pa.array([struct.pack(f"<{len(answer)}I", *answer.ids) for answer in answers], pa.large_binary())
+        return self.by_fragment.encode(content, offsets, may_cut, end_id)
+
+    def _ask_tokenizer(self, fragments: pa.Array) -> pa.Array:
+        words, encoded = fragments.cast(pa.large_string()), []
+        for first in range(0, len(words), WORDS_PER_CALL):
+            asked = words[first : first + WORDS_PER_CALL].to_pylist()
+            answers = self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)
+            encoded += [struct.pack(f"<{len(answer)}I", *answer.ids) for answer in answers]
+        return pa.array(encoded, pa.large_binary())
 
 
 @lru_cache(maxsize=1)
