@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, prose
 from tieout import SourceError
-from tieout.llm import sentence_pieces
+from tieout.llm import fragments, sentence_pieces
 from tieout.llm.fragments import vocabulary_file
 
 
@@ -22,22 +22,35 @@ def vocabulary(model):
     return sentence_pieces._Vocabulary(Path(model).read_bytes())
 
 
+@pytest.fixture
+def unused(model):
+    """A vocabulary that remembers no fragment yet, and so merges them all."""
+    return sentence_pieces._Vocabulary(Path(model).read_bytes())
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text() | st.text(" eatn\r;=-", max_size=300), min_size=1, max_size=5))
 def test_the_agenda_merges_as_the_library_does(vocabulary, texts):
     assert vocabulary.encode(pa.array(texts), False, check=False).to_pylist() == vocabulary.library.encode(texts)
 
 
-def test_the_heap_alone_gives_the_same_ids(vocabulary, monkeypatch):
+def test_the_heap_alone_gives_the_same_ids(unused, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "LONGEST_IN_STEP", 0)
     texts = [text or "" for text in ODD_TEXTS] + [prose(2, 500)]
-    assert vocabulary.encode(pa.array(texts), False, check=False).to_pylist() == vocabulary.library.encode(texts)
+    assert unused.encode(pa.array(texts), False, check=False).to_pylist() == unused.library.encode(texts)
+
+
+def test_ids_stay_right_once_no_more_fragments_can_be_remembered(unused, monkeypatch):
+    monkeypatch.setattr(fragments, "REMEMBERED_BYTES", 20_000)
+    for text in [*map(prose, range(20))] * 2:
+        assert unused.encode(pa.array([text]), False, check=False).to_pylist() == [unused.library.encode(text)]
+    assert 0 < unused.by_fragment._fragments.nbytes + unused.by_fragment._ids.nbytes <= 20_000
 
 
-def test_a_disagreement_with_the_library_is_an_error(vocabulary, monkeypatch):
-    monkeypatch.setattr(vocabulary, "_merge_in_step", lambda symbols: symbols)
+def test_a_disagreement_with_the_library_is_an_error(unused, monkeypatch):
+    monkeypatch.setattr(unused, "_merge_in_step", lambda symbols: symbols)
     with pytest.raises(SourceError, match="plain merges"):
-        vocabulary.encode(pa.array(["unmerged"]), False, check=True)
+        unused.encode(pa.array(["unmerged"]), False, check=True)
 
 
 def test_round_trip_of_odd_and_very_long_texts(table, model):
