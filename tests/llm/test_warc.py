@@ -40,6 +40,14 @@ def test_payloads_survive_tiny_segments_and_chunks(spark, table, tmp_path):
     assert len(set(identifiers)) == len(identifiers) > 1000
 
 
+def test_a_long_record_goes_on_in_further_files_of_bounded_size(spark, table, tmp_path):
+    text, folder = prose(1, 2_000), tmp_path / "archive"
+    write_warc(table(PAGES, (1, None, text)), str(folder), WarcLayout(segment_bytes=1_000, segments_per_file=3))
+    held = [len(list(parse_records(file.read_bytes()))) for file in folder.glob("*.warc.gz")]
+    assert len(held) > 3 and max(held) == 3
+    assert bag(read_warc(spark, str(folder)).select("problem", "payload")) == bag([(None, text.encode())])
+
+
 @pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
 def test_repeated_payloads_revisit_the_smallest_id(spark, table, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)

@@ -59,6 +59,8 @@ class WarcLayout:
     # A repeated payload of fewer bytes is stored again instead of being referred to.
     min_revisit_bytes: int = 0
     segment_bytes: int = 16 << 10
+    # This bounds a file, which a reading task holds whole. A record's segments may go on in the next file.
+    segments_per_file: int = 16_000
     chunk_bytes: int = 4 << 10
     compression_level: int = 3
     content_type: str = "text/html; charset=utf-8"
@@ -115,7 +117,8 @@ def write_warc(pages: DataFrame, path: str, layout: WarcLayout | None = None) ->
     members = _map_rows(captures, lambda rows: _members(rows, archive, layout), "payload binary")
     # Spark has no writer for raw bytes, but its text writer passes them through and adds a line end. A gzip member
     # of under 16 MiB ends in a zero byte, so members are given without it and zero serves as that line end.
-    members.select(F.col("payload").cast("string")).write.text(path, compression="none", lineSep="\0")
+    writer = members.select(F.col("payload").cast("string")).write.option("maxRecordsPerFile", layout.segments_per_file)
+    writer.text(path, compression="none", lineSep="\0")
     parts = files.text_parts(spark, path).values()
     files.move_all(spark, {part: f"{part.removesuffix('.txt')}.warc.gz" for part in parts})
 
