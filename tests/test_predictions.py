@@ -1,14 +1,17 @@
 """The models on users whom they have not seen."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ask, bag, database, rows_of
+from tieout.learning import linkage
 from tieout.learning.families import defect_families
 from tieout.learning.linkage import link_records
 from tieout.plans import predictions
+from tieout.storage.scratch import materialise
 
 HELD_OUT = "FROM user_audit WHERE user_id % 5 = 0"
 
@@ -56,6 +59,26 @@ def test_a_crowded_block_still_gives_its_unclaimed_and_its_distinct_records(spar
     assert bag(links.where(F.col("origin_id").isin(hidden)).drop("score")) == bag((n, n + 7) for n in hidden)
 
 
+def test_linkage_stores_no_offers_for_blocks_that_nobody_asks_for(table, monkeypatch):
+    stored_rows = Counter()
+
+    def counting(rows, purpose):
+        stored = materialise(rows, purpose)
+        stored_rows[purpose] += stored.count()
+        return stored
+
+    monkeypatch.setattr(linkage, "materialise", counting)
+    schema, fields = "id long, name string, badge int, desk int", ("name", "badge", "desk")
+    origin = table(schema, *[(n, f"name {n}" if n else "renamed", n, n) for n in range(100)])
+    destination = table(schema, *[(n + 7, f"name {n}", n, n) for n in range(100)])
+    known = table("old long, new long", *[(n, n + 7) for n in range(10, 100)])
+    keys = [[name] for name in fields]
+    links = link_records(origin, destination, known, keys, lambda a, b: [a[name] == b[name] for name in fields])
+    assert bag(links.drop("score")) == bag((n, n + 7) for n in range(100))
+    # The name settles 99 rows, and the renamed one asks by badge and by desk.
+    assert stored_rows["offers"] == 99 + 2
+
+
 def test_risk_ranks_failed_users_first_without_knowing_their_fate(spark, medium_data, without_held_out_entries):
     risks = predictions.failure_risk(spark, medium_data).collect()
     intact, failed = (sorted(row.risk for row in risks if row.failed == label) for label in (False, True))

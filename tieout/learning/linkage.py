@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.status import all_of
 from tieout.learning.models import LogisticModel, indicator
-from tieout.operators.joins import attach
+from tieout.operators.joins import attach, keep_few_listed
 from tieout.operators.ranking import top_per_key
 from tieout.storage.scratch import materialise
 
@@ -42,18 +42,17 @@ def link_records(
     ``agreements`` lists the ways in which two records, given as structs, may resemble each other.
     Records that agree in none of them are never linked. Of equal records, the least claimed and lowest id is taken.
     """
-    known = known.toDF("origin_id", "true_id")
-    claims = known.groupBy(F.col("true_id").alias("dest_id")).agg(F.count("*").alias("claims"))
+    known = materialise(known.toDF("origin_id", "true_id"), "known-links")
     left = origin.select(F.col("id").alias("origin_id"), F.struct(origin.columns).alias("left"))
-    left = materialise(left.join(known, "origin_id", "left"), "origin-records")
-    right = destination.select(F.col("id").alias("dest_id"), F.struct(destination.columns).alias("right")).distinct()
-    right = attach(right, claims, ["dest_id"]).fillna(0, "claims").withColumn("version", F.xxhash64("right"))
-    right = materialise(right, "dest-records")
+    left = materialise(left, "origin-records")
+    right = materialise(_claimed_records(destination, known), "dest-records").withColumn("dest_id", F.col("right.id"))
 
     evidence = [indicator(sign) for sign in (*agreements(F.col("left"), F.col("right")), _claimed_by_another())]
     compared = (
-        attach(_candidates(left, right, match_keys), right, ["version"], "inner")
+        attach(_candidates(left, right, known, match_keys), right.drop("dest_id"), ["version"], "inner")
         .join(left, "origin_id")
+        .join(known, "origin_id", "left")
+        .withColumn("dest_id", F.col("right.id"))
         .select("origin_id", "dest_id", _is_true_link().alias("is_true_link"), F.array(evidence).alias("evidence"))
     )
     compared = materialise(compared, "candidates")
@@ -75,46 +74,78 @@ def _claimed_by_another() -> Column:
     return F.col("claims") > indicator(_is_true_link())
 
 
-def _candidates(left: DataFrame, right: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
+def _claimed_records(destination: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct record with its ``version``, the ``claims`` on its id and the lowest ``claimant``.
+
+    One shuffle by id serves all steps. The id is wrapped, so that a plain join lets null equal null.
+    """
+    claims = known.groupBy(F.array("true_id").alias("owner"))
+    claims = claims.agg(F.count("*").alias("claims"), F.min("origin_id").alias("claimant"))
+    records = destination.select(F.array("id").alias("owner"), F.struct(destination.columns).alias("right"))
+    records = records.repartition("owner").distinct().withColumn("version", F.xxhash64("right"))
+    is_first = F.col("version") == F.min("version").over(Window.partitionBy("owner"))
+    return records.withColumn("is_first", is_first).join(claims, "owner", "left").fillna(0, "claims").drop("owner")
+
+
+def _candidates(left: DataFrame, right: DataFrame, known: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
     """Most rows arrive unchanged, so one that the first key leads to a free record does not try the others.
 
     Known links are candidates too. Crowded blocks seldom offer them, and would teach the model only what is false.
     """
     first_pass = materialise(_proposals(left, right, match_keys[:1]), "first-pass")
-    one_per_id = right.groupBy(F.col("dest_id").alias("true_id")).agg(F.min("version").alias("version"))
-    found = first_pass.union(attach(left, one_per_id.dropna(), ["true_id"], "inner").select(first_pass.columns))
+    found = first_pass.union(_known_pairs(left, right, known))
     if further_keys := match_keys[1:]:
-        proposed = attach(first_pass, right, ["version"], "inner").join(left, "origin_id")
-        unsettled = left.join(proposed.where(~_claimed_by_another()).select("origin_id"), "origin_id", "left_anti")
+        is_own = (F.col("claims") == 1) & (F.col("claimant") == F.col("origin_id"))
+        claimable = right.where((F.col("claims") == 0) | F.col("dest_id").isNotNull())
+        settled = attach(first_pass, claimable, ["version"], "inner").where((F.col("claims") == 0) | is_own)
+        open_ids = left.select("origin_id").join(settled.select("origin_id"), "origin_id", "left_anti")
+        unsettled = keep_few_listed(left, materialise(open_ids, "unsettled-ids"))
         found = found.union(_proposals(materialise(unsettled, "unsettled"), right, further_keys))
     return found.distinct()
 
 
+def _known_pairs(left: DataFrame, right: DataFrame, known: DataFrame) -> DataFrame:
+    """Each known ``origin_id`` with the first ``version`` of its id. Only ids of several claimants are looked up."""
+    firsts = right.where(F.col("is_first") & F.col("dest_id").isNotNull())
+    sole = firsts.where(F.col("claims") == 1).select(F.col("claimant").alias("origin_id"), "version")
+    shared = firsts.where(F.col("claims") > 1).select(F.col("dest_id").alias("true_id"), "version")
+    pairs = sole.union(attach(known, shared, ["true_id"], "inner").select(sole.columns))
+    return left.select("origin_id").join(pairs, "origin_id")
+
+
 def _proposals(left: DataFrame, right: DataFrame, match_keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Each ``origin_id`` with the ``version`` of the destination records that its blocks offer.
+    """Each ``origin_id`` with the ``version`` of the destination records that its blocks offer, once per block.
 
-    There is a row per match key, so only 64-bit hashes are shuffled. The model judges the records themselves.
+    There is a row per match key, so only 64-bit hashes are shuffled. Ids, claims and further fields are needed
+    in crowded blocks alone, whose records are read again for them. The model judges the records themselves.
     """
     asked = _in_blocks(left, "left", match_keys, "origin_id")
-    held = _in_blocks(right, "right", match_keys, "version", "claims", "dest_id")
-    offers = materialise(_least_claimed(held, SMALL_BLOCK + 1), "offers")
-    crowded = offers.where(F.col("rank") > SMALL_BLOCK).select("block")
+    held = _in_blocks(right, "right", match_keys, "version")
+    held = top_per_key(held, ["block"], ["version"], SMALL_BLOCK + 1, "rank")
+    held = held.withColumn("is_crowded", F.max("rank").over(Window.partitionBy("block")) > SMALL_BLOCK)
+    held = materialise(held.drop("rank").join(asked.select("block").distinct(), "block"), "offers")
+    crowded = held.where("is_crowded").select("block")
 
-    def refined(rows: DataFrame) -> DataFrame:
+    def refined(rows: DataFrame, record: str, *kept: str) -> DataFrame:
         steps = F.transform("further", lambda _, last: F.xxhash64("block", F.slice("further", 1, last + 1)))
-        return attach(rows, crowded, ["block"], "left_semi").withColumn("block", F.explode(steps))
+        members = keep_few_listed(_with_further_fields(rows, record, match_keys, *kept), crowded)
+        return members.withColumn("block", F.explode(F.array_prepend(steps, F.col("block")))).drop("further")
 
-    offers = offers.where(F.col("rank") <= SMALL_BLOCK).union(_least_claimed(refined(held), SMALL_BLOCK))
-    return attach(asked.union(refined(asked)), offers, ["block"], "inner").select("origin_id", "version").distinct()
+    crowds = refined(right, "right", "version", "claims", "dest_id")
+    least_claimed = top_per_key(crowds, ["block"], ["claims", "dest_id", "version"], SMALL_BLOCK, "rank")
+    offers = held.where(~F.col("is_crowded")).select("block", "version").union(least_claimed.select("block", "version"))
+    asked = asked.unionByName(refined(left, "left", "origin_id"))
+    return attach(asked, offers, ["block"], "inner").select("origin_id", "version")
 
 
-def _least_claimed(held: DataFrame, count: int) -> DataFrame:
-    ranked = top_per_key(held, ["block"], ["claims", "dest_id", "version"], count, "rank")
-    return ranked.select("block", "version", "rank")
+def _in_blocks(rows: DataFrame, record: str, match_keys: Sequence[Sequence[str]], kept: str) -> DataFrame:
+    """One row per match key whose fields are all there, with its ``block``."""
+    blocks = F.array([_block(F.col(record), *key) for key in enumerate(match_keys)])
+    return rows.select(kept, F.explode(blocks).alias("block")).where(F.col("block").isNotNull())
 
 
-def _in_blocks(rows: DataFrame, record: str, match_keys: Sequence[Sequence[str]], *kept: str) -> DataFrame:
-    """One row per match key whose fields are all there: its ``block``, and hashes of the ``further`` fields.
+def _with_further_fields(rows: DataFrame, record: str, match_keys: Sequence[Sequence[str]], *kept: str) -> DataFrame:
+    """The rows of ``_in_blocks`` with hashes of the ``further`` fields, which are not in their match key.
 
     Each key takes the further fields in another rotation, so that one damaged field does not spoil every refinement.
     """
@@ -123,8 +154,13 @@ def _in_blocks(rows: DataFrame, record: str, match_keys: Sequence[Sequence[str]]
     def entry(number: int, key: Sequence[str]) -> Column:
         turn = number % len(fields)
         further = [F.hash(values[name]) for name in fields[turn:] + fields[:turn] if name not in key]
-        block = F.xxhash64(F.lit(number), *map(values.getField, key)).alias("block")
-        is_whole = all_of(values[name].isNotNull() for name in key)
-        return F.when(is_whole, F.struct(block, F.array(further).cast("array<int>").alias("further")))
+        block = _block(values, number, key).alias("block")
+        return F.struct(block, F.array(further).cast("array<int>").alias("further"))
+
+    entries = F.array([entry(*key) for key in enumerate(match_keys)])
+    return rows.select(*kept, F.inline(entries)).where(F.col("block").isNotNull())
+
 
-    return rows.select(*kept, F.inline(F.array_compact(F.array([entry(*key) for key in enumerate(match_keys)]))))
+def _block(values: Column, number: int, key: Sequence[str]) -> Column:
+    is_whole = all_of(values[name].isNotNull() for name in key)
+    return F.when(is_whole, F.xxhash64(F.lit(number), *map(values.getField, key)))

@@ -56,5 +56,21 @@ def flag_listed(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
+def keep_few_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """``keep_listed`` for a stored list, in the same types as ``rows``, that names only a small share of them.
+
+    A Bloom filter of at most ``BROADCAST_ROWS`` words spares most other rows the shuffle. The longer the list,
+    the more of them pass it, to be dropped by the exact join.
+    """
+    digest = F.xxhash64(*map(named, listed.columns))
+    word = F.pmod(digest, F.lit(BROADCAST_ROWS))
+    places = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return keep_listed(rows.join(F.broadcast(words), may_be_listed, "left_semi"), listed)
+
+
 def _members(listed: DataFrame) -> DataFrame:
     return listed.dropna().distinct()

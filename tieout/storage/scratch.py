@@ -20,6 +20,9 @@ Key = TypeVar("Key")
 Value = TypeVar("Value")
 Store = Callable[[DataFrame], DataFrame]
 
+# Working tables are full of GUIDs and names, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may leave it unset."""
@@ -61,7 +64,7 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
