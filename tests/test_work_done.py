@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from tests.support import rows_of
+from tieout.functions.status import STATUS
+from tieout.operators.compare import Sides
 from tieout.plans import findings, reconciliations
+from tieout.sinks.reports import settled_rows
+from tieout.workforce.tables import PERSON_KEY, Tables
 
 
 def scans(plans, table):
@@ -28,3 +33,28 @@ def test_each_side_is_computed_once_and_pairs_only_where_they_are_listed(spark,
     plans = plans_of(lambda: job(spark, small_data).collect())
     assert (scans(plans, "app_user"), scans(plans, "person")) == (1, 1)
     assert plans.count("FullOuter") == (job in (reconciliations.profiles, reconciliations.employees))
+
+
+def test_report_rows_are_sorted_without_a_stored_copy_of_the_join(table, plans_of):
+    expected = table("k string, v string", ("c", "gone"), ("a", "same"), ("b", "old"))
+    actual = table("k string, v string", ("b", "new"), ("b", "old"), ("a", "same"))
+    listed = []
+    plans = plans_of(lambda: listed.append(settled_rows(Sides(expected, actual, ["k"], ["v"]))))
+    statuses = [("a", "MATCH"), ("b", "MATCH"), ("b", "MISMATCH"), ("c", "MISSING_IN_DEST")]
+    assert rows_of(listed[0].select("k", STATUS)) == statuses
+    assert (plans.count("FullOuter"), plans.count("InsertIntoHadoopFsRelationCommand")) == (1, 0)
+
+
+def test_a_reload_reuses_the_translations_unless_the_id_sheet_changes(spark, table, plans_of, tmp_path):
+    def sheet(person):
+        return table("ord long, src_user_id long, dest_person_id string", (1, 7, person))
+
+    def translated(tables):
+        return rows_of(tables.lookup.translate(table("id long", (7,)), "id", PERSON_KEY, "person"))
+
+    tables = Tables(spark, str(tmp_path)).replacing(id_lookup=sheet("A"))
+    reloaded = tables.replacing(person=table("id string"))
+    assert translated(tables) == [(7, "A")]
+    assert "InsertIntoHadoopFsRelationCommand" not in plans_of(lambda: translated(reloaded))
+    assert translated(reloaded) == [(7, "A")]
+    assert translated(reloaded.replacing(id_lookup=sheet("B"))) == [(7, "B")]
