@@ -1,3 +1,7 @@
+import re
+
+import pytest
+
 from tests.llm.support import DOCUMENTS, by_id, words
 from tests.support import bag
 from tieout.llm import licenses
@@ -57,3 +61,27 @@ def test_an_index_too_large_to_broadcast_finds_the_same(table, monkeypatch):
     monkeypatch.setattr(licenses, "BROADCAST_CHARACTERS", 0)
     templates = [*OWN, Template("word", "copyleft"), Template("nothing", "...")]
     assert spans(table, [" ".join([*NOTICE, "Copyleft"])], templates) == [[("own", 0, 39, 1.0), ("word", 40, 40, 1.0)]]
+
+
+def test_texts_are_read_once_and_by_built_in_functions(spark, table, plans_of, tmp_path):
+    table(DOCUMENTS, (1, "MIT License")).write.parquet(folder := str(tmp_path / "documents"))
+    plans = plans_of(lambda: scan_licenses(spark.read.parquet(folder)).collect())
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\btext#", plans)) == 1
+    assert not [name for name in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition") if name in plans]
+
+
+@pytest.mark.parametrize("broadcast_characters", [licenses.BROADCAST_CHARACTERS, -1])
+@pytest.mark.parametrize("templates", [TEMPLATES, []], ids=["stock", "none"])
+def test_every_row_gets_its_word_count(table, monkeypatch, templates, broadcast_characters):
+    monkeypatch.setattr(licenses, "BROADCAST_CHARACTERS", broadcast_characters)
+    # Texts made up for the test: blank ones, every ASCII character, and spaces and marks beyond ASCII.
+    counts = {None: 0, "": 0, " \n-_": 0, ".MIT  License.": 2, "".join(map(chr, range(128))): 3, "a\xa0b—c 😀": 2}
+    rows = [(doc_id, text) for doc_id in (1, 1, None) for text in counts]
+    scanned = scan_licenses(table(DOCUMENTS, *rows), templates).select("doc_id", "n_words")
+    assert bag(scanned) == bag((doc_id, counts[text]) for doc_id, text in rows)
+
+
+def test_only_the_case_of_ascii_letters_is_ignored(table):
+    templates = [Template("work", "Work License"), Template("state", "Licence État")]
+    texts = ["WORK LICENSE", "WOR\N{KELVIN SIGN} LICENSE", "LICENCE ÉTAT", "licence état"]
+    assert spans(table, texts, templates) == [[("work", 0, 1, 1.0)], [], [("state", 0, 1, 1.0)], []]

Split each text once in the license scan

Symptom: The license scan (op2, jobs.license_findings) took 262 CPU seconds per GB of documents.
Evidence: On 0.51 GB, one scan spent 44 JVM seconds only counting words. A second spent 85 lower-casing and splitting the same texts, then hashing and probing two n-grams at every word.
Fix: One cheaper pass over the texts gives both hits and word counts, which go to a small working table. It splits on listed separators, and lower-cases and hashes only runs that open like one of a template's. Voting and verification are unchanged.
Effect: at 0.6 GB of input CPU 903 -> 191 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 8635 -> 803 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.13 GB, longest task 100 -> 16 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 359 -> 177 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.19 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -4,6 +4,9 @@ Every run of a few words is hashed and joined to the places of that run in the t
 a diagonal: its place in the text minus its place in the template. A verbatim copy puts all its votes on one
 diagonal, and each inserted or dropped word shifts the rest to the next, so neighbouring diagonals are merged.
 The hits of such a band are then chained in order and measured against the template. Only hits are shuffled.
+
+A text is split once, for both its word count and its hits. Runs that open unlike any of the templates' are
+dropped before the join.
 """
 
 from __future__ import annotations
@@ -16,12 +19,14 @@ from pyspark.sql import functions as F
 from tieout.functions.text import or_empty
 from tieout.llm.columns import ascii_lower
 from tieout.llm.license_templates import TEMPLATES, Template
-from tieout.operators.joins import attach
+from tieout.operators.joins import BROADCAST_ROWS, attach
 from tieout.operators.salting import salted_join
+from tieout.storage.scratch import materialise
 from tieout.storage.tables import small_table
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are made of ASCII letters and digits, and everything beyond ASCII. The other characters are listed one by
+# one, since Java looks those up in a table, while it tries ranges in turn.
+SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
 
 # A template of up to this many words is a name, and must stand in the text word for word.
 LONGEST_NAME = 7
@@ -47,19 +52,27 @@ def scan_licenses(
     place. Spans of different templates may overlap.
 
     A null text has no words and no spans. Rows with null or repeated ids each get their own result, and other
-    columns are ignored.
+    columns are ignored. The texts are read by this call, which keeps their hits and word counts in a working table.
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), or_empty("text").alias("text"))
-    spans = _verified(_bands(_hits(rows, templates), max_drift), min_score)
+    hits, is_end = materialise(_hits(rows, templates), "license-hits"), F.col("template").isNull()
+    spans = _verified(_bands(hits.where(~is_end), max_drift), min_score)
     span = F.struct("first_word", "last_word", "template", "label", "score")
     found = spans.groupBy(_ROW).agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    counted = rows.select(*_ROW, F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    counted = hits.where(is_end).select(*_ROW, F.col("place").cast("long").alias("n_words"))
     return attach(counted, found, _ROW).select("doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _words() -> Column:
+    return F.array_remove(F.split("text", SEPARATOR), "")
+
+
 def _runs(rows: DataFrame, *carried: str) -> DataFrame:
-    """For every word of ``text`` its ``place``, and as ``run`` that word and the next ones, null past the end."""
-    words = F.regexp_extract_all(ascii_lower("text"), F.lit(WORD), 0)
+    """For every word of ``text`` its ``place``, and as ``run`` that word and the next ones, null past the end.
+
+    A run of only nulls follows the last word, so its place is the number of words.
+    """
+    words = F.array_append(_words(), F.lit(None).cast("string"))
     # A generator makes the split happen once, however often the words are used.
     split = rows.select(*carried, F.explode(F.array(words)).alias("words"))
     shifted = [F.slice("words", step + 1, F.size("words")).alias(f"word_{step}") for step in range(NOTICE_GRAM)]
@@ -70,35 +83,58 @@ def _first_words(count: int) -> list[Column]:
     return [F.col("run")[f"word_{step}"] for step in range(count)]
 
 
+def _is_end() -> Column:
+    return F.col("run")["word_0"].isNull()
+
+
 def _gram() -> Column:
-    return F.slice(F.array(*_first_words(NOTICE_GRAM)), 1, F.col("gram_words"))
+    return F.slice(F.array(*map(ascii_lower, _first_words(NOTICE_GRAM))), 1, F.col("gram_words"))
 
 
 def _index(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     listed = [(number, template.label, template.text) for number, template in enumerate(templates)]
-    length = F.regexp_count("text", F.lit(WORD))
+    length = F.size(_words())
     gram_words = F.when(length > LONGEST_NAME, NOTICE_GRAM).otherwise(F.least(length, F.lit(NAME_GRAM)))
     measured = small_table(spark, listed, "template int, label string, text string").withColumns(
         {"template_words": length, "gram_words": gram_words}
     )
-    return _runs(measured, *_TEMPLATE).where(F.col("place") + F.col("gram_words") <= F.col("template_words"))
+    is_whole = F.col("place") + F.col("gram_words") <= F.col("template_words")
+    return _runs(measured, *_TEMPLATE).where(is_whole & ~_is_end())
+
+
+def _opening_alike(runs: DataFrame, index: DataFrame, count: int) -> DataFrame:
+    """The ends of the texts, and the runs whose first ``count`` words may open a run of ``index``.
+
+    This is a cheap screen that lets a few others pass: ``lower`` folds more letters than ``ascii_lower``, and
+    openings share buckets, so that they can be broadcast however many there are.
+    """
+    opening = F.pmod(F.xxhash64(*map(F.lower, _first_words(count))), F.lit(BROADCAST_ROWS))
+    known = index.select(opening.alias("opening")).distinct()
+    screened = runs.join(F.broadcast(known), opening == F.col("opening"), "left")
+    return screened.where(F.col("opening").isNotNull() | _is_end()).drop("opening")
 
 
 def _hits(rows: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """Each ``place`` of a text with each ``template_place`` that has the same words."""
+    """Each ``place`` of a text with each ``template_place`` that has the same words.
+
+    Every row of ``rows`` also gives the place where its text ends, with a null ``template``.
+    """
     index = _index(rows.sparkSession, templates)
     sizes = sorted(row[0] for row in index.select("gram_words").distinct().collect()) or [NAME_GRAM]
-    hashes = {size: F.xxhash64(F.lit(size), *_first_words(size)) for size in sizes}
+    runs = _runs(rows, *_ROW)
+    for count in range(1, min(sizes[0], NAME_GRAM) + 1):
+        runs = _opening_alike(runs, index, count)
+    hashes = {size: F.xxhash64(F.lit(size), *map(ascii_lower, _first_words(size))) for size in sizes}
     own_hash = F.coalesce(*[F.when(F.col("gram_words") == size, value) for size, value in hashes.items()])
     index = index.select(
         own_hash.alias("hash"), *_TEMPLATE, F.col("place").alias("template_place"), _gram().alias("gram")
     )
-    grams = _runs(rows, *_ROW).withColumn("hash", F.explode(F.array(*hashes.values())))
+    grams = runs.withColumn("hash", F.explode_outer(F.when(~_is_end(), F.array(*hashes.values()))))
     if sum(len(template.text) for template in templates) <= BROADCAST_CHARACTERS:
-        joined = grams.join(F.broadcast(index), "hash")
+        joined = grams.join(F.broadcast(index), "hash", "left")
     else:
-        joined = salted_join(grams, index, ["hash"], "inner")
-    return joined.where(_gram() == F.col("gram"))
+        joined = salted_join(grams, index, ["hash"], "left")
+    return joined.where(_is_end() | (F.col("gram") == _gram())).select(*_ROW, *_TEMPLATE, "place", "template_place")
 
 
 def _bands(hits: DataFrame, max_drift: int) -> DataFrame:
