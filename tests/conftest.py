@@ -1,5 +1,6 @@
 import os
 import uuid
+from itertools import takewhile
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -73,6 +74,26 @@ def plans_of(spark):
     return run
 
 
+@pytest.fixture
+def stages_of(spark):
+    """Runs an action, and gives the metrics of every stage that it started."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None)
+
+    def run(action):
+        before = stages().head().stageId() if stages().nonEmpty() else -1
+        action()
+        latest_first = stages()
+        found = (latest_first.apply(position) for position in range(latest_first.size()))
+        return list(takewhile(lambda stage: stage.stageId() > before, found))
+
+    return run
+
+
 def given_tables(scale):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

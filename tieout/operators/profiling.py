Hold fewer groups per task when measuring candidate keys

Symptom: candidate_keys built hash tables many times the size of its input, which spill once the table is large.
Evidence: Each scan task grouped its rows under all 15 combinations at once. 520,000 users became 6,417,901 shuffled groups, with up to 117 MB in a task.
Fix: A row that is alone in one column is alone in every combination with it. A first pass counts nulls and finds the most varied column. Its eight combinations group only the rows whose value in it repeats, in tasks of their own, and unique rows are counted by subtraction. Results stay exact.
Effect: at 1 GB of input CPU 371 -> 202 s, shuffle 2.36 -> 1.08 GB, spill 1.56 -> 0.00 GB, read 0.11 -> 0.33 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 1713 -> 645 s, shuffle 13.83 -> 6.36 GB, spill 9.87 -> 0.00 GB, read 0.66 -> 1.98 GB, longest task 59 -> 10 s, peak JVM execution memory of a task 1192 -> 671 MB; with hot keys, at 1 GB of input CPU 353 -> 193 s, shuffle 2.30 -> 1.04 GB, spill 1.53 -> 0.00 GB, read 0.11 -> 0.33 GB, longest task 23 -> 4 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -14,6 +14,7 @@ from tieout.functions.rules import bool_to_int, fold_case, strip_prefix
 from tieout.functions.status import any_of
 from tieout.functions.text import strip
 from tieout.mapping.spec import Rule
+from tieout.operators.joins import attach
 from tieout.storage.tables import small_table
 
 # The rules that can be tried without parameters, in order of preference.
@@ -54,25 +55,41 @@ def flag_spellings(rows: DataFrame, column: str) -> DataFrame:
 
 
 def key_candidates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How well each non-empty combination of ``columns`` identifies a row, null being a value."""
+    """How well each non-empty combination of ``columns`` identifies a row, null being a value.
+
+    A row that is alone in one column is alone in every combination with it. A first job therefore finds the most
+    varied column, and the combinations with it, over half of all, group only the rows whose value in it repeats.
+    """
     subsets = [subset for size in range(len(columns)) for subset in combinations(columns, size + 1)]
-    groups = rows.groupingSets(subsets, *columns).agg(
-        F.grouping_id().alias("left_out"),
-        F.count("*").alias("size"),
-        any_of((F.grouping(name) == 0) & F.col(name).isNull() for name in columns).alias("has_null"),
-    )
-    measured = groups.groupBy("left_out").agg(
-        F.count("*").alias("distinct_keys"),
-        F.count_if(F.col("size") == 1).alias("unique_rows"),
-        F.max("size").alias("largest_group"),
-        F.sum(F.when(F.col("has_null"), F.col("size"))).alias("null_rows"),
+    total, null_rows, variety = rows.agg(
+        F.count("*"),
+        F.array([F.count_if(any_of(F.col(name).isNull() for name in subset)) for subset in subsets]),
+        F.array([F.approx_count_distinct(name) for name in columns]),
+    ).first()
+    most_varied = columns[variety.index(max(variety))]
+    repeated = rows.groupBy(most_varied).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
+    # Dealt out evenly, since the join gathers all rows of a placeholder in one task.
+    alike = attach(rows.select(*columns), repeated, [most_varied], "left_semi").hint("rebalance")
+    bits = {name: 1 << place for place, name in enumerate(columns)}
+    groups = _repeated_groups(alike, [subset for subset in subsets if most_varied in subset], bits)
+    if others := [subset for subset in subsets if most_varied not in subset]:
+        groups = groups.union(_repeated_groups(rows, others, bits))
+    repeats = groups.groupBy("_subset").agg(
+        F.count("*").alias("keys"), F.sum("_size").alias("rows"), F.max("_size").alias("largest")
     )
     labels = [
-        (sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in subset), ",".join(subset))
-        for subset in subsets
+        (sum(bits[name] for name in subset), ",".join(subset), nulls)
+        for subset, nulls in zip(subsets, null_rows, strict=True)
     ]
-    every_subset = small_table(rows.sparkSession, labels, "left_out long, key_columns string")
-    return every_subset.join(measured, "left_out", "left").drop("left_out").fillna(0)
+    every_subset = small_table(rows.sparkSession, labels, "_subset long, key_columns string, null_rows long")
+    unique_rows = total - F.zeroifnull("rows")
+    return every_subset.join(repeats, "_subset", "left").select(
+        "key_columns",
+        (unique_rows + F.zeroifnull("keys")).alias("distinct_keys"),
+        unique_rows.alias("unique_rows"),
+        F.coalesce("largest", F.lit(min(total, 1))).alias("largest_group"),
+        "null_rows",
+    )
 
 
 def suggest_mapping(origin: DataFrame, destination: DataFrame) -> DataFrame:
@@ -115,6 +132,14 @@ def suggest_mapping(origin: DataFrame, destination: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_groups(rows: DataFrame, subsets: Sequence[Sequence[str]], bits: dict[str, int]) -> DataFrame:
+    """The ``_size`` of each group of several rows, and its ``_subset`` as the sum of its columns' ``bits``."""
+    columns = [name for name in bits if any(name in subset for subset in subsets)]
+    mask = sum(F.when(F.grouping(name) == 0, bits[name]).otherwise(0) for name in columns)
+    groups = rows.groupingSets(subsets, *columns).agg(mask.alias("_subset"), F.count("*").alias("_size"))
+    return groups.where(F.col("_size") > 1).select("_subset", "_size")
+
+
 def _ruled_values(rows: DataFrame, unprefix: Callable[[Column], Column], mask: str) -> DataFrame:
     text = F.col("text")
     texts = F.array([column_text(rows, name) for name in rows.columns])
