@@ -169,3 +169,22 @@ def test_verdicts_hold_although_a_batch_reads_only_nearby_days(after_arrival_of)
     after_arrival_of(loads=[("A", day(4))])
     watch = after_arrival_of(extracts=[(2, day(20))])
     assert bag(watch.result()) == bag([(1, "A", day(2), on_the_eve, "ON_TIME"), (2, "A", day(20), day(21), "ON_TIME")])
+
+
+def test_a_deadline_watch_copes_with_null_repeated_and_no_rows(after_arrival_of):
+    assert rows_of(after_arrival_of().result()) == []
+    after_arrival_of(extracts=[(1, day(1)), (1, day(1)), (None, day(1)), (3, day(1))], loads=[(None, day(1))])
+    after_arrival_of(extracts=[(2, None)], loads=[("A", None), (None, None)])
+    after_arrival_of()
+    watch = after_arrival_of(loads=[("A", day(2)), ("A", day(2)), (None, day(2))])
+    overdue = [(row_id, None, day(1), None, "OVERDUE") for row_id in (None, 3)]
+    assert bag(watch.result()) == bag([(1, "A", day(1), day(2), "ON_TIME"), *overdue])
+
+
+def test_a_deadline_watch_reads_a_batch_in_few_passes_and_its_history_in_one(after_arrival_of, stages_of):
+    def rows_read(**arrivals):
+        return sum(stage.inputRecords() for stage in stages_of(lambda: after_arrival_of(**arrivals)))
+
+    extracts, loads = [(row_id, day(1)) for row_id in range(500)], [(f"P{n}", day(1)) for n in range(500)]
+    assert rows_read(extracts=extracts, loads=loads) // 1000 <= 4
+    assert rows_read(loads=[("A", day(1))]) // 1000 == 1
